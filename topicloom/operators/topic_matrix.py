@@ -1,0 +1,364 @@
+"""The terms x topics matrix of a model, and how it meets the documents.
+
+Training and scoring both need, for a block of documents, the matrix rows of the terms in that block.
+A matrix within the broadcast budget is copied to the tasks, and the documents stay where they are.
+A larger one stays a table and is joined to the blocks. Callers can't tell the two apart.
+
+One matrix may hold several models side by side (same terms, more columns) or several groups of terms
+one below the other (same columns, each group with its own totals).
+"""
+
+from __future__ import annotations
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from topicloom.errors import IncompleteModelError
+from topicloom.functions.blocks import Block, lists_to_matrix, matrix_to_lists
+from topicloom.operators.joins import attach_entries, number_blocks
+from topicloom.runtime import checkpoint, fits_broadcast
+
+TERMS_SCHEMA = "term_id bigint, topic_counts array<double>"
+PACKED_SCHEMA = "terms array<bigint>, documents binary"
+SWEEP_SCHEMA = f"{PACKED_SCHEMA}, sums binary, tallies array<double>"
+SWEEP_TYPES = {
+    "terms": pa.list_(pa.int64()),
+    "documents": pa.binary(),
+    "sums": pa.binary(),
+    "tallies": pa.list_(pa.float64()),
+}
+# The tasks' partial sums are added up in a tree with this fan-in until they fit the collection limit.
+TREE_FAN_IN = 32
+MAX_COLLECTED_BYTES = 256 * 2**20
+# A random start is drawn in shards of this many terms, so it is the same wherever it is drawn.
+SHARD_TERMS = 16_384
+
+Batches = Iterator[pa.RecordBatch]
+Rescale = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+class BlockSums(NamedTuple):
+    """What a block adds to a sweep: a row per term, some totals, and the block's next state if it has one."""
+
+    term_sums: np.ndarray
+    tallies: np.ndarray
+    block: Block | None = None
+
+
+class Sweep(NamedTuple):
+    """The :class:`BlockSums` of all blocks, added up."""
+
+    term_sums: TopicMatrix
+    tallies: np.ndarray
+    blocks: DataFrame
+
+
+Contribute = Callable[[Block, np.ndarray], BlockSums]
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _blocks_of(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
+    if "documents" in batch.schema.names:
+        return map(Block.unpack, batch["terms"], batch["documents"])
+    return Block.cut(batch, width)
+
+
+def _term_rows(term_ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"term_id": term_ids, "topic_counts": matrix_to_lists(counts)})
+
+
+def _sweep_row(**cells: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: cells.get(name, pa.nulls(1, kind)) for name, kind in SWEEP_TYPES.items()})
+
+
+def _sums_row(sums: np.ndarray, tallies: np.ndarray, **cells: pa.Array) -> pa.RecordBatch:
+    return _sweep_row(sums=pa.array([sums.tobytes()]), tallies=matrix_to_lists(tallies[None, :]), **cells)
+
+
+def _add_up(batches: Batches) -> tuple[np.ndarray, np.ndarray] | None:
+    total = None
+    for batch in batches:
+        for sums, tallies in zip(batch["sums"], batch["tallies"]):
+            part = np.frombuffer(sums.as_buffer()), tallies.values.to_numpy()
+            total = part if total is None else (total[0] + part[0], total[1] + part[1])
+    return total
+
+
+def _add_up_in_task(batches: Batches) -> Batches:
+    if total := _add_up(batches):
+        yield _sums_row(*total)
+
+
+def pack_documents(vectors: DataFrame, width: int) -> DataFrame:
+    """Count vectors as checkpointed blocks, one row each, sized for a matrix of ``width`` columns."""
+
+    def pack(batches: Batches) -> Batches:
+        return (pa.record_batch(block.pack()) for batch in batches for block in Block.cut(batch, width))
+
+    return number_blocks(vectors.mapInArrow(pack, PACKED_SCHEMA))
+
+
+def unpack_documents(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """One row per document again, with the columns of ``schema``."""
+    names = schema.fieldNames()
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            for block in map(Block.unpack, batch["terms"], batch["documents"]):
+                yield pa.record_batch(block.columns | block.vectors()).select(names)
+
+    return blocks.mapInArrow(unpack, schema)
+
+
+class TopicMatrix(ABC):
+    """One row of ``width`` numbers for each term id from 0. ``group_sizes`` divides the rows into groups."""
+
+    def __init__(self, spark: SparkSession, group_sizes: Sequence[int], width: int) -> None:
+        self.spark = spark
+        self.group_sizes = np.asarray(group_sizes, dtype=np.int64)
+        self.group_starts = np.cumsum(self.group_sizes) - self.group_sizes
+        self.n_terms = int(self.group_sizes.sum())
+        self.width = width
+
+    @staticmethod
+    def from_frame(terms: DataFrame, vocab_size: int, k: int) -> TopicMatrix:
+        """Load rows of ``term_id`` and ``topic_counts``; refuse them unless each term has its ``k`` counts once."""
+        spark = terms.sparkSession
+        in_range = F.col("term_id").between(0, vocab_size - 1) & (F.size("topic_counts") == k)
+        terms = terms.where(in_range).select(F.col("term_id").cast("bigint"), "topic_counts")
+        if fits_broadcast(spark, 8 * vocab_size * k):
+            table = terms.toArrow().sort_by("term_id")
+            _check_complete(len(table), len(table["term_id"].unique()), vocab_size)
+            return BroadcastMatrix(spark, [vocab_size], lists_to_matrix(table["topic_counts"].combine_chunks(), k))
+        _check_complete(*terms.agg(F.count("*"), F.count_distinct("term_id")).first(), vocab_size)
+        return JoinedMatrix(terms, [vocab_size], k)
+
+    @staticmethod
+    def random(
+        spark: SparkSession, group_sizes: Sequence[int], models: Sequence[tuple[int, int]], shape: float, mean: float
+    ) -> TopicMatrix:
+        """Gamma-distributed counts for models side by side, each given as its number of topics and its seed."""
+        n_terms, width = int(sum(group_sizes)), sum(k for k, _ in models)
+
+        def draw(first: int) -> np.ndarray:
+            rows = min(SHARD_TERMS, n_terms - first)
+            generators = ((k, np.random.default_rng([seed, first])) for k, seed in models)
+            return np.hstack([generator.gamma(shape, mean / shape, (rows, k)) for k, generator in generators])
+
+        def draw_in_task(batches: Batches) -> Batches:
+            for first in (first for batch in batches for first in batch["id"].to_pylist()):
+                counts = draw(first)
+                yield _term_rows(first + np.arange(len(counts)), counts)
+
+        if fits_broadcast(spark, 8 * n_terms * width):
+            return BroadcastMatrix(spark, group_sizes, np.vstack([*map(draw, range(0, n_terms, SHARD_TERMS))]))
+        terms = spark.range(0, n_terms, SHARD_TERMS).mapInArrow(draw_in_task, TERMS_SCHEMA)
+        return JoinedMatrix(terms, group_sizes, width)
+
+    @abstractmethod
+    def frame(self) -> DataFrame:
+        """The matrix as rows of ``term_id`` and ``topic_counts``."""
+
+    @abstractmethod
+    def columns(self, topics: slice) -> TopicMatrix:
+        """One model out of several that lie side by side."""
+
+    @abstractmethod
+    def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
+        """Apply ``rescale(rows, totals, sizes)``, given per row the column totals and the size of its group."""
+
+    @abstractmethod
+    def blended(self, keep: float, other: TopicMatrix, weight: float, constant: float) -> TopicMatrix:
+        """``keep * self + weight * other + constant``, where ``other`` comes from a sweep with this matrix."""
+
+    @abstractmethod
+    def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
+        """Run ``contribute(block, rows)`` over all documents, which lie in ``tasks`` partitions, and add up.
+
+        ``keep`` caches or checkpoints the output, so that the next state of the blocks is computed
+        in the same pass as the sums.
+        """
+
+    @abstractmethod
+    def _meet(self, documents: DataFrame) -> tuple[DataFrame, Callable[[Batches], Iterator[tuple[Block, np.ndarray]]]]:
+        """The frame for tasks to read, and how they get its blocks with the matrix rows of their terms."""
+
+    def map_blocks(
+        self, documents: DataFrame, work: Callable[[Block, np.ndarray], dict], schema: StructType
+    ) -> DataFrame:
+        """Run ``work(block, rows)`` over count vectors or packed blocks; it returns columns by name."""
+        source, read = self._meet(documents)
+        names = schema.fieldNames()
+
+        def run(batches: Batches) -> Batches:
+            return (pa.record_batch(work(block, rows)).select(names) for block, rows in read(batches))
+
+        return source.mapInArrow(run, schema)
+
+
+def _check_complete(n_rows: int, n_terms: int, vocab_size: int) -> None:
+    if not n_rows == n_terms == vocab_size > 0:
+        raise IncompleteModelError(f"the model has {n_rows} whole rows for {n_terms} of its {vocab_size} terms")
+
+
+class BroadcastMatrix(TopicMatrix):
+    """A matrix within the broadcast budget. A sweep is one stage, with one partial sum per task."""
+
+    def __init__(self, spark: SparkSession, group_sizes: Sequence[int], counts: np.ndarray) -> None:
+        super().__init__(spark, group_sizes, counts.shape[1])
+        self.counts = counts
+
+    def _with(self, counts: np.ndarray) -> BroadcastMatrix:
+        return BroadcastMatrix(self.spark, self.group_sizes, counts)
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.counts)
+
+    def frame(self) -> DataFrame:
+        return self.spark.createDataFrame(pa.table(_term_rows(np.arange(self.n_terms), self.counts)))
+
+    def columns(self, topics: slice) -> TopicMatrix:
+        return self._with(np.ascontiguousarray(self.counts[:, topics]))
+
+    def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
+        groups = np.split(self.counts, self.group_starts[1:])
+        return self._with(np.vstack([rescale(rows, rows.sum(axis=0)[None, :], len(rows)) for rows in groups]))
+
+    def blended(self, keep: float, other: BroadcastMatrix, weight: float, constant: float) -> TopicMatrix:
+        return self._with(keep * self.counts + weight * other.counts + constant)
+
+    def _meet(self, documents: DataFrame):
+        shared, width = self._shared, self.width
+
+        def read(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
+            return ((block, shared.value[block.terms]) for batch in batches for block in _blocks_of(batch, width))
+
+        return documents, read
+
+    def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
+        source, read = self._meet(documents)
+        shape = self.counts.shape
+
+        def run(batches: Batches) -> Batches:
+            sums, tallies = np.zeros(shape), []
+            for block, rows in read(batches):
+                part = contribute(block, rows)
+                sums[block.terms] += part.term_sums
+                tallies.append(part.tallies)
+                if part.block is not None:
+                    yield _sweep_row(**part.block.pack())
+            if tallies:
+                yield _sums_row(sums, np.sum(tallies, axis=0, dtype=float))
+
+        output = source.mapInArrow(run, SWEEP_SCHEMA)
+        output = keep(output) if keep else output
+        partial_sums = output.where("sums IS NOT NULL")
+        while tasks > 1 and tasks * self.counts.nbytes > MAX_COLLECTED_BYTES:
+            tasks = math.ceil(tasks / TREE_FAN_IN)
+            branches = partial_sums.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
+            partial_sums = branches.mapInArrow(_add_up_in_task, SWEEP_SCHEMA)
+        sums, tallies = _add_up(partial_sums.toArrow().to_batches()) or (np.zeros(shape), np.zeros(0))
+        self._shared.unpersist()
+        blocks = output.where("documents IS NOT NULL").select("terms", "documents")
+        return Sweep(self._with(sums.reshape(shape)), tallies, blocks)
+
+
+class JoinedMatrix(TopicMatrix):
+    """A matrix beyond the broadcast budget. Only its column totals ever leave the cluster."""
+
+    def __init__(self, terms: DataFrame, group_sizes: Sequence[int], width: int) -> None:
+        super().__init__(terms.sparkSession, group_sizes, width)
+        self._terms = terms
+
+    def _with(self, terms: DataFrame, width: int | None = None) -> JoinedMatrix:
+        return JoinedMatrix(terms, self.group_sizes, width or self.width)
+
+    def _summed_by_id(self, rows: DataFrame) -> DataFrame:
+        sums = ", ".join(f"sum(topic_counts[{topic}])" for topic in range(self.width))
+        return rows.groupBy("term_id").agg(F.expr(f"array({sums})").alias("topic_counts"))
+
+    def _group_totals(self) -> np.ndarray:
+        starts, width = self.group_starts, self.width
+
+        def add_up_groups(batches: Batches) -> Batches:
+            totals = np.zeros((len(starts), width))
+            for batch in batches:
+                groups = np.searchsorted(starts, batch["term_id"].to_numpy(), side="right") - 1
+                np.add.at(totals, groups, lists_to_matrix(batch["topic_counts"], width))
+            yield _term_rows(starts, totals)
+
+        by_first_term = self._summed_by_id(self._terms.mapInArrow(add_up_groups, TERMS_SCHEMA))
+        return lists_to_matrix(by_first_term.toArrow().sort_by("term_id")["topic_counts"].combine_chunks(), width)
+
+    def frame(self) -> DataFrame:
+        return self._terms
+
+    def columns(self, topics: slice) -> TopicMatrix:
+        width = topics.stop - topics.start
+        counts = F.slice("topic_counts", topics.start + 1, width)
+        return self._with(self._terms.withColumn("topic_counts", counts), width)
+
+    def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
+        totals, starts, sizes = self._group_totals(), self.group_starts, self.group_sizes
+
+        def run(batches: Batches) -> Batches:
+            for batch in batches:
+                term_ids = batch["term_id"].to_numpy()
+                groups = np.searchsorted(starts, term_ids, side="right") - 1
+                rows = lists_to_matrix(batch["topic_counts"], totals.shape[1])
+                yield _term_rows(term_ids, rescale(rows, totals[groups], sizes[groups, None]))
+
+        return self._with(self._terms.mapInArrow(run, TERMS_SCHEMA), width)
+
+    def blended(self, keep: float, other: TopicMatrix, weight: float, constant: float) -> TopicMatrix:
+        both = self._terms.join(other.frame().withColumnRenamed("topic_counts", "added").hint("merge"), "term_id")
+        counts = F.zip_with("topic_counts", "added", lambda old, new: keep * old + weight * new + constant)
+        return self._with(checkpoint(both.select("term_id", counts.alias("topic_counts"))))
+
+    def _meet(self, documents: DataFrame):
+        width = self.width
+        blocks = documents if "block_id" in documents.columns else pack_documents(documents, width)
+
+        def read(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
+            for batch in batches:
+                for block, entries in zip(_blocks_of(batch, width), batch["entries"]):
+                    yield block, lists_to_matrix(entries.values.field("topic_counts"), width)
+
+        return attach_entries(blocks, self._terms, "term_id"), read
+
+    def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
+        """Always checkpoints: the join reads the blocks twice, so an uncut plan would double with each pass."""
+        source, read = self._meet(documents)
+        width = self.width
+
+        def run(batches: Batches) -> Batches:
+            for block, rows in read(batches):
+                part = contribute(block, rows)
+                terms = matrix_to_lists(block.terms[None, :])
+                yield _sums_row(part.term_sums, part.tallies.astype(float), terms=terms)
+                if part.block is not None:
+                    yield _sweep_row(**part.block.pack())
+
+        def one_row_per_term(batches: Batches) -> Batches:
+            for batch in batches:
+                for terms, sums in zip(batch["terms"], batch["sums"]):
+                    yield _term_rows(terms.values, np.frombuffer(sums.as_py()).reshape(-1, width))
+
+        output = number_blocks(source.mapInArrow(run, SWEEP_SCHEMA))
+        partial_sums = output.where("sums IS NOT NULL")
+        zeros = self.spark.range(self.n_terms).select("id", F.array_repeat(F.lit(0.0), width))
+        sums = checkpoint(self._summed_by_id(partial_sums.mapInArrow(one_row_per_term, TERMS_SCHEMA).union(zeros)))
+        tallies = partial_sums.select(F.posexplode("tallies")).groupBy("pos").agg(F.sum("col")).collect()
+        blocks = output.where("documents IS NOT NULL").select("block_id", "terms", "documents")
+        return Sweep(self._with(sums), np.array([total for _, total in sorted(tallies)]), blocks)
