@@ -15,3 +15,9 @@ class EmptyCorpusError(TopicloomError):
 
 class IncompleteModelError(TopicloomError):
     """A saved model lacks files or term rows, and would score documents wrongly."""
+
+
+def require(condition: bool, message: str) -> None:
+    """Refuse a setting unless ``condition`` holds."""
+    if not condition:
+        raise SettingsError(message)

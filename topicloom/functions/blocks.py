@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 
 # A block holds about this many (document, term, topic) cells, which bounds the memory of a task.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 1_000_000
 
+Batches = Iterator[pa.RecordBatch]
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut flat values into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
@@ -85,7 +87,8 @@ class Block:
     def cut(cls, batch: pa.RecordBatch, n_topics: int) -> Iterator[Block]:
         """Split rows with ``term_ids`` and ``term_counts`` into blocks. A document is never split."""
         lengths = batch["term_ids"].value_lengths().to_numpy().astype(np.int64)
-        _, firsts, sizes = np.unique(np.cumsum(lengths + 1) * n_topics // BLOCK_CELLS, True, return_counts=True)
+        block_numbers = np.cumsum(lengths + 1) * n_topics // BLOCK_CELLS
+        _, firsts, sizes = np.unique(block_numbers, return_index=True, return_counts=True)
         for first, size in zip(firsts, sizes):
             rows = batch.slice(first, size)
             terms, slots = np.unique(rows["term_ids"].flatten().to_numpy(), return_inverse=True)

@@ -6,6 +6,8 @@ the variational step follows Hoffman et al., "Online learning for latent Dirichl
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from topicloom.functions.blocks import Block
@@ -14,6 +16,8 @@ from topicloom.functions.blocks import Block
 TINY = 1e-100
 # Far more steps than a fixed point takes; it only keeps a task from running for ever.
 MAX_FIXED_POINT_STEPS = 100_000
+# Settled documents are taken out of the arrays once the others are fewer than this share.
+SHRINK_BELOW = 0.7
 # Coefficients of 1/x^2, 1/x^4, ... in the asymptotic series of digamma, and where it is good to 1e-12.
 DIGAMMA_SERIES = (1 / 12, -1 / 120, 1 / 252, -1 / 240, 1 / 132, -691 / 32760)
 DIGAMMA_SERIES_FROM = 6
@@ -76,6 +80,23 @@ def log_likelihoods(block: Block, probabilities: np.ndarray, mixtures: np.ndarra
     return block.sum_by_document(block.counts * np.log(likelihoods))
 
 
+class _Rectangle(NamedTuple):
+    """Documents of similar length, padded to one width: their positions, term affinities and term counts."""
+
+    members: np.ndarray
+    affinities: np.ndarray
+    counts: np.ndarray
+
+    def topic_counts(self, doc_weights: np.ndarray) -> np.ndarray:
+        """Each document's counts, shared out among the topics and added up over its terms."""
+        scaled_counts = self.counts / ((self.affinities @ doc_weights[:, :, None])[:, :, 0] + TINY)
+        return doc_weights * (scaled_counts[:, None, :] @ self.affinities)[:, 0, :]
+
+    def only(self, wanted: np.ndarray) -> _Rectangle:
+        """The members that a mask over the whole block selects."""
+        return _Rectangle(*(values[wanted[self.members]] for values in self))
+
+
 def variational_fixed_point(block: Block, affinities: np.ndarray, alpha: float, tolerance: float) -> np.ndarray:
     """Per document, the Dirichlet parameters of its topics, iterated from an equal start.
 
@@ -83,22 +104,23 @@ def variational_fixed_point(block: Block, affinities: np.ndarray, alpha: float,
     result doesn't depend on the rest of the block. Documents without terms get zeros.
     """
     k = affinities.shape[1]
-    settled = np.zeros((len(block.lengths), k))
-    for members, slots, counts in block.padded_groups():
-        terms = affinities[slots]
-        limits = tolerance * (alpha * k + counts.sum(axis=1))
-        gamma = np.ones((len(members), k))
-        moving = np.ones(len(members), dtype=bool)
-        for _ in range(MAX_FIXED_POINT_STEPS):
-            weights = relative_exp(digamma(gamma))
-            scaled_counts = counts / (np.einsum("dwk,dk->dw", terms, weights) + TINY)
-            previous, gamma = gamma, alpha + weights * np.einsum("dw,dwk->dk", scaled_counts, terms)
-            settled[members[moving]] = gamma[moving]
-            moving &= np.abs(gamma - previous).max(axis=1) > limits
-            if not moving.any():
-                break
-            if moving.mean() < 0.7:
-                members, terms, counts, limits, gamma, moving = (
-                    values[moving] for values in (members, terms, counts, limits, gamma, moving)
-                )
-    return settled
+    rectangles = [_Rectangle(members, affinities[slots], counts) for members, slots, counts in block.padded_groups()]
+    limits = tolerance * (alpha * k + block.sum_by_document(block.counts))
+    moving = block.lengths > 0
+    gamma = np.outer(moving, np.ones(k))
+    weights, topic_counts = np.zeros_like(gamma), np.zeros_like(gamma)
+    n_held = np.count_nonzero(moving)
+    for _ in range(MAX_FIXED_POINT_STEPS):
+        active = np.flatnonzero(moving)
+        if len(active) == 0:
+            break
+        if len(active) < SHRINK_BELOW * n_held:
+            rectangles = [rectangle.only(moving) for rectangle in rectangles if moving[rectangle.members].any()]
+            n_held = len(active)
+        before = gamma[active]
+        weights[active] = relative_exp(digamma(before))
+        for rectangle in rectangles:
+            topic_counts[rectangle.members] = rectangle.topic_counts(weights[rectangle.members])
+        gamma[active] = after = alpha + topic_counts[active]
+        moving[active] = np.abs(after - before).max(axis=1) > limits[active]
+    return gamma

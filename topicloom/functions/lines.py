@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 NO_CONTENT = "no_content"
 BAD_ID = "bad_id"
 NEGATIVE_ID = "negative_id"
+REJECT_REASONS = (NO_CONTENT, BAD_ID, NEGATIVE_ID)
 
 # A space or tab that something else follows.
 START_OF_CONTENT = r"[ \t][^ \t]"

@@ -1,67 +1,17 @@
-"""The two things that jobs hand to each other: a prepared corpus and a topic model."""
+"""A topic model, as the jobs hand it to each other."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.functions.text import Tokenizer
-from topicloom.functions.vectors import has_terms, token_total
-from topicloom.operators.topic_matrix import TopicMatrix
-from topicloom.operators.vectorize import Vectorizer
-from topicloom.runtime import checkpoint
+from topicloom.errors import require
+from topicloom.matrix.base import TopicMatrix
 from topicloom.settings import ModelSettings
 
 
-class CorpusTotals(NamedTuple):
-    """The size of a training set. ``n_docs`` includes the ``empty_docs``, which have no vocabulary term."""
-
-    n_docs: int
-    empty_docs: int
-    vocab_size: int
-    doc_term_pairs: int
-    known_tokens: int
-
-
-@dataclass(frozen=True)
-class Corpus:
-    """Documents that are ready for training.
-
-    Attributes:
-        vectors: A unique key such as ``did``, then ``term_ids`` and ``term_counts``.
-            Documents without a vocabulary term have empty arrays.
-        vocabulary: ``term_id``, ``term`` and ``freq``.
-        vectorizer: Counts further texts against that vocabulary.
-        tokenizer: The rule by which the texts were split.
-    """
-
-    vectors: DataFrame
-    vocabulary: DataFrame
-    vectorizer: Vectorizer
-    tokenizer: Tokenizer
-
-    @property
-    def key(self) -> str:
-        """The column that identifies a document."""
-        return self.vectors.columns[0]
-
-    @cached_property
-    def totals(self) -> CorpusTotals:
-        """The corpus's size, counted on first use."""
-        sums = self.vectors.agg(F.count("*"), F.count_if(~has_terms()), F.sum(F.size("term_ids")), F.sum(token_total()))
-        n_docs, empty_docs, pairs, tokens = sums.first()
-        return CorpusTotals(n_docs, empty_docs, self.vectorizer.n_terms, pairs or 0, tokens or 0)
-
-    def checkpointed(self) -> Corpus:
-        """The corpus with its vectors computed once, for jobs that read them again and again."""
-        return replace(self, vectors=checkpoint(self.vectors))
-
-
 @dataclass(frozen=True)
 class TopicModel:
     """A trained model of either algorithm.
@@ -81,6 +31,16 @@ class TopicModel:
     documents: DataFrame | None = None
     log_likelihoods: tuple[float, ...] = ()
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the model lives in."""
+        return self.topics.spark
+
+    def training_documents(self) -> DataFrame:
+        """The model's ``documents``, for work that can't do without them."""
+        require(self.documents is not None, "this needs an em model that was saved with its documents")
+        return self.documents
+
     def for_scoring(self) -> TopicModel:
         """The model without its per-document state, which scoring doesn't need."""
         return replace(self, documents=None)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import lines as line_parts
 
 # What a null feed or language is called in reports.
 NO_NAME = "(none)"
-# Lines of one document are first joined in stretches of this many line ids.
+# The lines of a stored piece of a document lie within a stretch of this many line ids.
 STRETCH_LINES = 4096
 
 
@@ -51,16 +51,23 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
     )
 
 
-def document_texts(lines: DataFrame) -> DataFrame:
-    """One ``content`` per ``did``: its valid lines joined by spaces in ``line_id`` order.
+def _joined_in_order() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "content")))["content"], " ")
 
-    The lines of a much-used id are sorted and joined by many tasks, a stretch each, but the result is
-    still one value. Training never needs it: it merges count vectors, which the vocabulary bounds.
+
+def document_pieces(lines: DataFrame) -> DataFrame:
+    """Valid lines joined by ``did``: its ``content`` in ``line_id`` order, and the first ``line_id``.
+
+    A piece never spans more than a stretch of line ids. Nearly every document is one piece, while an id
+    that stands on a large share of all lines becomes many bounded pieces, built by many tasks.
     """
+    stretches = lines.groupBy("did", F.expr(f"line_id div {STRETCH_LINES}").alias("stretch"))
+    return stretches.agg(F.min("line_id").alias("line_id"), _joined_in_order().alias("content")).drop("stretch")
 
-    def joined(frame: DataFrame, keys: list[str], order: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(order, "content")))["content"]
-        return frame.groupBy(*keys).agg(F.array_join(in_order, " ").alias("content"))
 
-    stretches = lines.withColumn("stretch", F.expr(f"line_id div {STRETCH_LINES}"))
-    return joined(joined(stretches, ["did", "stretch"], "line_id"), ["did"], "stretch")
+def whole_texts(pieces: DataFrame) -> DataFrame:
+    """One ``content`` per ``did``, which must fit in one Spark value (2 GB).
+
+    Only readers that want whole texts need this. Training adds up count vectors, which the vocabulary bounds.
+    """
+    return pieces.groupBy("did").agg(_joined_in_order().alias("content"))

@@ -19,12 +19,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.functions.blocks import Block, lists_to_matrix, matrix_to_lists
 from topicloom.functions.inference import row_shares, share_out, term_probabilities
 from topicloom.functions.vectors import has_terms
-from topicloom.operators.topic_matrix import BlockSums, TopicMatrix, pack_documents, unpack_documents
+from topicloom.matrix import random_matrix
+from topicloom.matrix.base import BlockSums, TopicMatrix
+from topicloom.matrix.rows import pack_documents, unpack_documents
+from topicloom.model import TopicModel
 from topicloom.runtime import checkpoint
-from topicloom.settings import DEFAULT_CHECKPOINT_INTERVAL, EM, ModelSettings, require
+from topicloom.settings import DEFAULT_CHECKPOINT_INTERVAL, EM, ModelSettings
 
 # Starting counts vary widely and are large enough for no prior to flatten them, so topics part early.
 START_SHAPE = 1.0
@@ -51,7 +55,7 @@ def topic_slices(models: Sequence[ModelSettings]) -> list[slice]:
 
 def random_start(spark: SparkSession, group_sizes: Sequence[int], models: Sequence[tuple[int, int]]) -> TopicMatrix:
     """Term counts to start from, for models given as their number of topics and their seed."""
-    return TopicMatrix.random(spark, group_sizes, models, START_SHAPE, START_MEAN)
+    return random_matrix(spark, group_sizes, models, START_SHAPE, START_MEAN)
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import has_terms
-from topicloom.model import Corpus, TopicModel
+from topicloom.model import TopicModel
 from topicloom.operators.products import product_sums
 from topicloom.operators.scoring import Scorer
 
@@ -30,28 +31,49 @@ def worst_fit(model: TopicModel, n: int) -> DataFrame:
     return per_token.orderBy("token_log_likelihood", "did").limit(n)
 
 
+def _perplexity_of(tokens: str) -> Column:
+    return F.exp(-F.sum("log_likelihood") / F.sum(tokens)).alias("perplexity")
+
+
 def perplexity(scorer: Scorer, vectors: DataFrame, *by: str) -> DataFrame:
     """Per group of non-empty count vectors: ``n_lines``, ``known_tokens`` and their ``perplexity``."""
     return (
         scorer.mixtures_with_fit(vectors.where(has_terms()))
         .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum("known_tokens").alias("known_tokens"),
-            F.exp(-F.sum("log_likelihood") / F.sum("known_tokens")).alias("perplexity"),
-        )
+        .agg(F.count("*").alias("n_lines"), F.sum("known_tokens").alias("known_tokens"), _perplexity_of("known_tokens"))
+    )
+
+
+def completion_perplexity(scorer: Scorer, texts: DataFrame, *by: str) -> DataFrame:
+    """Per group of texts: the ``known_tokens``, and their ``perplexity`` when each half of a text predicts the other.
+
+    :func:`perplexity` rates a mixture on the very words that it was fitted to, which flatters models with
+    many topics. Here no word is seen before it is predicted. A half without a known word gives equal weights.
+    """
+    k = scorer.model.settings.k
+    middle = F.expr("int(size(tokens) div 2)")
+    front, back = F.slice("tokens", 1, middle), F.slice("tokens", middle + 1, middle + 1)
+    both_ways = F.array(*(F.struct(a.alias("tokens"), b.alias("unseen")) for a, b in ((front, back), (back, front))))
+    halves = texts.select(*by, Tokenizer.WHITESPACE("content").alias("tokens")).select(*by, F.inline(both_ways))
+    fitted = scorer.mixtures(scorer.vectorizer.count(halves))
+    weights = F.when(F.col("known_tokens") > 0, F.col("weights")).otherwise(F.array_repeat(F.lit(1 / k), k))
+    unseen = scorer.vectorizer.count(fitted.select(*by, weights.alias("weights"), F.col("unseen").alias("tokens")))
+    return (
+        scorer.fit_under_mixtures(unseen.where(has_terms()))
+        .groupBy(*by)
+        .agg(F.sum("n_tokens").alias("known_tokens"), _perplexity_of("n_tokens"))
     )
 
 
-def unigram_perplexity(corpus: Corpus, vectors: DataFrame) -> tuple[int, float | None]:
-    """The tokens in ``vectors`` and their perplexity by the corpus's term frequencies, the figure to beat."""
+def unigram_perplexity(vocabulary: DataFrame, total_freq: int, vectors: DataFrame) -> tuple[int, float | None]:
+    """The tokens in ``vectors`` and their perplexity by the vocabulary's ``freq`` alone, the figure to beat."""
     counts = (
         vectors.select(F.inline(F.arrays_zip("term_ids", "term_counts")))
         .groupBy(F.col("term_ids").alias("term_id"))
         .agg(F.sum("term_counts").alias("n"))
     )
-    log_probability = F.ln(F.col("freq") / corpus.totals.known_tokens)
-    tokens, total = counts.join(corpus.vocabulary, "term_id").agg(F.sum("n"), F.sum(F.col("n") * log_probability)).first()
+    log_likelihood = F.col("n") * F.ln(F.col("freq") / total_freq)
+    tokens, total = counts.join(vocabulary, "term_id").agg(F.sum("n"), F.sum(log_likelihood)).first()
     return (tokens, math.exp(-total / tokens)) if tokens else (0, None)
 
 

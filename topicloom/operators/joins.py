@@ -7,29 +7,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.runtime import checkpoint, fits_broadcast
+from topicloom.runtime import checkpoint, fits_broadcast, store_and_measure
 
 # Memory for a lookup entry apart from the text of its key.
 ENTRY_BYTES = 64
 
 
-class TableSize(NamedTuple):
-    """The measured size of a lookup table."""
+class TermLookup(NamedTuple):
+    """A table of narrow rows that is keyed by ``term``, computed once and measured."""
 
-    rows: int
+    table: DataFrame
+    n_rows: int
     fits_broadcast: bool
 
+    @classmethod
+    def of(cls, table: DataFrame) -> TermLookup:
+        """Checkpoint a table and hold its size against the broadcast budget."""
+        stored, size = store_and_measure(table, checkpoint, rows=F.count("*"), text=F.sum(F.octet_length("term")))
+        return cls(stored, size["rows"], fits_broadcast(table.sparkSession, size["rows"] * ENTRY_BYTES + size["text"]))
 
-def measure_terms(table: DataFrame) -> TableSize:
-    """Measure a table of narrow rows that is keyed by ``term``."""
-    rows, text_bytes = table.agg(F.count("*"), F.sum(F.octet_length("term"))).first()
-    return TableSize(rows, fits_broadcast(table.sparkSession, rows * ENTRY_BYTES + (text_bytes or 0)))
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Ready a table for a join on ``term``: broadcast if it measures small, else left to a shuffle join."""
-    table = checkpoint(table)
-    return F.broadcast(table) if measure_terms(table).fits_broadcast else table
+    def for_join(self) -> DataFrame:
+        """The table, to be broadcast if it is small enough and shuffled if it is not."""
+        return self.table.hint("broadcast" if self.fits_broadcast else "merge")
 
 
 def number_blocks(blocks: DataFrame) -> DataFrame:

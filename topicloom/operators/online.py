@@ -13,12 +13,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.functions.blocks import Block
 from topicloom.functions.inference import digamma, relative_exp, share_out, term_affinities, variational_fixed_point
 from topicloom.functions.vectors import has_terms
+from topicloom.matrix import random_matrix
+from topicloom.matrix.base import BlockSums, TopicMatrix
 from topicloom.model import TopicModel
 from topicloom.operators.scoring import SCORING_TOLERANCE
-from topicloom.operators.topic_matrix import BlockSums, TopicMatrix
 
 # Starting counts lie near 1.
 START_SHAPE = 100.0
@@ -36,7 +38,7 @@ def default_batch_fraction(corpus_size: int) -> float:
 
 def random_start(spark: SparkSession, group_sizes: Sequence[int], models: Sequence[tuple[int, int]]) -> TopicMatrix:
     """Term counts to start from, for models given as their number of topics and their seed."""
-    return TopicMatrix.random(spark, group_sizes, models, START_SHAPE, START_MEAN)
+    return random_matrix(spark, group_sizes, models, START_SHAPE, START_MEAN)
 
 
 def _expected_counts(block: Block, affinities: np.ndarray, alpha: float, tolerance: float) -> BlockSums:
@@ -60,6 +62,7 @@ def _update(model: TopicModel, batch: DataFrame, tasks: int, tolerance: float) -
 
 def online_update(model: TopicModel, vectors: DataFrame) -> TopicModel:
     """One update with all of ``vectors``, a stored or checkpointed table. Without a known term nothing changes."""
+    require(model.settings.corpus_size > 0, "the model doesn't say how many documents it was trained on")
     return _update(model, vectors, vectors.rdd.getNumPartitions(), SCORING_TOLERANCE)
 
 

@@ -12,7 +12,7 @@ from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import evenness, token_total
 from topicloom.operators.corpus import NO_NAME, valid_lines
 from topicloom.operators.stop_words import distinct_stop_words, drop_stop_words
-from topicloom.operators.vectorize import Vectorizer, merge_by_document
+from topicloom.operators.vectorize import Vectorizer
 from topicloom.operators.vocabulary import (
     choose_vocabulary,
     count_terms,
@@ -20,7 +20,7 @@ from topicloom.operators.vocabulary import (
     row_term_statistics,
     term_statistics,
 )
-from topicloom.runtime import checkpoint
+from topicloom.runtime import checkpoint, store_and_measure
 
 
 def folder_profile(raw_lines: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -45,15 +45,12 @@ def vocabulary_coverage(lines: DataFrame, stop_words: DataFrame, sizes: Sequence
 
     Smaller vocabularies are the first ids of the largest, so the corpus is vectorised only once.
     """
-    counts = checkpoint(count_terms(lines, stop_words))
-    all_tokens = counts.agg(F.sum("freq")).first()[0]
-    vocabulary = checkpoint(choose_vocabulary(counts, max(sizes)))
-    vectors = Vectorizer(vocabulary).transform(lines.select("line_id", "did", "content"), Tokenizer.WHITESPACE)
+    counts, totals = store_and_measure(count_terms(lines, stop_words), checkpoint, tokens=F.sum("freq"))
+    vectorizer = Vectorizer(choose_vocabulary(counts, max(sizes)))
     limits = F.explode(F.lit(list(sizes))).alias("size_limit")
-    by_document = merge_by_document(vectors).select(limits, "term_ids").selectExpr(
-        "size_limit", "size(filter(term_ids, id -> id < size_limit)) AS pairs"
-    )
-    by_term = vocabulary.select(limits, "term_id", "freq").where("term_id < size_limit")
+    vectors = vectorizer.documents(lines).select(limits, "term_ids")
+    by_document = vectors.selectExpr("size_limit", "size(filter(term_ids, id -> id < size_limit)) AS pairs")
+    by_term = vectorizer.vocabulary.select(limits, "term_id", "freq").where("term_id < size_limit")
     every_limit = lines.sparkSession.range(1, numPartitions=1).select(limits)
     return (
         by_document.unionByName(by_term, allowMissingColumns=True)
@@ -62,7 +59,7 @@ def vocabulary_coverage(lines: DataFrame, stop_words: DataFrame, sizes: Sequence
         .agg(
             F.count("term_id").alias("vocab_size"),
             F.sum("freq").alias("known_tokens"),
-            (F.sum("freq") / F.lit(all_tokens).cast("double")).alias("token_share"),
+            F.try_divide(F.sum("freq"), F.lit(totals["tokens"])).alias("token_share"),
             F.sum("pairs").alias("doc_term_pairs"),
             F.count_if(F.col("pairs") == 0).alias("empty_docs"),
         )
@@ -109,7 +106,7 @@ def unknown_terms(lines: DataFrame, stop_words: DataFrame, vocabulary: DataFrame
 def tokenizer_mismatch(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per ``feed``: the known words when splitting the scoring way and the training way, and the lines affected."""
     vectorizer = Vectorizer(vocabulary)
-    with_copy = lines.select(F.coalesce("feed", F.lit(NO_NAME)).alias("feed"), "content", F.col("content").alias("copy"))
+    with_copy = lines.fillna(NO_NAME, ["feed"]).selectExpr("feed", "content", "content AS copy")
     scoring = vectorizer.transform(with_copy, Tokenizer.SPACES).selectExpr(
         "feed", "copy AS content", "term_ids AS scoring_ids", "term_counts AS scoring_counts"
     )

@@ -19,14 +19,15 @@ from topicloom.functions.inference import (
 )
 from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import has_terms
+from topicloom.matrix.base import TopicMatrix
 from topicloom.model import TopicModel
-from topicloom.operators.topic_matrix import TopicMatrix
 from topicloom.operators.vectorize import Vectorizer
 
 # A document has settled once a step moves no topic's weight by more than this.
 SCORING_TOLERANCE = 1e-9
 
 MIXTURE_TYPES = {"known_tokens": LongType(), "weights": ArrayType(DoubleType())}
+FIT_TYPES = {"n_tokens": LongType(), "log_likelihood": DoubleType()}
 
 
 def _output_schema(vectors: DataFrame, **added: DataType) -> StructType:
@@ -38,6 +39,11 @@ def _mixture_columns(block: Block, mixtures: np.ndarray) -> dict:
     return block.columns | {"known_tokens": block.sum_by_document(block.counts), "weights": matrix_to_lists(mixtures)}
 
 
+def _fit_columns(block: Block, probabilities: np.ndarray, mixtures: np.ndarray) -> dict:
+    fit = log_likelihoods(block, probabilities, mixtures)
+    return block.columns | {"n_tokens": block.sum_by_document(block.counts), "log_likelihood": fit}
+
+
 class Scorer:
     """Scores documents with one model. The model is prepared on first use and reused for later calls.
 
@@ -52,7 +58,8 @@ class Scorer:
         self._to_probabilities = partial(term_probabilities, smoothing=model.settings.term_smoothing)
 
     @cached_property
-    def _vectorizer(self) -> Vectorizer:
+    def vectorizer(self) -> Vectorizer:
+        """Counts tokens against the model's vocabulary."""
         return Vectorizer(self.model.vocabulary)
 
     @cached_property
@@ -70,7 +77,7 @@ class Scorer:
 
     def vectorize(self, texts: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
         """Count ``content`` against the model's vocabulary, by the model's token rule unless one is given."""
-        return self._vectorizer.transform(texts, tokenizer or self.model.settings.tokenizer)
+        return self.vectorizer.transform(texts, tokenizer or self.model.settings.tokenizer)
 
     def score(self, texts: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
         """Replace ``content`` by ``unknown_tokens``, ``known_tokens`` and the topic ``weights``."""
@@ -97,6 +104,15 @@ class Scorer:
         schema = _output_schema(vectors, **MIXTURE_TYPES, log_likelihood=DoubleType())
         return self._affinities_and_probabilities.map_blocks(vectors, work, schema)
 
+    def fit_under_mixtures(self, vectors: DataFrame) -> DataFrame:
+        """``n_tokens`` and their ``log_likelihood`` under the ``weights`` that come with each vector."""
+        k = self._k
+
+        def work(block: Block, probabilities: np.ndarray) -> dict:
+            return _fit_columns(block, probabilities, lists_to_matrix(block.columns["weights"], k))
+
+        return self._probabilities.map_blocks(vectors, work, _output_schema(vectors, **FIT_TYPES))
+
     def fold_in(self, vectors: DataFrame, passes: int) -> DataFrame:
         """Mixtures by em passes that leave the topics alone; empty vectors are left out.
 
@@ -116,19 +132,17 @@ class Scorer:
 
     def training_fit(self) -> DataFrame:
         """Per training document of an em model, its ``n_tokens`` and their ``log_likelihood``."""
-        k, alpha, documents = self._k, self._alpha, self.model.documents
+        k, alpha, documents = self._k, self._alpha, self.model.training_documents()
 
         def work(block: Block, probabilities: np.ndarray) -> dict:
             mixtures = row_shares(lists_to_matrix(block.columns["topic_counts"], k) + (alpha - 1))
-            fit = log_likelihoods(block, probabilities, mixtures)
-            return block.columns | {"n_tokens": block.sum_by_document(block.counts), "log_likelihood": fit}
+            return _fit_columns(block, probabilities, mixtures)
 
-        schema = _output_schema(documents, n_tokens=LongType(), log_likelihood=DoubleType())
-        return self._probabilities.map_blocks(documents, work, schema)
+        return self._probabilities.map_blocks(documents, work, _output_schema(documents, **FIT_TYPES))
 
     def term_assignments(self) -> DataFrame:
         """Per training document and ``term_id``: its count ``n``, likeliest ``topic`` and ``topic_share``."""
-        k, alpha, documents = self._k, self._alpha, self.model.documents
+        k, alpha, documents = self._k, self._alpha, self.model.training_documents()
 
         def work(block: Block, probabilities: np.ndarray) -> dict:
             doc_counts = lists_to_matrix(block.columns["topic_counts"], k)

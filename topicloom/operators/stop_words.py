@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import Tokenizer
-from topicloom.operators.joins import measure_terms
+from topicloom.operators.joins import TermLookup
 
 # The 181 English stop words that Spark 4.1 ships, stated here so that an upgrade can't change a vocabulary.
 ENGLISH_STOP_WORDS = tuple(
@@ -36,7 +35,8 @@ def stop_word_rows(spark: SparkSession, file_lines: DataFrame | None = None) ->
 
     Repeats stay, since they can't affect a filter; :func:`distinct_stop_words` folds them.
     """
-    defaults = spark.createDataFrame(pa.table({"term": ENGLISH_STOP_WORDS})).withColumn("in_custom", F.lit(False))
+    english = F.explode(F.split(F.lit(" ".join(ENGLISH_STOP_WORDS)), " ")).alias("term")
+    defaults = spark.range(1, numPartitions=1).select(english, F.lit(False).alias("in_custom"))
     if file_lines is None:
         return defaults
     words = Tokenizer.WHITESPACE(F.regexp_replace("raw_line", MARGIN, ""))
@@ -61,8 +61,8 @@ def remove_stop_words(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     An ordinary list is applied row by row. A huge one is joined, which needs a unique ``line_id``.
     """
     tokenized = lines.withColumn("tokens", Tokenizer.WHITESPACE("content")).drop("content")
-    size = measure_terms(stop_words)
-    if size.fits_broadcast and size.rows <= MAX_INLINE_WORDS:
+    stop_words, n_words, small = TermLookup.of(stop_words)
+    if small and n_words <= MAX_INLINE_WORDS:
         words = stop_words.select("term").toArrow()["term"].unique().to_pylist()
         filtered = tokenized.withColumn("terms", F.filter("tokens", lambda token: ~token.isin(words)))
     else:

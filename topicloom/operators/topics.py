@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 from topicloom.model import TopicModel
-from topicloom.operators.joins import broadcast_if_small
+from topicloom.operators.joins import TermLookup
 from topicloom.operators.products import product_sums
 from topicloom.operators.ranking import top_per_group
 from topicloom.runtime import checkpoint
-from topicloom.settings import require
 
 # The words that a document holds are recorded as bits of one integer.
 MAX_COHERENCE_WORDS = 62
@@ -73,7 +73,7 @@ def coherence(lines: DataFrame, terms: DataFrame, vocabulary: DataFrame, n: int,
     bits = ranked.join(vocabulary, [*by, "term_id"]).selectExpr("term", *topic, "shiftleft(1L, rank) AS bit")
     masks = (
         lines.select("did", F.explode(Tokenizer.WHITESPACE("content")).alias("term"))
-        .join(broadcast_if_small(bits), "term")
+        .join(TermLookup.of(bits).for_join(), "term")
         .groupBy("did", *topic)
         .agg(F.bit_or("bit").alias("mask"))
         .groupBy(*topic, "mask")
@@ -94,7 +94,12 @@ def coherence(lines: DataFrame, terms: DataFrame, vocabulary: DataFrame, n: int,
     )
 
 
-def _is_closest(*group: str, ties: str):
+def counts_by_term(model: TopicModel) -> DataFrame:
+    """A model's ``topic_counts`` by the text of the ``term``, which is what two models have in common."""
+    return model.topics.frame().join(model.vocabulary, "term_id").select("term", "topic_counts")
+
+
+def _is_closest(*group: str, ties: str) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("similarity"), ties)) == 1
 
 
@@ -103,13 +108,8 @@ def align_topics(old: TopicModel, new: TopicModel) -> DataFrame:
 
     Terms are matched by their text, since two models number them differently.
     """
-
-    def by_term(model: TopicModel, name: str) -> DataFrame:
-        named = model.topics.frame().join(model.vocabulary, "term_id")
-        return named.select("term", F.col("topic_counts").alias(name))
-
     zeros = {name: F.array_repeat(F.lit(0.0), model.settings.k) for name, model in (("old", old), ("new", new))}
-    both = by_term(old, "old").join(by_term(new, "new"), "term", "full")
+    both = counts_by_term(old).toDF("term", "old").join(counts_by_term(new).toDF("term", "new"), "term", "full")
     both = both.select(*(F.coalesce(name, zero).alias(name) for name, zero in zeros.items()))
     never_empty = both.union(both.sparkSession.range(1, numPartitions=1).select(*zeros.values()))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from topicloom.functions.blocks import count_vectors, from_bytes, other_columns, to_bytes
-from topicloom.operators.joins import attach_entries, measure_terms, number_blocks
+from topicloom.functions.blocks import Batches, count_vectors, from_bytes, other_columns, to_bytes
+from topicloom.functions.text import Tokenizer
+from topicloom.operators.joins import TermLookup, attach_entries, number_blocks
 
 VECTOR_FIELDS = [StructField("term_ids", ArrayType(LongType())), StructField("term_counts", ArrayType(LongType()))]
 # The lines of one document are first merged in up to this many parts.
 MERGE_SALTS = 1024
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _count_tokens(batch: pa.RecordBatch, terms: pa.Array, term_ids: pa.Array) -> pa.RecordBatch:
     tokens = batch["tokens"]
@@ -45,32 +44,41 @@ def _count_packed(batches: Batches) -> Batches:
 
 
 class Vectorizer:
-    """Counts the tokens of texts against a vocabulary of ``term`` and ``term_id``.
+    """Counts the tokens of texts against a ``vocabulary`` of ``term`` and ``term_id``, which has ``n_terms`` rows.
 
-    The vocabulary is measured once. If it fits the broadcast budget, texts are counted where they lie,
-    with no shuffle. Otherwise each batch of texts is joined with the part of the vocabulary that it uses.
+    The vocabulary is computed and measured once. If it fits the broadcast budget, texts are counted where
+    they lie, an Arrow batch at a time; exploding and grouping them would shuffle every token for the same
+    result. Otherwise each batch of texts is joined with the part of the vocabulary that it uses.
     """
 
     def __init__(self, vocabulary: DataFrame) -> None:
-        self._vocabulary = vocabulary.select("term", F.col("term_id").cast("bigint"))
-        self.n_terms, small = measure_terms(self._vocabulary)
+        self.vocabulary, self.n_terms, small = TermLookup.of(vocabulary)
+        self._ids = self.vocabulary.selectExpr("term", "bigint(term_id) AS term_id")
         context = vocabulary.sparkSession.sparkContext
-        self._shared = context.broadcast(self._vocabulary.toArrow().combine_chunks()) if small else None
+        self._shared = context.broadcast(self._ids.toArrow().combine_chunks()) if small else None
 
     def transform(self, texts: DataFrame, tokenizer: Callable[[str], Column]) -> DataFrame:
         """Replace ``content`` by ``term_ids``, ``term_counts`` and ``unknown_tokens``, row for row."""
-        tokenized = texts.withColumn("tokens", tokenizer("content")).drop("content")
-        schema = StructType([*texts.drop("content").schema, *VECTOR_FIELDS, StructField("unknown_tokens", LongType())])
+        return self.count(texts.withColumn("tokens", tokenizer("content")).drop("content"))
+
+    def count(self, tokenized: DataFrame) -> DataFrame:
+        """As :meth:`transform`, for texts that are already split into ``tokens``."""
+        added = [*VECTOR_FIELDS, StructField("unknown_tokens", LongType())]
+        schema = StructType([*tokenized.drop("tokens").schema, *added])
         shared = self._shared
         if shared is None:
             blocks = number_blocks(tokenized.mapInArrow(_pack_tokens, "terms array<string>, rows binary"))
-            return attach_entries(blocks, self._vocabulary, "term").drop("terms").mapInArrow(_count_packed, schema)
+            return attach_entries(blocks, self._ids, "term").drop("terms").mapInArrow(_count_packed, schema)
 
-        def count(batches: Batches) -> Batches:
+        def count_in_place(batches: Batches) -> Batches:
             for batch in batches:
                 yield _count_tokens(batch, shared.value["term"], shared.value["term_id"])
 
-        return tokenized.mapInArrow(count, schema)
+        return tokenized.mapInArrow(count_in_place, schema)
+
+    def documents(self, lines: DataFrame) -> DataFrame:
+        """One vector per ``did`` of some valid lines, split as training does. Lines that share an id add up."""
+        return merge_by_document(self.transform(lines.select("line_id", "did", "content"), Tokenizer.WHITESPACE))
 
 
 def _add_up_neighbours(batches: Batches) -> Batches:

@@ -15,7 +15,7 @@ from topicloom.sources.text_formats import parse_vocabulary_lines, vocabulary_li
 def export_for_scoring(model: TopicModel, path: str) -> TopicModel:
     """Save a model without its documents, and load the copy, which proves it complete."""
     save_model(model.for_scoring(), path)
-    return load_model(model.topics.spark, path)
+    return load_model(model.spark, path)
 
 
 def export_vocabulary_text(vocabulary: DataFrame, path: str) -> DataFrame:

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from topicloom.errors import EmptyCorpusError
-from topicloom.model import Corpus, TopicModel
+from topicloom.errors import EmptyCorpusError, require
+from topicloom.matrix import load_matrix
+from topicloom.matrix.base import TopicMatrix
+from topicloom.model import TopicModel
 from topicloom.operators import em, online
-from topicloom.settings import EM, ModelSettings, TrainingSettings, require
+from topicloom.operators.topics import counts_by_term
+from topicloom.plans.prepare import Corpus
+from topicloom.settings import EM, ModelSettings, TrainingSettings
 from topicloom.sources.checkpoints import TrainingCheckpoints, fingerprint
 
+log = logging.getLogger(__name__)
+
+# In a warm start, a term that the earlier model lacks begins with this count in every topic.
+NEW_TERM_COUNT = 1.0
+
 
 def _model_settings(corpus: Corpus, settings: TrainingSettings) -> ModelSettings:
     totals = corpus.totals
@@ -20,10 +31,22 @@ def _model_settings(corpus: Corpus, settings: TrainingSettings) -> ModelSettings
     return settings.for_corpus(totals.vocab_size, totals.n_docs, corpus.tokenizer)
 
 
-def _untrained(corpus: Corpus, settings: TrainingSettings) -> TopicModel:
+def _carried_over(earlier: TopicModel, corpus: Corpus) -> TopicMatrix:
+    """A model's counts under the numbering of the corpus's vocabulary."""
+    k = earlier.settings.k
+    counts = F.coalesce("topic_counts", F.array_repeat(F.lit(NEW_TERM_COUNT), k))
+    terms = corpus.vocabulary.join(counts_by_term(earlier), "term", "left").withColumn("topic_counts", counts)
+    return load_matrix(terms, corpus.totals.vocab_size, k)
+
+
+def _untrained(corpus: Corpus, settings: TrainingSettings, start_from: TopicModel | None) -> TopicModel:
     model = _model_settings(corpus, settings)
-    random_start = em.random_start if settings.algorithm == EM else online.random_start
-    topics = random_start(corpus.vectors.sparkSession, [model.vocab_size], [(settings.k, settings.seed)])
+    if start_from is None:
+        random_start = em.random_start if settings.algorithm == EM else online.random_start
+        topics = random_start(corpus.vectors.sparkSession, [model.vocab_size], [(settings.k, settings.seed)])
+    else:
+        require(start_from.settings.k == settings.k, f"the model to start from has {start_from.settings.k} topics")
+        topics = _carried_over(start_from, corpus)
     return TopicModel(model, topics, corpus.vocabulary)
 
 
@@ -34,9 +57,8 @@ def _converged(settings: TrainingSettings, log_likelihoods: Sequence[float]) ->
 def _advance(corpus: Corpus, settings: TrainingSettings, model: TopicModel, iterations: range) -> TopicModel:
     if settings.algorithm == EM:
         documents = corpus.vectors if model.documents is None else model.documents
-        return em.train_further(
-            model, documents, len(iterations), settings.checkpoint_interval, lambda trace: _converged(settings, trace)
-        )
+        stop = partial(_converged, settings)
+        return em.train_further(model, documents, len(iterations), settings.checkpoint_interval, stop)
     fraction = settings.batch_fraction or online.default_batch_fraction(model.settings.corpus_size)
     return online.run_online(model, corpus.vectors, corpus.key, iterations, fraction, settings.seed)
 
@@ -50,30 +72,41 @@ def run_resumable(
     finished: Callable[[TopicModel], bool] = lambda model: False,
 ) -> TopicModel:
     """Train from the last whole checkpoint, or from ``start()``, and write one every ``interval`` iterations."""
+    require(interval >= 1, "checkpoint_interval must be at least 1")
     done, model = checkpoints.latest(range(interval, iterations + 1, interval)) or (0, start())
+    if done:
+        log.info("going on from %s", checkpoints.path(done))
     while done < iterations and not finished(model):
         leg = range(done, min(done + interval, iterations))
         model, done = advance(model, leg), leg.stop
         if done % interval == 0:
-            model = checkpoints.save(done, model)
+            checkpoints.save(done, model)
     return model
 
 
-def fit(corpus: Corpus, settings: TrainingSettings, checkpoint_dir: str | None = None) -> TopicModel:
-    """Train a model on a checkpointed or stored corpus from a random start.
-
-    With a ``checkpoint_dir``, a run that was stopped goes on from its last checkpoint when it is started
-    again with the same settings and corpus, and ends as an unbroken run would.
+def fit(
+    corpus: Corpus, settings: TrainingSettings, checkpoint_dir: str | None = None, start_from: TopicModel | None = None
+) -> TopicModel:
+    """Train a model on a corpus.
+
+    Args:
+        corpus: The documents and their vocabulary.
+        settings: The algorithm and its parameters.
+        checkpoint_dir: Lets a run that was stopped go on from its last checkpoint when it is started again
+            with the same arguments. It ends as an unbroken run would.
+        start_from: An earlier model whose topics replace the random start, so that topic numbers keep
+            their meaning. Its terms are matched by text, so the vocabulary may have changed.
     """
-    if checkpoint_dir is None:
-        return _advance(corpus, settings, _untrained(corpus, settings), range(settings.max_iterations))
-    run = fingerprint(settings, corpus.vocabulary, corpus.vectors)
+    untrained, advance = _untrained(corpus, settings, start_from), partial(_advance, corpus, settings)
+    if checkpoint_dir is None or settings.max_iterations == 0:
+        return advance(untrained, range(settings.max_iterations))
+    run = fingerprint(settings, corpus.vocabulary, corpus.vectors, untrained.topics.frame())
     return run_resumable(
-        lambda: _untrained(corpus, settings),
-        lambda model, leg: _advance(corpus, settings, model, leg),
+        lambda: untrained,
+        advance,
         settings.max_iterations,
         settings.checkpoint_interval,
-        TrainingCheckpoints(corpus.vectors.sparkSession, checkpoint_dir, run),
+        TrainingCheckpoints(untrained.spark, checkpoint_dir, run),
         lambda model: _converged(settings, model.log_likelihoods),
     )
 

@@ -15,13 +15,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 from topicloom.operators import em
 from topicloom.operators.corpus import NO_NAME
 from topicloom.operators.vectorize import Vectorizer
 from topicloom.operators.vocabulary import count_terms, group_vocabularies
 from topicloom.runtime import checkpoint, small_frame
-from topicloom.settings import EM, TrainingSettings, require
+from topicloom.settings import EM, TrainingSettings
 from topicloom.sources.model_store import save_models
 
 # Every group gets a model folder; a column with more values than this is hardly meant as a grouping.
@@ -46,7 +47,7 @@ def train_per_group(
 
     Returns each group's vocabulary with the terms' ``topic_counts``. Groups without a term get no model.
     """
-    require(settings.algorithm == EM and settings.tolerance is None, "groups are trained by a fixed number of em passes")
+    require(settings.algorithm == EM and settings.tolerance is None, "groups take a fixed number of em passes")
     require(settings.vocab_size > 0, "each group needs a vocabulary size")
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(group).cast("string"), F.lit(NO_NAME)).alias("group"), "content")
@@ -70,9 +71,8 @@ def train_per_group(
     }
     start = em.random_start(spark, sizes, [(settings.k, settings.seed)])
     priors = next(iter(models.values()))
-    result = em.run_em(
-        vectors.select("term_ids", "term_counts"), start, [priors], settings.max_iterations, settings.checkpoint_interval
-    )
+    counts = vectors.select("term_ids", "term_counts")
+    result = em.run_em(counts, start, [priors], settings.max_iterations, settings.checkpoint_interval)
     trained = checkpoint(stacked.join(result.topics.frame().withColumnRenamed("term_id", "stacked_id"), "stacked_id"))
     save_models(
         {name: replace(model, iterations=result.passes) for name, model in models.items()},

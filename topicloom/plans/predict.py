@@ -6,13 +6,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.scoring import Scorer
 from topicloom.plans.prepare import quarantine
 from topicloom.runtime import run_together
-from topicloom.settings import require
 from topicloom.sources.files import PARQUET, TEXT, replace_text, store_table
 from topicloom.sources.mllib_models import is_mllib_folder, load_mllib_model
 from topicloom.sources.model_store import load_model

@@ -7,62 +7,128 @@ its tokens, and neither pass shuffles text.
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from topicloom.functions.lines import REJECT_REASONS, valid_document_id
 from topicloom.functions.text import Tokenizer
-from topicloom.model import Corpus
+from topicloom.functions.vectors import has_terms, token_total
 from topicloom.operators.corpus import rejected_lines, valid_lines
-from topicloom.operators.vectorize import Vectorizer, merge_by_document
+from topicloom.operators.vectorize import Vectorizer
 from topicloom.operators.vocabulary import choose_vocabulary, count_terms
-from topicloom.runtime import checkpoint, run_together
+from topicloom.runtime import Store, checkpoint, run_together, store_and_measure
 from topicloom.settings import DEFAULT_VOCAB_SIZE
 from topicloom.sources.files import replace_table, store_table
 
 log = logging.getLogger(__name__)
 
 
+class CorpusTotals(NamedTuple):
+    """The size of a training set. ``n_docs`` includes the ``empty_docs``, which have no vocabulary term."""
+
+    n_docs: int
+    empty_docs: int
+    vocab_size: int
+    doc_term_pairs: int
+    known_tokens: int
+
+
+def _vector_totals() -> dict[str, Column]:
+    return {
+        "n_docs": F.count("*"),
+        "empty_docs": F.count_if(~has_terms()),
+        "doc_term_pairs": F.sum(F.size("term_ids")),
+        "known_tokens": F.sum(token_total()),
+    }
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Documents that are ready for training, computed once and stored.
+
+    Attributes:
+        vectors: A unique key such as ``did``, then ``term_ids`` and ``term_counts``.
+            Documents without a vocabulary term have empty arrays.
+        vectorizer: Holds the vocabulary, and counts further texts against it.
+        tokenizer: The rule by which the texts were split.
+        totals: The size of the corpus.
+    """
+
+    vectors: DataFrame
+    vectorizer: Vectorizer
+    tokenizer: Tokenizer
+    totals: CorpusTotals
+
+    @classmethod
+    def of(cls, vectors: DataFrame, vectorizer: Vectorizer, tokenizer: Tokenizer, store: Store = checkpoint) -> Corpus:
+        """Store the vectors that ``vectorizer`` has made, and count them."""
+        stored, totals = store_and_measure(vectors.drop("unknown_tokens"), store, **_vector_totals())
+        return cls(stored, vectorizer, tokenizer, CorpusTotals(vocab_size=vectorizer.n_terms, **totals))
+
+    @property
+    def key(self) -> str:
+        """The column that identifies a document."""
+        return self.vectors.columns[0]
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """``term_id``, ``term`` and ``freq``."""
+        return self.vectorizer.vocabulary
+
+
 def quarantine(raw_lines: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
     """Write the invalid lines with their reasons; return the written table and its lines per reason."""
-    rejects = store_table(rejected_lines(raw_lines), path)
-    per_reason = dict(sorted(rejects.groupBy("reason").count().collect()))
+    counts = {reason: F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
+    rejects, per_reason = store_and_measure(rejected_lines(raw_lines), partial(store_table, path=path), **counts)
     log.info("quarantined lines in %s: %s", path, per_reason)
     return rejects, per_reason
 
 
-def corpus_with_vocabulary(documents: DataFrame, key: str, vocabulary: DataFrame, tokenizer: Tokenizer) -> Corpus:
-    """A corpus of rows that are whole documents, with a unique ``key`` and ``content``."""
-    vocabulary = checkpoint(vocabulary)
-    vectorizer = Vectorizer(vocabulary)
-    vectors = vectorizer.transform(documents.select(key, "content"), tokenizer).drop("unknown_tokens")
-    return Corpus(vectors, vocabulary, vectorizer, tokenizer)
+def _fit_vectorizer(texts: DataFrame, stop_words: DataFrame, vocab_size: int) -> Vectorizer:
+    return Vectorizer(choose_vocabulary(count_terms(texts, stop_words), vocab_size))
 
 
 def corpus_from_documents(documents: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> Corpus:
     """A corpus of a table with one row, ``did`` and ``content``, per document."""
-    vocabulary = choose_vocabulary(count_terms(documents, stop_words), vocab_size)
-    return corpus_with_vocabulary(documents, "did", vocabulary, Tokenizer.WHITESPACE)
+    vectorizer = _fit_vectorizer(documents, stop_words, vocab_size)
+    vectors = vectorizer.transform(documents.select("did", "content"), Tokenizer.WHITESPACE)
+    return Corpus.of(vectors, vectorizer, Tokenizer.WHITESPACE)
 
 
-def corpus_from_lines(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> Corpus:
+def corpus_from_lines(
+    raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, store: Store = checkpoint
+) -> Corpus:
     """A corpus of ``line_id`` and ``raw_line`` rows. Valid lines that share an id form one document."""
-    lines = valid_lines(raw_lines).select("line_id", "did", "content")
-    vocabulary = checkpoint(choose_vocabulary(count_terms(lines, stop_words), vocab_size))
-    vectorizer = Vectorizer(vocabulary)
-    vectors = merge_by_document(vectorizer.transform(lines, Tokenizer.WHITESPACE))
-    return Corpus(vectors, vocabulary, vectorizer, Tokenizer.WHITESPACE)
+    lines = valid_lines(raw_lines)
+    vectorizer = _fit_vectorizer(lines, stop_words, vocab_size)
+    return Corpus.of(vectorizer.documents(lines), vectorizer, Tokenizer.WHITESPACE, store)
 
 
 def prepare_corpus(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int, folder: str) -> Corpus:
     """Write the tables ``vectors``, ``vocabulary`` and ``rejects`` under ``folder``, and log the totals."""
-    corpus = corpus_from_lines(raw_lines, stop_words, vocab_size)
-    vectors, *_ = run_together(
-        raw_lines.sparkSession,
-        lambda: store_table(corpus.vectors, f"{folder}/vectors"),
-        lambda: replace_table(corpus.vocabulary, f"{folder}/vocabulary"),
-        lambda: quarantine(raw_lines, f"{folder}/rejects"),
+
+    def write_corpus() -> Corpus:
+        corpus = corpus_from_lines(raw_lines, stop_words, vocab_size, partial(store_table, path=f"{folder}/vectors"))
+        replace_table(corpus.vocabulary, f"{folder}/vocabulary")
+        log.info("prepared %s in %s", corpus.totals, folder)
+        return corpus
+
+    return run_together(raw_lines.sparkSession, write_corpus, lambda: quarantine(raw_lines, f"{folder}/rejects"))[0]
+
+
+def summarize(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """One row with ``n_lines``, ``valid_lines`` and the :class:`CorpusTotals`, without storing the vectors."""
+    lines = valid_lines(raw_lines)
+    vectorizer = _fit_vectorizer(lines, stop_words, vocab_size)
+    n_valid = F.count(valid_document_id(F.col("raw_line")))
+    parts = (
+        raw_lines.agg(F.count("*").alias("n_lines"), n_valid.alias("valid_lines")),
+        vectorizer.documents(lines).agg(*(total.alias(name) for name, total in _vector_totals().items())),
+        vectorizer.vocabulary.agg(F.count("*").alias("vocab_size")),
     )
-    stored = replace(corpus, vectors=vectors)
-    log.info("prepared %s in %s", stored.totals, folder)
-    return stored
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
+    return figures.agg(*(F.sum(name).alias(name) for name in ("n_lines", "valid_lines", *CorpusTotals._fields)))

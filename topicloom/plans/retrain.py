@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 from topicloom.model import TopicModel
 from topicloom.operators import em
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.online import online_update
-from topicloom.operators.vectorize import Vectorizer, merge_by_document
+from topicloom.operators.vectorize import Vectorizer
 from topicloom.plans.fit import run_resumable
+from topicloom.plans.prepare import Corpus
 from topicloom.runtime import checkpoint, small_frame
-from topicloom.settings import DEFAULT_CHECKPOINT_INTERVAL, ONLINE, require
+from topicloom.settings import DEFAULT_CHECKPOINT_INTERVAL, ONLINE
 from topicloom.sources.checkpoints import TrainingCheckpoints, fingerprint
-from topicloom.sources.model_store import load_model, save_model
+from topicloom.sources.model_store import save_model
 
 TRACE_SCHEMA = "pass_no int, log_likelihood double, avg_log_likelihood double, converged boolean"
 
 
-def _saved(model: TopicModel, model_dir: str) -> TopicModel:
-    save_model(model, model_dir)
-    return load_model(model.topics.spark, model_dir)
-
-
 def _more_passes(model: TopicModel, passes: range) -> TopicModel:
-    return em.train_further(model, model.documents, len(passes), checkpoint_interval=len(passes))
+    return em.train_further(model, model.training_documents(), len(passes), checkpoint_interval=len(passes))
 
 
 def continue_training(
@@ -41,12 +39,15 @@ def continue_training(
 
     With a ``checkpoint_dir`` a stopped run can be started again and goes on from its last checkpoint.
     """
-    require(model.documents is not None, "the model was saved without its documents")
+    documents = model.training_documents()
     if checkpoint_dir is None:
-        return _saved(em.train_further(model, model.documents, passes, checkpoint_interval), model_dir)
-    run = fingerprint(model.settings, model.topics.frame(), model.vocabulary, model.documents)
-    checkpoints = TrainingCheckpoints(model.topics.spark, checkpoint_dir, run)
-    return _saved(run_resumable(lambda: model, _more_passes, passes, checkpoint_interval, checkpoints), model_dir)
+        trained = em.train_further(model, documents, passes, checkpoint_interval)
+    else:
+        run = fingerprint(model.settings, model.topics.frame(), model.vocabulary, documents)
+        checkpoints = TrainingCheckpoints(model.spark, checkpoint_dir, run)
+        trained = run_resumable(lambda: model, _more_passes, passes, checkpoint_interval, checkpoints)
+    save_model(trained, model_dir)
+    return trained
 
 
 def retrain_on_corpus(
@@ -60,21 +61,25 @@ def retrain_on_corpus(
 ) -> TopicModel | None:
     """Fit an em model's topics to another corpus, keeping its vocabulary, and save it to ``model_dir``.
 
-    A run with ``stop_after`` ends after that pass, as if it had been killed, and returns nothing. Starting
-    it again goes on from the last whole checkpoint and gives what an unbroken run would.
+    A run with ``stop_after`` ends after that pass without saving anything more, as when its time slot is up,
+    and returns nothing. Starting it again goes on from the last whole checkpoint and gives what an unbroken
+    run would.
     """
 
     def start() -> TopicModel:
-        lines = valid_lines(raw_lines).select("line_id", "did", "content")
-        vectors = checkpoint(merge_by_document(Vectorizer(model.vocabulary).transform(lines, Tokenizer.WHITESPACE)))
-        settings = replace(model.settings, corpus_size=vectors.count(), tokenizer=Tokenizer.WHITESPACE)
-        return TopicModel(settings, model.topics, model.vocabulary, vectors)
+        vectorizer = Vectorizer(model.vocabulary)
+        corpus = Corpus.of(vectorizer.documents(valid_lines(raw_lines)), vectorizer, Tokenizer.WHITESPACE)
+        settings = replace(model.settings, corpus_size=corpus.totals.n_docs, tokenizer=corpus.tokenizer)
+        return TopicModel(settings, model.topics, corpus.vocabulary, corpus.vectors)
 
     run = fingerprint(model.settings, model.topics.frame(), model.vocabulary, raw_lines.select("raw_line"))
-    checkpoints = TrainingCheckpoints(raw_lines.sparkSession, checkpoint_dir, run)
+    checkpoints = TrainingCheckpoints(model.spark, checkpoint_dir, run)
     last_pass = passes if stop_after is None else min(passes, stop_after)
     trained = run_resumable(start, _more_passes, last_pass, checkpoint_interval, checkpoints)
-    return _saved(trained, model_dir) if last_pass == passes else None
+    if last_pass < passes:
+        return None
+    save_model(trained, model_dir)
+    return trained
 
 
 def convergence_trace(model: TopicModel, tolerance: float, max_passes: int) -> DataFrame:
@@ -83,22 +88,25 @@ def convergence_trace(model: TopicModel, tolerance: float, max_passes: int) -> D
     A pass yields the log-likelihood of the counts that it starts from, so the whole trace costs just one
     pass more than the training.
     """
-    require(model.documents is not None, "the model was saved without its documents")
 
-    def settled(trace: list[float]) -> bool:
+    def settled(trace: Sequence[float]) -> bool:
         return em.has_settled(trace, tolerance)
 
-    [trace] = em.run_em(model.documents, model.topics, [model.settings], max_passes + 1, stop=settled).log_likelihoods
-    n_docs = model.documents.count()
+    documents = model.training_documents()
+    [trace] = em.run_em(documents, model.topics, [model.settings], max_passes + 1, stop=settled).log_likelihoods
+    n_docs = documents.count()
     rows = [
         (pass_no, total, total / n_docs if n_docs else None, settled(trace[: pass_no + 1]))
         for pass_no, total in enumerate(trace)
     ]
-    return small_frame(model.topics.spark, rows, TRACE_SCHEMA)
+    return small_frame(model.spark, rows, TRACE_SCHEMA)
 
 
 def update_online_model(model: TopicModel, texts: DataFrame, model_dir: str) -> TopicModel:
     """Update an online model with new ``content`` as one mini-batch, and save it to the new folder ``model_dir``."""
     require(model.settings.algorithm == ONLINE, "only online models can be updated with a mini-batch")
-    vectors = Vectorizer(model.vocabulary).transform(texts.select("content"), Tokenizer.WHITESPACE)
-    return _saved(online_update(model, checkpoint(vectors)), model_dir)
+    vectorizer = Vectorizer(model.vocabulary)
+    vectors = checkpoint(vectorizer.transform(texts.select("content"), Tokenizer.WHITESPACE))
+    updated = online_update(replace(model, vocabulary=vectorizer.vocabulary), vectors)
+    save_model(updated, model_dir)
+    return updated

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -10,16 +11,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.model import Corpus, TopicModel
+from topicloom.errors import require
+from topicloom.model import TopicModel
 from topicloom.operators.evaluation import perplexity, unigram_perplexity
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.topics import rank_terms, recurring_topics
 from topicloom.plans.fit import can_share_passes, fit, fit_together
+from topicloom.plans.prepare import Corpus
 from topicloom.runtime import checkpoint, run_together, small_frame
 from topicloom.settings import TrainingSettings
 from topicloom.sources.files import store_table
 from topicloom.sources.model_store import save_model
 
+log = logging.getLogger(__name__)
+
 COMPARISON_SCHEMA = (
     "candidate string, algorithm string, k int, doc_concentration double, topic_concentration double, "
     "training_seconds double, heldout_tokens bigint, baseline double, perplexity double, chosen boolean"
@@ -43,26 +48,32 @@ def _fit_all(corpus: Corpus, candidates: Sequence[TrainingSettings]) -> list[tup
 def compare_candidates(
     corpus: Corpus, candidates: Mapping[str, TrainingSettings], heldout: DataFrame, folder: str
 ) -> DataFrame:
-    """Train named candidates on a checkpointed corpus and rate each on the ``content`` of ``heldout``.
+    """Train named candidates on a corpus and rate each on the ``content`` of ``heldout``.
 
     ``baseline`` is the perplexity by term frequencies alone. The lowest ``perplexity`` is ``chosen``,
     and of equal ones the first given. The models go to ``folder/models/<name>``, the returned table
     to ``folder/comparison``.
     """
     spark = corpus.vectors.sparkSession
-    vectors = checkpoint(corpus.vectorizer.transform(heldout.select("content"), corpus.tokenizer))
-    heldout_tokens, baseline = unigram_perplexity(corpus, vectors)
-    trained = dict(zip(candidates, _fit_all(corpus, list(candidates.values()))))
+    require(len(candidates) > 0, "name at least one candidate")
+
+    def count_heldout() -> tuple[DataFrame, int, float | None]:
+        vectors = checkpoint(corpus.vectorizer.transform(heldout.select("content"), corpus.tokenizer))
+        return vectors, *unigram_perplexity(corpus.vocabulary, corpus.totals.known_tokens, vectors)
+
+    train_all = partial(_fit_all, corpus, list(candidates.values()))
+    trained, (vectors, heldout_tokens, baseline) = run_together(spark, train_all, count_heldout)
 
-    def save_and_rate(name: str) -> float | None:
-        model = trained[name][0].for_scoring()
-        save_model(model, f"{folder}/models/{name}")
+    def save_and_rate(name: str, model: TopicModel) -> float | None:
+        save_model(model.for_scoring(), f"{folder}/models/{name}")
         return perplexity(Scorer(model), vectors).first()["perplexity"]
 
-    ratings = dict(zip(candidates, run_together(spark, *(partial(save_and_rate, name) for name in candidates))))
+    raters = (partial(save_and_rate, name, model) for name, (model, _) in zip(candidates, trained))
+    ratings = dict(zip(candidates, run_together(spark, *raters)))
     best = min(candidates, key=lambda name: ratings[name] or 0.0)
     rows = []
-    for name, (model, seconds) in trained.items():
+    for name, (model, seconds) in zip(candidates, trained):
+        log.info("%s trained in %.1f s, perplexity %s", name, seconds, ratings[name])
         used = model.settings
         described = (name, used.algorithm, used.k, used.doc_concentration, used.topic_concentration)
         rows.append((*described, seconds, heldout_tokens, baseline, ratings[name], name == best))

@@ -6,21 +6,22 @@ import json
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, fields, replace
-from functools import cached_property
+from dataclasses import asdict, dataclass, fields
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.model import Corpus, TopicModel
+from topicloom.errors import require
+from topicloom.model import TopicModel
 from topicloom.operators.evaluation import training_log_likelihood
 from topicloom.operators.mixtures import top_topics, training_mixtures
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.topics import describe_topics
 from topicloom.plans.fit import fit
-from topicloom.plans.prepare import corpus_from_documents, corpus_from_lines, quarantine
+from topicloom.plans.prepare import Corpus, CorpusTotals, corpus_from_documents, corpus_from_lines, quarantine
 from topicloom.runtime import checkpoint, run_together
-from topicloom.settings import TrainingSettings, require
+from topicloom.settings import TrainingSettings
 from topicloom.sources import text_formats
 from topicloom.sources.files import PARQUET, TEXT, replace_table, replace_text
 from topicloom.sources.model_store import save_model
@@ -73,27 +74,30 @@ class TrainingOutputs:
 class TrainingReport:
     """The figures of a run. The log-likelihood is for em only, and is averaged over empty documents too."""
 
-    corpus: dict[str, int]
+    corpus: CorpusTotals
+    rejected_lines: dict[str, int]
     iterations: int
     preparation_seconds: float
     training_seconds: float
-    avg_log_likelihood: float | None = None
-    rejected_lines: dict[str, int] = field(default_factory=dict)
+    avg_log_likelihood: float | None
 
+    def to_json(self) -> str:
+        """The report on one line."""
+        return json.dumps(asdict(self) | {"corpus": self.corpus._asdict()})
 
-@dataclass
-class TrainingRun:
-    """A finished run, with its results as DataFrames."""
 
-    model: TopicModel
-    corpus: Corpus
-    words_per_topic: int
-    report: TrainingReport
+class TrainingResults:
+    """What a model says about the corpus that it was trained on. Each result is computed on first use."""
+
+    def __init__(self, model: TopicModel, corpus: Corpus, outputs: TrainingOutputs) -> None:
+        self.model = model
+        self._corpus = corpus
+        self._outputs = outputs
 
     @cached_property
     def topic_words(self) -> DataFrame:
         """The heaviest words of each topic."""
-        return checkpoint(describe_topics(self.model, self.words_per_topic))
+        return checkpoint(describe_topics(self.model, self._outputs.words_per_topic))
 
     @cached_property
     def mixtures(self) -> DataFrame:
@@ -103,90 +107,80 @@ class TrainingRun:
         """
         if self.model.documents is not None:
             return training_mixtures(self.model.documents)
-        return checkpoint(Scorer(self.model).mixtures(self.corpus.vectors))
+        return checkpoint(Scorer(self.model).mixtures(self._corpus.vectors))
 
+    def avg_log_likelihood(self) -> float | None:
+        """The log-likelihood per document of an em model."""
+        if self.model.documents is None:
+            return None
+        return training_log_likelihood(self.model).first()["log_likelihood"] / self._corpus.totals.n_docs
 
-def _write_results(run: TrainingRun, outputs: TrainingOutputs, raw_lines: DataFrame | None) -> TrainingReport:
-    """Write the outputs side by side, and return the report with the figures that this adds."""
-    spark, model, top_n = run.model.topics.spark, run.model, outputs.topics_per_document
+    def write(self) -> None:
+        """Write all outputs that have a path, side by side."""
+        run_together(self.model.spark, self._write_model, self._write_words, self._write_mixtures)
 
-    def write(path: str | None, table: DataFrame, text: Callable[[], DataFrame]) -> None:
-        if path and outputs.output_format == TEXT:
-            replace_text(text(), path)
-        elif path:
+    def _write(self, path: str, table: DataFrame, lines: DataFrame) -> None:
+        if self._outputs.output_format == TEXT:
+            replace_text(lines, path)
+        else:
             replace_table(table, path)
 
-    def write_model() -> None:
-        if outputs.model_dir:
-            save_model(model, outputs.model_dir)
-        write(outputs.vocab_dir, model.vocabulary, lambda: text_formats.vocabulary_lines(model.vocabulary))
+    def _write_model(self) -> None:
+        if path := self._outputs.model_dir:
+            save_model(self.model, path)
+        if path := self._outputs.vocab_dir:
+            self._write(path, self.model.vocabulary, text_formats.vocabulary_lines(self.model.vocabulary))
 
-    def write_words() -> None:
-        if outputs.topic_words_dir:
-            write(outputs.topic_words_dir, run.topic_words, lambda: text_formats.topic_word_lines(run.topic_words))
+    def _write_words(self) -> None:
+        if path := self._outputs.topic_words_dir:
+            self._write(path, self.topic_words, text_formats.topic_word_lines(self.topic_words))
 
-    def write_mixtures() -> None:
-        if outputs.mixtures_dir or outputs.top_topics_dir:
-            rows = run.mixtures
-            write(outputs.mixtures_dir, rows, lambda: text_formats.mixture_lines(rows))
-            write(outputs.top_topics_dir, top_topics(rows, top_n), lambda: text_formats.top_topic_lines(rows, top_n))
+    def _write_mixtures(self) -> None:
+        if path := self._outputs.mixtures_dir:
+            self._write(path, self.mixtures, text_formats.mixture_lines(self.mixtures))
+        if path := self._outputs.top_topics_dir:
+            n = self._outputs.topics_per_document
+            self._write(path, top_topics(self.mixtures, n), text_formats.top_topic_lines(self.mixtures, n))
 
-    def average_fit() -> float | None:
-        if model.documents is None:
-            return None
-        return training_log_likelihood(model).first()["log_likelihood"] / model.settings.corpus_size
-
-    def rejects() -> dict[str, int]:
-        return quarantine(raw_lines, outputs.rejects_dir)[1] if raw_lines is not None and outputs.rejects_dir else {}
-
-    fit_per_document, rejected, *_ = run_together(spark, average_fit, rejects, write_model, write_words, write_mixtures)
-    return replace(run.report, avg_log_likelihood=fit_per_document, rejected_lines=rejected)
-
-
-def run_training(
-    prepare: Callable[[], Corpus],
-    settings: TrainingSettings,
-    outputs: TrainingOutputs,
-    checkpoint_dir: str | None = None,
-    raw_lines: DataFrame | None = None,
-) -> TrainingRun:
-    """Train on the corpus that ``prepare`` builds. The invalid ones among ``raw_lines`` are quarantined."""
-    started = time.perf_counter()
-    corpus = prepare().checkpointed()
-    totals = corpus.totals._asdict()
-    prepared = time.perf_counter()
-    model = fit(corpus, settings, checkpoint_dir)
-    report = TrainingReport(totals, model.settings.iterations, prepared - started, time.perf_counter() - prepared)
-    run = TrainingRun(model, corpus, outputs.words_per_topic, report)
-    run.report = _write_results(run, outputs, raw_lines)
-    report_line = json.dumps(asdict(run.report))
-    log.info("trained %s", report_line)
-    if outputs.report_dir:
-        replace_text(model.topics.spark.range(1, numPartitions=1).select(F.lit(report_line)), outputs.report_dir)
-    return run
-
-
-def train_on_lines(
-    raw_lines: DataFrame,
-    stop_words: DataFrame,
-    settings: TrainingSettings,
-    outputs: TrainingOutputs = TrainingOutputs(),
-    checkpoint_dir: str | None = None,
-) -> TrainingRun:
-    """Train on ``line_id`` and ``raw_line`` rows, from text folders or from a table."""
-    return run_training(
-        lambda: corpus_from_lines(raw_lines, stop_words, settings.vocab_size), settings, outputs, checkpoint_dir, raw_lines
-    )
-
-
-def train_on_documents(
-    documents: DataFrame,
-    stop_words: DataFrame,
-    settings: TrainingSettings,
-    outputs: TrainingOutputs = TrainingOutputs(),
-    checkpoint_dir: str | None = None,
-) -> TrainingRun:
-    """Train on a table with one row, ``did`` and ``content``, per document."""
-    return run_training(
-        lambda: corpus_from_documents(documents, stop_words, settings.vocab_size), settings, outputs, checkpoint_dir
-    )
+
+@dataclass(frozen=True)
+class TrainingJob:
+    """A training run from text to written outputs. For ``checkpoint_dir`` and ``start_from`` see :func:`fit`."""
+
+    settings: TrainingSettings = TrainingSettings()
+    outputs: TrainingOutputs = TrainingOutputs()
+    checkpoint_dir: str | None = None
+    start_from: TopicModel | None = None
+
+    def on_lines(self, raw_lines: DataFrame, stop_words: DataFrame) -> tuple[TrainingResults, TrainingReport]:
+        """Train on ``line_id`` and ``raw_line`` rows, from text folders or from a table."""
+        return self._run(partial(corpus_from_lines, raw_lines, stop_words), raw_lines)
+
+    def on_documents(self, documents: DataFrame, stop_words: DataFrame) -> tuple[TrainingResults, TrainingReport]:
+        """Train on a table with one row, ``did`` and ``content``, per document."""
+        return self._run(partial(corpus_from_documents, documents, stop_words), None)
+
+    def _quarantine(self, raw_lines: DataFrame | None) -> dict[str, int]:
+        if raw_lines is None or not self.outputs.rejects_dir:
+            return {}
+        return quarantine(raw_lines, self.outputs.rejects_dir)[1]
+
+    def _run(
+        self, corpus_of_size: Callable[[int], Corpus], raw_lines: DataFrame | None
+    ) -> tuple[TrainingResults, TrainingReport]:
+        started = time.perf_counter()
+        corpus = corpus_of_size(self.settings.vocab_size)
+        prepared = time.perf_counter()
+        model = fit(corpus, self.settings, self.checkpoint_dir, self.start_from)
+        trained = time.perf_counter()
+
+        results = TrainingResults(model, corpus, self.outputs)
+        _, average, rejected = run_together(
+            model.spark, results.write, results.avg_log_likelihood, partial(self._quarantine, raw_lines)
+        )
+        seconds = (prepared - started, trained - prepared)
+        report = TrainingReport(corpus.totals, rejected, model.settings.iterations, *seconds, average)
+        log.info("trained %s", report.to_json())
+        if path := self.outputs.report_dir:
+            replace_text(model.spark.range(1, numPartitions=1).select(F.lit(report.to_json())), path)
+        return results, report

@@ -6,11 +6,13 @@ three tables, neither the order nor the cut of the deliveries matters, and apply
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.times import utc_day, version_time
-from topicloom.operators.corpus import document_texts, valid_lines, without_redeliveries
+from topicloom.operators.corpus import document_pieces, valid_lines, whole_texts, without_redeliveries
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.vocabulary import choose_vocabulary, count_terms
 from topicloom.sources.delivery_table import DeliveryTable
@@ -20,10 +22,10 @@ from topicloom.sources.files import store_table
 CORPUS = "corpus"
 
 
-def _newest(rows: DataFrame, value: str, *more: Column) -> DataFrame:
+def _newest(rows: DataFrame, value: str) -> DataFrame:
     """Per ``did``, the ``value`` with the greatest ``version_at``, ties to the greater ``line_id``."""
     winner = F.max(F.struct("version_at", "line_id", value)).alias("winner")
-    return rows.groupBy("did").agg(winner, *more).select("*", "winner.*").drop("winner")
+    return rows.groupBy("did").agg(winner).select("did", "winner.*")
 
 
 def newest_lines(raw_lines: DataFrame) -> DataFrame:
@@ -32,29 +34,41 @@ def newest_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 class DocumentTable:
-    """The current text of every document, for the next training run."""
+    """The current text of every document, for the next training run.
+
+    The corpus's documents are written once, in bounded pieces, and never again. Deliveries are merged into
+    a table of revisions, which take the place of those documents on reading.
+    """
 
-    SCHEMA = "did bigint, in_corpus boolean, version_at timestamp, line_id bigint, content string"
+    PIECE_SCHEMA = "did bigint, line_id bigint, content string"
+    REVISION_SCHEMA = "did bigint, version_at timestamp, line_id bigint, content string"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        in_corpus = F.bool_or("in_corpus").alias("in_corpus")
-        self._table = DeliveryTable(spark, path, self.SCHEMA, lambda rows: _newest(rows, "content", in_corpus))
+        newest_wins = partial(_newest, value="content")
+        self._corpus = DeliveryTable(spark, f"{path}/corpus", self.PIECE_SCHEMA)
+        self._revisions = DeliveryTable(spark, f"{path}/revisions", self.REVISION_SCHEMA, newest_wins)
 
     def start(self, corpus_lines: DataFrame) -> bool:
         """Store the corpus's documents. They have no version, so any delivered line replaces them."""
-        documents = document_texts(valid_lines(corpus_lines)).selectExpr(
-            "did", "true AS in_corpus", "timestamp(NULL) AS version_at", "bigint(NULL) AS line_id", "content"
-        )
-        return self._table.apply(CORPUS, documents)
+        return self._corpus.apply(CORPUS, document_pieces(valid_lines(corpus_lines)))
 
     def apply(self, delivery: str, raw_lines: DataFrame) -> bool:
         """Merge in new and revised documents. A late line never overwrites a newer one."""
-        return self._table.apply(delivery, newest_lines(raw_lines).withColumn("in_corpus", F.lit(False)))
+        return self._revisions.apply(delivery, newest_lines(raw_lines))
+
+    def training_lines(self) -> DataFrame:
+        """The documents as ``line_id`` and ``raw_line`` for training. This works for documents of any size."""
+        revisions = self._revisions.read().drop("version_at")
+        pieces = self._corpus.read().join(revisions, "did", "left_anti").unionByName(revisions)
+        return pieces.select("line_id", F.concat_ws(" ", "did", "content").alias("raw_line"))
 
     def read(self) -> DataFrame:
-        """``did``, ``content``, ``version_at`` and an ``outcome`` of kept, updated or inserted."""
-        outcome = F.when(F.isnull("version_at"), "kept").when(F.col("in_corpus"), "updated").otherwise("inserted")
-        return self._table.read().select("did", "content", "version_at", outcome.alias("outcome"))
+        """``did``, its whole ``content``, ``version_at`` and an ``outcome`` of kept, updated or inserted."""
+        pieces, revisions = self._corpus.read(), self._revisions.read()
+        kept = whole_texts(pieces.join(revisions, "did", "left_anti")).withColumn("outcome", F.lit("kept"))
+        in_corpus = pieces.select("did").distinct().withColumn("outcome", F.lit("updated"))
+        revised = revisions.join(in_corpus, "did", "left").fillna("inserted", ["outcome"])
+        return revised.select("did", "content", "version_at", "outcome").unionByName(kept, allowMissingColumns=True)
 
 
 class ScoreTable:
@@ -64,7 +78,7 @@ class ScoreTable:
 
     def __init__(self, scorer: Scorer, path: str) -> None:
         self._scorer = scorer
-        self._table = DeliveryTable(scorer.model.topics.spark, path, self.SCHEMA, lambda rows: _newest(rows, "weights"))
+        self._table = DeliveryTable(scorer.model.spark, path, self.SCHEMA, lambda rows: _newest(rows, "weights"))
 
     def apply(self, delivery: str, raw_lines: DataFrame) -> bool:
         """Score just the newest line per document of a delivery, and merge the scores in."""
@@ -103,10 +117,11 @@ class TermCountTable:
             return False
         dated = raw_lines.withColumn("day", utc_day("arrived_at"))
         same_days = F.col("day").between(*dated.agg(F.min("day"), F.max("day")).first())
-        unclaimed = dated.select("line_id", "day").distinct().join(self._ledger.read().where(same_days), "line_id", "anti")
+        seen = self._ledger.read().where(same_days)
+        unclaimed = dated.select("line_id", "day").distinct().join(seen, "line_id", "left_anti")
         self._ledger.apply(delivery, unclaimed.withColumn("delivery", F.lit(delivery)))
         claimed = self._ledger.read().where(F.col("delivery") == delivery)
-        lines = without_redeliveries(valid_lines(raw_lines).select("line_id", "content")).join(claimed, "line_id", "semi")
+        lines = without_redeliveries(valid_lines(raw_lines)).join(claimed, "line_id", "left_semi")
         return self._counts.apply(delivery, count_terms(lines, self._stop_words))
 
     def read(self) -> DataFrame:

@@ -7,19 +7,33 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import has_terms
-from topicloom.model import Corpus
+from topicloom.model import TopicModel
 from topicloom.operators.topics import describe_topics
+from topicloom.operators.vectorize import Vectorizer
 from topicloom.operators.vocabulary import alphabetical_vocabulary, count_terms, row_term_statistics
 from topicloom.plans.fit import fit
-from topicloom.plans.prepare import corpus_with_vocabulary
+from topicloom.plans.prepare import Corpus
 from topicloom.runtime import checkpoint
 from topicloom.settings import ALL_TERMS, AUTO, ONLINE, TrainingSettings
 from topicloom.sources.files import replace_text
 from topicloom.sources.text_formats import topic_listings
 
-LEARNING_OFFSET = 50.0
+# Here ``max_iterations`` counts passes over all files.
+FILE_SETTINGS = TrainingSettings(
+    algorithm=ONLINE,
+    k=20,
+    vocab_size=ALL_TERMS,
+    max_iterations=10,
+    doc_concentration=AUTO,
+    topic_concentration=AUTO,
+    seed=0,
+    learning_offset=50.0,
+    learning_decay=0.7,
+)
+WORDS_PER_TOPIC = 20
 # A pass over the files is cut into mini-batches of at least this many files, and at most this many of them.
 MIN_BATCH_FILES = 128
 MAX_BATCHES_PER_PASS = 3
@@ -31,27 +45,31 @@ def file_vocabulary(files: DataFrame) -> DataFrame:
     return alphabetical_vocabulary(counts.withColumnRenamed("n_rows", "n_files"))
 
 
-def file_corpus(files: DataFrame) -> Corpus:
+def _file_vectors(files: DataFrame) -> tuple[DataFrame, Vectorizer]:
     """The files that hold a word, as count vectors over the alphabetical vocabulary."""
-    vocabulary = alphabetical_vocabulary(count_terms(files, tokenizer=Tokenizer.WORDS))
-    corpus = corpus_with_vocabulary(files, "file_path", vocabulary, Tokenizer.WORDS)
-    return replace(corpus, vectors=corpus.vectors.where(has_terms()))
+    vectorizer = Vectorizer(alphabetical_vocabulary(count_terms(files, tokenizer=Tokenizer.WORDS)))
+    return vectorizer.transform(files.select("file_path", "content"), Tokenizer.WORDS).where(has_terms()), vectorizer
 
 
 def file_word_counts(files: DataFrame) -> DataFrame:
     """The count matrix, one row per ``file_path`` and ``term_id`` with the occurrences ``n``."""
-    entries = F.inline(F.arrays_zip("term_ids", "term_counts")).alias("term_id", "n")
-    return file_corpus(files).vectors.select("file_path", entries)
+    vectors, _ = _file_vectors(files)
+    return vectors.select("file_path", F.inline(F.arrays_zip("term_ids", "term_counts")).alias("term_id", "n"))
+
+
+def fit_files(files: DataFrame, settings: TrainingSettings = FILE_SETTINGS) -> TopicModel:
+    """Train online until every file has been seen ``settings.max_iterations`` times."""
+    require(settings.algorithm == ONLINE, "whole files are trained online")
+    corpus = Corpus.of(*_file_vectors(files), Tokenizer.WORDS)
+    batches = min(max(corpus.totals.n_docs // MIN_BATCH_FILES, 1), MAX_BATCHES_PER_PASS)
+    return fit(corpus, replace(settings, max_iterations=settings.max_iterations * batches, batch_fraction=1 / batches))
 
 
 def find_file_topics(
-    files: DataFrame, listing_dir: str, k: int = 20, words: int = 20, passes: int = 10, seed: int = 0
+    files: DataFrame, listing_dir: str, settings: TrainingSettings = FILE_SETTINGS, words: int = WORDS_PER_TOPIC
 ) -> DataFrame:
-    """Train online, write one ``Topic #i: ...`` line per topic to ``listing_dir``, and return the top words."""
-    settings = TrainingSettings(ONLINE, k, ALL_TERMS, passes, AUTO, AUTO, seed=seed, learning_offset=LEARNING_OFFSET)
-    corpus = file_corpus(files).checkpointed()
-    batches = min(max(corpus.totals.n_docs // MIN_BATCH_FILES, 1), MAX_BATCHES_PER_PASS)
-    model = fit(corpus, replace(settings, max_iterations=passes * batches, batch_fraction=1 / batches))
-    top_words = checkpoint(describe_topics(model, words))
+    """Train, write one ``Topic #i: ...`` line per topic to ``listing_dir``, and return the top words."""
+    require(words > 0, "words_per_topic must be positive")
+    top_words = checkpoint(describe_topics(fit_files(files, settings), words))
     replace_text(topic_listings(top_words).select("listing"), listing_dir)
     return top_words

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.functions.text import Tokenizer
 from topicloom.operators.mixtures import by_topic
 from topicloom.operators.scoring import Scorer
+from topicloom.plans.prepare import corpus_from_lines
 from topicloom.plans.upserts import DocumentTable, ScoreTable, TermCountTable
-from topicloom.queries.training import LIGHT_EM, counts_by_index
+from topicloom.queries.training import counts_by_index
 from topicloom.runtime import new_run_folder
-from topicloom.settings import DEFAULT_VOCAB_SIZE
+from topicloom.settings import DEFAULT_VOCAB_SIZE, TrainingSettings
 from topicloom.sources.tables import CURRENT_MODEL, ONLINE_MODEL, Tables
 from topicloom.streaming.drift import DriftStream
 from topicloom.streaming.ingest import IngestStream, ScoringStream
@@ -34,12 +35,22 @@ def _replayed(tables: Tables, job: Job, deliveries: int = 3) -> Job:
     return job
 
 
-def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus's document table after merging in the new and revised documents."""
-    tables, documents = Tables(spark, data_dir), DocumentTable(spark, new_run_folder(spark, "documents"))
+def _merged_documents(tables: Tables) -> DocumentTable:
+    documents = DocumentTable(tables.spark, new_run_folder(tables.spark, "documents"))
     documents.start(tables.read("corpus_lines"))
     _deliver(tables, documents)
-    return documents.read()
+    return documents
+
+
+def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's document table after merging in the new and revised documents."""
+    return _merged_documents(Tables(spark, data_dir)).read()
+
+
+def prepare_merged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count vectors for the next training run, in which revised documents count with their newest text only."""
+    tables = Tables(spark, data_dir)
+    return corpus_from_lines(_merged_documents(tables).training_lines(), tables.stop_words()).vectors
 
 
 def vocabulary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +116,6 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving lines and retrain whenever the fit falls off; one row per batch with its fit and the decision."""
     tables, folder = Tables(spark, data_dir), new_run_folder(spark, "stream-drift")
-    job = DriftStream(tables.model(), tables.corpus_lines(), tables.stop_words(), LIGHT_EM, folder)
+    model = tables.model()
+    job = DriftStream(model, tables.corpus_lines(), tables.stop_words(), TrainingSettings.like(model.settings), folder)
     return _replayed(tables, job, deliveries=4).history()

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topicloom.functions.lines import valid_document_id
 from topicloom.functions.text import Tokenizer
-from topicloom.model import CorpusTotals
 from topicloom.operators import estimates, profiles
 from topicloom.operators.corpus import repeated_ids, valid_lines
 from topicloom.operators.stop_words import distinct_stop_words, remove_stop_words
 from topicloom.plans import prepare
-from topicloom.runtime import new_run_folder, small_frame
+from topicloom.runtime import new_run_folder
 from topicloom.settings import DEFAULT_VOCAB_SIZE
 from topicloom.sources.tables import CURRENT_MODEL, Tables
 
@@ -49,10 +46,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the size of the training set: lines, documents, vocabulary and tokens."""
     tables = Tables(spark, data_dir)
-    lines = tables.read("corpus_lines").agg(F.count("*"), F.count(valid_document_id(F.col("raw_line")))).first()
-    totals = prepare.corpus_from_lines(tables.corpus_lines(), tables.stop_words()).totals
-    schema = ", ".join(f"{name} bigint" for name in ("n_lines", "valid_lines", *CorpusTotals._fields))
-    return small_frame(spark, [(*lines, *totals)], schema)
+    return prepare.summarize(tables.corpus_lines(), tables.stop_words())
 
 
 def corpus_folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:

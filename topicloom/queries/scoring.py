@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.functions.text import Tokenizer
 from topicloom.functions.times import utc_day, version_time
 from topicloom.operators import estimates, evaluation
-from topicloom.operators.corpus import without_redeliveries
+from topicloom.operators.corpus import NO_NAME
 from topicloom.operators.mixtures import by_topic, daily_trends, shares_by_group
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.vectorize import Vectorizer
@@ -30,7 +30,10 @@ def scoring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid incoming line with the current model, write the mixtures as text and return them."""
+    """Score every valid incoming line with the current model, write the mixtures as text and return them.
+
+    ``topicloom predict`` runs the same job on text folders.
+    """
     tables, folder = Tables(spark, data_dir), new_run_folder(spark, "predict")
     return by_topic(predict(tables.incoming_lines(), tables.model(), f"{folder}/mixtures", f"{folder}/rejects"))
 
@@ -38,7 +41,7 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_online_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new lines with the online model, splitting them as training does, and write a table of mixtures."""
     tables, path = Tables(spark, data_dir), new_run_folder(spark, "predict-online")
-    lines, model = without_redeliveries(tables.incoming_lines()), tables.model(ONLINE_MODEL)
+    lines, model = tables.first_deliveries(), tables.model(ONLINE_MODEL)
     scored = predict(lines, model, path, output_format=PARQUET, tokenizer=Tokenizer.WHITESPACE)
     return by_topic(scored).select("line_id", "topic", "did", "weight")
 
@@ -59,6 +62,13 @@ def perplexity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.perplexity(scorer, scorer.vectorize(lines), "utc_day")
 
 
+def completion_perplexity_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how well the current model predicts one half of a new line from the other."""
+    tables = Tables(spark, data_dir)
+    lines = tables.new_lines("feed").fillna(NO_NAME, ["feed"])
+    return evaluation.completion_perplexity(Scorer(tables.model()), lines, "feed")
+
+
 def topic_share_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic mix of each corpus folder under the current model, against that of the whole corpus."""
     tables = Tables(spark, data_dir)

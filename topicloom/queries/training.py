@@ -6,16 +6,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.model import Corpus, TopicModel
-from topicloom.operators.corpus import without_redeliveries
+from topicloom.model import TopicModel
 from topicloom.operators.mixtures import by_topic, training_mixtures
 from topicloom.operators.stop_words import stop_word_rows
 from topicloom.operators.topics import expected_counts
 from topicloom.plans import retrain, selection
 from topicloom.plans.per_group import train_per_group
 from topicloom.plans.predict import load_for_scoring, predict
-from topicloom.plans.prepare import corpus_from_lines
-from topicloom.plans.train import TrainingOutputs, TrainingRun, train_on_documents, train_on_lines
+from topicloom.plans.prepare import Corpus, corpus_from_lines
+from topicloom.plans.train import TrainingJob, TrainingOutputs, TrainingResults
 from topicloom.plans.whole_files import find_file_topics
 from topicloom.runtime import new_run_folder
 from topicloom.settings import AUTO, ONLINE, PRODUCTION, TrainingSettings
@@ -25,17 +24,20 @@ from topicloom.sources.tables import ONLINE_MODEL, Tables
 # Weak priors, under which 20 passes are enough for the topics to part.
 LIGHT_EM = TrainingSettings(k=10, max_iterations=20, doc_concentration=1.1, topic_concentration=1.1)
 AUTO_ONLINE = TrainingSettings(ONLINE, k=10, max_iterations=50, doc_concentration=AUTO, topic_concentration=AUTO)
+# Runs until a pass changes the log-likelihood by less than a thousandth.
+CONVERGED_EM = replace(LIGHT_EM, max_iterations=100, doc_concentration=AUTO, topic_concentration=AUTO, tolerance=1e-3)
 # Candidate (doc_concentration, topic_concentration) pairs.
 CONCENTRATIONS = {"auto": (AUTO, AUTO), "default": (5, 5), "light": (1.1, 1.1), "production": (5, 1.1)}
 
 
-def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, outputs: TrainingOutputs) -> TrainingRun:
+def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings, outputs: TrainingOutputs) -> TrainingResults:
     tables = Tables(spark, data_dir)
-    return train_on_lines(tables.corpus_lines(), tables.stop_words(), settings, outputs)
+    results, _ = TrainingJob(settings, outputs).on_lines(tables.corpus_lines(), tables.stop_words())
+    return results
 
 
 def _corpus(tables: Tables) -> Corpus:
-    return corpus_from_lines(tables.corpus_lines(), tables.stop_words()).checkpointed()
+    return corpus_from_lines(tables.corpus_lines(), tables.stop_words())
 
 
 def _compare(spark: SparkSession, data_dir: str, candidates: dict[str, TrainingSettings], *columns: str) -> DataFrame:
@@ -44,20 +46,31 @@ def _compare(spark: SparkSession, data_dir: str, candidates: dict[str, TrainingS
     return comparison.selectExpr(*columns, "heldout_tokens", "baseline", "perplexity", "chosen")
 
 
+def _named_counts(model: TopicModel) -> DataFrame:
+    cells = expected_counts(model.topics.frame().join(model.vocabulary, "term_id"))
+    return cells.select("term_id", "topic", "term", "freq", "expected_count")
+
+
 def counts_by_index(model: TopicModel) -> DataFrame:
     """A model's counts in the terms of the model catalog: ``term_index``, ``topic`` and ``expected_count``."""
     return expected_counts(model.topics.frame().selectExpr("int(term_id) AS term_index", "topic_counts"))
 
 
 def train_em(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production run: train by em, write every output, and return the 200 top words of each topic."""
+    """The production run: train by em, write every output, and return the 200 top words of each topic.
+
+    ``topicloom train`` runs the same job on text folders.
+    """
     outputs = TrainingOutputs.under(new_run_folder(spark, "train-em"), words_per_topic=200)
     words = _train(spark, data_dir, PRODUCTION, outputs).topic_words
     return words.select("topic", "rank", "term", "weight", "topic_tokens")
 
 
 def train_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train online with the default settings, save the model, and return the top words of each topic."""
+    """Train online with the default settings, save the model, and return the top words of each topic.
+
+    ``topicloom train --algorithm online`` runs the same job on text folders.
+    """
     outputs = TrainingOutputs.under(new_run_folder(spark, "train-online"), mixtures_dir=None, top_topics_dir=None)
     words = _train(spark, data_dir, TrainingSettings(ONLINE), outputs).topic_words
     return words.select("topic", "rank", "term_id", "term", "freq", "weight")
@@ -65,12 +78,9 @@ def train_online(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_em_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with automatic concentrations until the log-likelihood settles, and return the whole matrix."""
-    settings = TrainingSettings(k=10, max_iterations=100, doc_concentration=AUTO, topic_concentration=AUTO, tolerance=1e-3)
     folder = new_run_folder(spark, "train-converged")
     outputs = TrainingOutputs(model_dir=f"{folder}/model", report_dir=f"{folder}/report")
-    model = _train(spark, data_dir, settings, outputs).model
-    cells = expected_counts(model.topics.frame().join(model.vocabulary, "term_id"))
-    return cells.select("term_id", "topic", "term", "freq", "expected_count")
+    return _named_counts(_train(spark, data_dir, CONVERGED_EM, outputs).model)
 
 
 def train_online_doc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +92,15 @@ def train_online_doc_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with all defaults on the table of multi-line documents, and return their mixtures."""
     outputs = TrainingOutputs.under(new_run_folder(spark, "train-table"), output_format=PARQUET)
-    run = train_on_documents(Tables(spark, data_dir).documents(), stop_word_rows(spark), TrainingSettings(), outputs)
-    return by_topic(run.mixtures).select("did", "topic", "known_tokens", "weight")
+    results, _ = TrainingJob(outputs=outputs).on_documents(Tables(spark, data_dir).documents(), stop_word_rows(spark))
+    return by_topic(results.mixtures).select("did", "topic", "known_tokens", "weight")
 
 
 def train_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find 20 topics in the whole text files, and list the 20 top words of each."""
+    """Find 20 topics in the whole text files, and list the 20 top words of each.
+
+    ``topicloom-files`` runs the same job on a folder tree.
+    """
     words = find_file_topics(Tables(spark, data_dir).text_files(), new_run_folder(spark, "file-topics"))
     return words.select("topic", "rank", "term", "freq", "weight")
 
@@ -104,7 +117,7 @@ def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then score the new lines from nothing but the saved folder."""
     folder = new_run_folder(spark, "train-predict")
     _train(spark, data_dir, LIGHT_EM, TrainingOutputs(model_dir=f"{folder}/model"))
-    lines = without_redeliveries(Tables(spark, data_dir).incoming_lines())
+    lines = Tables(spark, data_dir).first_deliveries()
     scored = predict(lines, load_for_scoring(spark, f"{folder}/model"), f"{folder}/mixtures", output_format=PARQUET)
     return by_topic(scored).select("line_id", "topic", "did", "known_tokens", "weight")
 
@@ -119,6 +132,15 @@ def train_em_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_counts(in_corpus.selectExpr("int(term_id) AS term_index", "topic_counts"))
 
 
+def train_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with a fresh vocabulary from the current model's topics, so that topic numbers keep their meaning."""
+    tables, outputs = Tables(spark, data_dir), TrainingOutputs(model_dir=new_run_folder(spark, "warm-started-model"))
+    current = tables.model()
+    job = TrainingJob(TrainingSettings.like(current.settings), outputs, start_from=current)
+    results, _ = job.on_lines(tables.corpus_lines(), tables.stop_words())
+    return _named_counts(results.model)
+
+
 def em_continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the current model for ten more passes, save it as a new model, and return its documents' mixtures."""
     model = Tables(spark, data_dir).current_model_with_documents()

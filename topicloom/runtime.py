@@ -10,28 +10,30 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicloom.errors import SettingsError
+from topicloom.errors import require
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.topicloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+# Computes a frame once, as a checkpoint or a table, and returns it as read from there.
+Store = Callable[[DataFrame], DataFrame]
 
-def shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    A session without one takes the ``fallback``. Only on a single machine does a temporary folder do instead.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use or fallback
     if not folder:
-        if not context.master.startswith("local"):
-            raise SettingsError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        require(context.master.startswith("local"), f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if in_use is None:
         context.setCheckpointDir(folder)
@@ -49,6 +51,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_and_measure(frame: DataFrame, store: Store, **aggregates: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store a frame, and take some counts or sums of its rows on their way, which saves a pass over them."""
+    observation = Observation()
+    stored = store(frame.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    figures = observation.get
+    return stored, {name: figures.get(name) or 0 for name in aggregates}
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether a lookup table of this size may be copied to every task; larger ones are joined."""
     return n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))

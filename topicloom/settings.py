@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from topicloom.errors import SettingsError
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 
 EM = "em"
@@ -20,12 +20,6 @@ DEFAULT_LEARNING_OFFSET = 1024.0
 DEFAULT_LEARNING_DECAY = 0.51
 
 
-def require(condition: bool, message: str) -> None:
-    """Refuse a setting unless ``condition`` holds."""
-    if not condition:
-        raise SettingsError(message)
-
-
 def check_vocab_size(size: int) -> None:
     """Refuse a vocabulary size that is neither positive nor ``ALL_TERMS``."""
     require(size > 0 or size == ALL_TERMS, f"vocab_size must be positive, or -1 for all terms, not {size}")
@@ -108,6 +102,16 @@ class TrainingSettings:
         self._check_concentration("doc_concentration", self.doc_concentration)
         self._check_concentration("topic_concentration", self.topic_concentration)
 
+    @classmethod
+    def like(cls, model: ModelSettings) -> TrainingSettings:
+        """Settings for a model's successor: its algorithm, topics and priors, and otherwise the defaults."""
+        return cls(
+            algorithm=model.algorithm,
+            k=model.k,
+            doc_concentration=model.doc_concentration,
+            topic_concentration=model.topic_concentration,
+        )
+
     def _check_concentration(self, name: str, value: float) -> None:
         if self.algorithm == EM:
             require(value == AUTO or 1 < value < math.inf, f"{name} must be above 1 for em, or -1, not {value}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,9 @@ from topicloom.sources.model_store import load_model, save_model
 
 def fingerprint(settings: object, *inputs: DataFrame) -> str:
     """A short name that changes with the settings or with any input row, but not with row order."""
-    sums = [
-        tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()) for rows in inputs
-    ]
-    return hashlib.sha256(repr((settings, sums)).encode()).hexdigest()[:20]
+    hashes = (rows.select(F.xxhash64(F.lit(number), *rows.columns).alias("hash")) for number, rows in enumerate(inputs))
+    totals = reduce(DataFrame.union, hashes).selectExpr("count(*)", "sum(cast(hash AS decimal(38, 0)))").first()
+    return hashlib.sha256(repr((settings, *totals)).encode()).hexdigest()[:20]
 
 
 class TrainingCheckpoints:
@@ -34,10 +34,9 @@ class TrainingCheckpoints:
         """Where the model after this many iterations of the run is kept."""
         return f"{self._folder}/iteration-{iteration:06d}"
 
-    def save(self, iteration: int, model: TopicModel) -> TopicModel:
-        """Write a checkpoint and return the model as read from it."""
+    def save(self, iteration: int, model: TopicModel) -> None:
+        """Write a checkpoint."""
         save_model(model, self.path(iteration))
-        return load_model(self._spark, self.path(iteration))
 
     def latest(self, iterations: range) -> tuple[int, TopicModel] | None:
         """The last whole checkpoint among ``iterations``; half-written ones are passed over."""

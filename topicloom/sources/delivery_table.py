@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.settings import require
+from topicloom.errors import require
 from topicloom.sources import files
 
 DEFAULT_MAX_PARTS = 8

@@ -11,10 +11,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from topicloom.settings import require
+from topicloom.errors import require
 
 TEXT = "text"
 PARQUET = "parquet"
+# The names in a folder that Spark has written: data files, partition folders, and markers or checksums.
+OUTPUT_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -83,13 +85,23 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(f"another run has already written {path}")
 
 
-def _replacing(rows: DataFrame, partition_by: Iterable[str]) -> DataFrameWriter:
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Only an earlier output may be replaced, so that a mistyped path costs nobody their files."""
+    require(bool(path), "an output path must not be empty")
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        only_output = count_matches(spark, path, "*") == count_matches(spark, path, OUTPUT_ENTRIES)
+        require(file_system.getFileStatus(location).isDirectory() and only_output, f"{path} is no earlier output")
+
+
+def _replacing(rows: DataFrame, path: str, partition_by: Iterable[str]) -> DataFrameWriter:
+    _check_replaceable(rows.sparkSession, path)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write Parquet in place of any earlier output, leaving none of its files."""
-    _replacing(rows, partition_by).parquet(path)
+    _replacing(rows, path, partition_by).parquet(path)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -100,14 +112,18 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_text(lines: DataFrame, path: str, *partition_by: str) -> None:
     """Write a column of lines as UTF-8 text files in place of any earlier output."""
-    _replacing(lines, partition_by).text(path)
+    _replacing(lines, path, partition_by).text(path)
 
 
-def check_paths(spark: SparkSession, inputs: Iterable[str | None], outputs: Iterable[str | None]) -> None:
-    """Refuse missing inputs, and outputs whose replacement would wipe out an input or another output."""
-    inputs, outputs = ([qualified(spark, path) for path in paths if path] for paths in (inputs, outputs))
+def check_paths(
+    spark: SparkSession, inputs: Iterable[str | None], outputs: Iterable[str | None], kept: Iterable[str | None] = ()
+) -> None:
+    """Before a long run, refuse missing inputs, and outputs that overlap an input, a ``kept`` path or each other."""
+    inputs, outputs, kept = ([qualified(spark, path) for path in paths if path] for paths in (inputs, outputs, kept))
     for path in inputs:
         require(exists(spark, path) or len(_matches(spark, path)) > 0, f"{path} does not exist")
-    for output, other in (*combinations(outputs, 2), *product(outputs, inputs)):
+    for output, other in (*combinations(outputs, 2), *product(outputs, inputs + kept)):
         shorter, longer = sorted((f"{output}/", f"{other}/"), key=len)
         require(not longer.startswith(shorter), f"the output {output} overlaps {other}")
+    for output in outputs:
+        _check_replaceable(spark, output)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.errors import IncompleteModelError
+from topicloom.errors import IncompleteModelError, require
 from topicloom.functions.text import Tokenizer
+from topicloom.matrix import load_matrix
 from topicloom.model import TopicModel
-from topicloom.operators.topic_matrix import TopicMatrix
-from topicloom.settings import EM, ONLINE, ModelSettings, require
+from topicloom.settings import EM, ONLINE, ModelSettings
 from topicloom.sources import files
 from topicloom.sources.text_files import read_vocabulary_text
 
@@ -72,5 +72,5 @@ def load_mllib_model(spark: SparkSession, path: str, vocabulary_path: str) -> To
         corpus_size=0,
         tokenizer=Tokenizer.SPACES,
     )
-    topics = TopicMatrix.from_frame(terms, settings.vocab_size, settings.k)
+    topics = load_matrix(terms, settings.vocab_size, settings.k)
     return TopicModel(settings, topics, read_vocabulary_text(spark, vocabulary_path, settings.vocab_size), documents)

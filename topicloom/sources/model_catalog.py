@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from topicloom.errors import SettingsError
 from topicloom.functions.text import Tokenizer
+from topicloom.matrix import load_matrix
 from topicloom.model import TopicModel
-from topicloom.operators.topic_matrix import TopicMatrix
 from topicloom.settings import EM, ONLINE, ModelSettings
 from topicloom.sources.text_formats import parse_vocabulary_lines
 
@@ -48,7 +48,7 @@ class ModelCatalog:
     def model(self, name: str, documents: DataFrame | None = None) -> TopicModel:
         """Load one model, or raise :class:`IncompleteModelError`."""
         settings = self.settings(name)
-        topics = TopicMatrix.from_frame(self.term_counts(name), settings.vocab_size, settings.k)
+        topics = load_matrix(self.term_counts(name), settings.vocab_size, settings.k)
         return TopicModel(settings, topics, self.vocabulary(name, settings), documents)
 
     def _with_sizes(self, rows: DataFrame) -> DataFrame:

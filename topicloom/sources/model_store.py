@@ -14,8 +14,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.errors import IncompleteModelError
+from topicloom.matrix import load_matrix
 from topicloom.model import TopicModel
-from topicloom.operators.topic_matrix import TopicMatrix
 from topicloom.settings import ModelSettings
 from topicloom.sources import files
 
@@ -47,7 +47,7 @@ def save_model(model: TopicModel, path: str) -> None:
         parts["documents"] = model.documents
     _write_parts(parts, path)
     schemas = {name: rows.schema.toDDL() for name, rows in parts.items()}
-    _write_manifest(model.topics.spark, path, model.settings, schemas, model.log_likelihoods)
+    _write_manifest(model.spark, path, model.settings, schemas, model.log_likelihoods)
 
 
 def save_models(settings: Mapping[str, ModelSettings], terms: DataFrame, vocabulary: DataFrame, path: str) -> None:
@@ -77,5 +77,5 @@ def load_model(spark: SparkSession, path: str) -> TopicModel:
         folders = [f"{path}/part={name}"] if found else []
         parts[name] = spark.read.schema(part["schema"]).parquet(*folders)
     settings = ModelSettings(**manifest["settings"])
-    topics = TopicMatrix.from_frame(parts["terms"], settings.vocab_size, settings.k)
+    topics = load_matrix(parts["terms"], settings.vocab_size, settings.k)
     return TopicModel(settings, topics, parts["vocabulary"], parts.get("documents"), tuple(manifest["log_likelihoods"]))

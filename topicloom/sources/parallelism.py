@@ -1,19 +1,27 @@
-"""Keep all cores busy on inputs that are too small for the scan to split."""
+"""Keep all cores busy on inputs that the scan can't split."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Less input than this isn't worth a task of its own.
 MIN_TASK_BYTES = 2**19
-# With this much input per core, the scan has enough splits by itself.
-AMPLE_BYTES_PER_CORE = 32 * 2**20
+# Spark gives a task at least this much of a file.
+MIN_SPLIT_BYTES = 4 * 2**20
+# With a full row group per core, the scan has enough splits by itself.
+AMPLE_BYTES_PER_CORE = 128 * 2**20
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan out over the cores by ``key``; a large one is returned as it is.
+def _tasks_with_rows(scan: DataFrame) -> int:
+    """For Parquet this reads only the footers."""
+    return scan.select(F.spark_partition_id()).distinct().count()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out over the cores if it would leave most of them idle. A large one is never shuffled.
 
     Splitting text costs far more than reading it, and a few compressed files or row groups would
     otherwise be split by as few tasks.
@@ -21,4 +29,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, math.ceil(size / MIN_TASK_BYTES))
-    return scan.repartition(tasks, key) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else scan
+    if tasks <= 1 or size >= cores * AMPLE_BYTES_PER_CORE:
+        return scan
+    splits_well = size > MIN_SPLIT_BYTES * tasks / 2 and _tasks_with_rows(scan) > tasks / 2
+    return scan if splits_well else scan.repartition(tasks)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines, without_redeliveries
@@ -45,7 +44,7 @@ class Tables:
 
     def corpus_lines(self) -> DataFrame:
         """All lines of the training corpus, ready for heavy work on their text."""
-        return spread(self.read("corpus_lines"), "line_id")
+        return spread(self.read("corpus_lines"))
 
     def valid_corpus_lines(self) -> DataFrame:
         """The valid lines of the training corpus."""
@@ -53,11 +52,15 @@ class Tables:
 
     def incoming_lines(self) -> DataFrame:
         """All arrived lines, repeated deliveries included, ready for heavy work on their text."""
-        return spread(self.read("incoming_lines"), "line_id")
+        return spread(self.read("incoming_lines"))
+
+    def first_deliveries(self) -> DataFrame:
+        """All arrived lines, each once."""
+        return without_redeliveries(self.read("incoming_lines"))
 
     def new_lines(self, *keep: str) -> DataFrame:
         """The valid arrived lines, each once: ``line_id``, the columns to ``keep`` and ``content``."""
-        return without_redeliveries(valid_lines(self.incoming_lines()).select("line_id", *keep, "content"))
+        return valid_lines(self.first_deliveries()).select("line_id", *keep, "content")
 
     def stop_words(self) -> DataFrame:
         """The default stop words and those of the stop-word file."""
@@ -65,11 +68,11 @@ class Tables:
 
     def text_files(self) -> DataFrame:
         """Whole files: ``file_path`` and ``content``."""
-        return spread(self.read("text_files"), "file_path")
+        return spread(self.read("text_files"))
 
     def documents(self) -> DataFrame:
         """A table of finished documents: ``did``, ``lang`` and ``content``."""
-        return spread(self.read("documents"), "doc_id").selectExpr("doc_id AS did", "lang", "text AS content")
+        return spread(self.read("documents")).selectExpr("doc_id AS did", "lang", "text AS content")
 
     def catalog(self) -> ModelCatalog:
         """The saved models."""
@@ -78,8 +81,8 @@ class Tables:
 
     def model_docs(self) -> DataFrame:
         """The training documents that are stored with the current model."""
-        term_ids = F.col("term_indices").cast("array<bigint>").alias("term_ids")
-        return spread(self.read("model_docs"), "did").select("did", term_ids, "term_counts", "topic_counts")
+        term_ids = "cast(term_indices AS array<bigint>) AS term_ids"
+        return self.read("model_docs").selectExpr("did", term_ids, "term_counts", "topic_counts")
 
     def model(self, name: str = CURRENT_MODEL) -> TopicModel:
         """A saved model, without documents."""
@@ -87,4 +90,4 @@ class Tables:
 
     def current_model_with_documents(self) -> TopicModel:
         """The current model with its training documents."""
-        return self.catalog().model(CURRENT_MODEL, self.model_docs())
+        return self.catalog().model(CURRENT_MODEL, spread(self.model_docs()))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.operators.ranking import number_rows
-from topicloom.settings import require
 from topicloom.sources import files
 from topicloom.sources.parallelism import spread
 from topicloom.sources.text_formats import parse_vocabulary_lines
@@ -20,18 +20,18 @@ def _file_path() -> Column:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of all given files, folders or globs: ``line_id``, ``corpus_dir``, ``file_name``, ``raw_line``.
+    """The lines of all given files, folder trees or globs: ``line_id``, ``corpus_dir``, ``file_name``, ``raw_line``.
 
     ``line_id`` tells the lines of one read apart; it is no line number.
     """
     require(len(paths) > 0, "name at least one path to read")
-    lines = spark.read.text(list(paths)).select(
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_replace(_file_path(), "/[^/]*$", "").alias("corpus_dir"),
         F.substring_index(_file_path(), "/", -1).alias("file_name"),
         F.col("value").alias("raw_line"),
     )
-    return spread(lines, "line_id")
+    return spread(lines)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.scoring import Scorer
@@ -54,9 +55,11 @@ class DriftStream(LineStream):
     """Scores each batch with the model in service and watches its fit.
 
     When the fit falls off, a new model with a new vocabulary is trained on the corpus and all lines that
-    have arrived, and the next batch is scored with it. The query keeps running; files that arrive in the
-    meantime wait their turn. Version 0 is the starting model, later ones lie in ``folder/models/<version>``.
-    A batch ends with an entry in ``folder/history``, which says which version serves the next.
+    have arrived, and the next batch is scored with it. It starts from the topics in service, so their
+    number and their order stay. The query keeps running; files that arrive in the meantime wait their turn.
+
+    Version 0 is the starting model, later ones lie in ``folder/models/<version>``. A batch ends with an
+    entry in ``folder/history``, which says which version serves the next.
     """
 
     def __init__(
@@ -68,7 +71,8 @@ class DriftStream(LineStream):
         folder: str,
         policy: DriftPolicy = DriftPolicy(),
     ) -> None:
-        super().__init__(model.topics.spark, folder)
+        require(settings.k == model.settings.k, "retraining keeps the model's number of topics")
+        super().__init__(model.spark, folder)
         self._corpus_lines = corpus_lines.select("line_id", "raw_line")
         self._stop_words = stop_words
         self._settings = settings
@@ -96,7 +100,7 @@ class DriftStream(LineStream):
         files.publish_json(self.spark, f"{self.folder}/history/{batch_id:012d}.json", entry)
 
     def mixtures(self) -> DataFrame:
-        """The scored lines so far. Topic numbers only compare within a ``model_version``."""
+        """The scored lines so far, each with the ``model_version`` that scored it."""
         return self.appended("mixtures", SCORE_SCHEMA)
 
     def history(self) -> DataFrame:
@@ -114,8 +118,9 @@ class DriftStream(LineStream):
     def _score(self, raw_lines: DataFrame, batch_id: int, version: int) -> dict:
         """Store a batch's mixtures and return its figures. Stop words don't count as unknown."""
         scorer = self._scorer(version)
-        terms = remove_stop_words(valid_lines(raw_lines), self._stop_words).selectExpr("line_id", "did", "terms AS content")
-        scored = scorer.mixtures_with_fit(scorer.vectorize(terms, F.col))
+        lines = remove_stop_words(valid_lines(raw_lines), self._stop_words)
+        vectors = scorer.vectorizer.count(lines.selectExpr("line_id", "did", "terms AS tokens"))
+        scored = scorer.mixtures_with_fit(vectors)
         self.append("mixtures", scored.withColumn("model_version", F.lit(version)), batch_id)
         stored = self.spark.read.schema(SCORE_SCHEMA).parquet(f"{self.folder}/mixtures/batch={batch_id}")
         sums = stored.agg(F.count("*"), F.sum("known_tokens"), F.sum("unknown_tokens"), F.sum("log_likelihood")).first()
@@ -132,5 +137,5 @@ class DriftStream(LineStream):
         if is_model_folder(self.spark, path):
             return
         grown = self._corpus_lines.unionByName(self.appended("lines", LINE_SCHEMA).select("line_id", "raw_line"))
-        corpus = corpus_from_lines(grown, self._stop_words, self._settings.vocab_size).checkpointed()
-        save_model(fit(corpus, self._settings).for_scoring(), path)
+        corpus = corpus_from_lines(grown, self._stop_words, self._settings.vocab_size)
+        save_model(fit(corpus, self._settings, start_from=self._scorer(version - 1).model).for_scoring(), path)

@@ -29,7 +29,7 @@ class ScoringStream(LineStream):
     """Appends the topic mixture of each valid line to a table, and the other lines to a quarantine."""
 
     def __init__(self, model: TopicModel, folder: str) -> None:
-        super().__init__(model.topics.spark, folder)
+        super().__init__(model.spark, folder)
         self._scorer = Scorer(model)
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:

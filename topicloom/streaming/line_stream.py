@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.blocks import Batches
 from topicloom.operators.corpus import rejected_lines
 from topicloom.sources import files
 from topicloom.sources.tables import SCHEMAS
@@ -37,7 +39,15 @@ def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
+def _once_per_batch(batches: Batches) -> Batches:
+    for batch in batches:
+        _, firsts = np.unique(batch["line_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
 def _first_deliveries(lines: DataFrame, horizon: str | None) -> DataFrame:
+    """Drop copies, first within each task: Spark alone would send a flood of one line to a single task."""
+    lines = lines.mapInArrow(_once_per_batch, lines.schema)
     if horizon is None:
         return lines.dropDuplicates(["line_id"])
     stamped = lines.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)

@@ -68,7 +68,7 @@ class HourlyTopicStream(LineStream):
     SCHEMA = "window_start timestamp, topic int, n_lines bigint, weight_sum double"
 
     def __init__(self, model: TopicModel, folder: str, max_delay: timedelta = timedelta(hours=24)) -> None:
-        super().__init__(model.topics.spark, folder)
+        super().__init__(model.spark, folder)
         self._scorer = Scorer(model)
         self._max_delay_micros = max_delay // timedelta(microseconds=1)
         self._table = DeliveryTable(self.spark, f"{folder}/hourly", self.SCHEMA, _add_up_by("window_start", "topic"))
@@ -77,7 +77,8 @@ class HourlyTopicStream(LineStream):
         lines = valid_lines(raw_lines)
         delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
         in_time = delay.isNotNull() & (delay <= self._max_delay_micros)
-        scored = self._scorer.score(lines.where(in_time).select(utc_hour("written_at").alias("window_start"), "content"))
+        hour = utc_hour("written_at").alias("window_start")
+        scored = self._scorer.score(lines.where(in_time).select(hour, "content"))
         self.append("set_aside", lines.where(~in_time), batch_id)
         self._table.apply(f"batch-{batch_id}", weight_sums(scored, "window_start"))
 

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.errors import require
 from topicloom.functions.text import Tokenizer
 from topicloom.functions.times import utc_day
 from topicloom.functions.vectors import has_terms
@@ -15,8 +16,7 @@ from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.online import online_update
 from topicloom.operators.vectorize import Vectorizer
-from topicloom.runtime import checkpoint
-from topicloom.settings import ONLINE, require
+from topicloom.settings import ONLINE
 from topicloom.sources import files
 from topicloom.sources.model_store import MANIFEST, load_model, save_model
 from topicloom.streaming.line_stream import LineStream
@@ -34,9 +34,9 @@ class OnlineTrainingStream(LineStream):
 
     def __init__(self, model: TopicModel, folder: str) -> None:
         require(model.settings.algorithm == ONLINE, "only online models can learn from a stream")
-        super().__init__(model.topics.spark, folder)
-        self._first_model = replace(model, vocabulary=checkpoint(model.vocabulary))
-        self._vectorizer = Vectorizer(self._first_model.vocabulary)
+        super().__init__(model.spark, folder)
+        self._vectorizer = Vectorizer(model.vocabulary)
+        self._first_model = replace(model, vocabulary=self._vectorizer.vocabulary)
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
         if not files.exists(self.spark, f"{self.folder}/vectors/batch={batch_id}/_SUCCESS"):
