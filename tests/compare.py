@@ -34,3 +34,24 @@ def assert_same_rows(frame, expected, rtol=1e-9, atol=1e-12):
 def assert_columns(frame, columns):
     """Check names, order and types, given as ``name type, name type``."""
     assert ", ".join(f"{name} {kind}" for name, kind in frame.dtypes) == columns
+
+
+def counts_of(model):
+    """A model's counts as a terms x topics array."""
+    return np.array([counts for _, counts in sorted(rows_of(model.topics.frame()))])
+
+
+def assert_same_model(found, wanted):
+    """Check settings, vocabulary, term counts and, if the wanted model has them, documents."""
+    assert found.settings == wanted.settings
+    assert sorted(rows_of(found.vocabulary)) == sorted(rows_of(wanted.vocabulary))
+    np.testing.assert_allclose(counts_of(found), counts_of(wanted), rtol=1e-7, atol=1e-10)
+    if wanted.documents is not None:
+        found_rows, wanted_rows = (sorted(rows_of(model.documents)) for model in (found, wanted))
+        assert [row[:-1] for row in found_rows] == [row[:-1] for row in wanted_rows]
+        np.testing.assert_allclose([row[-1] for row in found_rows], [row[-1] for row in wanted_rows], 1e-7, 1e-10)
+
+
+def text_lines(folder):
+    """The lines that Spark has written to a local folder."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.small_tables import write_small_tables
+from topicloom.plans.prepare import corpus_from_lines
 from topicloom.runtime import BROADCAST_BYTES, CHECKPOINT_DIR
+from topicloom.sources.tables import Tables
 
 
 def pytest_addoption(parser):
@@ -22,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Days and hours are in UTC. A zone with an odd offset shows up any use of local time.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -58,9 +61,20 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def small(spark, small_dir):
+    """The small tables as DataFrames."""
+    return Tables(spark, small_dir)
+
+
+@pytest.fixture(scope="session")
+def small_corpus(small):
+    """The corpus of the small tables, ready for training."""
+    return corpus_from_lines(small.corpus_lines(), small.stop_words())
+
+
 @pytest.fixture
-def no_broadcast(spark):
-    """Makes every vocabulary and model count as too large to broadcast."""
-    spark.conf.set(BROADCAST_BYTES, "0")
-    yield
+def forbid_broadcast(spark):
+    """A function after which every vocabulary and model counts as too large to broadcast."""
+    yield lambda: spark.conf.set(BROADCAST_BYTES, "0")
     spark.conf.unset(BROADCAST_BYTES)

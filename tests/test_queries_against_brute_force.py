@@ -1,6 +1,7 @@
 """Queries with one right answer that SQL can't state, and estimates, against the plain versions."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -111,6 +112,18 @@ def test_perplexity_by_day(check, folder):
     check(scoring.perplexity_by_day, "utc_day date, n_lines bigint, known_tokens bigint, perplexity double", expected)
 
 
+def test_completion_perplexity_by_feed(check, folder):
+    model, feeds = folder.model(), defaultdict(lambda: np.zeros(2))
+    for line in folder.new_lines():
+        tokens = whitespace_tokens(line["content"])
+        front, back = model.vector(tokens[: len(tokens) // 2]), model.vector(tokens[len(tokens) // 2 :])
+        for seen, (ids, n) in ((front, back), (back, front)):
+            mixture = model.mixture(*seen) if len(seen[0]) else np.full(model.k, 1 / model.k)
+            feeds["(none)" if line["feed"] is None else line["feed"]] += n.sum(), n @ np.log(model.phi[ids] @ mixture)
+    expected = [(feed, int(tokens), np.exp(-fit / tokens)) for feed, (tokens, fit) in feeds.items() if tokens]
+    check(scoring.completion_perplexity_by_feed, "feed string, known_tokens bigint, perplexity double", expected)
+
+
 def test_topic_share_by_folder(check, folder):
     groups = scored_groups(folder, folder.valid_lines("corpus_lines"), lambda line: line["corpus_dir"])
     overall = np.vstack(list(groups.values())).mean(axis=0)
@@ -185,6 +198,21 @@ def test_train_em_restart_ends_as_an_unbroken_run(check, folder):
     check(training.train_em_restart, TERM_COUNTS, [cell for cell in cells(model.counts) if cell[0] in in_corpus])
 
 
+def test_train_warm_start(check, folder):
+    current, vocabulary = folder.model(), folder.vocabulary()
+    known = {term: current.counts[index] for term, index in current.vocabulary.items()}
+    start = np.array([known.get(term, np.ones(current.k)) for term in vocabulary])
+    model = replace(current, counts=start, vocabulary={term: term_id for term_id, term in enumerate(vocabulary)})
+    vectors = [model.vector(document.elements()) for document in folder.documents().values()]
+    doc_counts = np.zeros((len(vectors), model.k))
+    for _ in range(10):
+        model, doc_counts = model.em_pass(vectors, doc_counts)
+    entries = list(vocabulary.items())
+    expected = [(term_id, topic, *entries[term_id], count) for term_id, topic, count in cells(model.counts)]
+    columns = "term_id bigint, topic int, term string, freq bigint, expected_count double"
+    check(training.train_warm_start, columns, expected)
+
+
 def test_online_model_update(check, folder):
     model = folder.model("online_current")
     updated = model.online_update(training_vectors(model, folder.new_lines()))

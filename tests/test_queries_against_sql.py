@@ -59,6 +59,7 @@ SQL = {
     models.worst_fit_documents: models_sql.WORST_FIT_DOCUMENTS,
     models.term_topic_assignments: models_sql.TERM_TOPIC_ASSIGNMENTS,
     arrivals.corpus_upsert: arrivals_sql.MERGED_DOCUMENTS,
+    arrivals.prepare_merged_corpus: arrivals_sql.MERGED_DOCUMENT_VECTORS,
     arrivals.vocabulary_refresh: arrivals_sql.RENEWED_VOCABULARY,
     arrivals.stream_ingest: arrivals_sql.INGESTED_LINES,
     arrivals.stream_term_frequencies: arrivals_sql.ARRIVED_TERM_COUNTS,
@@ -105,5 +106,6 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query):
 
 
 @pytest.mark.parametrize("query", WITH_LOOKUP_TABLES)
-def test_query_matches_its_sql_when_nothing_fits_a_broadcast(spark, small_dir, no_broadcast, query):
+def test_query_matches_its_sql_when_nothing_fits_a_broadcast(spark, small_dir, forbid_broadcast, query):
+    forbid_broadcast()
     check(spark, small_dir, query)

@@ -23,6 +23,7 @@ class TopicModel:
             if it was read from text. In text form an id may have several terms or none.
         documents: If kept, the training documents' vectors with their ``topic_counts``.
         log_likelihoods: The training log-likelihood before each em pass that this library has run on it.
+        loaded_from: The folder whose files its DataFrames read, if it was loaded.
     """
 
     settings: ModelSettings
@@ -30,6 +31,7 @@ class TopicModel:
     vocabulary: DataFrame
     documents: DataFrame | None = None
     log_likelihoods: tuple[float, ...] = ()
+    loaded_from: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -50,4 +52,5 @@ class TopicModel:
     ) -> TopicModel:
         """The model after ``iterations`` more passes or updates that led to these counts."""
         settings = replace(self.settings, iterations=self.settings.iterations + iterations)
-        return TopicModel(settings, topics, self.vocabulary, documents, (*self.log_likelihoods, *trace))
+        log_likelihoods = (*self.log_likelihoods, *trace)
+        return replace(self, settings=settings, topics=topics, documents=documents, log_likelihoods=log_likelihoods)

@@ -61,7 +61,7 @@ def document_pieces(lines: DataFrame) -> DataFrame:
     A piece never spans more than a stretch of line ids. Nearly every document is one piece, while an id
     that stands on a large share of all lines becomes many bounded pieces, built by many tasks.
     """
-    stretches = lines.groupBy("did", F.expr(f"line_id div {STRETCH_LINES}").alias("stretch"))
+    stretches = lines.groupBy("did", F.expr(f"line_id - pmod(line_id, {STRETCH_LINES})").alias("stretch"))
     return stretches.agg(F.min("line_id").alias("line_id"), _joined_in_order().alias("content")).drop("stretch")
 
 

@@ -70,7 +70,7 @@ def retrain_on_corpus(
         vectorizer = Vectorizer(model.vocabulary)
         corpus = Corpus.of(vectorizer.documents(valid_lines(raw_lines)), vectorizer, Tokenizer.WHITESPACE)
         settings = replace(model.settings, corpus_size=corpus.totals.n_docs, tokenizer=corpus.tokenizer)
-        return TopicModel(settings, model.topics, corpus.vocabulary, corpus.vectors)
+        return TopicModel(settings, model.topics, corpus.vocabulary, corpus.vectors, loaded_from=model.loaded_from)
 
     run = fingerprint(model.settings, model.topics.frame(), model.vocabulary, raw_lines.select("raw_line"))
     checkpoints = TrainingCheckpoints(model.spark, checkpoint_dir, run)

@@ -15,8 +15,8 @@ from topicloom.functions.times import utc_day, version_time
 from topicloom.operators.corpus import document_pieces, valid_lines, whole_texts, without_redeliveries
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.vocabulary import choose_vocabulary, count_terms
-from topicloom.sources.delivery_table import DeliveryTable
-from topicloom.sources.files import store_table
+from topicloom.sources.delivery_table import DeliveryTable, add_up_by
+from topicloom.sources.files import read_table, store_table
 
 # The delivery that a table starts from.
 CORPUS = "corpus"
@@ -94,14 +94,10 @@ class TermCountTable:
     """The counts of all terms so far, from which the vocabulary is renewed without reading old text again."""
 
     def __init__(self, stop_words: DataFrame, path: str) -> None:
-        spark = stop_words.sparkSession
+        self._spark = stop_words.sparkSession
         self._stop_words = stop_words
-        self._counts = DeliveryTable(spark, f"{path}/counts", "term string, freq bigint", self._add_up)
-        self._ledger = DeliveryTable(spark, f"{path}/ledger", "line_id bigint, day date, delivery string")
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("term").agg(F.sum("freq").alias("freq"))
+        self._counts = DeliveryTable(self._spark, f"{path}/counts", "term string, freq bigint", add_up_by("term"))
+        self._ledger = f"{path}/ledger"
 
     def start(self, corpus_lines: DataFrame) -> bool:
         """Store the counts of the corpus."""
@@ -110,17 +106,18 @@ class TermCountTable:
     def apply(self, delivery: str, raw_lines: DataFrame) -> bool:
         """Add the terms of the lines that no other delivery has brought.
 
-        The delivery first claims its new lines in a ledger, then counts what it has claimed, so a stop in
-        between loses nothing. Copies of a line share its day of arrival, which narrows the search.
+        Their ids go into a ledger under the version that the counts are about to get. So they stand as counted
+        from the moment that the counts are stored, and the next delivery replaces the entry of one that stopped.
+        Copies of a line share its day of arrival, which narrows the search.
         """
         if self._counts.has(delivery):
             return False
-        dated = raw_lines.withColumn("day", utc_day("arrived_at"))
-        same_days = F.col("day").between(*dated.agg(F.min("day"), F.max("day")).first())
-        seen = self._ledger.read().where(same_days)
-        unclaimed = dated.select("line_id", "day").distinct().join(seen, "line_id", "left_anti")
-        self._ledger.apply(delivery, unclaimed.withColumn("delivery", F.lit(delivery)))
-        claimed = self._ledger.read().where(F.col("delivery") == delivery)
+        version, ids = self._counts.version(), raw_lines.select("line_id", utc_day("arrived_at").alias("day"))
+        same_days = F.col("day").between(*ids.agg(F.min("day"), F.max("day")).first())
+        ledger = read_table(self._spark, self._ledger, "line_id bigint, day date, version bigint")
+        counted = ledger.where((F.col("version") <= version) & same_days)
+        new_ids = ids.distinct().join(counted, "line_id", "left_anti")
+        claimed = store_table(new_ids, f"{self._ledger}/version={version + 1}")
         lines = without_redeliveries(valid_lines(raw_lines)).join(claimed, "line_id", "left_semi")
         return self._counts.apply(delivery, count_terms(lines, self._stop_words))
 

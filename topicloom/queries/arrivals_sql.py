@@ -1,12 +1,14 @@
 """What the stored tables hold once all lines have arrived, as one batch query each in DuckDB's SQL."""
 
-from topicloom.queries.corpus_sql import RANKED_TERMS, VALID_CORPUS_LINES
+from topicloom.queries.corpus_sql import DOCUMENT_VECTORS, RANKED_TERMS, VALID_CORPUS_LINES
 from topicloom.queries.scoring_sql import CLASSIFIED_NEW_LINES, SCORING_VECTORS, VALID_NEW_LINES
 from topicloom.queries.text_sql import utc
 from topicloom.queries.vocabulary_sql import NEW_TERMS
 
 MERGED_DOCUMENTS = f"""
-    WITH stored AS (SELECT did, string_agg(content, ' ' ORDER BY line_id) AS content FROM ({VALID_CORPUS_LINES}) GROUP BY did),
+    WITH stored AS (
+        SELECT did, string_agg(content, ' ' ORDER BY line_id) AS content FROM ({VALID_CORPUS_LINES}) GROUP BY did
+    ),
     newest AS (
         SELECT did, content, {utc("coalesce(written_at, arrived_at)")} AS version_at FROM ({VALID_NEW_LINES})
         QUALIFY row_number() OVER (PARTITION BY did ORDER BY version_at DESC, line_id DESC) = 1
@@ -17,6 +19,12 @@ MERGED_DOCUMENTS = f"""
     FROM stored FULL JOIN newest USING (did)
 """
 
+MERGED_DOCUMENT_VECTORS = f"""
+    WITH merged AS ({MERGED_DOCUMENTS}),
+    corpus_lines AS (SELECT did AS line_id, '' AS corpus_dir, did || ' ' || content AS raw_line FROM merged)
+    SELECT * FROM ({DOCUMENT_VECTORS})
+"""
+
 RENEWED_VOCABULARY = f"""
     WITH {RANKED_TERMS},
     renewed AS (

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom.errors import require
 from topicloom.sources import files
@@ -20,6 +21,16 @@ from topicloom.sources import files
 DEFAULT_MAX_PARTS = 8
 
 
+def add_up_by(*keys: str, latest: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A merge rule that sums all other columns, except that it keeps the greatest of ``latest``."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*((F.max if name == latest else F.sum)(name).alias(name) for name in values))
+
+    return merge
+
+
 class DeliveryTable:
     """A stored table with a merge rule.
 
@@ -46,6 +57,10 @@ class DeliveryTable:
         require(re.fullmatch(r"[\w-]+", delivery) is not None, f"{delivery!r} is no name of letters, digits and dashes")
         return files.count_matches(self._spark, f"{self._path}/commits", f"*.{delivery}.json") > 0
 
+    def version(self) -> int:
+        """The number of deliveries that have been applied."""
+        return self._last_commit()["version"]
+
     def apply(self, delivery: str, rows: DataFrame) -> bool:
         """Merge in ``rows``, which have one row per key. Returns false, and does nothing, for a known delivery."""
         if self.has(delivery):

@@ -62,6 +62,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def overlap(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies within the other."""
+    shorter, longer = sorted((f"{qualified(spark, each)}/" for each in (path, other)), key=len)
+    return longer.startswith(shorter)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -110,6 +116,12 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, which is empty as long as nothing has been written to it."""
+    paths = [path] if exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def replace_text(lines: DataFrame, path: str, *partition_by: str) -> None:
     """Write a column of lines as UTF-8 text files in place of any earlier output."""
     _replacing(lines, path, partition_by).text(path)
@@ -119,11 +131,10 @@ def check_paths(
     spark: SparkSession, inputs: Iterable[str | None], outputs: Iterable[str | None], kept: Iterable[str | None] = ()
 ) -> None:
     """Before a long run, refuse missing inputs, and outputs that overlap an input, a ``kept`` path or each other."""
-    inputs, outputs, kept = ([qualified(spark, path) for path in paths if path] for paths in (inputs, outputs, kept))
+    inputs, outputs, kept = ([path for path in paths if path] for paths in (inputs, outputs, kept))
     for path in inputs:
         require(exists(spark, path) or len(_matches(spark, path)) > 0, f"{path} does not exist")
     for output, other in (*combinations(outputs, 2), *product(outputs, inputs + kept)):
-        shorter, longer = sorted((f"{output}/", f"{other}/"), key=len)
-        require(not longer.startswith(shorter), f"the output {output} overlaps {other}")
+        require(not overlap(spark, output, other), f"the output {output} overlaps {other}")
     for output in outputs:
         _check_replaceable(spark, output)

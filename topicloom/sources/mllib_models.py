@@ -73,4 +73,5 @@ def load_mllib_model(spark: SparkSession, path: str, vocabulary_path: str) -> To
         tokenizer=Tokenizer.SPACES,
     )
     topics = load_matrix(terms, settings.vocab_size, settings.k)
-    return TopicModel(settings, topics, read_vocabulary_text(spark, vocabulary_path, settings.vocab_size), documents)
+    vocabulary = read_vocabulary_text(spark, vocabulary_path, settings.vocab_size)
+    return TopicModel(settings, topics, vocabulary, documents, loaded_from=path)

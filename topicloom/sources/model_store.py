@@ -13,7 +13,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.errors import IncompleteModelError
+from topicloom.errors import IncompleteModelError, require
 from topicloom.matrix import load_matrix
 from topicloom.model import TopicModel
 from topicloom.settings import ModelSettings
@@ -41,7 +41,9 @@ def _write_manifest(
 
 
 def save_model(model: TopicModel, path: str) -> None:
-    """Write a model in place of whatever was at ``path``, which must not be where it was loaded from."""
+    """Write a model in place of an earlier one at ``path``."""
+    reads_from_path = model.loaded_from is not None and files.overlap(model.spark, path, model.loaded_from)
+    require(not reads_from_path, f"the model was loaded from {model.loaded_from}; save it to another folder")
     parts = {"terms": model.topics.frame(), "vocabulary": model.vocabulary}
     if model.documents is not None:
         parts["documents"] = model.documents
@@ -78,4 +80,5 @@ def load_model(spark: SparkSession, path: str) -> TopicModel:
         parts[name] = spark.read.schema(part["schema"]).parquet(*folders)
     settings = ModelSettings(**manifest["settings"])
     topics = load_matrix(parts["terms"], settings.vocab_size, settings.k)
-    return TopicModel(settings, topics, parts["vocabulary"], parts.get("documents"), tuple(manifest["log_likelihoods"]))
+    trace = tuple(manifest["log_likelihoods"])
+    return TopicModel(settings, topics, parts["vocabulary"], parts.get("documents"), trace, loaded_from=path)

@@ -114,9 +114,7 @@ class LineStream(ABC):
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """All rows that :meth:`append` has added to a table, with their ``batch``."""
-        path = f"{self.folder}/{table}"
-        paths = [path] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(f"{schema}, batch bigint").parquet(*paths)
+        return files.read_table(self.spark, f"{self.folder}/{table}", f"{schema}, batch bigint")
 
     def set_aside_invalid(self, raw_lines: DataFrame, batch_id: int) -> None:
         """Append a batch's invalid lines to the quarantine."""

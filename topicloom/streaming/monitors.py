@@ -6,7 +6,6 @@ so a line that comes days late simply adds to an old row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,21 +21,11 @@ from topicloom.operators.scoring import Scorer
 from topicloom.operators.stop_words import drop_stop_words
 from topicloom.operators.vectorize import Vectorizer
 from topicloom.operators.vocabulary import row_term_statistics
-from topicloom.sources.delivery_table import DeliveryTable
+from topicloom.sources.delivery_table import DeliveryTable, add_up_by
 from topicloom.streaming.ingest import DOCUMENT_SCHEMA
 from topicloom.streaming.line_stream import LineStream
 
 
-def _add_up_by(*keys: str, latest: str | None = None) -> Callable[[DataFrame], DataFrame]:
-    """A merge rule that sums all other columns, except that it keeps the greatest of ``latest``."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = (name for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*((F.max if name == latest else F.sum)(name).alias(name) for name in values))
-
-    return merge
-
-
 class TermCountStream(LineStream):
     """Keeps the counts of all arriving terms, so that a fresh vocabulary is always at hand."""
 
@@ -45,7 +34,7 @@ class TermCountStream(LineStream):
     def __init__(self, stop_words: DataFrame, folder: str) -> None:
         super().__init__(stop_words.sparkSession, folder)
         self._stop_words = stop_words
-        merge = _add_up_by("term", latest="last_arrived_at")
+        merge = add_up_by("term", latest="last_arrived_at")
         self._table = DeliveryTable(self.spark, f"{folder}/term_counts", self.SCHEMA, merge)
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
@@ -71,7 +60,7 @@ class HourlyTopicStream(LineStream):
         super().__init__(model.spark, folder)
         self._scorer = Scorer(model)
         self._max_delay_micros = max_delay // timedelta(microseconds=1)
-        self._table = DeliveryTable(self.spark, f"{folder}/hourly", self.SCHEMA, _add_up_by("window_start", "topic"))
+        self._table = DeliveryTable(self.spark, f"{folder}/hourly", self.SCHEMA, add_up_by("window_start", "topic"))
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
         lines = valid_lines(raw_lines)
@@ -100,7 +89,7 @@ class UnknownRateStream(LineStream):
         super().__init__(vocabulary.sparkSession, folder)
         self._vectorizer = Vectorizer(vocabulary)
         self._tokenizer = tokenizer
-        self._table = DeliveryTable(self.spark, f"{folder}/daily", self.SCHEMA, _add_up_by("feed", "utc_day"))
+        self._table = DeliveryTable(self.spark, f"{folder}/daily", self.SCHEMA, add_up_by("feed", "utc_day"))
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
         feed = F.coalesce("feed", F.lit(NO_NAME)).alias("feed")
