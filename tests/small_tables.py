@@ -57,26 +57,25 @@ MODELS = [
 ]
 ODD_VOCABULARY_LINES = [None, "", "lonely", " 3", "tide x", "sail -1", "far 999", "😀 002 more", "gap  1", "boat 1"]
 
-MOMENT = pa.timestamp("us", "UTC")
-COUNTS = pa.list_(pa.float64())
+TEXT, INT, LONG, DOUBLE, MOMENT = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
 COLUMNS = {
-    "corpus_lines": dict(line_id=pa.int64(), corpus_dir=pa.string(), file_name=pa.string(), raw_line=pa.string()),
-    "incoming_lines": dict(line_id=pa.int64(), feed=pa.string(), written_at=MOMENT, arrived_at=MOMENT, raw_line=pa.string()),
-    "stopword_lines": dict(line_no=pa.int64(), raw_line=pa.string()),
-    "text_files": dict(file_path=pa.string(), content=pa.string()),
-    "documents": dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string()),
-    "model_docs": dict(did=pa.int64(), term_indices=pa.list_(pa.int32()), term_counts=pa.list_(pa.int64()), topic_counts=COUNTS),
-    "model_terms": dict(model_name=pa.string(), term_index=pa.int32(), topic_counts=COUNTS),
-    "vocab_lines": dict(model_name=pa.string(), line_no=pa.int64(), raw_line=pa.string()),
+    "corpus_lines": dict(line_id=LONG, corpus_dir=TEXT, file_name=TEXT, raw_line=TEXT),
+    "incoming_lines": dict(line_id=LONG, feed=TEXT, written_at=MOMENT, arrived_at=MOMENT, raw_line=TEXT),
+    "stopword_lines": dict(line_no=LONG, raw_line=TEXT),
+    "text_files": dict(file_path=TEXT, content=TEXT),
+    "documents": dict(doc_id=LONG, text=TEXT, lang=TEXT),
+    "model_docs": dict(did=LONG, term_indices=pa.list_(INT), term_counts=pa.list_(LONG), topic_counts=pa.list_(DOUBLE)),
+    "model_terms": dict(model_name=TEXT, term_index=INT, topic_counts=pa.list_(DOUBLE)),
+    "vocab_lines": dict(model_name=TEXT, line_no=LONG, raw_line=TEXT),
     "saved_models": dict(
-        model_name=pa.string(),
-        algorithm=pa.string(),
-        k=pa.int32(),
-        vocab_size=pa.int32(),
-        doc_concentration=pa.float64(),
-        topic_concentration=pa.float64(),
-        iterations=pa.int32(),
-        corpus_size=pa.int64(),
+        model_name=TEXT,
+        algorithm=TEXT,
+        k=INT,
+        vocab_size=INT,
+        doc_concentration=DOUBLE,
+        topic_concentration=DOUBLE,
+        iterations=INT,
+        corpus_size=LONG,
         saved_at=MOMENT,
     ),
 }
@@ -99,7 +98,8 @@ def _incoming_lines(rng):
     rows = []
     for n, line in enumerate(ODD_LINES + [f"{150 + n % 25} {themed_text(rng, n % 3)}" for n in range(40)]):
         arrived_at, delay = FIRST_ARRIVAL + timedelta(hours=n), DELAYS[n % len(DELAYS)]
-        rows.append((n, [None, "north", "south"][n % 3], None if delay is None else arrived_at - delay, arrived_at, line))
+        written_at = None if delay is None else arrived_at - delay
+        rows.append((n, [None, "north", "south"][n % 3], written_at, arrived_at, line))
     later = FIRST_ARRIVAL + timedelta(days=5)
     rows.append((90, "quiet", later, later, "300 unheard-of"))
     rows += [(n, "north", later, later + timedelta(days=1), f"301 {word}") for n, word in ((92, "oven"), (91, "boat"))]
@@ -111,7 +111,8 @@ def _model_docs(rng):
     for did in range(120):
         indices = sorted(rng.sample(range(24), rng.randint(1, 9)))
         rows.append((did, indices, [rng.randint(1, 5) for _ in indices], [rng.uniform(0.01, 9) for _ in range(3)]))
-    return [*rows, (500, *rows[0][1:]), (501, [3], [10**10], [2.0, 2.0, 2.0]), (2**63 - 1, [0, 27], [1, 1], [1e-9, 1.0, 1.0])]
+    tied = [(501, [3], [10**10], [2.0, 2.0, 2.0]), (2**63 - 1, [0, 27], [1, 1], [1e-9, 1.0, 1.0])]
+    return [*rows, (500, *rows[0][1:]), *tied]
 
 
 def _saved_models(rng):

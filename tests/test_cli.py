@@ -13,9 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import Folder, Model, parse, space_tokens, whitespace_tokens
-from tests.compare import counts_of, rows_of, text_lines
+from tests.compare import assert_same_rows, counts_of, rows_of, text_lines
 from tests.small_tables import THEMES, themed_text
 from topicloom.cli import file_topics, query, topics
+from topicloom.queries import corpus, vocabulary
 from topicloom.sources.model_store import load_model
 from topicloom.sources.text_files import read_whole_files
 
@@ -34,6 +35,12 @@ def as_text(rows, ending="\n"):
     return "".join((row["raw_line"] or "") + ending for row in rows).encode()
 
 
+def write_files(root, contents):
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+
+
 def mixtures_in(folder):
     return sorted((int(line.split(" ")[0]), json.loads(line.split(" ")[1])) for line in text_lines(folder))
 
@@ -61,9 +68,7 @@ def inputs(spark, plain, tmp_path_factory):
         "new/1.txt": as_text(plain.rows("incoming_lines")),
         "stop.txt": as_text(plain.rows("stopword_lines")),
     }
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
+    write_files(root, contents)
     return root
 
 
@@ -210,9 +215,7 @@ def test_a_corpus_without_terms_leaves_the_earlier_model(spark, trained, tmp_pat
 def test_whole_files_are_read_whole_and_their_topics_repeat(spark, tmp_path, capsys):
     rng, tree = random.Random(1), tmp_path / "my files+1"
     texts = {f"shelf {n % 3}/x={n}/100% é.txt": themed_text(rng, n % 2, 0).replace(" ", ",\r\n") for n in range(30)}
-    for name, text in texts.items():
-        (tree / name).parent.mkdir(parents=True)
-        (tree / name).write_bytes(text.encode())
+    write_files(tree, {name: text.encode() for name, text in texts.items()})
     assert dict(rows_of(read_whole_files(spark, str(tree)))) == texts
     listings = []
     for _ in range(2):
@@ -229,6 +232,15 @@ def test_a_query_is_run_by_name(spark, small_dir, plain, tmp_path, capsys):
     assert "invalid choice" in refusal(capsys, ["counts_by_index"], query.main)
 
 
+def test_queries_read_a_data_folder_of_plain_text(spark, small_dir, plain, tmp_path):
+    assert corpus.stop_word_list(spark, str(tmp_path)).where("in_default AND NOT in_custom").count() == 181
+    contents = {f"corpus_lines/{n}/1.txt": as_text(plain.rows("corpus_lines")[n::2]) for n in range(2)}
+    contents |= {f"text_files/{row['file_path']}": (row["content"] or "").encode() for row in plain.rows("text_files")}
+    write_files(tmp_path, contents | {"stopword_lines.txt": as_text(plain.rows("stopword_lines"))})
+    for job in (corpus.prepare_corpus, vocabulary.file_word_counts):
+        assert_same_rows(job(spark, str(tmp_path)), rows_of(job(spark, small_dir)))
+
+
 @pytest.mark.parametrize(("main", "argv"), [(topics.main, ["train"]), (file_topics.main, []), (query.main, [])])
 def test_help_is_printed(capsys, main, argv):
     with pytest.raises(SystemExit, match="0"):

@@ -141,7 +141,8 @@ def test_topic_trends_daily(check, folder):
     for day, mixtures in days.items():
         week = [earlier for other, earlier in days.items() if 1 <= (day - other).days <= 7]
         for topic, mean in enumerate(mixtures.mean(axis=0)):
-            expected.append((day, topic, len(mixtures), mean, mean / np.vstack(week)[:, topic].mean() if week else None))
+            lift = mean / np.vstack(week)[:, topic].mean() if week else None
+            expected.append((day, topic, len(mixtures), mean, lift))
     columns = "utc_day date, topic int, n_lines bigint, mean_weight double, lift double"
     check(scoring.topic_trends_daily, columns, expected)
 
@@ -256,7 +257,8 @@ def test_approx_doc_lengths(spark, data_dir, folder):
     result = corpus.approx_doc_lengths(spark, data_dir)
     assert_columns(result, "corpus_dir string, pct int, n_lines bigint, est_length bigint")
     rows = sorted(rows_of(result))
-    assert [row[:3] for row in rows] == [(name, pct, len(lengths[name])) for name in sorted(lengths) for pct in (50, 90, 99)]
+    keys_and_sizes = [(name, pct, len(lengths[name])) for name in sorted(lengths) for pct in (50, 90, 99)]
+    assert [row[:3] for row in rows] == keys_and_sizes
     for name, pct, n_lines, estimate in rows:
         assert estimate in lengths[name]
         assert (lengths[name] <= estimate).sum() >= (pct / 100 - 0.005) * n_lines - 1

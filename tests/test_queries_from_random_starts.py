@@ -205,3 +205,5 @@ def test_retrain_on_drift(spark, sample):
     assert sum(row.n_lines for row in rows) == len(sample.new_lines())
     assert sum(row.n_terms for row in rows) == sum(len(sample.terms(line)) for line in sample.new_lines())
     assert [row.model_version for row in rows] == [sum(row.retrained for row in rows[:n]) for n in range(len(rows))]
+    for row in (row for row in rows if row.retrained):
+        assert row.unknown_rate > row.baseline_unknown_rate or row.perplexity > row.baseline_perplexity

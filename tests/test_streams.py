@@ -3,6 +3,7 @@
 import random
 import time
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from topicloom.operators.topics import expected_counts
 from topicloom.runtime import small_frame
 from topicloom.settings import TrainingSettings
 from topicloom.sources.tables import ONLINE_MODEL
-from topicloom.streaming.drift import DriftPolicy, DriftStream
+from topicloom.streaming.drift import DriftPolicy, DriftStream, Fit, Watch
 from topicloom.streaming.ingest import IngestStream, ScoringStream
 from topicloom.streaming.line_stream import LINE_SCHEMA
 from topicloom.streaming.monitors import HourlyTopicStream, TermCountStream, UnknownRateStream
@@ -135,8 +136,21 @@ def test_a_new_theme_brings_one_new_model_that_knows_it(spark, small, tmp_path):
     for batch, texts in enumerate([usual, ["too few words"], changed, changed]):
         job = make()
         land(job, lines_of(spark, 1000 * (batch + 1), texts))
-        die_after_the_next_batch(job) if batch == 2 else run(job)
+        if batch == 2:
+            die_after_the_next_batch(job)
+        else:
+            run(job)
     history = job.history().orderBy("batch").collect()
     assert [(entry.model_version, entry.retrained) for entry in history] == [(0, 0), (0, 0), (0, 1), (1, 0)]
     assert history[2].unknown_rate > 0.2 and history[3].unknown_rate == 0
     assert job.mixtures().count() == 91
+
+
+@pytest.mark.parametrize(
+    ("later", "version"),
+    [(Fit(1, 9, 1, -9.4), 0), (Fit(1, 9, 1, -9.5), 1), (Fit(1, 8, 2, -8.0), 1), (Fit(1, 0, 10, 0.0), 1)],
+)
+def test_small_batches_are_pooled_until_they_show_whether_the_fit_fell(later, version):
+    batches = [Fit(1, 9, 1, -9.0)] * 3 + [Fit(), later, later, later]
+    watches = accumulate(batches, DriftPolicy(min_terms=30).after, initial=Watch())
+    assert [watch.version for watch in watches] == [0] * 7 + [version]

@@ -1,20 +1,23 @@
 """Lines, tokens and stop words, on random text that is made up for the tests from awkward characters."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 
-from tests.brute_force import parse, space_tokens, whitespace_tokens, word_tokens
+from tests.brute_force import most_frequent, parse, space_tokens, whitespace_tokens, word_tokens
 from tests.compare import assert_same_rows, rows_of
 from topicloom.functions.text import Tokenizer
 from topicloom.operators.corpus import rejected_lines, valid_lines
-from topicloom.operators.stop_words import ENGLISH_STOP_WORDS, remove_stop_words, stop_word_rows
+from topicloom.operators.stop_words import ENGLISH_STOP_WORDS, StopWordFilter, stop_word_rows
+from topicloom.operators.vectorize import Vectorizer
 from topicloom.runtime import small_frame
 
 ID_PIECES = ["0", "7", "12", "9" * 18, "+", "-", ".", "e", " ", "\t", "\x00", "\x1f", "\x7f", "\x85", "\u200b", "٣"]
-TEXT_PIECES = [*" \t\x0b\x0c\x1c\x85\u00a0\u2028\u3000,(_-'²\u0301", " ", " ", "a", "The", "É", "ß", "İ", "港", "😀", "𝐀"]
+TEXT_PIECES = [*"   \t\x0b\x0c\x1c\x85\u00a0\u2028\u3000,(_-'²\u0301aÉßİ港😀𝐀", "The"]
+PLAIN_RULES = {Tokenizer.WHITESPACE: whitespace_tokens, Tokenizer.SPACES: space_tokens, Tokenizer.WORDS: word_tokens}
 
 
 def random_texts(pieces, longest):
@@ -22,6 +25,14 @@ def random_texts(pieces, longest):
     return ["".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(3000)]
 
 
+TEXTS = [None, "ΟΔΟΣ ΣΑΣ\r\nΣ", *random_texts(TEXT_PIECES, 12)]
+
+
+@pytest.fixture(scope="module")
+def texts(spark):
+    return small_frame(spark, enumerate(TEXTS), "n bigint, content string")
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_every_line_is_either_valid_or_rejected_for_the_right_reason(spark, ansi):
     session = spark.newSession()
@@ -33,14 +44,22 @@ def test_every_line_is_either_valid_or_rejected_for_the_right_reason(spark, ansi
     assert sorted(valid + rejected) == list(enumerate(map(parse, texts)))
 
 
-@pytest.mark.parametrize(
-    ("tokenizer", "plainly"),
-    [(Tokenizer.WHITESPACE, whitespace_tokens), (Tokenizer.SPACES, space_tokens), (Tokenizer.WORDS, word_tokens)],
-)
-def test_token_rules(spark, tokenizer, plainly):
-    texts = [None, "ΟΔΟΣ ΣΑΣ\r\nΣ", *random_texts(TEXT_PIECES, 12)]
-    tokens = small_frame(spark, enumerate(texts), "n bigint, text string").select("n", tokenizer("text"))
-    assert_same_rows(tokens, enumerate(map(plainly, texts)))
+@pytest.mark.parametrize("tokenizer", PLAIN_RULES)
+def test_token_rules(texts, tokenizer):
+    assert_same_rows(texts.select("n", tokenizer("content")), enumerate(map(PLAIN_RULES[tokenizer], TEXTS)))
+
+
+@pytest.mark.parametrize("joined", [False, True])
+@pytest.mark.parametrize("tokenizer", PLAIN_RULES)
+def test_vectors_count_the_tokens_of_each_rule(spark, texts, tokenizer, forbid_broadcast, joined):
+    tokens = [PLAIN_RULES[tokenizer](text) for text in TEXTS]
+    ids = {term: n % 50 for n, term in enumerate(most_frequent(tokens)) if n % 3}
+    vectors = [Counter(sorted(ids[token] for token in text if token in ids)) for text in tokens]
+    wanted = [(n, [*known], [*known.values()], len(tokens[n]) - known.total()) for n, known in enumerate(vectors)]
+    if joined:
+        forbid_broadcast()
+    vectorizer = Vectorizer(small_frame(spark, ids.items(), "term string, term_id int"))
+    assert_same_rows(vectorizer.transform(texts, tokenizer), wanted)
 
 
 def test_terms_equal_those_of_sparks_own_feature_stages(spark):
@@ -52,4 +71,4 @@ def test_terms_equal_those_of_sparks_own_feature_stages(spark):
     ]
     wanted = Pipeline(stages=stages).fit(lines).transform(lines).select("line_id", "terms")
     stop_words = stop_word_rows(spark, small_frame(spark, [("\t |É 港",)], "raw_line string"))
-    assert_same_rows(remove_stop_words(lines, stop_words).select("line_id", "terms"), rows_of(wanted))
+    assert_same_rows(StopWordFilter(stop_words).transform(lines).select("line_id", "terms"), rows_of(wanted))

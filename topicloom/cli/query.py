@@ -38,6 +38,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         purpose = inspect.getdoc(function)
         summary = purpose.splitlines()[0].replace("%", "%%")
         query = queries.add_parser(name, help=summary, description=purpose, allow_abbrev=False)
-        query.add_argument("--data-dir", required=True, help="the folder with the Parquet tables")
+        query.add_argument("--data-dir", required=True, help="the folder with the tables")
         query.add_argument("--output-dir", required=True, help="the result, which replaces an earlier one")
     run_command(parser, argv)

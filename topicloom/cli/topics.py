@@ -9,17 +9,17 @@ import argparse
 from collections.abc import Sequence
 from dataclasses import fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.cli.common import print_topics, run_command, session
 from topicloom.functions.text import Tokenizer
-from topicloom.operators.stop_words import stop_word_rows
 from topicloom.plans.predict import load_for_scoring, predict
 from topicloom.plans.train import TrainingJob, TrainingOutputs, TrainingReport
 from topicloom.runtime import new_run_folder, shared_folder
 from topicloom.settings import TrainingSettings
 from topicloom.sources.files import PARQUET, TEXT, check_paths
-from topicloom.sources.text_files import read_lines
+from topicloom.sources.parallelism import spread
+from topicloom.sources.text_files import read_lines, read_stop_words
 
 # Fields of TrainingSettings and TrainingOutputs, with their types and their help.
 SETTING_OPTIONS = {
@@ -53,6 +53,10 @@ def _filled_in(kind: type, options: argparse.Namespace):
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
+def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spread(read_lines(spark, options.corpus_dirs))
+
+
 def _rejects_dir(spark: SparkSession, options: argparse.Namespace) -> str:
     return options.rejects_dir or new_run_folder(spark, "rejects")
 
@@ -76,10 +80,9 @@ def _train(options: argparse.Namespace) -> None:
         check_paths(spark, inputs, outputs.paths(), kept=[options.checkpoint_dir])
         shared_folder(spark, fallback=options.checkpoint_dir)
         earlier = load_for_scoring(spark, options.start_from) if options.start_from else None
-        stop_lines = read_lines(spark, [options.stop_word_file]) if options.stop_word_file else None
         outputs = replace(outputs, rejects_dir=_rejects_dir(spark, options))
         job = TrainingJob(settings, outputs, options.checkpoint_dir, earlier)
-        results, report = job.on_lines(read_lines(spark, options.corpus_dirs), stop_word_rows(spark, stop_lines))
+        results, report = job.on_lines(_lines(spark, options), read_stop_words(spark, options.stop_word_file))
         _print_report(report)
         if outputs.topic_words_dir:
             print_topics(results.topic_words)
@@ -90,7 +93,7 @@ def _predict(options: argparse.Namespace) -> None:
         inputs = [*options.corpus_dirs, options.model_dir, options.vocab_dir]
         check_paths(spark, inputs, [options.mixtures_dir, options.rejects_dir])
         model = load_for_scoring(spark, options.model_dir, options.vocab_dir)
-        lines, tokenizer = read_lines(spark, options.corpus_dirs), options.tokenizer and Tokenizer(options.tokenizer)
+        lines, tokenizer = _lines(spark, options), options.tokenizer and Tokenizer(options.tokenizer)
         predict(lines, model, options.mixtures_dir, _rejects_dir(spark, options), options.output_format, tokenizer)
 
 

@@ -26,8 +26,14 @@ class Tokenizer(str, Enum):
     WORDS = "words"
 
     def __call__(self, text: Column | str) -> Column:
-        text = F.coalesce(text, F.lit(""))
         if self is Tokenizer.WORDS:
-            return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
-        pieces = F.split(text, " ") if self is Tokenizer.SPACES else F.split(F.lower(text), ASCII_WHITESPACE)
-        return F.array_remove(pieces, "")
+            return F.regexp_extract_all(self._cased(text), F.lit(WORD), 0)
+        return F.array_remove(F.split(self._cased(text), " " if self is Tokenizer.SPACES else ASCII_WHITESPACE), "")
+
+    def segmented(self, text: Column | str) -> Column:
+        """The tokens as one string that only has to be cut: at spaces for ``SPACES``, else at ASCII white space."""
+        return F.array_join(self(text), " ") if self is Tokenizer.WORDS else self._cased(text)
+
+    def _cased(self, text: Column | str) -> Column:
+        text = F.coalesce(text, F.lit(""))
+        return text if self is Tokenizer.SPACES else F.lower(text)

@@ -18,6 +18,8 @@ from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, blocks_of, read_sums,
 # The tasks' sums are added up on the cluster, this many at a time, until the rest fit the collection limit.
 TREE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 256 * 2**20
+# Arithmetic on pieces of this size stays within the processor's cache.
+PIECE_CELLS = 16_384
 
 
 class _Totals:
@@ -91,8 +93,11 @@ class BroadcastMatrix(TopicMatrix):
         return self._with(np.ascontiguousarray(self.counts[:, topics]))
 
     def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
-        groups = np.split(self.counts, self.group_starts[1:])
-        return self._with(np.vstack([rescale(rows, rows.sum(axis=0)[None, :], len(rows)) for rows in groups]))
+        pieces = []
+        for group in np.split(self.counts, self.group_starts[1:]):
+            totals, n_pieces = group.sum(axis=0, keepdims=True), math.ceil(group.size / PIECE_CELLS)
+            pieces += [rescale(rows, totals, len(group)) for rows in np.array_split(group, n_pieces)]
+        return self._with(np.vstack(pieces))
 
     def blended(self, keep: float, other: BroadcastMatrix, weight: float, constant: float) -> TopicMatrix:
         return self._with(keep * self.counts + weight * other.counts + constant)

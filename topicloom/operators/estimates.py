@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.mixtures import by_topic
 from topicloom.operators.scoring import Scorer
-from topicloom.operators.stop_words import drop_stop_words, remove_stop_words
+from topicloom.operators.stop_words import StopWordFilter, drop_stop_words
 from topicloom.operators.vocabulary import occurrences
 from topicloom.runtime import checkpoint
 
@@ -49,8 +49,9 @@ def frequent_terms(lines: DataFrame, stop_words: DataFrame, share: float) -> Dat
         .withColumn("branch", F.spark_partition_id() % SKETCH_BRANCHES)
         .groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"), F.count("*").alias("n"))
+        # Without a key, a task that has no rows would still have to emit a merged sketch, on which Spark fails.
+        .groupBy(F.lit(WHOLE_CORPUS))
         .agg(F.expr(merged).alias("sketch"), F.sum("n").alias("n_tokens"))
-        .where("n_tokens > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (term, est_freq)", "n_tokens")
         .where(F.col("est_freq") >= 0.75 * share * F.col("n_tokens"))
     )
@@ -60,7 +61,8 @@ def length_quantiles(lines: DataFrame, stop_words: DataFrame, percents: Sequence
     """Per ``corpus_dir`` and ``pct``: exact ``n_lines`` and ``est_length``, that percentile of terms per line."""
     quantiles = F.percentile_approx(F.size("terms").cast("bigint"), [pct / 100 for pct in percents], QUANTILE_ACCURACY)
     return (
-        remove_stop_words(lines, stop_words)
+        StopWordFilter(stop_words)
+        .transform(lines)
         .groupBy("corpus_dir")
         .agg(F.count("*").alias("n_lines"), F.lit(list(percents)).alias("pct"), quantiles.alias("est_length"))
         .select("corpus_dir", "n_lines", F.inline(F.arrays_zip("pct", "est_length")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import Tokenizer
@@ -52,12 +52,13 @@ def completion_perplexity(scorer: Scorer, texts: DataFrame, *by: str) -> DataFra
     """
     k = scorer.model.settings.k
     middle = F.expr("int(size(tokens) div 2)")
-    front, back = F.slice("tokens", 1, middle), F.slice("tokens", middle + 1, middle + 1)
-    both_ways = F.array(*(F.struct(a.alias("tokens"), b.alias("unseen")) for a, b in ((front, back), (back, front))))
-    halves = texts.select(*by, Tokenizer.WHITESPACE("content").alias("tokens")).select(*by, F.inline(both_ways))
-    fitted = scorer.mixtures(scorer.vectorizer.count(halves))
+    front = F.array_join(F.slice("tokens", 1, middle), " ")
+    back = F.array_join(F.slice("tokens", middle + 1, middle + 1), " ")
+    both_ways = F.stack(F.lit(2), front, back, back, front).alias("content", "unseen")
+    halves = texts.select(*by, Tokenizer.WHITESPACE("content").alias("tokens")).select(*by, both_ways)
     weights = F.when(F.col("known_tokens") > 0, F.col("weights")).otherwise(F.array_repeat(F.lit(1 / k), k))
-    unseen = scorer.vectorizer.count(fitted.select(*by, weights.alias("weights"), F.col("unseen").alias("tokens")))
+    fitted = scorer.score(halves, Tokenizer.SPACES).select(*by, weights.alias("weights"), "unseen")
+    unseen = scorer.vectorize(fitted.withColumnRenamed("unseen", "content"), Tokenizer.SPACES)
     return (
         scorer.fit_under_mixtures(unseen.where(has_terms()))
         .groupBy(*by)

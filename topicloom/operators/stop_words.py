@@ -55,19 +55,29 @@ def drop_stop_words(rows: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     return rows if stop_words is None else rows.join(stop_words, "term", "left_anti")
 
 
-def remove_stop_words(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``terms``, its other tokens in text order, and ``n_removed``.
+class StopWordFilter:
+    """Takes the stop words out of texts. An ordinary list is applied row by row; a huge one is joined."""
 
-    An ordinary list is applied row by row. A huge one is joined, which needs a unique ``line_id``.
-    """
-    tokenized = lines.withColumn("tokens", Tokenizer.WHITESPACE("content")).drop("content")
-    stop_words, n_words, small = TermLookup.of(stop_words)
-    if small and n_words <= MAX_INLINE_WORDS:
-        words = stop_words.select("term").toArrow()["term"].unique().to_pylist()
-        filtered = tokenized.withColumn("terms", F.filter("tokens", lambda token: ~token.isin(words)))
-    else:
+    def __init__(self, stop_words: DataFrame) -> None:
+        self._lookup = TermLookup.of(stop_words)
+        self._other_tokens = None
+        if self._lookup.fits_broadcast and self._lookup.n_rows <= MAX_INLINE_WORDS:
+            words = self._lookup.table.toArrow()["term"].unique().to_pylist()
+            self._other_tokens = F.filter("tokens", lambda token: ~token.isin(words))
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        """Replace ``content`` by ``terms``, its other tokens in text order, and ``n_removed``.
+
+        The lines need a unique ``line_id``.
+        """
+        tokenized = lines.withColumn("tokens", Tokenizer.WHITESPACE("content")).drop("content")
+        n_removed = (F.size("tokens") - F.size("terms")).cast("bigint")
+        return self._with_terms(tokenized).withColumn("n_removed", n_removed).drop("tokens")
+
+    def _with_terms(self, tokenized: DataFrame) -> DataFrame:
+        if self._other_tokens is not None:
+            return tokenized.withColumn("terms", self._other_tokens)
         tokens = tokenized.select("line_id", F.posexplode("tokens").alias("position", "term"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
-        kept = drop_stop_words(tokens, stop_words).groupBy("line_id").agg(in_order.alias("terms"))
-        filtered = tokenized.join(kept, "line_id", "left").withColumn("terms", F.coalesce("terms", F.array()))
-    return filtered.withColumn("n_removed", (F.size("tokens") - F.size("terms")).cast("bigint")).drop("tokens")
+        kept = drop_stop_words(tokens, self._lookup.for_join()).groupBy("line_id").agg(in_order.alias("terms"))
+        return tokenized.join(kept, "line_id", "left").withColumn("terms", F.coalesce("terms", F.array()))

@@ -2,45 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from topicloom.functions.blocks import Batches, count_vectors, from_bytes, other_columns, to_bytes
+from topicloom.functions.blocks import Batches, count_vectors, from_bytes, other_columns, to_bytes, to_lists
 from topicloom.functions.text import Tokenizer
 from topicloom.operators.joins import TermLookup, attach_entries, number_blocks
 
-VECTOR_FIELDS = [StructField("term_ids", ArrayType(LongType())), StructField("term_counts", ArrayType(LongType()))]
+VECTOR_FIELDS = [
+    StructField("term_ids", ArrayType(LongType())),
+    StructField("term_counts", ArrayType(LongType())),
+    StructField("unknown_tokens", LongType()),
+]
 # The lines of one document are first merged in up to this many parts.
 MERGE_SALTS = 1024
 
 
-def _count_tokens(batch: pa.RecordBatch, terms: pa.Array, term_ids: pa.Array) -> pa.RecordBatch:
-    tokens = batch["tokens"]
-    rows = np.repeat(np.arange(len(batch)), tokens.value_lengths().to_numpy())
-    matches = pc.index_in(tokens.flatten(), value_set=terms)
+def _tokens(batch: pa.RecordBatch, spaces_only: bool) -> tuple[np.ndarray, pa.Array]:
+    """The tokens of a batch's segmented ``content``, and the row that each comes from."""
+    texts = batch["content"]
+    pieces = pc.split_pattern(texts, " ") if spaces_only else pc.ascii_split_whitespace(texts)
+    filled = pc.not_equal(pieces.flatten(), "")
+    return pieces.value_parent_indices().filter(filled).to_numpy(), pieces.flatten().filter(filled)
+
+
+def _count_tokens(batch: pa.RecordBatch, spaces_only: bool, terms: pa.Array, term_ids: pa.Array) -> pa.RecordBatch:
+    rows, tokens = _tokens(batch, spaces_only)
+    matches = pc.index_in(tokens, value_set=terms)
     known = matches.is_valid().to_numpy(zero_copy_only=False)
     found = term_ids.take(matches.drop_null()).to_numpy()
     vectors = count_vectors(len(batch), rows[known], found, np.ones_like(found))
     unknown = {"unknown_tokens": np.bincount(rows[~known], minlength=len(batch))}
-    return pa.record_batch(other_columns(batch, "tokens") | vectors | unknown)
+    return pa.record_batch(other_columns(batch, "content") | vectors | unknown)
 
 
-def _pack_tokens(batches: Batches) -> Batches:
-    for batch in batches:
-        terms = batch["tokens"].flatten().unique()
-        yield pa.record_batch({"terms": pa.ListArray.from_arrays([0, len(terms)], terms), "rows": [to_bytes(batch)]})
+def _count_with_copy(texts: DataFrame, spaces_only: bool, vocabulary: Broadcast, schema: StructType) -> DataFrame:
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            yield _count_tokens(batch, spaces_only, vocabulary.value["term"], vocabulary.value["term_id"])
 
+    return texts.mapInArrow(count, schema)
 
-def _count_packed(batches: Batches) -> Batches:
-    for batch in batches:
-        for rows, entries in zip(batch["rows"], batch["entries"]):
-            yield _count_tokens(from_bytes(rows), entries.values.field("term"), entries.values.field("term_id"))
+
+def _count_by_join(texts: DataFrame, spaces_only: bool, vocabulary: DataFrame, schema: StructType) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            terms = _tokens(batch, spaces_only)[1].unique()
+            yield pa.record_batch({"terms": to_lists(terms, np.array([len(terms)])), "rows": [to_bytes(batch)]})
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows, entries in zip(batch["rows"], batch["entries"]):
+                terms, term_ids = entries.values.flatten()
+                yield _count_tokens(from_bytes(rows), spaces_only, terms, term_ids)
+
+    blocks = number_blocks(texts.mapInArrow(pack, "terms array<string>, rows binary"))
+    return attach_entries(blocks, vocabulary, "term").drop("terms").mapInArrow(count, schema)
 
 
 class Vectorizer:
@@ -57,24 +79,14 @@ class Vectorizer:
         context = vocabulary.sparkSession.sparkContext
         self._shared = context.broadcast(self._ids.toArrow().combine_chunks()) if small else None
 
-    def transform(self, texts: DataFrame, tokenizer: Callable[[str], Column]) -> DataFrame:
+    def transform(self, texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         """Replace ``content`` by ``term_ids``, ``term_counts`` and ``unknown_tokens``, row for row."""
-        return self.count(texts.withColumn("tokens", tokenizer("content")).drop("content"))
-
-    def count(self, tokenized: DataFrame) -> DataFrame:
-        """As :meth:`transform`, for texts that are already split into ``tokens``."""
-        added = [*VECTOR_FIELDS, StructField("unknown_tokens", LongType())]
-        schema = StructType([*tokenized.drop("tokens").schema, *added])
-        shared = self._shared
-        if shared is None:
-            blocks = number_blocks(tokenized.mapInArrow(_pack_tokens, "terms array<string>, rows binary"))
-            return attach_entries(blocks, self._ids, "term").drop("terms").mapInArrow(_count_packed, schema)
-
-        def count_in_place(batches: Batches) -> Batches:
-            for batch in batches:
-                yield _count_tokens(batch, shared.value["term"], shared.value["term_id"])
-
-        return tokenized.mapInArrow(count_in_place, schema)
+        segmented = texts.withColumn("content", tokenizer.segmented("content"))
+        spaces_only = tokenizer is Tokenizer.SPACES
+        schema = StructType([*texts.drop("content").schema, *VECTOR_FIELDS])
+        if self._shared is None:
+            return _count_by_join(segmented, spaces_only, self._ids, schema)
+        return _count_with_copy(segmented, spaces_only, self._shared, schema)
 
     def documents(self, lines: DataFrame) -> DataFrame:
         """One vector per ``did`` of some valid lines, split as training does. Lines that share an id add up."""

@@ -12,11 +12,11 @@ import re
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from topicloom.errors import require
-from topicloom.functions.text import Tokenizer
+from topicloom.functions.text import ASCII_WHITESPACE, Tokenizer
 from topicloom.operators import em
 from topicloom.operators.corpus import NO_NAME
 from topicloom.operators.vectorize import Vectorizer
@@ -35,9 +35,29 @@ def model_name(group: str) -> str:
     return group if group and plain == group else f"{plain}_{hashlib.sha256(group.encode()).hexdigest()[:12]}"
 
 
-def _group_term(term: Column) -> Column:
-    """A term as it stands in the stacked vocabulary. Terms hold no space, so this is unambiguous."""
-    return F.concat_ws(" ", term, "group")
+def _group_sizes(texts: DataFrame, vocabularies: DataFrame) -> list[Row]:
+    """Each ``group`` that has a term, in order, with its ``n_terms`` and ``n_docs``."""
+    terms = vocabularies.groupBy("group").agg(F.count("*").alias("n_terms"))
+    groups = terms.join(texts.groupBy("group").agg(F.count("*").alias("n_docs")), "group").take(MAX_GROUPS + 1)
+    require(len(groups) <= MAX_GROUPS, f"there are more than {MAX_GROUPS} groups")
+    return sorted(groups)
+
+
+def _stack(vocabularies: DataFrame, groups: list[Row]) -> DataFrame:
+    """Add each term's ``model`` name, and its row in the common matrix as ``stacked_id``."""
+    starts = accumulate((row.n_terms for row in groups), initial=0)
+    layout = [(row.group, model_name(row.group), start) for row, start in zip(groups, starts)]
+    placed = small_frame(vocabularies.sparkSession, layout, "group string, model string, start bigint")
+    return vocabularies.join(placed, "group").withColumn("stacked_id", F.col("start") + F.col("term_id"))
+
+
+def _stacked_vectors(texts: DataFrame, stacked: DataFrame) -> DataFrame:
+    """Count vectors by ``stacked_id``. Every token is tagged with its group, so it only matches that group's terms."""
+    tag = F.concat(F.lit("@"), F.hex("group"))
+    vocabulary = stacked.select(F.concat("term", tag).alias("term"), F.col("stacked_id").alias("term_id"))
+    text = F.concat(Tokenizer.WHITESPACE.segmented("content"), F.lit(" "))
+    tagged = F.regexp_replace(text, F.lit(ASCII_WHITESPACE), F.concat(tag, F.lit(" "))).alias("content")
+    return Vectorizer(vocabulary).transform(texts.select(tagged), Tokenizer.SPACES).drop("unknown_tokens")
 
 
 def train_per_group(
@@ -49,33 +69,22 @@ def train_per_group(
     """
     require(settings.algorithm == EM and settings.tolerance is None, "groups take a fixed number of em passes")
     require(settings.vocab_size > 0, "each group needs a vocabulary size")
-    spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(group).cast("string"), F.lit(NO_NAME)).alias("group"), "content")
-    vocabulary = checkpoint(group_vocabularies(count_terms(texts, stop_words, ["group"]), "group", settings.vocab_size))
-    per_group = vocabulary.groupBy("group").agg(F.count("*").alias("n_terms"))
-    per_group = per_group.join(texts.groupBy("group").agg(F.count("*").alias("n_docs")), "group")
-    groups = sorted(per_group.take(MAX_GROUPS + 1))
-    require(len(groups) <= MAX_GROUPS, f"{group} has more than {MAX_GROUPS} values")
+    counts = count_terms(texts, stop_words, by=["group"])
+    vocabularies = checkpoint(group_vocabularies(counts, "group", settings.vocab_size))
+    groups = _group_sizes(texts, vocabularies)
     if not groups:
-        return vocabulary.withColumn("topic_counts", F.array_repeat(F.lit(0.0), 0)).withColumnRenamed("group", group)
-
-    sizes = [row.n_terms for row in groups]
-    layout = [(row.group, model_name(row.group), start) for row, start in zip(groups, accumulate(sizes, initial=0))]
-    stacked = vocabulary.join(small_frame(spark, layout, "group string, model string, start bigint"), "group")
-    stacked = stacked.withColumn("stacked_id", F.col("start") + F.col("term_id"))
-    lookup = stacked.select(_group_term(F.col("term")).alias("term"), F.col("stacked_id").alias("term_id"))
-    vectors = Vectorizer(lookup).transform(texts, lambda text: F.transform(Tokenizer.WHITESPACE(text), _group_term))
-
-    models = {
-        model_name(row.group): settings.for_corpus(row.n_terms, row.n_docs, Tokenizer.WHITESPACE) for row in groups
-    }
-    start = em.random_start(spark, sizes, [(settings.k, settings.seed)])
-    priors = next(iter(models.values()))
-    counts = vectors.select("term_ids", "term_counts")
-    result = em.run_em(counts, start, [priors], settings.max_iterations, settings.checkpoint_interval)
+        return vocabularies.withColumn("topic_counts", F.array_repeat(F.lit(0.0), 0)).withColumnRenamed("group", group)
+
+    stacked = _stack(vocabularies, groups)
+    models = [settings.for_corpus(row.n_terms, row.n_docs, Tokenizer.WHITESPACE) for row in groups]
+    start = em.random_start(documents.sparkSession, [row.n_terms for row in groups], [(settings.k, settings.seed)])
+    vectors = _stacked_vectors(texts, stacked)
+    # All groups have the same k and priors, so the settings of one stand for the whole matrix.
+    result = em.run_em(vectors, start, models[:1], settings.max_iterations, settings.checkpoint_interval)
     trained = checkpoint(stacked.join(result.topics.frame().withColumnRenamed("term_id", "stacked_id"), "stacked_id"))
     save_models(
-        {name: replace(model, iterations=result.passes) for name, model in models.items()},
+        {model_name(row.group): replace(model, iterations=result.passes) for row, model in zip(groups, models)},
         trained.select("model", "term_id", "topic_counts"),
         trained.select("model", "term_id", "term", "freq"),
         models_dir,

@@ -20,7 +20,7 @@ from topicloom.streaming.ingest import IngestStream, ScoringStream
 from topicloom.streaming.line_stream import LineStream
 from topicloom.streaming.monitors import HourlyTopicStream, TermCountStream, UnknownRateStream
 from topicloom.streaming.online_training import OnlineTrainingStream
-from topicloom.streaming.replay import replay, split_by_arrival
+from topicloom.streaming.replay import replay, replay_unbroken, split_by_arrival
 
 Job = TypeVar("Job", bound=LineStream)
 
@@ -30,8 +30,8 @@ def _deliver(tables: Tables, table: DocumentTable | ScoreTable | TermCountTable)
         table.apply(f"delivery-{number}", delivery)
 
 
-def _replayed(tables: Tables, job: Job, deliveries: int = 3) -> Job:
-    replay(tables.read("incoming_lines"), job, deliveries)
+def _replayed(tables: Tables, job: Job) -> Job:
+    replay(tables.read("incoming_lines"), job, deliveries=3)
     return job
 
 
@@ -118,4 +118,5 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), new_run_folder(spark, "stream-drift")
     model = tables.model()
     job = DriftStream(model, tables.corpus_lines(), tables.stop_words(), TrainingSettings.like(model.settings), folder)
-    return _replayed(tables, job, deliveries=4).history()
+    replay_unbroken(tables.read("incoming_lines"), job, batches=7)
+    return job.history()

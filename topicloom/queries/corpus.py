@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.functions.text import Tokenizer
 from topicloom.operators import estimates, profiles
 from topicloom.operators.corpus import repeated_ids, valid_lines
-from topicloom.operators.stop_words import distinct_stop_words, remove_stop_words
+from topicloom.operators.stop_words import StopWordFilter, distinct_stop_words
 from topicloom.plans import prepare
 from topicloom.runtime import new_run_folder
 from topicloom.settings import DEFAULT_VOCAB_SIZE
@@ -63,7 +63,8 @@ def stop_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid line's terms in text order, and the number of stop words taken out."""
     tables = Tables(spark, data_dir)
-    return remove_stop_words(tables.valid_corpus_lines().select("line_id", "did", "content"), tables.stop_words())
+    lines = tables.valid_corpus_lines().select("line_id", "did", "content")
+    return StopWordFilter(tables.stop_words()).transform(lines)
 
 
 def stop_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,6 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_doc_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated line lengths per folder at the 50th, 90th and 99th percentile, to judge the concentrations by."""
+    """Estimated line lengths per folder at the 50th, 90th and 99th percentile, to weigh the concentrations against."""
     tables = Tables(spark, data_dir)
     return estimates.length_quantiles(tables.valid_corpus_lines(), tables.stop_words(), percents=(50, 90, 99))

@@ -66,7 +66,9 @@ RANKED_TERMS = f"""
 
 DOCUMENT_VECTORS = f"""
     WITH {RANKED_TERMS},
-    entries AS (SELECT did, term_id, count(*) AS n FROM terms JOIN ranked USING (term) WHERE term_id < 10000 GROUP BY ALL),
+    entries AS (
+        SELECT did, term_id, count(*) AS n FROM terms JOIN ranked USING (term) WHERE term_id < 10000 GROUP BY ALL
+    ),
     vectors AS (
         SELECT did, list(term_id ORDER BY term_id) AS term_ids, list(n ORDER BY term_id) AS term_counts
         FROM entries GROUP BY did

@@ -4,7 +4,9 @@ from topicloom.queries.corpus_sql import LINE_TOKENS, SAVED_VOCABULARIES
 
 MODEL_VALIDATION = f"""
     WITH names AS (SELECT model_name, term_index, count(*) AS n_names FROM ({SAVED_VOCABULARIES}) GROUP BY ALL),
-    indices AS (SELECT model_name, lower(algorithm) AS algorithm, unnest(range(vocab_size)) AS term_index FROM saved_models),
+    indices AS (
+        SELECT model_name, lower(algorithm) AS algorithm, unnest(range(vocab_size)) AS term_index FROM saved_models
+    ),
     files AS (SELECT model_name, count(*) AS n_lines FROM vocab_lines GROUP BY model_name)
     SELECT model_name, algorithm,
            count(*) FILTER (topic_counts IS NULL) AS missing_indices,
@@ -46,7 +48,8 @@ EXPORTED_TERM_WEIGHTS = f"""
 TOPIC_WORDS = f"SELECT * FROM ({RANKED_TERM_WEIGHTS}) WHERE rank <= 200"
 
 TOPIC_LISTING = f"""
-    SELECT model_name, topic, 'Topic #' || topic || ': ' || string_agg(coalesce(term, '?'), ' ' ORDER BY rank) AS listing
+    SELECT model_name, topic,
+           'Topic #' || topic || ': ' || string_agg(coalesce(term, '?'), ' ' ORDER BY rank) AS listing
     FROM ({RANKED_TERM_WEIGHTS}) WHERE rank <= 20 GROUP BY model_name, topic
 """
 
@@ -80,7 +83,8 @@ TOPIC_ALIGNMENT = f"""
         WHERE a.model_name = 'em_previous' AND b.model_name = 'em_current' GROUP BY ALL
     ),
     pairs AS (
-        SELECT old_topic, unnest(range((SELECT k FROM saved_models WHERE model_name = 'em_current')))::INTEGER AS new_topic
+        SELECT old_topic,
+               unnest(range((SELECT k FROM saved_models WHERE model_name = 'em_current')))::INTEGER AS new_topic
         FROM (SELECT unnest(range(k))::INTEGER AS old_topic FROM saved_models WHERE model_name = 'em_previous')
     )
     SELECT old_topic, new_topic, coalesce(cosine, 0) AS similarity,
@@ -134,7 +138,7 @@ JOINT_PROBABILITIES = f"""
 
 DOCUMENT_LOG_LIKELIHOODS = f"""
     SELECT did, sum(n)::BIGINT AS n_tokens, sum(n * ln(p) ORDER BY term_index) AS log_likelihood
-    FROM (SELECT did, term_index, n, sum(p ORDER BY topic) AS p FROM ({JOINT_PROBABILITIES}) GROUP BY did, term_index, n)
+    FROM (SELECT did, term_index, n, sum(p ORDER BY topic) AS p FROM ({JOINT_PROBABILITIES}) GROUP BY ALL)
     GROUP BY did
 """
 

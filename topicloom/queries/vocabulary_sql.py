@@ -47,7 +47,8 @@ VOCABULARY_DRIFT = f"""
     WITH {RANKED_TERMS}
     SELECT term, term_index AS old_index, if(ranked.term_id < 10000, ranked.term_id, NULL) AS term_id,
            coalesce(freq, 0) AS freq,
-           CASE WHEN term_index IS NULL THEN 'added' WHEN ranked.term_id < 10000 THEN 'kept' ELSE 'dropped' END AS outcome
+           CASE WHEN term_index IS NULL THEN 'added'
+                WHEN ranked.term_id < 10000 THEN 'kept' ELSE 'dropped' END AS outcome
     FROM ranked FULL JOIN ({CURRENT_VOCABULARY}) USING (term) WHERE ranked.term_id < 10000 OR term_index IS NOT NULL
 """
 
@@ -81,7 +82,8 @@ TOKENIZER_MISMATCH = f"""
 FILE_WORDS = f"SELECT file_path, unnest({word_tokens('content')}) AS term FROM text_files"
 
 FILE_VOCABULARY = f"""
-    SELECT row_number() OVER (ORDER BY term) - 1 AS term_id, term, count(*) AS freq, count(DISTINCT file_path) AS n_files
+    SELECT row_number() OVER (ORDER BY term) - 1 AS term_id, term,
+           count(*) AS freq, count(DISTINCT file_path) AS n_files
     FROM ({FILE_WORDS}) GROUP BY term
 """
 

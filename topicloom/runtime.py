@@ -24,6 +24,11 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 Store = Callable[[DataFrame], DataFrame]
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -33,7 +38,7 @@ def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use or fallback
     if not folder:
-        require(context.master.startswith("local"), f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        require(on_one_machine(spark), f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if in_use is None:
         context.setCheckpointDir(folder)
@@ -51,7 +56,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_and_measure(frame: DataFrame, store: Store, **aggregates: Column) -> tuple[DataFrame, dict[str, int]]:
+def store_and_measure(frame: DataFrame, store: Store, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store a frame, and take some counts or sums of its rows on their way, which saves a pass over them."""
     observation = Observation()
     stored = store(frame.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())))

@@ -43,7 +43,8 @@ class ModelCatalog:
     def vocabulary(self, name: str, settings: ModelSettings | None = None) -> DataFrame:
         """``term``, ``term_id`` and ``line_no`` of one model."""
         size = F.lit((settings or self.settings(name)).vocab_size)
-        return parse_vocabulary_lines(self.vocab_lines.where(F.col("model_name") == name).withColumn("vocab_size", size))
+        lines = self.vocab_lines.where(F.col("model_name") == name)
+        return parse_vocabulary_lines(lines.withColumn("vocab_size", size))
 
     def model(self, name: str, documents: DataFrame | None = None) -> TopicModel:
         """Load one model, or raise :class:`IncompleteModelError`."""

@@ -1,4 +1,8 @@
-"""A data folder: the Parquet tables that hold a corpus, its arrivals and its saved models."""
+"""A data folder: the tables that hold a corpus, its arrivals and its saved models.
+
+A table is ``<name>.parquet``, a file or a folder. Three of them may be plain text instead:
+``corpus_lines/`` with the corpus folders in it, ``text_files/`` as a folder tree, and ``stopword_lines.txt``.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines, without_redeliveries
 from topicloom.operators.stop_words import stop_word_rows
+from topicloom.sources.files import exists
 from topicloom.sources.model_catalog import ModelCatalog
 from topicloom.sources.parallelism import spread
+from topicloom.sources.text_files import read_lines, read_stop_words, read_whole_files
 
 # The names under which the catalog keeps the models in service.
 CURRENT_MODEL = "em_current"
@@ -29,10 +35,12 @@ SCHEMAS = {
     "vocab_lines": "model_name string, line_no bigint, raw_line string",
     "model_docs": "did bigint, term_indices array<int>, term_counts array<bigint>, topic_counts array<double>",
 }
+TEXT_READERS = {"corpus_lines": lambda spark, path: read_lines(spark, [path]), "text_files": read_whole_files}
+STOP_WORD_TEXT = "stopword_lines.txt"
 
 
 class Tables:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder, with its declared schema."""
+    """Reads the tables of a data folder with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -40,7 +48,13 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}"
+        if table in TEXT_READERS and not self._has(f"{table}.parquet"):
+            return TEXT_READERS[table](self.spark, path)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{path}.parquet")
+
+    def _has(self, name: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{name}")
 
     def corpus_lines(self) -> DataFrame:
         """All lines of the training corpus, ready for heavy work on their text."""
@@ -63,8 +77,10 @@ class Tables:
         return valid_lines(self.first_deliveries()).select("line_id", *keep, "content")
 
     def stop_words(self) -> DataFrame:
-        """The default stop words and those of the stop-word file."""
-        return stop_word_rows(self.spark, self.read("stopword_lines"))
+        """The default stop words and those of the stop-word file, if there is one."""
+        if self._has("stopword_lines.parquet"):
+            return stop_word_rows(self.spark, self.read("stopword_lines"))
+        return read_stop_words(self.spark, f"{self.folder}/{STOP_WORD_TEXT}" if self._has(STOP_WORD_TEXT) else None)
 
     def text_files(self) -> DataFrame:
         """Whole files: ``file_path`` and ``content``."""

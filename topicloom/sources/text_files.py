@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from topicloom.errors import require
 from topicloom.operators.ranking import number_rows
+from topicloom.operators.stop_words import stop_word_rows
 from topicloom.sources import files
-from topicloom.sources.parallelism import spread
 from topicloom.sources.text_formats import parse_vocabulary_lines
 
 
@@ -25,13 +25,17 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ``line_id`` tells the lines of one read apart; it is no line number.
     """
     require(len(paths) > 0, "name at least one path to read")
-    lines = spark.read.text(list(paths), recursiveFileLookup=True).select(
+    return spark.read.text(list(paths), recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_replace(_file_path(), "/[^/]*$", "").alias("corpus_dir"),
         F.substring_index(_file_path(), "/", -1).alias("file_name"),
         F.col("value").alias("raw_line"),
     )
-    return spread(lines)
+
+
+def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
+    """The default stop words and, if there is a path, those of that text file."""
+    return stop_word_rows(spark, read_lines(spark, [path]) if path else None)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.errors import require
+from topicloom.functions.text import Tokenizer
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.scoring import Scorer
-from topicloom.operators.stop_words import remove_stop_words
+from topicloom.operators.stop_words import StopWordFilter
 from topicloom.plans.fit import fit
 from topicloom.plans.prepare import corpus_from_lines
+from topicloom.runtime import run_together
 from topicloom.settings import TrainingSettings
 from topicloom.sources import files
 from topicloom.sources.model_store import is_model_folder, load_model, save_model
@@ -24,30 +27,79 @@ from topicloom.streaming.line_stream import LINE_SCHEMA, LineStream
 SCORE_SCHEMA = f"{MIXTURE_SCHEMA}, log_likelihood double, model_version int"
 HISTORY_SCHEMA = (
     "batch bigint, model_version int, n_lines bigint, n_terms bigint, unknown_rate double, perplexity double, "
-    "baseline struct<unknown_rate: double, perplexity: double>, retrained boolean"
+    "baseline_unknown_rate double, baseline_perplexity double, retrained boolean"
 )
 
 
+class Fit(NamedTuple):
+    """Sums that say how well a model fits some lines."""
+
+    n_lines: int = 0
+    known_tokens: int = 0
+    unknown_tokens: int = 0
+    log_likelihood: float = 0.0
+
+    def plus(self, other: Fit) -> Fit:
+        """The fit of both sets of lines together."""
+        return Fit(*(mine + theirs for mine, theirs in zip(self, other)))
+
+    @property
+    def n_terms(self) -> int:
+        """All term occurrences."""
+        return self.known_tokens + self.unknown_tokens
+
+    @property
+    def unknown_rate(self) -> float | None:
+        """The share of them that the model doesn't know."""
+        return self.unknown_tokens / self.n_terms if self.n_terms else None
+
+    @property
+    def perplexity(self) -> float | None:
+        """The perplexity of the known ones."""
+        return math.exp(-self.log_likelihood / self.known_tokens) if self.known_tokens else None
+
+
+class Watch(NamedTuple):
+    """The model in service, its fit on the first lines that it scored, and its fit on those not yet assessed."""
+
+    version: int = 0
+    baseline: Fit = Fit()
+    recent: Fit = Fit()
+
+
 @dataclass(frozen=True)
 class DriftPolicy:
-    """When a model has stopped fitting. Its baseline is the first large enough batch that it scores.
+    """When a model has stopped fitting.
 
     Attributes:
         max_perplexity_rise: Allowed rise of the known terms' perplexity, as a share of the baseline's.
         max_unknown_rise: Allowed rise of the share of unknown terms over the baseline's.
-        min_terms: Batches with fewer term occurrences are too noisy to judge by.
+        min_terms: Fewer term occurrences are too noisy to go by, so small batches are pooled up to this many.
     """
 
     max_perplexity_rise: float = 0.05
     max_unknown_rise: float = 0.03
     min_terms: int = 1000
 
-    def has_drifted(self, figures: dict, baseline: dict) -> bool:
-        """Whether a batch's figures are worse than the baseline's by more than is allowed."""
-        perplexity, usual = (entry["perplexity"] or math.inf for entry in (figures, baseline))
+    def __post_init__(self) -> None:
+        require(self.min_terms > 0, "min_terms must be positive")
+
+    def after(self, watch: Watch, batch: Fit) -> Watch:
+        """The state after one more batch. A higher ``version`` calls for a new model."""
+        recent = watch.recent.plus(batch)
+        if recent.n_terms < self.min_terms:
+            return watch._replace(recent=recent)
+        if watch.baseline.n_terms == 0:
+            return Watch(watch.version, baseline=recent)
+        if self._has_drifted(recent, watch.baseline):
+            return Watch(watch.version + 1)
+        return Watch(watch.version, watch.baseline)
+
+    def _has_drifted(self, recent: Fit, baseline: Fit) -> bool:
+        perplexity, usual = recent.perplexity or math.inf, baseline.perplexity or math.inf
         return (
             perplexity >= usual * (1 + self.max_perplexity_rise)
-            or figures["unknown_rate"] > baseline["unknown_rate"] + self.max_unknown_rise
+            or recent.unknown_rate > baseline.unknown_rate + self.max_unknown_rise
         )
 
 
@@ -59,7 +111,7 @@ class DriftStream(LineStream):
     number and their order stay. The query keeps running; files that arrive in the meantime wait their turn.
 
     Version 0 is the starting model, later ones lie in ``folder/models/<version>``. A batch ends with an
-    entry in ``folder/history``, which says which version serves the next.
+    entry in ``folder/history``, from which the next batch takes its state.
     """
 
     def __init__(
@@ -75,29 +127,37 @@ class DriftStream(LineStream):
         super().__init__(model.spark, folder)
         self._corpus_lines = corpus_lines.select("line_id", "raw_line")
         self._stop_words = stop_words
+        self._stop_word_filter = StopWordFilter(stop_words)
         self._settings = settings
         self._policy = policy
         self._serving = (0, Scorer(model))
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
-        newest = files.last_match(self.spark, f"{self.folder}/history", "*.json")
-        last = files.read_json(self.spark, newest) if newest else None
-        if last and last["batch"] >= batch_id:
+        if files.exists(self.spark, self._entry_path(batch_id)):
             return
-        version = last["model_version"] + last["retrained"] if last else 0
-        baseline = last["baseline"] if last and not last["retrained"] else None
-
-        self.append("lines", raw_lines, batch_id)
-        self.set_aside_invalid(raw_lines, batch_id)
-        figures = self._score(raw_lines, batch_id, version)
-        drifted = False
-        if figures["n_terms"] >= self._policy.min_terms:
-            baseline = baseline or figures
-            drifted = self._policy.has_drifted(figures, baseline)
-        if drifted:
-            self._retrain(version + 1)
-        entry = {"batch": batch_id, "model_version": version, **figures, "baseline": baseline, "retrained": drifted}
-        files.publish_json(self.spark, f"{self.folder}/history/{batch_id:012d}.json", entry)
+        before = self._watch_after(batch_id - 1) if batch_id else Watch()
+        batch_fit, *_ = run_together(
+            self.spark,
+            lambda: self._score(raw_lines, batch_id, before.version),
+            lambda: self.append("lines", raw_lines, batch_id),
+            lambda: self.set_aside_invalid(raw_lines, batch_id),
+        )
+        after = self._policy.after(before, batch_fit)
+        if after.version > before.version:
+            self._retrain(after.version)
+        entry = {
+            "batch": batch_id,
+            "model_version": before.version,
+            "n_lines": batch_fit.n_lines,
+            "n_terms": batch_fit.n_terms,
+            "unknown_rate": batch_fit.unknown_rate,
+            "perplexity": batch_fit.perplexity,
+            "baseline_unknown_rate": before.baseline.unknown_rate,
+            "baseline_perplexity": before.baseline.perplexity,
+            "retrained": after.version > before.version,
+            "watch": after,
+        }
+        files.publish_json(self.spark, self._entry_path(batch_id), entry)
 
     def mixtures(self) -> DataFrame:
         """The scored lines so far, each with the ``model_version`` that scored it."""
@@ -106,31 +166,29 @@ class DriftStream(LineStream):
     def history(self) -> DataFrame:
         """Per batch: the model that scored it, its fit, the baseline that it was held against and the decision."""
         path = f"{self.folder}/history"
-        entries = self.spark.read.json([path] if files.exists(self.spark, path) else [], HISTORY_SCHEMA, multiLine=True)
-        baselines = {f"baseline_{name}": F.col("baseline")[name] for name in ("unknown_rate", "perplexity")}
-        return entries.withColumns(baselines).drop("baseline")
+        return self.spark.read.json([path] if files.exists(self.spark, path) else [], HISTORY_SCHEMA, multiLine=True)
+
+    def _entry_path(self, batch_id: int) -> str:
+        return f"{self.folder}/history/{batch_id:012d}.json"
+
+    def _watch_after(self, batch_id: int) -> Watch:
+        version, baseline, recent = files.read_json(self.spark, self._entry_path(batch_id))["watch"]
+        return Watch(version, Fit(*baseline), Fit(*recent))
 
     def _scorer(self, version: int) -> Scorer:
         if self._serving[0] != version:
             self._serving = (version, Scorer(load_model(self.spark, f"{self.folder}/models/{version}")))
         return self._serving[1]
 
-    def _score(self, raw_lines: DataFrame, batch_id: int, version: int) -> dict:
-        """Store a batch's mixtures and return its figures. Stop words don't count as unknown."""
+    def _score(self, raw_lines: DataFrame, batch_id: int, version: int) -> Fit:
+        """Store a batch's mixtures. Stop words don't count as unknown."""
         scorer = self._scorer(version)
-        lines = remove_stop_words(valid_lines(raw_lines), self._stop_words)
-        vectors = scorer.vectorizer.count(lines.selectExpr("line_id", "did", "terms AS tokens"))
-        scored = scorer.mixtures_with_fit(vectors)
-        self.append("mixtures", scored.withColumn("model_version", F.lit(version)), batch_id)
-        stored = self.spark.read.schema(SCORE_SCHEMA).parquet(f"{self.folder}/mixtures/batch={batch_id}")
+        lines = self._stop_word_filter.transform(valid_lines(raw_lines))
+        texts = lines.select("line_id", "did", F.array_join("terms", " ").alias("content"))
+        scored = scorer.mixtures_with_fit(scorer.vectorize(texts, Tokenizer.SPACES))
+        stored = self.append("mixtures", scored.withColumn("model_version", F.lit(version)), batch_id)
         sums = stored.agg(F.count("*"), F.sum("known_tokens"), F.sum("unknown_tokens"), F.sum("log_likelihood")).first()
-        n_lines, known, unknown, log_likelihood = (value or 0 for value in sums)
-        return {
-            "n_lines": n_lines,
-            "n_terms": known + unknown,
-            "unknown_rate": unknown / (known + unknown) if known + unknown else None,
-            "perplexity": math.exp(-log_likelihood / known) if known else None,
-        }
+        return Fit(*(value or 0 for value in sums))
 
     def _retrain(self, version: int) -> None:
         path = f"{self.folder}/models/{version}"

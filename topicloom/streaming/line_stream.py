@@ -13,10 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.blocks import Batches
 from topicloom.operators.corpus import rejected_lines
+from topicloom.runtime import on_one_machine
 from topicloom.sources import files
 from topicloom.sources.tables import SCHEMAS
 
 LINE_SCHEMA = SCHEMAS["incoming_lines"]
+# The state is partitioned for the largest batches. A small one gets a task and a file per this many lines.
+MIN_TASK_LINES = 2000
 
 # The ids seen so far go to RocksDB on disk rather than to the executors' heap, unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -28,7 +31,11 @@ STATE_DEFAULTS = {
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just long enough for a starting query to copy them."""
+    defaults = dict(STATE_DEFAULTS)
+    if on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -96,21 +103,21 @@ class LineStream(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _session_defaults(self.spark, STATE_DEFAULTS):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # Reading the whole batch commits its ids to the state, even if a repeat finds nothing left to do.
-            batch.write.format("noop").mode("append").save()
-            self.process(batch, batch_id)
+            # Counting the whole batch also commits its ids to the state, even if a repeat finds nothing left to do.
+            tasks = 1 + batch.count() // MIN_TASK_LINES
+            self.process(batch.coalesce(tasks), batch_id)
         finally:
             batch.unpersist()
 
-    def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to a table that is partitioned by ``batch``. A repeat replaces its own partition."""
-        files.replace_table(rows, f"{self.folder}/{table}/batch={batch_id}")
+    def append(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add rows to a table as the partition of their batch, which a repeat replaces, and return them as stored."""
+        return files.store_table(rows, f"{self.folder}/{table}/batch={batch_id}")
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """All rows that :meth:`append` has added to a table, with their ``batch``."""

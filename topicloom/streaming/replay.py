@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.sources.files import count_matches
 from topicloom.streaming.line_stream import LineStream
 
 
@@ -28,3 +31,12 @@ def replay(lines: DataFrame, job: LineStream, deliveries: int) -> None:
     for delivery in split_by_arrival(lines, deliveries):
         delivery.write.mode("append").parquet(inbox)
         job.start(inbox).awaitTermination()
+
+
+def replay_unbroken(lines: DataFrame, job: LineStream, batches: int) -> None:
+    """Land all lines, oldest first, and let one run of the job work through them in about this many batches."""
+    inbox = f"{job.folder}/inbox"
+    for delivery in split_by_arrival(lines, batches):
+        delivery.write.mode("append").parquet(inbox)
+    n_files = count_matches(job.spark, inbox, "part-*")
+    job.start(inbox, max_files_per_batch=math.ceil(n_files / batches)).awaitTermination()
