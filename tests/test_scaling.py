@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from topicloom.errors import SettingsError
 from topicloom.operators import estimates, vocabulary
 from topicloom.operators.corpus import valid_lines
+from topicloom.operators.mixtures import by_topic
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.scoring import Scorer
 from topicloom.queries import models
@@ -39,6 +40,14 @@ def test_a_model_beyond_the_budget_is_never_broadcast(small, plan_of, forbid_bro
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("which", ["true", "content = 'unheard-of'", "false"])
+def test_joined_scoring_equals_broadcast_scoring_and_keeps_other_columns(small, forbid_broadcast, which):
+    lines = small.new_lines("feed", "written_at").where(which)
+    wanted = rows_of(by_topic(Scorer(small.model()).score(lines)))
+    forbid_broadcast()
+    assert_same_rows(by_topic(Scorer(small.model()).score(lines)), wanted)
+
+
 def test_the_vocabulary_is_counted_and_cut_within_each_task_first(small, plan_of):
     plan = plan_of(vocabulary.choose_vocabulary(vocabulary.count_terms(small.valid_corpus_lines(), small.stop_words())))
     assert plan.count("Exchange hashpartitioning") == 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +34,11 @@ class Sweep(NamedTuple):
     blocks: DataFrame
 
 
+# Blocks of documents, each with the matrix rows of its terms.
+BlocksWithRows = Iterable[tuple[Block, np.ndarray]]
+Task = Callable[[BlocksWithRows], Batches]
 Contribute = Callable[[Block, np.ndarray], BlockSums]
 Keep = Callable[[DataFrame], DataFrame]
-ReadBlocks = Callable[[Batches], Iterator[tuple[Block, np.ndarray]]]
 Rescale = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -80,17 +82,16 @@ class TopicMatrix(ABC):
         """
 
     @abstractmethod
-    def _meet(self, documents: DataFrame) -> tuple[DataFrame, ReadBlocks]:
-        """The frame for tasks to read, and how they get its blocks with the matrix rows of their terms."""
+    def _run(self, documents: DataFrame, task: Task, schema: StructType) -> DataFrame:
+        """Bring the blocks of ``documents`` and their matrix rows together, and hand them to ``task``."""
 
     def map_blocks(
         self, documents: DataFrame, work: Callable[[Block, np.ndarray], dict], schema: StructType
     ) -> DataFrame:
         """Run ``work(block, rows)`` over count vectors or packed blocks; it returns columns by name."""
-        source, read = self._meet(documents)
         names = schema.fieldNames()
 
-        def run(batches: Batches) -> Batches:
-            return (pa.record_batch(work(block, rows)).select(names) for block, rows in read(batches))
+        def task(blocks: BlocksWithRows) -> Batches:
+            return (pa.record_batch(work(block, rows)).select(names) for block, rows in blocks)
 
-        return source.mapInArrow(run, schema)
+        return self._run(documents, task, schema)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from topicloom.functions.blocks import Batches, Block, matrix_to_lists, to_lists
-from topicloom.matrix.base import SHARD_TERMS, Contribute, Keep, ReadBlocks, Rescale, Sweep, TopicMatrix
+from topicloom.functions.blocks import Batches, matrix_to_lists, to_lists
+from topicloom.matrix.base import SHARD_TERMS, BlocksWithRows, Contribute, Keep, Rescale, Sweep, Task, TopicMatrix
 from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, blocks_of, read_sums, sums_row
 
 # The tasks' sums are added up on the cluster, this many at a time, until the rest fit the collection limit.
@@ -102,28 +103,27 @@ class BroadcastMatrix(TopicMatrix):
     def blended(self, keep: float, other: BroadcastMatrix, weight: float, constant: float) -> TopicMatrix:
         return self._with(keep * self.counts + weight * other.counts + constant)
 
-    def _meet(self, documents: DataFrame) -> tuple[DataFrame, ReadBlocks]:
+    def _run(self, documents: DataFrame, task: Task, schema: StructType) -> DataFrame:
         shared, width = self._shared, self.width
 
-        def read(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
-            return ((block, shared.value[block.terms]) for batch in batches for block in blocks_of(batch, width))
+        def look_up(batches: Batches) -> Batches:
+            return task((block, shared.value[block.terms]) for batch in batches for block in blocks_of(batch, width))
 
-        return documents, read
+        return documents.mapInArrow(look_up, schema)
 
     def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
-        source, read = self._meet(documents)
         shape = self.counts.shape
 
-        def run(batches: Batches) -> Batches:
+        def task(blocks: BlocksWithRows) -> Batches:
             totals = _Totals(shape)
-            for block, rows in read(batches):
+            for block, rows in blocks:
                 part = contribute(block, rows)
                 totals.add(block.terms, part.term_sums, part.tallies)
                 if part.block is not None:
                     yield block_row(part.block)
             yield from totals.rows()
 
-        output = source.mapInArrow(run, SWEEP_SCHEMA)
+        output = self._run(documents, task, SWEEP_SCHEMA)
         output = keep(output) if keep else output
         totals = _add_up(output.where("sums IS NOT NULL"), tasks, shape, self.counts.nbytes)
         # Only the executors' copies go. A task that has to be run again fetches a new one.

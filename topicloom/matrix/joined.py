@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicloom.functions.blocks import Batches, Block, lists_to_matrix
-from topicloom.matrix.base import TERMS_SCHEMA, Contribute, Keep, ReadBlocks, Rescale, Sweep, TopicMatrix, term_rows
-from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, blocks_of, pack_documents, read_sums, sums_row
-from topicloom.operators.joins import attach_entries, number_blocks
+from topicloom.matrix.base import (
+    TERMS_SCHEMA,
+    BlocksWithRows,
+    Contribute,
+    Keep,
+    Rescale,
+    Sweep,
+    Task,
+    TopicMatrix,
+    term_rows,
+)
+from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, pack_documents, read_sums, sums_row
+from topicloom.operators.joins import map_with_entries, number_blocks
 from topicloom.runtime import checkpoint
 
 
@@ -72,24 +84,22 @@ class JoinedMatrix(TopicMatrix):
         counts = F.zip_with("topic_counts", "added", lambda old, new: keep * old + weight * new + constant)
         return self._with(checkpoint(both.select("term_id", counts.alias("topic_counts"))))
 
-    def _meet(self, documents: DataFrame) -> tuple[DataFrame, ReadBlocks]:
+    def _run(self, documents: DataFrame, task: Task, schema: StructType) -> DataFrame:
         width = self.width
         blocks = pack_documents(documents, width) if "term_ids" in documents.columns else documents
 
-        def read(batches: Batches) -> Iterator[tuple[Block, np.ndarray]]:
-            for batch in batches:
-                for block, entries in zip(blocks_of(batch, width), batch["entries"]):
-                    yield block, lists_to_matrix(entries.values.field("topic_counts"), width)
+        def unpack(packed: pa.StructScalar, entries: pa.Table) -> Batches:
+            rows = lists_to_matrix(entries["topic_counts"].combine_chunks(), width)
+            return task([(Block.unpack(packed["terms"], packed["documents"]), rows)])
 
-        return attach_entries(blocks, self._terms, "term_id"), read
+        return map_with_entries(blocks, self._terms, "term_id", unpack, schema)
 
     def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
         """Always checkpoints: the join reads the blocks twice, so an uncut plan would double with each pass."""
-        source, read = self._meet(documents)
         width = self.width
 
-        def run(batches: Batches) -> Batches:
-            for block, rows in read(batches):
+        def task(blocks: BlocksWithRows) -> Batches:
+            for block, rows in blocks:
                 part = contribute(block, rows)
                 yield sums_row(block.terms, part.term_sums, part.tallies)
                 if part.block is not None:
@@ -98,7 +108,7 @@ class JoinedMatrix(TopicMatrix):
         def one_row_per_term(batches: Batches) -> Batches:
             return (term_rows(terms, sums) for terms, sums, _ in read_sums(batches, width))
 
-        output = number_blocks(source.mapInArrow(run, SWEEP_SCHEMA))
+        output = number_blocks(self._run(documents, task, SWEEP_SCHEMA))
         block_sums = output.where("sums IS NOT NULL")
         zeros = self.spark.range(self.n_terms).select("id", F.array_repeat(F.lit(0.0), width))
         sums = checkpoint(self._summed_by_id(block_sums.mapInArrow(one_row_per_term, TERMS_SCHEMA).union(zeros)))

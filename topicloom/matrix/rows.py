@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicloom.functions.blocks import Batches, Block, matrix_to_lists
@@ -18,13 +19,13 @@ from topicloom.operators.joins import number_blocks
 
 PACKED_SCHEMA = "terms array<bigint>, documents binary"
 # A row of a sweep is either a packed block or, for its terms, a matrix of sums.
-SWEEP_SCHEMA = f"{PACKED_SCHEMA}, sums binary, tallies array<double>"
 SWEEP_TYPES = {
     "terms": pa.list_(pa.int64()),
     "documents": pa.binary(),
     "sums": pa.binary(),
     "tallies": pa.list_(pa.float64()),
 }
+SWEEP_SCHEMA = from_arrow_schema(pa.schema(SWEEP_TYPES))
 
 
 def blocks_of(batch: pa.RecordBatch, width: int) -> Iterator[Block]:

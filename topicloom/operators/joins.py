@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from topicloom.functions.blocks import Batches
 from topicloom.runtime import checkpoint, fits_broadcast, store_and_measure
 
 # Memory for a lookup entry apart from the text of its key.
@@ -36,19 +41,24 @@ def number_blocks(blocks: DataFrame) -> DataFrame:
     return checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
 
 
-def attach_entries(blocks: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Give each numbered block the rows of ``table`` whose ``key`` is among its ``terms``, as ``entries``.
+def map_with_entries(
+    blocks: DataFrame,
+    table: DataFrame,
+    key: str,
+    work: Callable[[pa.StructScalar, pa.Table], Batches],
+    schema: StructType,
+) -> DataFrame:
+    """Run ``work(block, entries)`` on each numbered block, with the rows of ``table`` for the block's ``terms``.
 
-    A block names a term once, however often its documents use it. So even the commonest term adds
-    just one row per block to the join, and the entries of a block are bounded like the block itself.
+    The entries come sorted by ``key``. A block names a term once, however often its documents use it. So even
+    the commonest term adds just one row per block to the join, and a block's entries are bounded like the block.
     """
-    others = [name for name in table.columns if name != key]
-    entries = (
-        blocks.select("block_id", F.explode("terms").alias(key))
-        .join(table.hint("merge"), key)
-        .groupBy("block_id")
-        .agg(F.sort_array(F.collect_list(F.struct(key, *others))).alias("entries"))
-    )
-    no_entries = F.array().cast(entries.schema["entries"].dataType)
-    attached = blocks.join(entries.hint("merge"), "block_id", "left")
-    return attached.withColumn("entries", F.coalesce("entries", no_entries))
+    wanted = blocks.select(F.col("block_id").alias("wanted_by"), F.explode("terms").alias(key))
+    entries = wanted.join(table.hint("merge"), key)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        batches = work(block.to_struct_array()[0], found.sort_by(key))
+        return pa.Table.from_batches(batches).cast(arrow_schema)
+
+    return blocks.groupBy("block_id").cogroup(entries.groupBy("wanted_by")).applyInArrow(run, schema)

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from topicloom.functions.blocks import Batches, count_vectors, from_bytes, other_columns, to_bytes, to_lists
 from topicloom.functions.text import Tokenizer
-from topicloom.operators.joins import TermLookup, attach_entries, number_blocks
+from topicloom.operators.joins import TermLookup, map_with_entries, number_blocks
 
 VECTOR_FIELDS = [
     StructField("term_ids", ArrayType(LongType())),
@@ -31,11 +31,11 @@ def _tokens(batch: pa.RecordBatch, spaces_only: bool) -> tuple[np.ndarray, pa.Ar
     return pieces.value_parent_indices().filter(filled).to_numpy(), pieces.flatten().filter(filled)
 
 
-def _count_tokens(batch: pa.RecordBatch, spaces_only: bool, terms: pa.Array, term_ids: pa.Array) -> pa.RecordBatch:
+def _count_tokens(batch: pa.RecordBatch, spaces_only: bool, vocabulary: pa.Table) -> pa.RecordBatch:
     rows, tokens = _tokens(batch, spaces_only)
-    matches = pc.index_in(tokens, value_set=terms)
+    matches = pc.index_in(tokens, value_set=vocabulary["term"])
     known = matches.is_valid().to_numpy(zero_copy_only=False)
-    found = term_ids.take(matches.drop_null()).to_numpy()
+    found = vocabulary["term_id"].take(matches.drop_null()).to_numpy()
     vectors = count_vectors(len(batch), rows[known], found, np.ones_like(found))
     unknown = {"unknown_tokens": np.bincount(rows[~known], minlength=len(batch))}
     return pa.record_batch(other_columns(batch, "content") | vectors | unknown)
@@ -43,8 +43,7 @@ def _count_tokens(batch: pa.RecordBatch, spaces_only: bool, terms: pa.Array, ter
 
 def _count_with_copy(texts: DataFrame, spaces_only: bool, vocabulary: Broadcast, schema: StructType) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            yield _count_tokens(batch, spaces_only, vocabulary.value["term"], vocabulary.value["term_id"])
+        return (_count_tokens(batch, spaces_only, vocabulary.value) for batch in batches)
 
     return texts.mapInArrow(count, schema)
 
@@ -55,14 +54,11 @@ def _count_by_join(texts: DataFrame, spaces_only: bool, vocabulary: DataFrame, s
             terms = _tokens(batch, spaces_only)[1].unique()
             yield pa.record_batch({"terms": to_lists(terms, np.array([len(terms)])), "rows": [to_bytes(batch)]})
 
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows, entries in zip(batch["rows"], batch["entries"]):
-                terms, term_ids = entries.values.flatten()
-                yield _count_tokens(from_bytes(rows), spaces_only, terms, term_ids)
+    def count(block: pa.StructScalar, entries: pa.Table) -> Batches:
+        yield _count_tokens(from_bytes(block["rows"]), spaces_only, entries)
 
     blocks = number_blocks(texts.mapInArrow(pack, "terms array<string>, rows binary"))
-    return attach_entries(blocks, vocabulary, "term").drop("terms").mapInArrow(count, schema)
+    return map_with_entries(blocks, vocabulary, "term", count, schema)
 
 
 class Vectorizer:
