@@ -3,10 +3,12 @@
 from itertools import accumulate
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from topicloom import runtime
 from topicloom.errors import SettingsError
 from topicloom.operators import estimates, vocabulary
 from topicloom.operators.corpus import valid_lines
@@ -100,6 +102,18 @@ def test_a_sample_grows_until_a_rare_topic_is_estimated_well(spark, small):
     assert [row[1] for row in sampled] == pytest.approx([row[1] for row in whole], rel=0.1)
 
 
+def test_output_that_is_held_back_comes_whole_in_order_and_in_bounded_bursts():
+    made = []
+
+    def batches():
+        for number in range(7):
+            made.append(number)
+            yield pa.record_batch({"n": [number]})
+
+    passed_on = [(batch["n"][0].as_py(), len(made)) for batch in runtime._in_bursts(batches(), burst_bytes=24)]
+    assert passed_on == [(0, 3), (1, 3), (2, 3), (3, 6), (4, 6), (5, 6), (6, 7)]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

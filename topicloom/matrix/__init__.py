@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from topicloom.errors import IncompleteModelError
 from topicloom.functions.blocks import Batches, lists_to_matrix
-from topicloom.matrix.base import SHARD_TERMS, TERMS_SCHEMA, TopicMatrix, term_rows
+from topicloom.matrix.base import TERMS_SCHEMA, TopicMatrix, term_rows
 from topicloom.matrix.broadcast import BroadcastMatrix
 from topicloom.matrix.joined import JoinedMatrix
 from topicloom.runtime import fits_broadcast
 
 CELL_BYTES = 8
+SHARD_TERMS = 16_384
 
 
 def _check_complete(n_rows: int, n_terms: int, vocab_size: int) -> None:

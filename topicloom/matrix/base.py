@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 from topicloom.functions.blocks import Batches, Block, matrix_to_lists
 
 TERMS_SCHEMA = "term_id bigint, topic_counts array<double>"
-# Where a matrix is drawn or handed over in pieces, a piece has this many terms.
-SHARD_TERMS = 16_384
 
 
 class BlockSums(NamedTuple):

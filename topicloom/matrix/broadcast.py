@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicloom.functions.blocks import Batches, matrix_to_lists, to_lists
-from topicloom.matrix.base import SHARD_TERMS, BlocksWithRows, Contribute, Keep, Rescale, Sweep, Task, TopicMatrix
+from topicloom.matrix.base import BlocksWithRows, Contribute, Keep, Rescale, Sweep, Task, TopicMatrix
 from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, blocks_of, read_sums, sums_row
+from topicloom.runtime import map_batches
 
 # The tasks' sums are added up on the cluster, this many at a time, until the rest fit the collection limit.
 TREE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 256 * 2**20
 # Arithmetic on pieces of this size stays within the processor's cache.
 PIECE_CELLS = 16_384
+# To become a table, the matrix is handed to Spark in shards of this size.
+SHARD_CELLS = 200_000
 
 
 class _Totals:
@@ -81,7 +84,7 @@ class BroadcastMatrix(TopicMatrix):
     def frame(self) -> DataFrame:
         if self._frame is None:
             # Literal rows become part of the query plan, so they go in as a few shards and the tasks take them apart.
-            firsts = np.arange(0, self.n_terms, SHARD_TERMS)
+            firsts = np.arange(0, self.n_terms, math.ceil(SHARD_CELLS / self.width))
             shards = to_lists(matrix_to_lists(self.counts), np.diff(firsts, append=self.n_terms))
             self._frame = (
                 self.spark.createDataFrame(pa.table({"first": firsts, "shard": shards}))
@@ -109,7 +112,7 @@ class BroadcastMatrix(TopicMatrix):
         def look_up(batches: Batches) -> Batches:
             return task((block, shared.value[block.terms]) for batch in batches for block in blocks_of(batch, width))
 
-        return documents.mapInArrow(look_up, schema)
+        return map_batches(documents, look_up, schema)
 
     def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
         shape = self.counts.shape

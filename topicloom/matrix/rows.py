@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.blocks import Batches, Block, matrix_to_lists
 from topicloom.operators.joins import number_blocks
+from topicloom.runtime import map_batches
 
 PACKED_SCHEMA = "terms array<bigint>, documents binary"
 # A row of a sweep is either a packed block or, for its terms, a matrix of sums.
@@ -41,7 +42,7 @@ def pack_documents(vectors: DataFrame, width: int) -> DataFrame:
     def pack(batches: Batches) -> Batches:
         return (pa.record_batch(block.pack()) for batch in batches for block in Block.cut(batch, width))
 
-    return number_blocks(vectors.mapInArrow(pack, PACKED_SCHEMA))
+    return number_blocks(map_batches(vectors, pack, PACKED_SCHEMA))
 
 
 def unpack_documents(blocks: DataFrame, schema: StructType) -> DataFrame:
@@ -53,7 +54,7 @@ def unpack_documents(blocks: DataFrame, schema: StructType) -> DataFrame:
             for block in map(Block.unpack, batch["terms"], batch["documents"]):
                 yield pa.record_batch(block.columns | block.vectors()).select(names)
 
-    return blocks.mapInArrow(unpack, schema)
+    return map_batches(blocks, unpack, schema)
 
 
 def _sweep_row(cells: dict[str, pa.Array]) -> pa.RecordBatch:

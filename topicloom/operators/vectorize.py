@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from topicloom.functions.blocks import Batches, count_vectors, from_bytes, other_columns, to_bytes, to_lists
 from topicloom.functions.text import Tokenizer
 from topicloom.operators.joins import TermLookup, map_with_entries, number_blocks
+from topicloom.runtime import map_batches
 
 VECTOR_FIELDS = [
     StructField("term_ids", ArrayType(LongType())),
@@ -45,7 +46,7 @@ def _count_with_copy(texts: DataFrame, spaces_only: bool, vocabulary: Broadcast,
     def count(batches: Batches) -> Batches:
         return (_count_tokens(batch, spaces_only, vocabulary.value) for batch in batches)
 
-    return texts.mapInArrow(count, schema)
+    return map_batches(texts, count, schema)
 
 
 def _count_by_join(texts: DataFrame, spaces_only: bool, vocabulary: DataFrame, schema: StructType) -> DataFrame:
@@ -57,7 +58,7 @@ def _count_by_join(texts: DataFrame, spaces_only: bool, vocabulary: DataFrame, s
     def count(block: pa.StructScalar, entries: pa.Table) -> Batches:
         yield _count_tokens(from_bytes(block["rows"]), spaces_only, entries)
 
-    blocks = number_blocks(texts.mapInArrow(pack, "terms array<string>, rows binary"))
+    blocks = number_blocks(map_batches(texts, pack, "terms array<string>, rows binary"))
     return map_with_entries(blocks, vocabulary, "term", count, schema)
 
 
@@ -112,7 +113,7 @@ def merge_by_document(vectors: DataFrame) -> DataFrame:
 
     def merged(rows: DataFrame) -> DataFrame:
         rows = rows.select("did", "term_ids", "term_counts").sortWithinPartitions("did")
-        return rows.mapInArrow(_add_up_neighbours, rows.schema)
+        return map_batches(rows, _add_up_neighbours, rows.schema)
 
     salt = F.pmod(F.xxhash64("line_id"), F.lit(MERGE_SALTS))
     return merged(merged(vectors.repartition("did", salt)).repartition("did"))

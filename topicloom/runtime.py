@@ -15,10 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicloom.errors import require
+from topicloom.functions.blocks import Batches
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.topicloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+UNIX_SOCKETS = "spark.python.unix.domain.socket.enabled"
+MAX_HELD_BYTES = 128 * 2**20
 
 # Computes a frame once, as a checkpoint or a table, and returns it as read from there.
 Store = Callable[[DataFrame], DataFrame]
@@ -69,6 +72,28 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _in_bursts(batches: Batches, burst_bytes: int) -> Batches:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= burst_bytes:
+            yield from held
+            held, n_bytes = [], 0
+    yield from held
+
+
+def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for work whose output grows with its input.
+
+    Spark talks to Python over loopback TCP by default, which some Linux kernels stall for good when both
+    directions are full at once. There a task holds its output back, up to a limit, until it has read its input.
+    Over Unix sockets, which are the full remedy, output is passed on as it comes.
+    """
+    burst_bytes = 0 if frame.sparkSession.conf.get(UNIX_SOCKETS, "false") == "true" else MAX_HELD_BYTES
+    return frame.mapInArrow(lambda batches: _in_bursts(work(batches), burst_bytes), schema)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, handed over by Arrow so that it needs no Python task."""
     fields = StructType.fromDDL(schema)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.blocks import Batches
 from topicloom.operators.corpus import rejected_lines
-from topicloom.runtime import on_one_machine
+from topicloom.runtime import map_batches, on_one_machine
 from topicloom.sources import files
 from topicloom.sources.tables import SCHEMAS
 
@@ -54,7 +54,7 @@ def _once_per_batch(batches: Batches) -> Batches:
 
 def _first_deliveries(lines: DataFrame, horizon: str | None) -> DataFrame:
     """Drop copies, first within each task: Spark alone would send a flood of one line to a single task."""
-    lines = lines.mapInArrow(_once_per_batch, lines.schema)
+    lines = map_batches(lines, _once_per_batch, lines.schema)
     if horizon is None:
         return lines.dropDuplicates(["line_id"])
     stamped = lines.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
