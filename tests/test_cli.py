@@ -6,6 +6,7 @@ import random
 import subprocess
 import sys
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -226,9 +227,10 @@ def test_whole_files_are_read_whole_and_their_topics_repeat(spark, tmp_path, cap
     assert all(len(set(line.split(" ")) & {*THEMES[0], *THEMES[1]}) == 3 for line in listings[0])
 
 
-def test_a_query_is_run_by_name(spark, small_dir, plain, tmp_path, capsys):
-    query.main(arguments("stop_word_list", data_dir=small_dir, output_dir=tmp_path))
-    assert set(pq.read_table(tmp_path)["term"].to_pylist()) == plain.stop_words()
+def test_a_query_is_run_by_name_and_leaves_the_callers_session_running(spark, small_dir, plain, tmp_path, capsys):
+    with ThreadPoolExecutor() as other_thread:
+        other_thread.submit(query.main, arguments("stop_word_list", data_dir=small_dir, output_dir=tmp_path)).result()
+    assert {row.term for row in spark.read.parquet(str(tmp_path)).collect()} == plain.stop_words()
     assert "invalid choice" in refusal(capsys, ["counts_by_index"], query.main)
 
 

@@ -15,6 +15,7 @@ from topicloom.operators.corpus import valid_lines
 from topicloom.operators.mixtures import by_topic
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.scoring import Scorer
+from topicloom.operators.vectorize import merge_by_document
 from topicloom.queries import models
 from topicloom.runtime import CHECKPOINT_DIR, shared_folder
 from topicloom.settings import ALL_TERMS
@@ -78,6 +79,16 @@ def test_a_large_vocabulary_is_numbered_by_many_tasks(spark, plan_of, monkeypatc
     assert_same_rows(numbered, wanted)
 
 
+def test_a_much_used_id_adds_up_across_tasks_and_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    ids = ["id AS line_id", "if(id < 300, 200, id div 2) AS did"]
+    vectors = session.range(900).selectExpr(*ids, "array(id % 2, 5) AS term_ids", "array(1L, 2L) AS term_counts")
+    wanted = [(did, [0, 1, 5], [151, 151, 604] if did == 200 else [1, 1, 4]) for did in range(150, 450)]
+    assert_same_rows(merge_by_document(vectors), wanted)
+
+
 def test_long_rankings_of_a_dominant_group_stay_whole(spark):
     rows = spark.range(9000).selectExpr("id < 10 AS rare", "id")
     wanted = [(True, 9 - n, n + 1) for n in range(10)] + [(False, 8999 - n, n + 1) for n in range(1500)]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.errors import SettingsError, TopicloomError
@@ -15,14 +16,12 @@ FAILED = 1
 WRONG_USAGE = 2
 
 
-@contextmanager
-def session(app_name: str) -> Iterator[SparkSession]:
+def session(app_name: str) -> AbstractContextManager[SparkSession]:
     """The caller's Spark session if there is one, else a new one that is stopped afterwards."""
-    if active := SparkSession.getActiveSession():
-        yield active
-    else:
-        with SparkSession.builder.appName(app_name).getOrCreate() as spark:
-            yield spark
+    try:
+        return nullcontext(SparkSession.active())
+    except PySparkRuntimeError:
+        return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:

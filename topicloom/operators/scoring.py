@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property, partial
 
 import numpy as np
@@ -23,6 +24,8 @@ from topicloom.matrix.base import TopicMatrix
 from topicloom.model import TopicModel
 from topicloom.operators.vectorize import Vectorizer
 
+log = logging.getLogger(__name__)
+
 # A document has settled once a step moves no topic's weight by more than this.
 SCORING_TOLERANCE = 1e-9
 
@@ -74,6 +77,11 @@ class Scorer:
         parts = (term_affinities, self._to_probabilities)
         return self.model.topics.rescaled(lambda *counts: np.hstack([part(*counts) for part in parts]), 2 * self._k)
 
+    def ready(self) -> Scorer:
+        """Read the vocabulary now, so that a long-running job finds out before it starts if that fails."""
+        log.info("scoring with %d topics over %d terms", self._k, self._vectorizer.n_terms)
+        return self
+
     def vectorize(self, texts: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
         """Count ``content`` against the model's vocabulary, by the model's token rule unless one is given."""
         return self._vectorizer.transform(texts, tokenizer or self.model.settings.tokenizer)

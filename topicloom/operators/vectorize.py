@@ -21,7 +21,7 @@ VECTOR_FIELDS = [
     StructField("unknown_tokens", LongType()),
 ]
 # The lines of one document are first merged in up to this many parts.
-MERGE_SALTS = 1024
+MERGE_SALTS = 4096
 
 
 def _tokens(batch: pa.RecordBatch, spaces_only: bool) -> tuple[np.ndarray, pa.Array]:

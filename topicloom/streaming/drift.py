@@ -130,7 +130,7 @@ class DriftStream(LineStream):
         self._stop_word_filter = StopWordFilter(stop_words)
         self._settings = settings
         self._policy = policy
-        self._serving = (0, Scorer(model))
+        self._serving = (0, Scorer(model).ready())
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
         if files.exists(self.spark, self._entry_path(batch_id)):

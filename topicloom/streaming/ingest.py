@@ -30,7 +30,7 @@ class ScoringStream(LineStream):
 
     def __init__(self, model: TopicModel, folder: str) -> None:
         super().__init__(model.spark, folder)
-        self._scorer = Scorer(model)
+        self._scorer = Scorer(model).ready()
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
         lines = valid_lines(raw_lines).select("line_id", "did", "content")

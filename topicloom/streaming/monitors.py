@@ -58,7 +58,7 @@ class HourlyTopicStream(LineStream):
 
     def __init__(self, model: TopicModel, folder: str, max_delay: timedelta = timedelta(hours=24)) -> None:
         super().__init__(model.spark, folder)
-        self._scorer = Scorer(model)
+        self._scorer = Scorer(model).ready()
         self._max_delay_micros = max_delay // timedelta(microseconds=1)
         self._table = DeliveryTable(self.spark, f"{folder}/hourly", self.SCHEMA, add_up_by("window_start", "topic"))
 

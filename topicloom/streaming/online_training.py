@@ -45,7 +45,7 @@ class OnlineTrainingStream(LineStream):
                 day = F.greatest(day, F.lit(closed + timedelta(days=1)))
             lines = valid_lines(raw_lines).select(day.alias("day"), "content")
             vectors = self._vectorizer.transform(lines, Tokenizer.WHITESPACE).where(has_terms())
-            files.replace_table(vectors.hint("rebalance", "day"), f"{self.folder}/vectors/batch={batch_id}", "day")
+            files.replace_table(vectors, f"{self.folder}/vectors/batch={batch_id}", "day")
         self._learn(self._open_days()[:-1])
 
     def close_last_day(self) -> TopicModel:
