@@ -24,8 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of tiny jobs; these three cut the fixed cost of each.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # The tests run thousands of tiny jobs; these two cut the fixed cost of each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         # Days and hours are in UTC. A zone with an odd offset shows up any use of local time.

@@ -73,10 +73,11 @@ def test_a_large_vocabulary_is_numbered_by_many_tasks(spark, plan_of, monkeypatc
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     counts = session.range(2000).selectExpr("hex(hash(id)) AS term", "if(id < 1500, 1, id % 7 + 1) AS freq")
     terms, freqs = zip(*sorted(rows_of(counts), key=lambda row: (-row[1], row[0])))
-    wanted = zip(range(len(terms) if size == ALL_TERMS else size), terms, freqs, accumulate(freqs))
-    numbered = vocabulary.choose_vocabulary(counts, size, cumulative=True)
-    assert "SinglePartition" not in plan_of(numbered)
-    assert_same_rows(numbered, wanted)
+    wanted = list(zip(range(len(terms) if size == ALL_TERMS else size), terms, freqs, accumulate(freqs)))
+    for cumulative in (False, True):
+        numbered = vocabulary.choose_vocabulary(counts, size, cumulative)
+        assert "SinglePartition" not in plan_of(numbered) and "TakeOrdered" not in plan_of(numbered)
+        assert_same_rows(numbered, [row[: 3 + cumulative] for row in wanted])
 
 
 def test_a_much_used_id_adds_up_across_tasks_and_batches(spark):

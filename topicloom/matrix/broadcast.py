@@ -23,7 +23,7 @@ MAX_COLLECTED_BYTES = 256 * 2**20
 # Arithmetic on pieces of this size stays within the processor's cache.
 PIECE_CELLS = 16_384
 # To become a table, the matrix is handed to Spark in shards of this size.
-SHARD_CELLS = 200_000
+SHARD_CELLS = 90_000
 
 
 class _Totals:

@@ -10,6 +10,7 @@ again; only the sums by term cross the network. Several models can share the pas
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,8 @@ from topicloom.model import TopicModel
 from topicloom.runtime import checkpoint
 from topicloom.settings import DEFAULT_CHECKPOINT_INTERVAL, EM, ModelSettings
 
+log = logging.getLogger(__name__)
+
 # Starting counts vary widely and are large enough for no prior to flatten them, so topics part early.
 START_SHAPE = 1.0
 START_MEAN = 1000.0
@@ -124,6 +127,7 @@ def run_em(
                 cached.remove(frame.unpersist())
             for model_no, trace in enumerate(traces):
                 trace.append(float(tallies[model_no]) if len(tallies) else 0.0)
+            log.info("em pass %d began at log-likelihood %s", pass_no, [trace[-1] for trace in traces])
             if stop and all(map(stop, traces)):
                 blocks = checkpoint(blocks) if cached else blocks
                 break

@@ -6,6 +6,7 @@ corpus and moves the topics a shrinking step towards them. Documents keep no sta
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -22,6 +23,8 @@ from topicloom.matrix.base import BlockSums, TopicMatrix
 from topicloom.model import TopicModel
 from topicloom.operators.scoring import SCORING_TOLERANCE
 
+log = logging.getLogger(__name__)
+
 # Starting counts lie near 1.
 START_SHAPE = 100.0
 START_MEAN = 1.0
@@ -54,6 +57,7 @@ def _update(model: TopicModel, batch: DataFrame, tasks: int, tolerance: float) -
     batch_size = float(sweep.tallies.sum())
     if batch_size == 0:
         return model
+    log.info("online update %d with %d documents", settings.iterations + 1, batch_size)
     step = (settings.learning_offset + settings.iterations + 1) ** -settings.learning_decay
     weight = step * settings.corpus_size / batch_size
     prior = step * settings.topic_concentration

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from topicloom.errors import require
 from topicloom.functions.blocks import Block, lists_to_matrix, matrix_to_lists
 from topicloom.functions.inference import (
     log_likelihoods,
@@ -126,6 +127,7 @@ class Scorer:
         Unlike variational mixtures these hold no prior, so they compare directly with those of the
         training documents.
         """
+        require(self._alpha > 1, "folding in needs a doc_concentration above 1")
         k, alpha = self._k, self._alpha
 
         def work(block: Block, probabilities: np.ndarray) -> dict:

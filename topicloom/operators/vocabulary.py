@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import Tokenizer
@@ -46,9 +46,7 @@ def term_statistics(tokens: DataFrame, document: str) -> DataFrame:
     return tokens.groupBy("term").agg(F.count("*").alias("freq"), F.count_distinct(document).alias("doc_freq"))
 
 
-def row_term_statistics(
-    texts: DataFrame, *more: Column, tokenizer: Tokenizer = Tokenizer.WHITESPACE
-) -> DataFrame:
+def row_term_statistics(texts: DataFrame, *more: Column, tokenizer: Tokenizer = Tokenizer.WHITESPACE) -> DataFrame:
     """Per term its ``freq``, ``n_rows`` (the rows that hold it) and ``more`` aggregates such as a minimum.
 
     Where every row is a document, repeats can be found within the row, and only one partial count per
@@ -66,14 +64,13 @@ def choose_vocabulary(counts: DataFrame, size: int = DEFAULT_VOCAB_SIZE, cumulat
     """The ``size`` most frequent terms (all for -1), with ``term_id`` from 0 and optionally ``cum_freq``."""
     check_vocab_size(size)
     totals = {"cum_freq": F.col("freq")} if cumulative else {}
-    if size == ALL_TERMS or size > MAX_TOP_K_TERMS:
+    if cumulative or size == ALL_TERMS or size > MAX_TOP_K_TERMS:
         numbered = number_rows(counts, by_frequency(), "term_id", **totals)
         chosen = numbered if size == ALL_TERMS else numbered.where(F.col("term_id") < size)
     else:
-        so_far = Window.orderBy(*by_frequency()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        columns = {name: F.sum(addend).over(so_far) for name, addend in totals.items()}
-        columns["term_id"] = (F.row_number().over(so_far) - 1).cast("bigint")
-        chosen = counts.orderBy(*by_frequency()).limit(size).withColumns(columns)
+        # Within a single partition these ids count up from 0.
+        best = counts.orderBy(*by_frequency()).limit(size).coalesce(1).sortWithinPartitions(*by_frequency())
+        chosen = best.withColumn("term_id", F.monotonically_increasing_id())
     return chosen.select("term_id", *counts.columns, *totals)
 
 
