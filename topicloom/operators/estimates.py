@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.mixtures import by_topic
 from topicloom.operators.scoring import Scorer
-from topicloom.operators.stop_words import StopWordFilter, drop_stop_words
-from topicloom.operators.vocabulary import occurrences
+from topicloom.operators.stop_words import StopWordFilter
+from topicloom.operators.vocabulary import term_occurrences
 from topicloom.runtime import checkpoint
 
 WHOLE_CORPUS = "(all)"
@@ -29,7 +29,7 @@ STANDARD_ERRORS = 5
 
 def distinct_terms(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per ``corpus_dir`` and for the whole corpus: exact ``n_tokens`` and ``est_terms``, by HyperLogLog."""
-    tokens = drop_stop_words(occurrences(lines, "corpus_dir"), stop_words)
+    tokens = term_occurrences(lines, stop_words, "corpus_dir")
     sketch = F.hll_sketch_agg("term", HLL_LG_REGISTERS).alias("sketch")
     folders = tokens.groupBy("corpus_dir").agg(F.count("*").alias("n_tokens"), sketch)
     whole = folders.select(F.lit(WHOLE_CORPUS), F.coalesce(F.sum("n_tokens"), F.lit(0)), F.hll_union_agg("sketch"))
@@ -45,7 +45,7 @@ def frequent_terms(lines: DataFrame, stop_words: DataFrame, share: float) -> Dat
     counters = math.ceil(SKETCH_ERROR_FACTOR / (share / 4))
     merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        drop_stop_words(occurrences(lines), stop_words)
+        term_occurrences(lines, stop_words)
         .withColumn("branch", F.spark_partition_id() % SKETCH_BRANCHES)
         .groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"), F.count("*").alias("n"))

@@ -11,6 +11,7 @@ from topicloom.functions import lines as line_parts
 from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import evenness, token_total
 from topicloom.operators.corpus import NO_NAME, valid_lines
+from topicloom.operators.joins import TermLookup
 from topicloom.operators.stop_words import distinct_stop_words, drop_stop_words
 from topicloom.operators.vectorize import Vectorizer
 from topicloom.operators.vocabulary import (
@@ -18,6 +19,7 @@ from topicloom.operators.vocabulary import (
     count_terms,
     occurrences,
     row_term_statistics,
+    term_occurrences,
     term_statistics,
 )
 from topicloom.runtime import checkpoint, store_and_measure
@@ -67,19 +69,23 @@ def vocabulary_coverage(lines: DataFrame, stop_words: DataFrame, sizes: Sequence
     )
 
 
+def _statistics_of(terms: DataFrame, lines: DataFrame) -> DataFrame:
+    """``freq`` and ``doc_freq`` of just these terms; other tokens are dropped before the shuffle."""
+    return term_statistics(occurrences(lines, "did").join(TermLookup.of(terms).for_join(), "term", "left_semi"), "did")
+
+
 def stop_word_impact(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per stop word: the tokens it removes and the documents that hold it, both 0 if it never occurs."""
-    removed = term_statistics(occurrences(lines, "did").join(stop_words, "term", "left_semi"), "did")
     return (
         distinct_stop_words(stop_words)
-        .join(removed, "term", "left")
+        .join(_statistics_of(stop_words, lines), "term", "left")
         .selectExpr("term", "in_custom", "coalesce(freq, 0) AS n_removed", "coalesce(doc_freq, 0) AS n_docs")
     )
 
 
 def term_frequencies(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every term with its ``freq`` and ``doc_freq``. Stop words go first, since they are in most documents."""
-    return term_statistics(drop_stop_words(occurrences(lines, "did"), stop_words), "did")
+    return term_statistics(term_occurrences(lines, stop_words, "did"), "did")
 
 
 def stop_word_candidates(
@@ -90,7 +96,8 @@ def stop_word_candidates(
     A ``topic_spread`` near 1 marks a term that says nothing about topics; it is null for unknown terms.
     """
     n_docs = lines.select("did").distinct().count()
-    widespread = term_frequencies(lines, stop_words).where(F.col("doc_freq") * 100 >= n_docs * min_percent)
+    frequent = count_terms(lines, stop_words).where(F.col("freq") * 100 >= n_docs * min_percent)
+    widespread = _statistics_of(frequent, lines).where(F.col("doc_freq") * 100 >= n_docs * min_percent)
     counts = vocabulary.join(terms, "term_id").select("term", "topic_counts")
     spread = evenness("topic_counts").alias("topic_spread")
     return widespread.join(counts, "term", "left").select("term", "doc_freq", spread)

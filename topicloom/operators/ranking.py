@@ -15,6 +15,8 @@ from topicloom.runtime import checkpoint
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # Beyond it, a group is first ranked in this many parts.
 SALTS = 256
+# Spark's increasing ids count up from a multiple of this in each partition.
+IDS_PER_PARTITION = 2**33
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -29,24 +31,22 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return best(rows, *keys)
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], **addends: Column) -> DataFrame:
-    """Add one column per addend: its sum over this row and all before it. ``order`` must leave no ties.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, **addends: Column) -> DataFrame:
+    """Number the rows from 0 without gaps, and add per addend its sum so far. ``order`` must leave no ties.
 
-    The rows are cut into ranges that are summed separately, and each range is then shifted by the
+    The rows are cut into ranges that are numbered and summed separately, and each range is then shifted by the
     totals of the ranges before it. The checkpoint fixes the ranges, which Spark draws from a sample.
     """
-    names = list(addends)
-    with_addends = rows.withColumns({name: addend.cast("bigint") for name, addend in addends.items()})
-    ranged = checkpoint(with_addends.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
-    totals = ranged.groupBy("range_no").agg(*(F.sum(name).alias(name) for name in names)).toArrow().sort_by("range_no")
-    before = {f"{name}_before": pc.subtract(pc.cumulative_sum(totals[name]), totals[name]) for name in names}
+    with_addends = rows.withColumns({total: addend.cast("bigint") for total, addend in addends.items()})
+    in_order = with_addends.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"range_no": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranged = checkpoint(in_order.withColumns(places))
+    sums = (F.count("*").alias(name), *(F.sum(total).alias(total) for total in addends))
+    totals = ranged.groupBy("range_no").agg(*sums).toArrow().sort_by("range_no")
+    before = {f"{each}_before": pc.subtract(pc.cumulative_sum(totals[each]), totals[each]) for each in (name, *addends)}
     one_row_per_range = rows.sparkSession.createDataFrame(pa.table({"range_no": totals["range_no"], **before}))
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("range_no").orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_range = {name: F.col(name) % IDS_PER_PARTITION} | {total: F.sum(total).over(so_far) for total in addends}
     return ranged.join(F.broadcast(one_row_per_range), "range_no").select(
-        *rows.columns, *((F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(name) for name in names)
+        *rows.columns, *((F.col(f"{each}_before") + value).alias(each) for each, value in in_range.items())
     )
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, **addends: Column) -> DataFrame:
-    """Number the rows from 0 without gaps, along with any :func:`running_totals`."""
-    return running_totals(rows, order, **{name: F.lit(1)}, **addends).withColumn(name, F.col(name) - 1)

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import Tokenizer
+from topicloom.operators.joins import TermLookup
 from topicloom.operators.ranking import number_rows, top_per_group
 from topicloom.operators.stop_words import drop_stop_words
+from topicloom.runtime import checkpoint
 from topicloom.settings import ALL_TERMS, DEFAULT_VOCAB_SIZE, check_vocab_size
 
-# Up to this size one task merges the best terms of all partitions; larger vocabularies are sorted in ranges.
-MAX_TOP_K_TERMS = 100_000
-
 
 def by_frequency() -> list[Column]:
     """Vocabulary order: most frequent first, ties in code point order."""
@@ -26,6 +25,11 @@ def occurrences(texts: DataFrame, *keep: str, tokenizer: Tokenizer = Tokenizer.W
     return texts.select(*keep, F.explode(tokenizer("content")).alias("term"))
 
 
+def term_occurrences(texts: DataFrame, stop_words: DataFrame, *keep: str) -> DataFrame:
+    """The :func:`occurrences` that aren't stop words. The list is measured, so no token is shuffled to meet it."""
+    return drop_stop_words(occurrences(texts, *keep), TermLookup.of(stop_words).for_join())
+
+
 def count_terms(
     texts: DataFrame,
     stop_words: DataFrame | None = None,
@@ -60,18 +64,24 @@ def row_term_statistics(texts: DataFrame, *more: Column, tokenizer: Tokenizer =
     return listed.groupBy("term").agg(F.count_if(is_token).alias("freq"), F.count_if(~is_token).alias("n_rows"), *more)
 
 
+def _frequency_at(counts: DataFrame, rank: int) -> int:
+    """The frequency of the term of this rank, or 0 if there is none. n tokens have under sqrt(2n) distinct ones."""
+    histogram = counts.groupBy("freq").count().toArrow().sort_by([("freq", "descending")])
+    reached = histogram["freq"].to_numpy()[histogram["count"].to_numpy().cumsum() >= rank]
+    return int(reached.max(initial=0))
+
+
 def choose_vocabulary(counts: DataFrame, size: int = DEFAULT_VOCAB_SIZE, cumulative: bool = False) -> DataFrame:
-    """The ``size`` most frequent terms (all for -1), with ``term_id`` from 0 and optionally ``cum_freq``."""
+    """The ``size`` most frequent terms (all for -1), with ``term_id`` from 0 and optionally ``cum_freq``.
+
+    Only the terms that reach the frequency at the cut are sorted, range by range, which also settles the ties there.
+    """
     check_vocab_size(size)
+    counts = checkpoint(counts)
     totals = {"cum_freq": F.col("freq")} if cumulative else {}
-    if cumulative or size == ALL_TERMS or size > MAX_TOP_K_TERMS:
-        numbered = number_rows(counts, by_frequency(), "term_id", **totals)
-        chosen = numbered if size == ALL_TERMS else numbered.where(F.col("term_id") < size)
-    else:
-        # Within a single partition these ids count up from 0.
-        best = counts.orderBy(*by_frequency()).limit(size).coalesce(1).sortWithinPartitions(*by_frequency())
-        chosen = best.withColumn("term_id", F.monotonically_increasing_id())
-    return chosen.select("term_id", *counts.columns, *totals)
+    contenders = counts if size == ALL_TERMS else counts.where(F.col("freq") >= _frequency_at(counts, size))
+    numbered = number_rows(contenders, by_frequency(), "term_id", **totals).select("term_id", *counts.columns, *totals)
+    return numbered if size == ALL_TERMS else numbered.where(F.col("term_id") < size)
 
 
 def alphabetical_vocabulary(counts: DataFrame) -> DataFrame:

@@ -21,8 +21,12 @@ def vocabulary_line() -> Column:
 
 
 def vocabulary_lines(vocabulary: DataFrame) -> DataFrame:
-    """One :func:`vocabulary_line` per term."""
-    return vocabulary.select(vocabulary_line().alias("value"))
+    """One :func:`vocabulary_line` per term, in the order of the ids, since a reader lets the last line win.
+
+    Terms that were read from such lines, and so have a ``line_no``, are written back unaltered.
+    """
+    line = F.concat_ws(" ", "term", "term_id") if "line_no" in vocabulary.columns else vocabulary_line()
+    return vocabulary.orderBy("term_id", "term").select(line.alias("value"))
 
 
 def parse_vocabulary_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
