@@ -200,7 +200,8 @@ def test_train_em_restart_ends_as_an_unbroken_run(check, folder):
 
 
 def test_train_warm_start(check, folder):
-    current, vocabulary = folder.model(), folder.vocabulary()
+    current = folder.model()
+    vocabulary = folder.vocabulary(len(current.counts))
     known = {term: current.counts[index] for term, index in current.vocabulary.items()}
     start = np.array([known.get(term, np.ones(current.k)) for term in vocabulary])
     model = replace(current, counts=start, vocabulary={term: term_id for term_id, term in enumerate(vocabulary)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from topicloom.settings import ALL_TERMS, AUTO, ONLINE, TrainingSettings
 from topicloom.sources.files import replace_text
 from topicloom.sources.text_formats import topic_listings
 
+BATCHES_PER_PASS = 3
 # Here ``max_iterations`` counts passes over all files.
 FILE_SETTINGS = TrainingSettings(
     algorithm=ONLINE,
@@ -30,13 +32,11 @@ FILE_SETTINGS = TrainingSettings(
     doc_concentration=AUTO,
     topic_concentration=AUTO,
     seed=0,
+    batch_fraction=1 / BATCHES_PER_PASS,
     learning_offset=50.0,
     learning_decay=0.7,
 )
 WORDS_PER_TOPIC = 20
-# A pass over the files is cut into mini-batches of at least this many files, and at most this many of them.
-MIN_BATCH_FILES = 128
-MAX_BATCHES_PER_PASS = 3
 
 
 def file_vocabulary(files: DataFrame) -> DataFrame:
@@ -58,11 +58,12 @@ def file_word_counts(files: DataFrame) -> DataFrame:
 
 
 def fit_files(files: DataFrame, settings: TrainingSettings = FILE_SETTINGS) -> TopicModel:
-    """Train online until every file has been seen ``settings.max_iterations`` times."""
+    """Train on mini-batches of ``batch_fraction`` until every file has been seen ``max_iterations`` times."""
     require(settings.algorithm == ONLINE, "whole files are trained online")
+    fraction = settings.batch_fraction or FILE_SETTINGS.batch_fraction
+    updates = math.ceil(round(settings.max_iterations / fraction, 6))
     corpus = Corpus.of(*_file_vectors(files), Tokenizer.WORDS)
-    batches = min(max(corpus.totals.n_docs // MIN_BATCH_FILES, 1), MAX_BATCHES_PER_PASS)
-    return fit(corpus, replace(settings, max_iterations=settings.max_iterations * batches, batch_fraction=1 / batches))
+    return fit(corpus, replace(settings, max_iterations=updates, batch_fraction=fraction))
 
 
 def find_file_topics(

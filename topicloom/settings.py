@@ -104,12 +104,15 @@ class TrainingSettings:
 
     @classmethod
     def like(cls, model: ModelSettings) -> TrainingSettings:
-        """Settings for a model's successor: its algorithm, topics and priors, and otherwise the defaults."""
+        """Settings for a model's successor: all that it remembers of its training, and otherwise the defaults."""
         return cls(
             algorithm=model.algorithm,
             k=model.k,
+            vocab_size=model.vocab_size,
             doc_concentration=model.doc_concentration,
             topic_concentration=model.topic_concentration,
+            learning_offset=model.learning_offset,
+            learning_decay=model.learning_decay,
         )
 
     def _check_concentration(self, name: str, value: float) -> None:
