@@ -1,4 +1,4 @@
-"""Train a topic model on folders of text lines, or score such lines with a saved model.
+"""Train a topic model on folders of text lines, score such lines with a saved model, or convert a model.
 
 Each line is a document id, a space or tab, and the document's words.
 """
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.cli.common import print_topics, run_command, session
 from topicloom.functions.text import Tokenizer
+from topicloom.plans.export import export_to_mllib, import_from_mllib
 from topicloom.plans.predict import load_for_scoring, predict
 from topicloom.plans.train import TrainingJob, TrainingOutputs, TrainingReport
 from topicloom.runtime import new_run_folder, shared_folder
 from topicloom.settings import TrainingSettings
 from topicloom.sources.files import PARQUET, TEXT, check_paths
+from topicloom.sources.model_store import load_model
 from topicloom.sources.parallelism import spread
 from topicloom.sources.text_files import read_lines, read_stop_words
 
@@ -97,6 +99,16 @@ def _predict(options: argparse.Namespace) -> None:
         predict(lines, model, options.mixtures_dir, _rejects_dir(spark, options), options.output_format, tokenizer)
 
 
+def _import(options: argparse.Namespace) -> None:
+    with session("topicloom import") as spark:
+        import_from_mllib(spark, options.model_dir, options.vocab_dir, options.output_dir)
+
+
+def _export(options: argparse.Namespace) -> None:
+    with session("topicloom export") as spark:
+        export_to_mllib(load_model(spark, options.model_dir), options.output_dir, options.vocab_dir)
+
+
 def _path(text: str) -> str:
     if not text:
         raise argparse.ArgumentTypeError("a path must not be empty")
@@ -126,7 +138,7 @@ def _add_field_options(mode: argparse.ArgumentParser, title: str, defaults: obje
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The options of both modes. Unknown or abbreviated ones are refused."""
+    """The options of all modes. Unknown or abbreviated ones are refused."""
     parser = argparse.ArgumentParser(prog="topicloom", description=__doc__, allow_abbrev=False)
     modes = parser.add_subparsers(dest="mode", required=True)
 
@@ -144,12 +156,22 @@ def build_parser() -> argparse.ArgumentParser:
     _add_line_options(score)
     score.add_argument("--model-dir", required=True, type=_path, help="a model saved by train or by spark.mllib")
     score.add_argument("--mixtures-dir", required=True, type=_path, help="the output, which replaces an earlier one")
-    score.add_argument("--vocab-dir", help="'term index' text to use in place of the model's own vocabulary")
+    score.add_argument("--vocab-dir", help="'term index' text or a table, to use in place of the model's own")
     score.add_argument(
         "--tokenizer",
         choices=[rule.value for rule in Tokenizer],
         help="how to split text; by default as in training, or at spaces with case kept if --vocab-dir is given",
     )
+
+    for name, command, purpose in (
+        ("import", _import, "turn a spark.mllib model and its vocabulary text into a model folder"),
+        ("export", _export, "turn a model folder into a spark.mllib model and its vocabulary text"),
+    ):
+        convert = modes.add_parser(name, help=purpose, allow_abbrev=False)
+        convert.set_defaults(command=command)
+        convert.add_argument("--model-dir", required=True, type=_path, help="the model to read")
+        convert.add_argument("--vocab-dir", required=True, type=_path, help="the spark.mllib model's vocabulary text")
+        convert.add_argument("--output-dir", required=True, type=_path, help="the model to write")
     return parser
 
 

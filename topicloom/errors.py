@@ -17,6 +17,14 @@ class IncompleteModelError(TopicloomError):
     """A saved model lacks files or term rows, and would score documents wrongly."""
 
 
+class ConvergenceError(TopicloomError):
+    """A document's mixture didn't settle, and would be reported wrongly."""
+
+
+class DocumentTooLargeError(TopicloomError):
+    """A document's whole text doesn't fit in one value."""
+
+
 def require(condition: bool, message: str) -> None:
     """Refuse a setting unless ``condition`` holds."""
     if not condition:

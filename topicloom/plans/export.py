@@ -1,13 +1,17 @@
-"""Hand models and vocabularies to scoring runs, and check what the text form loses."""
+"""Hand models and vocabularies to scoring runs, take in their models, and check what the text form loses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.errors import IncompleteModelError
 from topicloom.model import TopicModel
-from topicloom.runtime import checkpoint
-from topicloom.sources.files import replace_text
+from topicloom.runtime import checkpoint, store_and_measure
+from topicloom.sources.files import check_paths, replace_text
+from topicloom.sources.mllib_models import load_mllib_model, save_mllib_model
 from topicloom.sources.model_store import load_model, save_model
 from topicloom.sources.text_formats import parse_vocabulary_lines, vocabulary_line, vocabulary_lines
 
@@ -18,6 +22,27 @@ def export_for_scoring(model: TopicModel, path: str) -> TopicModel:
     return load_model(model.spark, path)
 
 
+def export_to_mllib(model: TopicModel, model_dir: str, vocab_dir: str) -> None:
+    """Write a model in the layout of ``spark.mllib``, and its vocabulary as text, in place of an earlier export."""
+    check_paths(model.spark, [], [vocab_dir], kept=[model_dir, model.loaded_from])
+    save_mllib_model(model, model_dir)
+    replace_text(vocabulary_lines(model.vocabulary), vocab_dir)
+
+
+def import_from_mllib(spark: SparkSession, model_dir: str, vocab_dir: str, path: str) -> TopicModel:
+    """Save a ``spark.mllib`` model with its vocabulary and any documents as a model folder, and load that copy."""
+    check_paths(spark, [model_dir, vocab_dir], [path])
+    model = load_mllib_model(spark, model_dir, vocab_dir)
+    if model.documents is not None:
+        halves = F.count_if(F.isnull("term_ids") | F.isnull("topic_counts"))
+        documents, found = store_and_measure(model.documents, checkpoint, n_docs=F.count("*"), halves=halves)
+        if found["halves"]:
+            raise IncompleteModelError(f"{found['halves']} documents of {model_dir} lack their node or their edges")
+        model = replace(model, documents=documents, settings=replace(model.settings, corpus_size=found["n_docs"]))
+    save_model(model, path)
+    return load_model(spark, path)
+
+
 def export_vocabulary_text(vocabulary: DataFrame, path: str) -> DataFrame:
     """Write ``term index`` lines, and return ``term_id`` and ``text_line`` as read back from the files."""
     replace_text(vocabulary_lines(vocabulary), path)

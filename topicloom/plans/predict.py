@@ -16,15 +16,15 @@ from topicloom.runtime import run_together
 from topicloom.sources.files import PARQUET, TEXT, replace_text, store_table
 from topicloom.sources.mllib_models import is_mllib_folder, load_mllib_model
 from topicloom.sources.model_store import load_model
-from topicloom.sources.text_files import read_vocabulary_text
+from topicloom.sources.text_files import is_vocabulary_table, read_vocabulary
 from topicloom.sources.text_formats import mixture_lines, parse_mixture_lines
 
 
 def load_for_scoring(spark: SparkSession, model_dir: str, vocab_dir: str | None = None) -> TopicModel:
     """Load a model of either algorithm, saved by this library or by ``spark.mllib``; refuse an incomplete one.
 
-    A model folder brings its own vocabulary and token rule. With ``vocab_dir``, the ``term index`` text
-    there is used instead, and texts are split at spaces with their case kept.
+    A model folder brings its own vocabulary and token rule. With ``vocab_dir``, the vocabulary there is used
+    instead. If that is ``term index`` text rather than a table, texts are split at spaces with their case kept.
     """
     if is_mllib_folder(spark, model_dir):
         require(vocab_dir is not None, "a spark.mllib model needs its vocabulary text")
@@ -32,8 +32,9 @@ def load_for_scoring(spark: SparkSession, model_dir: str, vocab_dir: str | None
     model = load_model(spark, model_dir).for_scoring()
     if vocab_dir is None:
         return model
-    vocabulary = read_vocabulary_text(spark, vocab_dir, model.settings.vocab_size)
-    return replace(model, vocabulary=vocabulary, settings=replace(model.settings, tokenizer=Tokenizer.SPACES))
+    vocabulary = read_vocabulary(spark, vocab_dir, model.settings.vocab_size)
+    tokenizer = model.settings.tokenizer if is_vocabulary_table(spark, vocab_dir) else Tokenizer.SPACES
+    return replace(model, vocabulary=vocabulary, settings=replace(model.settings, tokenizer=tokenizer))
 
 
 def predict(

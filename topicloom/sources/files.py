@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import combinations, product
 from typing import Any
 
@@ -18,6 +18,11 @@ PARQUET = "parquet"
 # The names in a folder that Spark has written: data files, partition folders, and markers or checksums.
 OUTPUT_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
+# Spark's readers pass over names like these. Some are its own markers and checksums.
+HIDDEN_ENTRIES = "[_.]*"
+MARKERS = re.compile(r"_SUCCESS|\..*\.crc")
+REPORT = "_report.json"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,6 +55,15 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files and folders in a tree that Spark's readers would pass over, apart from markers and checksums."""
+    level = ""
+    while count_matches(spark, folder, f"{level}*"):
+        found = (entry.getPath() for entry in _matches(spark, _within(folder, level + HIDDEN_ENTRIES)))
+        yield from (path.toString() for path in found if not MARKERS.fullmatch(path.getName()))
+        level += "*/"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
@@ -62,10 +76,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def _nested(*full_paths: str) -> bool:
+    shorter, longer = sorted((f"{path.rstrip('/')}/" for path in full_paths), key=len)
+    return longer.startswith(shorter)
+
+
 def overlap(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same, or one lies within the other."""
-    shorter, longer = sorted((f"{qualified(spark, each)}/" for each in (path, other)), key=len)
-    return longer.startswith(shorter)
+    return _nested(qualified(spark, path), qualified(spark, other))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -91,6 +109,15 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(f"another run has already written {path}")
 
 
+def publish_table(rows: DataFrame, draft: str, path: str) -> None:
+    """Write a new table at ``draft`` and then give it its ``path``, so that readers see all its files or none."""
+    rows.write.parquet(draft)
+    file_system, location = _locate(rows.sparkSession, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(rows.sparkSession, draft)[1], location):
+        raise FileExistsError(f"another run has already written {path}")
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     """Only an earlier output may be replaced, so that a mistyped path costs nobody their files."""
     require(bool(path), "an output path must not be empty")
@@ -130,11 +157,16 @@ def replace_text(lines: DataFrame, path: str, *partition_by: str) -> None:
 def check_paths(
     spark: SparkSession, inputs: Iterable[str | None], outputs: Iterable[str | None], kept: Iterable[str | None] = ()
 ) -> None:
-    """Before a long run, refuse missing inputs, and outputs that overlap an input, a ``kept`` path or each other."""
+    """Before a long run, refuse missing inputs, and outputs that overlap an input, a ``kept`` path or each other.
+
+    An input that is a glob stands for everything that it matches.
+    """
     inputs, outputs, kept = ([path for path in paths if path] for paths in (inputs, outputs, kept))
     for path in inputs:
         require(exists(spark, path) or len(_matches(spark, path)) > 0, f"{path} does not exist")
-    for output, other in (*combinations(outputs, 2), *product(outputs, inputs + kept)):
-        require(not overlap(spark, output, other), f"the output {output} overlaps {other}")
+    matched = [match.getPath().toString() for path in inputs for match in _matches(spark, path)]
+    replaced, needed = ([qualified(spark, path) for path in paths] for paths in (outputs, inputs + kept))
+    for output, other in (*combinations(replaced, 2), *product(replaced, needed + matched)):
+        require(not _nested(output, other), f"the output {output} overlaps {other}")
     for output in outputs:
         _check_replaceable(spark, output)

@@ -1,8 +1,17 @@
-"""Load the LDA models that ``spark.mllib`` saves, so that earlier models keep working."""
+"""Load and save LDA models in the layout of ``spark.mllib``, so that earlier models and scoring runs keep working.
+
+A folder has one line of JSON in ``metadata``. An online model has one vector per topic in ``data``. An em model is
+a graph of three tables under ``data``, in which documents and terms share one id space and term t is -1 - t.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.errors import IncompleteModelError, require
@@ -11,56 +20,87 @@ from topicloom.matrix import load_matrix
 from topicloom.model import TopicModel
 from topicloom.settings import EM, ONLINE, ModelSettings
 from topicloom.sources import files
-from topicloom.sources.text_files import read_vocabulary_text
+from topicloom.sources.model_store import check_apart
+from topicloom.sources.text_files import read_vocabulary
+
+# The names and constants of the layout.
+CLASSES = {
+    EM: "org.apache.spark.mllib.clustering.DistributedLDAModel",
+    ONLINE: "org.apache.spark.mllib.clustering.LocalLDAModel",
+}
+FORMAT_VERSION = "1.0"
+GAMMA_SHAPE = 100.0
+METADATA = "metadata"
+TOPICS, TOTALS, NODES, EDGES = "data", "data/globalTopicTotals", "data/topicCounts", "data/tokenCounts"
+SCHEMAS = {
+    TOPICS: "topic struct<values: array<double>>, index int",
+    TOTALS: "globalTopicTotals struct<values: array<double>>",
+    NODES: "id bigint, topicWeights struct<values: array<double>>",
+    EDGES: "srcId bigint, dstId bigint, tokenCounts double",
+}
 
 
 def is_mllib_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` was written by ``spark.mllib``."""
-    return files.exists(spark, f"{path}/metadata")
+    """Whether ``path`` is in the layout of ``spark.mllib``."""
+    return files.exists(spark, f"{path}/{METADATA}")
 
 
-def _read_finished(spark: SparkSession, path: str) -> DataFrame:
+def _finished(spark: SparkSession, path: str) -> str:
     if not files.exists(spark, f"{path}/_SUCCESS"):
         raise IncompleteModelError(f"{path} was not written to its end")
-    return spark.read.parquet(path)
+    return path
+
+
+def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One table of a model folder. Its dense vectors come as structs with their ``values``."""
+    return spark.read.schema(SCHEMAS[part]).parquet(_finished(spark, f"{path}/{part}"))
+
 
+def read_metadata(spark: SparkSession, path: str) -> dict:
+    """A model folder's class, sizes and priors."""
+    line = spark.read.text(_finished(spark, f"{path}/{METADATA}")).first()
+    if line is None:
+        raise IncompleteModelError(f"the save to {path} was cut short")
+    return json.loads(line.value)
 
-def _dense_values(vector: str) -> Column:
-    return F.unwrap_udt(vector)["values"]
+
+def _transposed(rows: DataFrame, row: str, values: str, column: str) -> DataFrame:
+    """One row of ``values`` per ``column``, from one per ``row``."""
+    cells = rows.select(row, F.posexplode(values).alias(column, "cell"))
+    return cells.groupBy(column).agg(F.sort_array(F.collect_list(F.struct(row, "cell")))["cell"].alias("values"))
 
 
 def _em_parts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Terms and documents. They share one id space there, in which term ``t`` is ``-1 - t``."""
-    counts = _read_finished(spark, f"{path}/data/topicCounts").withColumn("topic_counts", _dense_values("topicWeights"))
-    terms = counts.where("id < 0").selectExpr("-1 - id AS term_id", "topic_counts")
+    """Terms and documents. Repeated edges add up first, so the vocabulary bounds even a much-used id's row."""
+    _finished(spark, f"{path}/{TOTALS}")
+    nodes = read_part(spark, path, NODES).withColumn("topic_counts", F.col("topicWeights.values"))
     vectors = (
-        _read_finished(spark, f"{path}/data/tokenCounts")
+        read_part(spark, path, EDGES)
         .groupBy(F.col("srcId").alias("did"), (-1 - F.col("dstId")).alias("term_id"))
         .agg(F.sum("tokenCounts").cast("bigint").alias("n"))
         .groupBy("did")
         .agg(F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("entries"))
         .selectExpr("did", "entries.term_id AS term_ids", "entries.n AS term_counts")
     )
-    return terms, vectors.join(counts.where("id >= 0").selectExpr("id AS did", "topic_counts"), "did")
+    documents = vectors.join(nodes.where("id >= 0").selectExpr("id AS did", "topic_counts"), "did", "full")
+    return nodes.where("id < 0").selectExpr("-1 - id AS term_id", "topic_counts"), documents
 
 
 def _online_terms(spark: SparkSession, path: str) -> DataFrame:
-    """One row per term, from one row per topic."""
-    topics = _read_finished(spark, f"{path}/data")
-    cells = topics.select("index", F.posexplode(_dense_values("topic")).alias("term_id", "expected"))
-    in_topic_order = F.sort_array(F.collect_list(F.struct("index", "expected")))["expected"]
-    return cells.groupBy("term_id").agg(in_topic_order.alias("topic_counts"))
+    terms = _transposed(read_part(spark, path, TOPICS), "index", "topic.values", "term_id")
+    return terms.toDF("term_id", "topic_counts")
 
 
 def load_mllib_model(spark: SparkSession, path: str, vocabulary_path: str) -> TopicModel:
-    """A saved ``DistributedLDAModel`` or ``LocalLDAModel`` with its vocabulary text.
+    """A saved ``DistributedLDAModel`` or ``LocalLDAModel`` with its vocabulary; refused if its topics are incomplete.
 
-    That format doesn't record the size of the corpus, so ``corpus_size`` is 0.
+    That layout doesn't record the size of the corpus, so ``corpus_size`` is 0. Documents aren't read until they
+    are used. One that lacks its node or its edges has nulls there.
     """
-    metadata = spark.read.json(f"{path}/metadata").first().asDict()
-    require(metadata["class"].endswith(("DistributedLDAModel", "LocalLDAModel")), f"{path} holds no LDA model")
+    metadata = read_metadata(spark, path)
+    require(metadata.get("class") in CLASSES.values(), f"{path} holds no LDA model")
     require(len(set(metadata["docConcentration"])) == 1, "only one doc_concentration for all topics is supported")
-    is_em = metadata["class"].endswith("DistributedLDAModel")
+    is_em = metadata["class"] == CLASSES[EM]
     terms, documents = _em_parts(spark, path) if is_em else (_online_terms(spark, path), None)
     settings = ModelSettings(
         algorithm=EM if is_em else ONLINE,
@@ -73,5 +113,58 @@ def load_mllib_model(spark: SparkSession, path: str, vocabulary_path: str) -> To
         tokenizer=Tokenizer.SPACES,
     )
     topics = load_matrix(terms, settings.vocab_size, settings.k)
-    vocabulary = read_vocabulary_text(spark, vocabulary_path, settings.vocab_size)
+    vocabulary = read_vocabulary(spark, vocabulary_path, settings.vocab_size)
     return TopicModel(settings, topics, vocabulary, documents, loaded_from=path)
+
+
+def write_folder(metadata: DataFrame, parts: Mapping[str, DataFrame], path: str) -> None:
+    """Write a line of ``metadata`` and some tables, whose arrays become vectors, over an earlier model of their kind.
+
+    The metadata is blank until the tables are whole, so no reader takes a save that was cut short for a model.
+    """
+    spark = metadata.sparkSession
+    was_online = files.count_matches(spark, f"{path}/{TOPICS}", "part-*") > 0
+    require(TOPICS in parts or not was_online, f"{path} holds a model of the other algorithm")
+    files.check_paths(spark, [], [f"{path}/{part}" for part in (METADATA, *parts)])
+    files.replace_text(metadata.limit(0), f"{path}/{METADATA}")
+    for part, rows in parts.items():
+        vectors = {name: array_to_vector(F.col(name)) for name, kind in rows.dtypes if kind == "array<double>"}
+        files.replace_table(MLUtils.convertVectorColumnsFromML(rows.withColumns(vectors)), f"{path}/{part}")
+    files.replace_text(metadata.coalesce(1), f"{path}/{METADATA}")
+
+
+def _graph_of(model: TopicModel) -> dict[str, DataFrame]:
+    terms = model.topics.frame()
+    totals = terms.agg(F.array(*(F.sum(F.col("topic_counts")[topic]) for topic in range(model.settings.k))))
+    nodes, edges = terms.selectExpr("-1 - term_id", "topic_counts"), model.spark.range(0).selectExpr("id", "id", "0D")
+    if (documents := model.documents) is not None:
+        require(documents.where("did < 0").isEmpty(), "this layout has no room for negative document ids")
+        nodes = nodes.union(documents.select("did", "topic_counts"))
+        entries = documents.select("did", F.inline(F.arrays_zip("term_ids", "term_counts")))
+        edges = entries.selectExpr("did", "-1 - term_ids", "double(term_counts)")
+    return {
+        TOTALS: totals.toDF("globalTopicTotals"),
+        NODES: nodes.toDF("id", "topicWeights"),
+        EDGES: edges.toDF("srcId", "dstId", "tokenCounts"),
+    }
+
+
+def save_mllib_model(model: TopicModel, path: str) -> None:
+    """Write a folder that ``DistributedLDAModel.load`` (em) or ``LocalLDAModel.load`` (online) takes as it is."""
+    check_apart(model, path)
+    settings = model.settings
+    metadata = {
+        "class": CLASSES[settings.algorithm],
+        "version": FORMAT_VERSION,
+        "k": settings.k,
+        "vocabSize": settings.vocab_size,
+        "docConcentration": [float(settings.doc_concentration)] * settings.k,
+        "topicConcentration": float(settings.topic_concentration),
+        "gammaShape": GAMMA_SHAPE,
+    }
+    if settings.algorithm == EM:
+        metadata["iterationTimes"], parts = [0.0] * settings.iterations, _graph_of(model)
+    else:
+        topics = _transposed(model.topics.frame(), "term_id", "topic_counts", "index")
+        parts = {TOPICS: topics.selectExpr("values AS topic", "index")}
+    write_folder(model.spark.range(1).select(F.lit(json.dumps(metadata))), parts, path)

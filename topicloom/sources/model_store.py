@@ -40,10 +40,15 @@ def _write_manifest(
     files.publish_json(spark, f"{path}/{MANIFEST}", manifest)
 
 
-def save_model(model: TopicModel, path: str) -> None:
-    """Write a model in place of an earlier one at ``path``."""
+def check_apart(model: TopicModel, path: str) -> None:
+    """Refuse to write a model over the files that it reads."""
     reads_from_path = model.loaded_from is not None and files.overlap(model.spark, path, model.loaded_from)
     require(not reads_from_path, f"the model was loaded from {model.loaded_from}; save it to another folder")
+
+
+def save_model(model: TopicModel, path: str) -> None:
+    """Write a model in place of an earlier one at ``path``."""
+    check_apart(model, path)
     parts = {"terms": model.topics.frame(), "vocabulary": model.vocabulary}
     if model.documents is not None:
         parts["documents"] = model.documents

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from topicloom.errors import require
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.stop_words import stop_word_rows
+from topicloom.runtime import checkpoint
 from topicloom.sources import files
 from topicloom.sources.text_formats import parse_vocabulary_lines
 
+# A refusal names at most this many files.
+NAMED_FILES = 20
+
 
 def _file_path() -> Column:
     """The path of the file being read. Spark gives it as a URI, in which a plus is no escape."""
@@ -50,13 +55,31 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("line_no") + 1).alias("line_no"), "raw_line")
 
 
-def read_vocabulary_text(spark: SparkSession, path: str, vocab_size: int) -> DataFrame:
-    """A vocabulary from ``term index`` text files."""
-    return parse_vocabulary_lines(read_numbered_lines(spark, path).withColumn("vocab_size", F.lit(vocab_size)))
+def is_vocabulary_table(spark: SparkSession, path: str) -> bool:
+    """Whether the vocabulary at ``path`` is a Parquet table rather than text."""
+    return path.endswith(".parquet") or files.count_matches(spark, path, "*.parquet") > 0
+
+
+def read_vocabulary(spark: SparkSession, path: str, vocab_size: int) -> DataFrame:
+    """A table of ``term`` and ``term_id``, or ``term index`` text, as a vocabulary; refused if no entry is usable."""
+    if is_vocabulary_table(spark, path):
+        table = spark.read.schema("term string, term_id bigint").parquet(path)
+        entries = table.where(F.col("term").isNotNull() & F.col("term_id").between(0, vocab_size - 1))
+    else:
+        entries = parse_vocabulary_lines(read_numbered_lines(spark, path).withColumn("vocab_size", F.lit(vocab_size)))
+    vocabulary = checkpoint(entries)
+    require(not vocabulary.isEmpty(), f"the vocabulary in {path} has no usable entry")
+    return vocabulary
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as one row: ``file_path``, relative to the folder, and ``content``."""
+def read_whole_files(spark: SparkSession, folder: str, skip_hidden: bool = False) -> DataFrame:
+    """Every file under ``folder`` as one row: ``file_path``, relative to the folder, and ``content``.
+
+    Spark can't read names that start with ``_`` or a dot. A tree with such names is refused, unless ``skip_hidden``
+    says that they may be left out.
+    """
+    hidden = [] if skip_hidden else list(islice(files.hidden_paths(spark, folder), NAMED_FILES))
+    require(not hidden, f"names that start with _ or a dot can't be read; rename or skip {', '.join(hidden)}")
     relative = F.substring(_file_path(), len(files.qualified(spark, folder)) + 2, 2**31 - 1)
     name = F.coalesce(F.nullif(relative, F.lit("")), F.substring_index(_file_path(), "/", -1))
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
