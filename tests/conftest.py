@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(request):
     """The generated sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folders", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 

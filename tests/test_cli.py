@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 import random
 import subprocess
 import sys
@@ -17,7 +18,9 @@ from tests.brute_force import Folder, Model, parse, space_tokens, whitespace_tok
 from tests.compare import assert_same_rows, counts_of, rows_of, text_lines
 from tests.small_tables import THEMES, themed_text
 from topicloom.cli import file_topics, query, topics
+from topicloom.plans.prepare import prepare_corpus
 from topicloom.queries import corpus, vocabulary
+from topicloom.sources.files import REPORT
 from topicloom.sources.model_store import load_model
 from topicloom.sources.text_files import read_whole_files
 
@@ -148,10 +151,11 @@ def assert_scored(folder, model, plain, tokens):
     np.testing.assert_allclose(found, wanted, atol=1e-7)
 
 
-def test_another_process_predicts_from_the_model_folder_alone(inputs, trained, saved, plain, tmp_path):
+def test_a_process_with_default_settings_predicts_from_the_model_folder_alone(inputs, trained, saved, plain, tmp_path):
     paths = dict(model_dir=trained / "model", mixtures_dir=tmp_path / "mixtures", rejects_dir=tmp_path / "rejects")
     command = [sys.executable, "-m", "topicloom", *arguments("predict", corpus_dir=inputs / "new", **paths)]
-    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=env, check=True, capture_output=True, timeout=300)
     assert_scored(tmp_path / "mixtures", saved, plain, whitespace_tokens)
     n_invalid = len(plain.rows("incoming_lines")) - len(plain.valid_lines("incoming_lines"))
     assert len(pq.read_table(tmp_path / "rejects")) == n_invalid
@@ -167,6 +171,52 @@ def test_predict_with_vocabulary_text_keeps_case_and_takes_the_last_line(inputs,
     assert_scored(tmp_path / "mixtures", by_text, plain, space_tokens)
 
 
+def test_a_vocabulary_table_scores_as_the_models_own_does(spark, inputs, trained, saved, plain, tmp_path, capsys):
+    load_model(spark, str(trained / "model")).vocabulary.write.parquet(str(tmp_path / "table"))
+    (tmp_path / "unusable.txt").write_text("boat\nsail x\n")
+    argv = arguments("predict", corpus_dir=inputs / "new", model_dir=trained / "model", mixtures_dir=tmp_path / "out")
+    topics.main([*argv, *arguments(vocab_dir=tmp_path / "table")])
+    assert "no usable entry" in refusal(capsys, [*argv, *arguments(vocab_dir=tmp_path / "unusable.txt")])
+    assert_scored(tmp_path / "out", saved, plain, whitespace_tokens)
+
+
+def test_an_exported_model_scores_alike_and_comes_back_whole(spark, inputs, trained, saved, plain, tmp_path):
+    exported = dict(model_dir=tmp_path / "mllib", vocab_dir=tmp_path / "vocab")
+    topics.main(arguments("export", **exported | dict(model_dir=trained / "model", output_dir=tmp_path / "mllib")))
+    assert text_lines(tmp_path / "vocab") == text_lines(trained / "vocab")
+    topics.main(arguments("import", **exported, output_dir=tmp_path / "copy"))
+    copy, original = (load_model(spark, str(path)) for path in (tmp_path / "copy", trained / "model"))
+    assert (counts_of(copy) == saved.counts).all()
+    assert sorted(rows_of(copy.documents)) == sorted(rows_of(original.documents))
+    topics.main(arguments("predict", corpus_dir=inputs / "new", **exported, mixtures_dir=tmp_path / "out"))
+    by_text = Model(saved.counts, dict(rows_of(copy.vocabulary.select("term", "term_id"))), alpha=5, eta=5)
+    assert_scored(tmp_path / "out", by_text, plain, space_tokens)
+
+
+@pytest.mark.parametrize("output", ["seg/b", "seg/b/below"])
+def test_an_output_never_replaces_what_a_glob_matches(trained, tmp_path, capsys, output):
+    write_files(tmp_path, {"seg/a/part-0": b"1 boat", "seg/b/part-0": b"2 oven"})
+    paths = dict(corpus_dir=tmp_path / "seg/*", mixtures_dir=tmp_path / output)
+    assert "overlaps" in refusal(capsys, arguments("train", **paths))
+    assert "overlaps" in refusal(capsys, arguments("predict", model_dir=trained / "model", **paths))
+    assert (tmp_path / "seg/b/part-0").read_bytes() == b"2 oven"
+
+
+def test_files_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path, capsys):
+    names = ["a.txt", "_SUCCESS", "_index.txt", "_drafts/b.txt", "deep/er/.c.txt"]
+    write_files(tmp_path / "tree", dict.fromkeys(names, b"boat"))
+    message = refusal(capsys, arguments(input_dir=tmp_path / "tree", listing_dir=tmp_path / "out"), file_topics.main)
+    assert all(name in message for name in ("_index.txt", "_drafts", "er/.c.txt")) and "_SUCCESS" not in message
+    assert rows_of(read_whole_files(spark, str(tmp_path / "tree"), skip_hidden=True)) == [("a.txt", "boat")]
+
+
+def test_a_prepared_corpus_keeps_its_figures_beside_its_tables(small, plain, tmp_path):
+    prepare_corpus(small.corpus_lines(), small.stop_words(), 10, str(tmp_path))
+    totals, reasons = (json.loads((tmp_path / table / REPORT).read_text()) for table in ("vectors", "rejects"))
+    assert (totals["n_docs"], totals["vocab_size"]) == (len(plain.documents()), 10)
+    assert reasons == Counter(pq.read_table(tmp_path / "rejects")["reason"].to_pylist())
+
+
 def test_predict_refuses_a_folder_that_holds_no_whole_model(inputs, tmp_path, capsys):
     argv = arguments("predict", corpus_dir=inputs / "new", model_dir=inputs / "a", mixtures_dir=tmp_path / "out")
     assert "cut short" in refusal(capsys, argv)

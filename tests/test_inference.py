@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import Model
+from topicloom.errors import ConvergenceError
 from topicloom.functions import blocks, inference
 from topicloom.functions.blocks import Block, count_vectors
 
@@ -75,3 +76,21 @@ def test_shares_add_up_to_an_em_pass(documents):
     after, doc_counts = model.em_pass(vectors_of(batch), doc_counts)
     np.testing.assert_allclose(block.sum_by_term(shares), after.counts[block.terms])
     np.testing.assert_allclose(block.sum_by_document(shares), doc_counts)
+
+
+def test_a_document_that_has_not_settled_is_an_error(monkeypatch):
+    monkeypatch.setattr(inference, "MAX_FIXED_POINT_STEPS", 3)
+    [block] = Block.cut(batch_of([dict.fromkeys(range(N_TERMS), 9)]), K)
+    with pytest.raises(ConvergenceError):
+        inference.variational_fixed_point(block, COUNTS, alpha=0.05, tolerance=1e-9)
+
+
+@pytest.mark.parametrize("alpha", [0, 0.05, 5])
+def test_leaps_end_where_single_steps_do(monkeypatch, alpha):
+    draw = np.random.default_rng(1)
+    [block] = Block.cut(batch_of([Counter((draw.zipf(1.3, 40 * n) % 300).tolist()) for n in range(12)]), 10)
+    affinities = draw.gamma(100, 0.01, (len(block.terms), 10))
+    leapt = inference.variational_fixed_point(block, affinities, alpha, tolerance=1e-10)
+    monkeypatch.setattr(inference, "LEAP_EVERY", 10**9)
+    stepped = inference.variational_fixed_point(block, affinities, alpha, tolerance=1e-10)
+    np.testing.assert_allclose(inference.row_shares(leapt), inference.row_shares(stepped), atol=1e-6)

@@ -15,9 +15,9 @@ from topicloom.operators import em
 from topicloom.operators.evaluation import training_log_likelihood
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.topics import describe_topics
-from topicloom.plans.export import export_for_scoring, export_vocabulary_text
+from topicloom.plans.export import export_for_scoring, export_to_mllib, export_vocabulary_text, import_from_mllib
 from topicloom.plans.predict import load_for_scoring
-from topicloom.sources.mllib_models import load_mllib_model
+from topicloom.sources.mllib_models import CLASSES, EDGES, METADATA, NODES, TOTALS, load_mllib_model
 from topicloom.sources.model_store import MANIFEST, load_model, save_model
 
 
@@ -124,3 +124,32 @@ def test_top_words_and_scores_equal_those_of_spark(built_in, features, small_cor
     wanted = [row.topicDistribution.toArray() for row in theirs.transform(features).orderBy("did").collect()]
     # Spark starts each document at random and stops at a mean change of 0.001.
     np.testing.assert_allclose(found, wanted, atol=2e-3)
+
+
+@pytest.mark.parametrize("name", ["em_current", "em_previous", "online_current"])
+def test_spark_loads_an_export_that_replaced_an_earlier_one(spark, small, model, tmp_path, name):
+    ours, paths = model if name == "em_current" else small.model(name), (f"{tmp_path}/model", f"{tmp_path}/vocab")
+    export_to_mllib(ours, *paths)
+    earlier = set(tmp_path.rglob("part-*"))
+    export_to_mllib(ours, *paths)
+    assert not earlier & set(tmp_path.rglob("part-*"))
+    theirs = getattr(spark._jvm, CLASSES[ours.settings.algorithm]).load(spark.sparkContext._jsc.sc(), paths[0])
+    assert list(theirs.topicsMatrix().toArray()) == counts_of(ours).T.ravel().tolist()
+    assert theirs.topicConcentration() == ours.settings.topic_concentration
+    vocabularies = (each.vocabulary.drop("line_no") for each in (load_mllib_model(spark, *paths), ours))
+    assert_same_rows(next(vocabularies), rows_of(next(vocabularies)))
+    with pytest.raises(SettingsError):
+        export_to_mllib(model if name == "online_current" else small.model("online_current"), *paths)
+    for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+
+
+@pytest.mark.parametrize("lost", [f"{METADATA}/part-*", f"{TOTALS}/_SUCCESS", f"{NODES}/part-*", f"{EDGES}/part-*"])
+def test_an_incomplete_mllib_folder_is_not_imported(spark, model, tmp_path, lost):
+    paths = f"{tmp_path}/model", f"{tmp_path}/vocab"
+    export_to_mllib(model, *paths)
+    for file in (tmp_path / "model").glob(lost):
+        file.unlink()
+    with pytest.raises(IncompleteModelError):
+        import_from_mllib(spark, *paths, f"{tmp_path}/copy")
+    assert not (tmp_path / "copy").exists()

@@ -1,5 +1,6 @@
 """What keeps the jobs working on large inputs: their query plans, and the ways that only large inputs take."""
 
+import re
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from topicloom import runtime
 from topicloom.errors import SettingsError
-from topicloom.operators import estimates, vocabulary
+from topicloom.operators import estimates, profiles, vectorize, vocabulary
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.mixtures import by_topic
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.scoring import Scorer
-from topicloom.operators.vectorize import merge_by_document
+from topicloom.plans.export import export_vocabulary_text
 from topicloom.queries import models
 from topicloom.runtime import CHECKPOINT_DIR, shared_folder
 from topicloom.settings import ALL_TERMS
 from topicloom.sources import parallelism
+from topicloom.sources.tables import Tables
+from topicloom.sources.text_files import read_vocabulary
 
 
 @pytest.fixture
@@ -31,9 +34,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps its shuffle partitions apart and broadcasts nothing by itself, as on a large input."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def test_scoring_shuffles_nothing_and_reads_only_the_text(small, plan_of):
     plan = plan_of(Scorer(small.model()).score(valid_lines(small.read("incoming_lines")).select("did", "content")))
-    assert "Exchange" not in plan and "BatchEvalPython" not in plan
+    assert "Exchange" not in plan and "BatchEvalPython" not in plan and plan.count("MapInArrow") == 1
     assert "ReadSchema: struct<raw_line:string>" in plan
 
 
@@ -51,10 +63,17 @@ def test_joined_scoring_equals_broadcast_scoring_and_keeps_other_columns(small,
     assert_same_rows(by_topic(Scorer(small.model()).score(lines)), wanted)
 
 
-def test_the_vocabulary_is_counted_and_cut_within_each_task_first(small, plan_of):
-    plan = plan_of(vocabulary.choose_vocabulary(vocabulary.count_terms(small.valid_corpus_lines(), small.stop_words())))
+def test_terms_are_counted_within_each_task_first(small, plan_of):
+    plan = plan_of(vocabulary.count_terms(small.valid_corpus_lines(), small.stop_words()))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_count" in plan and "TakeOrderedAndProject" in plan and "MapInArrow" not in plan
+    assert "partial_count" in plan and "MapInArrow" not in plan
+
+
+@pytest.mark.parametrize("report", [profiles.term_frequencies, profiles.stop_word_impact, estimates.distinct_terms])
+def test_tokens_are_never_shuffled_to_meet_the_stop_words(uncoalesced, small_dir, plan_of, report):
+    tables = Tables(uncoalesced, small_dir)
+    plan = plan_of(report(tables.valid_corpus_lines(), tables.stop_words()))
+    assert set(re.findall(r"(\w+Join) .*Left(?:Anti|Semi)", plan)) == {"BroadcastHashJoin"}
 
 
 def test_top_documents_are_trimmed_before_the_shuffle(spark, small_dir, plan_of):
@@ -66,12 +85,9 @@ def test_one_model_is_picked_in_the_scan(small, plan_of):
     assert "EqualTo(model_name,em_current)" in plan_of(small.catalog().term_counts("em_current"))
 
 
-@pytest.mark.parametrize("size", [ALL_TERMS, 700])
-def test_a_large_vocabulary_is_numbered_by_many_tasks(spark, plan_of, monkeypatch, size):
-    monkeypatch.setattr(vocabulary, "MAX_TOP_K_TERMS", 10)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    counts = session.range(2000).selectExpr("hex(hash(id)) AS term", "if(id < 1500, 1, id % 7 + 1) AS freq")
+@pytest.mark.parametrize("size", [ALL_TERMS, 1, 700, 5000])
+def test_a_vocabulary_of_any_size_is_cut_and_numbered_by_many_tasks(uncoalesced, plan_of, size):
+    counts = uncoalesced.range(2000).selectExpr("hex(hash(id)) AS term", "if(id < 1500, 1, id % 7 + 1) AS freq")
     terms, freqs = zip(*sorted(rows_of(counts), key=lambda row: (-row[1], row[0])))
     wanted = list(zip(range(len(terms) if size == ALL_TERMS else size), terms, freqs, accumulate(freqs)))
     for cumulative in (False, True):
@@ -80,14 +96,30 @@ def test_a_large_vocabulary_is_numbered_by_many_tasks(spark, plan_of, monkeypatc
         assert_same_rows(numbered, [row[: 3 + cumulative] for row in wanted])
 
 
-def test_a_much_used_id_adds_up_across_tasks_and_batches(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    ids = ["id AS line_id", "if(id < 300, 200, id div 2) AS did"]
-    vectors = session.range(900).selectExpr(*ids, "array(id % 2, 5) AS term_ids", "array(1L, 2L) AS term_counts")
-    wanted = [(did, [0, 1, 5], [151, 151, 604] if did == 200 else [1, 1, 4]) for did in range(150, 450)]
-    assert_same_rows(merge_by_document(vectors), wanted)
+@pytest.mark.parametrize("size", [100_000, 100_001, ALL_TERMS])
+def test_terms_that_collide_as_text_read_back_alike_at_every_size(uncoalesced, tmp_path, size):
+    terms = "format_string(if(id < 500, 'w%d', '(w%d)'), id % 500) AS term"
+    chosen = vocabulary.choose_vocabulary(uncoalesced.range(1000).selectExpr(terms, "1000 - id AS freq"), size)
+    export_vocabulary_text(chosen.repartition(5), str(tmp_path))
+    read_back = read_vocabulary(uncoalesced, str(tmp_path), 1000).select("term", "term_id")
+    assert_same_rows(read_back, [(f"w{n}", 500 + n) for n in range(500)])
+
+
+@pytest.mark.parametrize(("max_merged_lines", "salted_steps"), [(4096, 0), (20, 2)])
+def test_vectors_are_shuffled_once_and_a_much_used_id_goes_up_a_tree(
+    uncoalesced, plan_of, monkeypatch, max_merged_lines, salted_steps
+):
+    monkeypatch.setattr(vectorize, "MAX_MERGED_LINES", max_merged_lines)
+    monkeypatch.setattr(vectorize, "MERGE_FAN_IN", 3)
+    uncoalesced.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    ids = ["id AS line_id", "if(id < 300, 0, id div 2) AS did"]
+    lines = uncoalesced.range(900).selectExpr(*ids, "concat(id % 2, ' 5 5') AS content")
+    vectorizer = vectorize.Vectorizer(uncoalesced.range(6).selectExpr("string(id) AS term", "id AS term_id"))
+    documents = vectorizer.documents(lines)
+    exchanges = re.findall(r"Exchange hashpartitioning\(did#\w+, (pmod)?", plan_of(documents))
+    assert sorted(exchanges) == [""] * (1 + bool(salted_steps)) + ["pmod"] * salted_steps
+    wanted = [(did, [0, 1, 5], [1, 1, 4]) for did in range(150, 450)]
+    assert_same_rows(documents, [(0, [0, 1, 5], [150, 150, 600]), *wanted])
 
 
 def test_long_rankings_of_a_dominant_group_stay_whole(spark):

@@ -1,5 +1,6 @@
 """Training gives one result however it is spread out, stopped or broken, and finds planted topics."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -12,11 +13,12 @@ from topicloom.errors import EmptyCorpusError, SettingsError
 from topicloom.functions.text import Tokenizer
 from topicloom.matrix import broadcast
 from topicloom.matrix.joined import JoinedMatrix
+from topicloom.matrix.rows import unpack_documents
 from topicloom.operators import em, online
 from topicloom.operators.scoring import Scorer
 from topicloom.operators.stop_words import stop_word_rows
 from topicloom.operators.topics import describe_topics
-from topicloom.plans import retrain
+from topicloom.plans import retrain, selection
 from topicloom.plans.fit import fit, fit_together
 from topicloom.plans.per_group import model_name, train_per_group
 from topicloom.plans.prepare import corpus_from_documents
@@ -147,7 +149,8 @@ def test_planted_themes_are_stable_across_starts(planted):
 
 def test_one_turn_of_mini_batches_sees_every_document_once(small_corpus, unbroken, monkeypatch):
     batches = []
-    monkeypatch.setattr(online, "_update", lambda model, batch, *_: batches.append(rows_of(batch.drop("place"))))
+    schema = small_corpus.vectors.drop("did").schema
+    monkeypatch.setattr(online, "_update", lambda _, arc, __: batches.append(rows_of(unpack_documents(arc, schema))))
     online.run_online(unbroken[ONLINE], small_corpus.vectors, "did", range(2, 5), 1 / 3, seed=0)
     vectors = [row for row in rows_of(small_corpus.vectors.drop("did")) if row[0]]
     assert sorted(row for batch in batches for row in batch) == sorted(vectors)
@@ -155,7 +158,7 @@ def test_one_turn_of_mini_batches_sees_every_document_once(small_corpus, unbroke
 
 
 def test_whole_files_follow_their_own_learning_schedule(spark, small):
-    model = fit_files(small.text_files(), replace(FILE_SETTINGS, max_iterations=2))
+    model = fit_files(small.text_files(), replace(FILE_SETTINGS, max_iterations=2, batch_fraction=1))
     freq = np.array([freq for _, _, freq in sorted(rows_of(model.vocabulary))])
     per_term = online.random_start(spark, [len(freq)], [(20, 0)]).counts.sum(axis=1)
     for update in (1, 2):
@@ -163,6 +166,54 @@ def test_whole_files_follow_their_own_learning_schedule(spark, small):
     assert counts_of(model).sum(axis=1) == pytest.approx(per_term)
 
 
+@pytest.mark.parametrize("n_files", [2, 255, 256, 1000])
+def test_any_number_of_files_gets_the_same_updates(spark, n_files):
+    files = spark.range(n_files, numPartitions=2).selectExpr("string(id) AS file_path", "'boat sail' AS content")
+    assert fit_files(files, replace(FILE_SETTINGS, k=2, max_iterations=1)).settings.iterations == 3
+
+
+def test_mini_batches_of_long_documents_reach_their_fixed_points(spark):
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.3, 3000) % 400) for _ in range(12)]
+    documents = small_frame(spark, enumerate(texts), "did bigint, content string").coalesce(2)
+    corpus = corpus_from_documents(documents, stop_word_rows(spark))
+    settings = TrainingSettings(ONLINE, k=8, max_iterations=2, doc_concentration=0.05, batch_fraction=1)
+    start = online.random_start(spark, [corpus.totals.vocab_size], [(8, 0)]).counts
+    vectors = [(np.array(ids), np.array(counts)) for _, ids, counts in rows_of(corpus.vectors)]
+    wanted = Model(start, {}, alpha=0.05, eta=5, corpus_size=12).online_update(vectors).online_update(vectors)
+    np.testing.assert_allclose(counts_of(fit(corpus, settings)), wanted.counts, rtol=1e-4)
+    assert fit(corpus, TrainingSettings(ONLINE, k=2)).settings.iterations == 10
+
+
+@pytest.mark.parametrize("algorithm", SHORT)
+def test_the_entries_of_joined_documents_are_written_once(small_corpus, algorithm, forbid_broadcast, monkeypatch):
+    frame, written = type(small_corpus.vectors), []
+    write = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: written.extend(rows.columns) or write(rows))
+    forbid_broadcast()
+    fit(small_corpus, replace(SHORT[algorithm], max_iterations=4))
+    assert written.count("documents") == 1 and "term_ids" not in written
+
+
+def test_a_successor_keeps_the_vocabulary_size_and_the_learning_schedule():
+    settings = TrainingSettings(ONLINE, k=4, vocab_size=64_285, learning_offset=50, learning_decay=0.7)
+    assert TrainingSettings.like(settings.for_corpus(64_285, 10, Tokenizer.WHITESPACE)) == settings
+
+
+def test_algorithms_are_timed_in_turn(small, small_corpus, unbroken, tmp_path, monkeypatch):
+    events = []
+
+    def slow_fit(_corpus, settings):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+        return unbroken[settings.algorithm]
+
+    monkeypatch.setattr(selection, "fit", slow_fit)
+    compare_candidates(small_corpus, SHORT, small.new_lines(), str(tmp_path))
+    assert events == ["start", "end"] * 2
+
+
 @pytest.mark.parametrize("joined", [False, True])
 def test_each_group_is_trained_on_its_own_documents(spark, tmp_path, forbid_broadcast, joined):
     texts = {"../a b": ["boat boat sail", "oven boat"], "en": ["oven flour flour", "comet oven", "boat star star"]}

@@ -1,13 +1,15 @@
 """Stored tables end the same however their deliveries are cut, ordered, repeated or interrupted."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from topicloom.errors import SettingsError
-from topicloom.operators.corpus import STRETCH_LINES, document_pieces, whole_texts
+from topicloom.errors import DocumentTooLargeError, SettingsError
+from topicloom.operators.corpus import STRETCH_LINES, document_pieces, valid_lines, whole_texts
 from topicloom.operators.scoring import Scorer
-from topicloom.plans.upserts import DocumentTable, ScoreTable, TermCountTable
+from topicloom.plans.upserts import DocumentTable, ScoreTable, TermCountTable, revised_corpus
 from topicloom.sources import files
 from topicloom.sources.delivery_table import DeliveryTable
 
@@ -86,3 +88,17 @@ def test_a_much_used_id_is_stored_in_bounded_pieces_that_join_in_order(spark):
     pieces = document_pieces(lines.repartition(5))
     assert [content.count(" ") + 1 for _, _, content in rows_of(pieces)] == [STRETCH_LINES] * 4
     assert rows_of(whole_texts(pieces)) == [(0, " ".join(map(str, line_ids)))]
+
+
+def test_a_document_too_large_for_one_value_is_refused_but_comes_in_pieces(spark, small, tmp_path, monkeypatch):
+    table = DocumentTable(spark, str(tmp_path))
+    table.start(small.read("corpus_lines"))
+    table.apply("first", small.read("incoming_lines"))
+    whole = dict(rows_of(table.read().select("did", "content")))
+    monkeypatch.setattr("topicloom.operators.corpus.MAX_TEXT_BYTES", 50)
+    with pytest.raises(DocumentTooLargeError, match="in pieces"):
+        table.read()
+    unstored = valid_lines(revised_corpus(small.read("corpus_lines"), small.read("incoming_lines")))
+    for pieces in (table.pieces(), unstored):
+        by_document = groupby(sorted(rows_of(pieces.select("did", "line_id", "content"))), lambda piece: piece[0])
+        assert {did: " ".join(piece[2] for piece in own) for did, own in by_document} == whole

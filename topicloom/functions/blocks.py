@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 BLOCK_CELLS = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
+Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

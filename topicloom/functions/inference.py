@@ -6,18 +6,25 @@ the variational step follows Hoffman et al., "Online learning for latent Dirichl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from topicloom.functions.blocks import Block
+from topicloom.errors import ConvergenceError
+from topicloom.functions.blocks import BLOCK_CELLS, Block
 
 # Keeps counts and probabilities away from an exact zero.
 TINY = 1e-100
-# Far more steps than a fixed point takes; it only keeps a task from running for ever.
+# Far more steps than a fixed point takes; a document that needs more fails its task.
 MAX_FIXED_POINT_STEPS = 100_000
 # Settled documents are taken out of the arrays once the others are fewer than this share.
 SHRINK_BELOW = 0.7
+# Slow documents leap ahead this often, or more rarely with many topics. They take the largest of these numbers of
+# steps that changes no topic by more than this share.
+LEAP_EVERY = 40
+LEAP_STEPS = (0, *(2**power for power in range(3, 14)))
+MAX_LEAP = 0.1
 # Coefficients of 1/x^2, 1/x^4, ... in the asymptotic series of digamma, and where it is good to 1e-12.
 DIGAMMA_SERIES = (1 / 12, -1 / 120, 1 / 252, -1 / 240, 1 / 132, -691 / 32760)
 DIGAMMA_SERIES_FROM = 6
@@ -92,11 +99,41 @@ class _Rectangle(NamedTuple):
         scaled_counts = self.counts / ((self.affinities @ doc_weights[:, :, None])[:, :, 0] + TINY)
         return doc_weights * (scaled_counts[:, None, :] @ self.affinities)[:, 0, :]
 
+    def covariances(self, doc_weights: np.ndarray) -> np.ndarray:
+        """Per document, the derivatives of its :meth:`topic_counts` by the logarithms of its weights."""
+        shares = self.affinities * doc_weights[:, None, :]
+        shares /= shares.sum(axis=2, keepdims=True) + TINY
+        products = (shares * self.counts[:, :, None]).mT @ shares
+        return np.eye(shares.shape[2]) * products.sum(axis=2, keepdims=True) - products
+
+    def pieces(self, n_members: int) -> Iterator[_Rectangle]:
+        """The members, so many at a time."""
+        for first in range(0, len(self.members), n_members):
+            yield _Rectangle(*(values[first : first + n_members] for values in self))
+
     def only(self, wanted: np.ndarray) -> _Rectangle:
         """The members that a mask over the whole block selects."""
         return _Rectangle(*(values[wanted[self.members]] for values in self))
 
 
+def _leap(documents: _Rectangle, gamma: np.ndarray, alpha: float) -> np.ndarray:
+    """Where many more steps would take the documents, as far as they stay near enough for a step to be linear.
+
+    Along each eigenvector the steps form a geometric series. Its sum follows the iteration away from a saddle
+    too, whereas Newton's method would settle there.
+    """
+    weights = relative_exp(digamma(gamma))
+    step = alpha + documents.topic_counts(weights) - gamma
+    low, high = ((gamma + TINY**0.5) * factor for factor in (0.9999, 1.0001))
+    scales = np.sqrt((digamma(high) - digamma(low)) / (high - low))[:, :, None]
+    rates, directions = np.linalg.eigh(scales * documents.covariances(weights) * scales.mT)
+    logs = np.log(np.maximum(rates, TINY))[:, :, None] - TINY
+    series = np.expm1(np.minimum(logs * LEAP_STEPS, -np.log(TINY))) / np.expm1(logs)
+    leaps = directions @ (series * (directions.mT @ (scales * step[:, :, None]))) / scales
+    near = np.logical_and.accumulate((np.abs(leaps) <= MAX_LEAP * gamma[:, :, None]).all(axis=1), axis=1)
+    return gamma + leaps[np.arange(len(gamma)), :, near.sum(axis=1) - 1]
+
+
 def variational_fixed_point(block: Block, affinities: np.ndarray, alpha: float, tolerance: float) -> np.ndarray:
     """Per document, the Dirichlet parameters of its topics, iterated from an equal start.
 
@@ -110,17 +147,21 @@ def variational_fixed_point(block: Block, affinities: np.ndarray, alpha: float,
     gamma = np.outer(moving, np.ones(k))
     weights, topic_counts = np.zeros_like(gamma), np.zeros_like(gamma)
     n_held = np.count_nonzero(moving)
-    for _ in range(MAX_FIXED_POINT_STEPS):
+    for step_no in range(1, MAX_FIXED_POINT_STEPS + 1):
         active = np.flatnonzero(moving)
         if len(active) == 0:
-            break
-        if len(active) < SHRINK_BELOW * n_held:
+            return gamma
+        leaping = step_no % max(LEAP_EVERY, 2 * k) == 0
+        if leaping or len(active) < SHRINK_BELOW * n_held:
             rectangles = [rectangle.only(moving) for rectangle in rectangles if moving[rectangle.members].any()]
             n_held = len(active)
+        for rectangle in rectangles if leaping else ():
+            for few in rectangle.pieces(BLOCK_CELLS // k**2 + 1):
+                gamma[few.members] = _leap(few, gamma[few.members], alpha)
         before = gamma[active]
         weights[active] = relative_exp(digamma(before))
         for rectangle in rectangles:
             topic_counts[rectangle.members] = rectangle.topic_counts(weights[rectangle.members])
         gamma[active] = after = alpha + topic_counts[active]
         moving[active] = np.abs(after - before).max(axis=1) > limits[active]
-    return gamma
+    raise ConvergenceError(f"{np.count_nonzero(moving)} documents did not settle in {MAX_FIXED_POINT_STEPS} steps")

@@ -11,17 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicloom.functions.blocks import Batches, Block, matrix_to_lists
+from topicloom.functions.blocks import Batches, Block, Step, matrix_to_lists
 
 TERMS_SCHEMA = "term_id bigint, topic_counts array<double>"
 
 
 class BlockSums(NamedTuple):
-    """What a block adds to a sweep: a row per term, some totals, and the block's next state if it has one."""
+    """What a block adds to a sweep: a row per term, some totals, and any columns that change in it."""
 
     term_sums: np.ndarray
     tallies: np.ndarray
-    block: Block | None = None
+    state: dict[str, pa.Array] | None = None
+
+
+class Documents(NamedTuple):
+    """What a sweep runs over: count vectors or packed blocks, and perhaps the blocks' newer ``state`` kept apart."""
+
+    rows: DataFrame
+    state: DataFrame | None = None
+
+    def current(self) -> DataFrame:
+        """The rows, each with its state."""
+        return self.rows if self.state is None else self.rows.join(self.state.hint("merge"), "block_id")
 
 
 class Sweep(NamedTuple):
@@ -29,7 +40,7 @@ class Sweep(NamedTuple):
 
     term_sums: TopicMatrix
     tallies: np.ndarray
-    blocks: DataFrame
+    documents: Documents
 
 
 # Blocks of documents, each with the matrix rows of its terms.
@@ -72,7 +83,11 @@ class TopicMatrix(ABC):
         """``keep * self + weight * other + constant``, where ``other`` comes from a sweep with this matrix."""
 
     @abstractmethod
-    def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
+    def placed(self, blocks: DataFrame) -> DataFrame:
+        """Packed blocks laid out so that, once they are cached, no sweep moves or writes them again."""
+
+    @abstractmethod
+    def sweep(self, documents: Documents, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
         """Run ``contribute(block, rows)`` over all documents, which lie in ``tasks`` partitions, and add up.
 
         ``keep`` caches or checkpoints the output, so that the next state of the blocks is computed
@@ -80,16 +95,23 @@ class TopicMatrix(ABC):
         """
 
     @abstractmethod
-    def _run(self, documents: DataFrame, task: Task, schema: StructType) -> DataFrame:
+    def _run(self, documents: DataFrame, task: Task, schema: StructType, finish: Step | None = None) -> DataFrame:
         """Bring the blocks of ``documents`` and their matrix rows together, and hand them to ``task``."""
 
     def map_blocks(
-        self, documents: DataFrame, work: Callable[[Block, np.ndarray], dict], schema: StructType
+        self,
+        documents: DataFrame,
+        work: Callable[[Block, np.ndarray], dict],
+        schema: StructType,
+        finish: Step | None = None,
     ) -> DataFrame:
-        """Run ``work(block, rows)`` over count vectors or packed blocks; it returns columns by name."""
+        """Run ``work(block, rows)`` over count vectors or packed blocks; it returns columns by name.
+
+        ``finish`` turns each batch of ``documents`` into count vectors first, within the same task.
+        """
         names = schema.fieldNames()
 
         def task(blocks: BlocksWithRows) -> Batches:
             return (pa.record_batch(work(block, rows)).select(names) for block, rows in blocks)
 
-        return self._run(documents, task, schema)
+        return self._run(documents, task, schema, finish)

@@ -12,8 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicloom.functions.blocks import Batches, matrix_to_lists, to_lists
-from topicloom.matrix.base import BlocksWithRows, Contribute, Keep, Rescale, Sweep, Task, TopicMatrix
+from topicloom.functions.blocks import Batches, Step, matrix_to_lists, to_lists
+from topicloom.matrix.base import BlocksWithRows, Contribute, Documents, Keep, Rescale, Sweep, Task, TopicMatrix
 from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, blocks_of, read_sums, sums_row
 from topicloom.runtime import map_batches
 
@@ -106,15 +106,19 @@ class BroadcastMatrix(TopicMatrix):
     def blended(self, keep: float, other: BroadcastMatrix, weight: float, constant: float) -> TopicMatrix:
         return self._with(keep * self.counts + weight * other.counts + constant)
 
-    def _run(self, documents: DataFrame, task: Task, schema: StructType) -> DataFrame:
+    def placed(self, blocks: DataFrame) -> DataFrame:
+        return blocks
+
+    def _run(self, documents: DataFrame, task: Task, schema: StructType, finish: Step | None = None) -> DataFrame:
         shared, width = self._shared, self.width
 
         def look_up(batches: Batches) -> Batches:
-            return task((block, shared.value[block.terms]) for batch in batches for block in blocks_of(batch, width))
+            blocks = (block for batch in batches for block in blocks_of(batch, width, finish))
+            return task((block, shared.value[block.terms]) for block in blocks)
 
         return map_batches(documents, look_up, schema)
 
-    def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
+    def sweep(self, documents: Documents, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
         shape = self.counts.shape
 
         def task(blocks: BlocksWithRows) -> Batches:
@@ -122,14 +126,14 @@ class BroadcastMatrix(TopicMatrix):
             for block, rows in blocks:
                 part = contribute(block, rows)
                 totals.add(block.terms, part.term_sums, part.tallies)
-                if part.block is not None:
-                    yield block_row(part.block)
+                if part.state:
+                    yield block_row(block.with_columns(**part.state))
             yield from totals.rows()
 
-        output = self._run(documents, task, SWEEP_SCHEMA)
+        output = self._run(documents.current(), task, SWEEP_SCHEMA)
         output = keep(output) if keep else output
         totals = _add_up(output.where("sums IS NOT NULL"), tasks, shape, self.counts.nbytes)
         # Only the executors' copies go. A task that has to be run again fetches a new one.
         self._shared.unpersist()
         blocks = output.where("documents IS NOT NULL").selectExpr("terms", "documents")
-        return Sweep(self._with(totals.sums), totals.tallies, blocks)
+        return Sweep(self._with(totals.sums), totals.tallies, Documents(blocks))

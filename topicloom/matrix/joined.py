@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from topicloom.functions.blocks import Batches, Block, lists_to_matrix
+from topicloom.functions.blocks import Batches, Block, Step, lists_to_matrix, to_bytes
 from topicloom.matrix.base import (
     TERMS_SCHEMA,
-    BlocksWithRows,
     Contribute,
+    Documents,
     Keep,
     Rescale,
     Sweep,
@@ -22,10 +22,16 @@ from topicloom.matrix.base import (
     TopicMatrix,
     term_rows,
 )
-from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, pack_documents, read_sums, sums_row
+from topicloom.matrix.rows import SWEEP_SCHEMA, block_of, pack_documents, read_sums, sums_row
 from topicloom.operators.joins import map_with_entries, number_blocks
 from topicloom.runtime import checkpoint
 
+BLOCK_SUMS_SCHEMA = StructType([*SWEEP_SCHEMA, StructField("block_id", LongType()), StructField("state", BinaryType())])
+
+
+def _with_rows(packed: pa.StructScalar, entries: pa.Table, width: int) -> tuple[Block, np.ndarray]:
+    return block_of(packed), lists_to_matrix(entries["topic_counts"].combine_chunks(), width)
+
 
 def _groups_of(term_ids: np.ndarray, group_starts: np.ndarray) -> np.ndarray:
     return np.searchsorted(group_starts, term_ids, side="right") - 1
@@ -84,34 +90,41 @@ class JoinedMatrix(TopicMatrix):
         counts = F.zip_with("topic_counts", "added", lambda old, new: keep * old + weight * new + constant)
         return self._with(checkpoint(both.select("term_id", counts.alias("topic_counts"))))
 
-    def _run(self, documents: DataFrame, task: Task, schema: StructType) -> DataFrame:
-        width = self.width
-        blocks = pack_documents(documents, width) if "term_ids" in documents.columns else documents
+    def placed(self, blocks: DataFrame) -> DataFrame:
+        return number_blocks(blocks).repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "block_id")
 
-        def unpack(packed: pa.StructScalar, entries: pa.Table) -> Batches:
-            rows = lists_to_matrix(entries["topic_counts"].combine_chunks(), width)
-            return task([(Block.unpack(packed["terms"], packed["documents"]), rows)])
+    def _numbered(self, documents: DataFrame, finish: Step | None = None) -> DataFrame:
+        is_packed = finish is None and "term_ids" not in documents.columns
+        return documents if is_packed else number_blocks(pack_documents(documents, self.width, finish))
 
-        return map_with_entries(blocks, self._terms, "term_id", unpack, schema)
+    def _run(self, documents: DataFrame, task: Task, schema: StructType, finish: Step | None = None) -> DataFrame:
+        blocks, width = self._numbered(documents, finish), self.width
+        return map_with_entries(blocks, self._terms, "term_id", lambda *met: task([_with_rows(*met, width)]), schema)
 
-    def sweep(self, documents: DataFrame, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
-        """Always checkpoints: the join reads the blocks twice, so an uncut plan would double with each pass."""
+    def sweep(self, documents: Documents, contribute: Contribute, tasks: int, keep: Keep | None = None) -> Sweep:
+        """Checkpoints just what changes, the sums by term and the blocks' state, which also cuts the plan."""
         width = self.width
 
-        def task(blocks: BlocksWithRows) -> Batches:
-            for block, rows in blocks:
-                part = contribute(block, rows)
-                yield sums_row(block.terms, part.term_sums, part.tallies)
-                if part.block is not None:
-                    yield block_row(part.block)
+        def add_up(packed: pa.StructScalar, entries: pa.Table) -> Batches:
+            block, rows = _with_rows(packed, entries, width)
+            part = contribute(block, rows)
+            state = pa.array([part.state and to_bytes(pa.record_batch(part.state))], pa.binary())
+            sums = sums_row(block.terms, part.term_sums, part.tallies)
+            yield sums.append_column("block_id", pa.repeat(packed["block_id"], 1)).append_column("state", state)
 
         def one_row_per_term(batches: Batches) -> Batches:
             return (term_rows(terms, sums) for terms, sums, _ in read_sums(batches, width))
 
-        output = number_blocks(self._run(documents, task, SWEEP_SCHEMA))
-        block_sums = output.where("sums IS NOT NULL")
-        zeros = self.spark.range(self.n_terms).select("id", F.array_repeat(F.lit(0.0), width))
-        sums = checkpoint(self._summed_by_id(block_sums.mapInArrow(one_row_per_term, TERMS_SCHEMA).union(zeros)))
-        tallies = block_sums.select(F.posexplode("tallies")).groupBy("pos").agg(F.sum("col")).collect()
-        blocks = output.where("documents IS NOT NULL").select("block_id", "terms", "documents")
-        return Sweep(self._with(sums), np.array([total for _, total in sorted(tallies)]), blocks)
+        blocks = self._numbered(documents.current())
+        output = map_with_entries(blocks, self._terms, "term_id", add_up, BLOCK_SUMS_SCHEMA).persist()
+        try:
+            # This fills the cache, whose real size then replaces an estimate that would multiply with each sweep.
+            tallies = output.select(F.posexplode("tallies")).groupBy("pos").agg(F.sum("col")).collect()
+            by_term = output.select("terms", "sums", "tallies").mapInArrow(one_row_per_term, TERMS_SCHEMA)
+            zeros = self.spark.range(self.n_terms).select("id", F.array_repeat(F.lit(0.0), width))
+            sums = checkpoint(self._summed_by_id(by_term.union(zeros)))
+            state = checkpoint(output.select("block_id", "state")) if keep else None
+        finally:
+            output.unpersist()
+        totals = np.array([total for _, total in sorted(tallies)])
+        return Sweep(self._with(sums), totals, documents._replace(state=state))

@@ -6,7 +6,8 @@ cache them and hand them to a task without decoding every count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicloom.functions.blocks import Batches, Block, matrix_to_lists
-from topicloom.operators.joins import number_blocks
+from topicloom.functions.blocks import Batches, Block, Step, from_bytes, matrix_to_lists, other_columns
 from topicloom.runtime import map_batches
 
 PACKED_SCHEMA = "terms array<bigint>, documents binary"
@@ -29,20 +29,37 @@ SWEEP_TYPES = {
 SWEEP_SCHEMA = from_arrow_schema(pa.schema(SWEEP_TYPES))
 
 
-def blocks_of(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
-    """The blocks in a batch of either packed rows or count vectors."""
-    if "term_ids" in batch.schema.names:
-        return Block.cut(batch, width)
-    return map(Block.unpack, batch["terms"], batch["documents"])
+def block_of(row: pa.StructScalar) -> Block:
+    """The block in a packed row. If the row has a ``state``, its columns replace those that were packed."""
+    block = Block.unpack(row["terms"], row["documents"])
+    return block.with_columns(**other_columns(from_bytes(row["state"]))) if "state" in row else block
 
 
-def pack_documents(vectors: DataFrame, width: int) -> DataFrame:
-    """Count vectors as checkpointed blocks, one row each, sized for a matrix of ``width`` columns."""
+def blocks_of(batch: pa.RecordBatch, width: int, finish: Step | None = None) -> Iterator[Block]:
+    """The blocks in a batch of packed rows, of count vectors, or of what ``finish`` turns into count vectors."""
+    batch = finish(batch) if finish else batch
+    return Block.cut(batch, width) if "term_ids" in batch.schema.names else map(block_of, batch.to_struct_array())
+
+
+def pack_documents(vectors: DataFrame, width: int, finish: Step | None = None) -> DataFrame:
+    """Count vectors as blocks, one row each, sized for a matrix of ``width`` columns."""
+
+    def pack(batches: Batches) -> Batches:
+        return (pa.record_batch(block.pack()) for batch in batches for block in blocks_of(batch, width, finish))
+
+    return map_batches(vectors, pack, PACKED_SCHEMA)
+
+
+def pack_between(vectors: DataFrame, width: int, edges: Sequence[int]) -> DataFrame:
+    """Pack vectors that have a ``place`` so that no block spans one of the ascending ``edges``; each has its first."""
 
     def pack(batches: Batches) -> Batches:
-        return (pa.record_batch(block.pack()) for batch in batches for block in Block.cut(batch, width))
+        for batch in batches:
+            for start, end in pairwise(np.unique([0, *np.searchsorted(batch["place"], edges), len(batch)])):
+                for block in Block.cut(batch[start:end], width):
+                    yield pa.record_batch(block.pack() | {"place": block.columns["place"][:1]})
 
-    return number_blocks(map_batches(vectors, pack, PACKED_SCHEMA))
+    return map_batches(vectors.sortWithinPartitions("place"), pack, f"{PACKED_SCHEMA}, place bigint")
 
 
 def unpack_documents(blocks: DataFrame, schema: StructType) -> DataFrame:
@@ -51,7 +68,7 @@ def unpack_documents(blocks: DataFrame, schema: StructType) -> DataFrame:
 
     def unpack(batches: Batches) -> Batches:
         for batch in batches:
-            for block in map(Block.unpack, batch["terms"], batch["documents"]):
+            for block in map(block_of, batch.to_struct_array()):
                 yield pa.record_batch(block.columns | block.vectors()).select(names)
 
     return map_batches(blocks, unpack, schema)

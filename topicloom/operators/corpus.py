@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.errors import DocumentTooLargeError
 from topicloom.functions import lines as line_parts
 
 # What a null feed or language is called in reports.
 NO_NAME = "(none)"
 # The lines of a stored piece of a document lie within a stretch of this many line ids.
 STRETCH_LINES = 4096
+# A Spark value ends at 2 GB, and gathering a text takes some room for each piece as well.
+MAX_TEXT_BYTES = 2**31 - 2**20
+PIECE_BYTES = 48
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -66,8 +70,11 @@ def document_pieces(lines: DataFrame) -> DataFrame:
 
 
 def whole_texts(pieces: DataFrame) -> DataFrame:
-    """One ``content`` per ``did``, which must fit in one Spark value (2 GB).
+    """One ``content`` per ``did``, or :class:`DocumentTooLargeError` if one wouldn't fit in a Spark value.
 
     Only readers that want whole texts need this. Training adds up count vectors, which the vocabulary bounds.
     """
+    sizes = pieces.groupBy("did").agg(F.sum(F.octet_length("content") + PIECE_BYTES).alias("n_bytes"))
+    if too_large := sizes.where(F.col("n_bytes") > MAX_TEXT_BYTES).first():
+        raise DocumentTooLargeError(f"document {too_large.did} needs {too_large.n_bytes} bytes; read it in pieces")
     return pieces.groupBy("did").agg(_joined_in_order().alias("content"))

@@ -25,7 +25,7 @@ from topicloom.functions.blocks import Block, lists_to_matrix, matrix_to_lists
 from topicloom.functions.inference import row_shares, share_out, term_probabilities
 from topicloom.functions.vectors import has_terms
 from topicloom.matrix import random_matrix
-from topicloom.matrix.base import BlockSums, TopicMatrix
+from topicloom.matrix.base import BlockSums, Documents, TopicMatrix
 from topicloom.matrix.rows import pack_documents, unpack_documents
 from topicloom.model import TopicModel
 from topicloom.runtime import checkpoint
@@ -84,8 +84,8 @@ def _pass_over_block(block: Block, probabilities: np.ndarray, models: Sequence[t
         by_term.append(block.sum_by_term(shares))
         by_document.append(block.sum_by_document(shares))
         log_likelihoods.append(block.counts @ np.log(likelihoods))
-    advanced = block.with_columns(topic_counts=matrix_to_lists(np.hstack(by_document)))
-    return BlockSums(np.hstack(by_term), np.array(log_likelihoods), advanced)
+    state = {"topic_counts": matrix_to_lists(np.hstack(by_document))}
+    return BlockSums(np.hstack(by_term), np.array(log_likelihoods), state)
 
 
 def run_em(
@@ -108,8 +108,7 @@ def run_em(
         documents = documents.withColumn("topic_counts", F.array_repeat(F.lit(0.0), topics.width))
     smoothing = np.repeat([model.term_smoothing for model in models], [model.k for model in models])
     priors = list(zip(topic_slices(models), (model.doc_concentration for model in models)))
-    blocks = pack_documents(documents.where(has_terms()), max(model.k for model in models))
-    tasks = blocks.rdd.getNumPartitions()
+    packed = topics.placed(pack_documents(documents.where(has_terms()), max(model.k for model in models)))
     traces: list[list[float]] = [[] for _ in models]
     cached: list[DataFrame] = []
 
@@ -118,23 +117,25 @@ def run_em(
         return frame
 
     try:
+        blocks, tasks = Documents(cache(packed)), packed.rdd.getNumPartitions()
         for pass_no in range(1, max_passes + 1):
             superseded = list(cached)
             keep = checkpoint if pass_no % checkpoint_interval == 0 or pass_no == max_passes else cache
             probabilities = topics.rescaled(partial(term_probabilities, smoothing=smoothing))
             topics, tallies, blocks = probabilities.sweep(blocks, partial(_pass_over_block, models=priors), tasks, keep)
             for frame in superseded:
-                cached.remove(frame.unpersist())
+                if frame is not blocks.rows:
+                    cached.remove(frame.unpersist())
             for model_no, trace in enumerate(traces):
                 trace.append(float(tallies[model_no]) if len(tallies) else 0.0)
             log.info("em pass %d began at log-likelihood %s", pass_no, [trace[-1] for trace in traces])
             if stop and all(map(stop, traces)):
-                blocks = checkpoint(blocks) if cached else blocks
+                blocks = Documents(checkpoint(blocks.rows)) if cached and blocks.state is None else blocks
                 break
     finally:
         for frame in cached:
             frame.unpersist()
-    return EmResult(topics, unpack_documents(blocks, documents.schema), traces)
+    return EmResult(topics, unpack_documents(blocks.current(), documents.schema), traces)
 
 
 def train_further(

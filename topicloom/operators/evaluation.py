@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import Tokenizer
-from topicloom.functions.vectors import has_terms
+from topicloom.functions.vectors import has_terms, heaviest_topics, normalized
 from topicloom.model import TopicModel
 from topicloom.operators.products import product_sums
 from topicloom.operators.scoring import Scorer
@@ -24,6 +24,17 @@ def training_log_likelihood(model: TopicModel) -> DataFrame:
     )
 
 
+def document_report(model: TopicModel) -> DataFrame:
+    """Each training document's vector, its ``top_topic`` with that topic's ``top_weight``, and its fit."""
+    fit = Scorer(model).training_fit(
+        ids=F.col("term_ids"),
+        counts=F.col("term_counts"),
+        top_topic=heaviest_topics("topic_counts", 1)[0],
+        top_weight=F.array_max(normalized("topic_counts")),
+    )
+    return fit.withColumnsRenamed({"ids": "term_ids", "counts": "term_counts"})
+
+
 def worst_fit(model: TopicModel, n: int) -> DataFrame:
     """The ``n`` training documents with the lowest log-likelihood per token; ties go to the lower ``did``."""
     fit = Scorer(model).training_fit()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from topicloom.functions.blocks import Block
 from topicloom.functions.inference import digamma, relative_exp, share_out, term_affinities, variational_fixed_point
 from topicloom.functions.vectors import has_terms
 from topicloom.matrix import random_matrix
-from topicloom.matrix.base import BlockSums, TopicMatrix
+from topicloom.matrix.base import BlockSums, Documents, TopicMatrix
+from topicloom.matrix.rows import pack_between
 from topicloom.model import TopicModel
 from topicloom.operators.scoring import SCORING_TOLERANCE
 
@@ -28,8 +30,6 @@ log = logging.getLogger(__name__)
 # Starting counts lie near 1.
 START_SHAPE = 100.0
 START_MEAN = 1.0
-# A random mini-batch is noisy anyway, so its documents needn't settle as far as scored ones.
-MINI_BATCH_TOLERANCE = 1e-4
 # Documents get a random place on a ring of this many places, and mini-batches are consecutive arcs of it.
 RING_PLACES = 2**30
 
@@ -44,19 +44,20 @@ def random_start(spark: SparkSession, group_sizes: Sequence[int], models: Sequen
     return random_matrix(spark, group_sizes, models, START_SHAPE, START_MEAN)
 
 
-def _expected_counts(block: Block, affinities: np.ndarray, alpha: float, tolerance: float) -> BlockSums:
-    gamma = variational_fixed_point(block, affinities, alpha, tolerance)
+def _expected_counts(block: Block, affinities: np.ndarray, alpha: float) -> BlockSums:
+    gamma = variational_fixed_point(block, affinities, alpha, SCORING_TOLERANCE)
     shares, _ = share_out(block, affinities, relative_exp(digamma(gamma)))
     return BlockSums(block.sum_by_term(shares), np.array([np.count_nonzero(block.lengths)]))
 
 
-def _update(model: TopicModel, batch: DataFrame, tasks: int, tolerance: float) -> TopicModel:
+def _update(model: TopicModel, batch: DataFrame, tasks: int) -> TopicModel | None:
+    """The model after one update, or None for a batch without a known term."""
     settings = model.settings
-    contribute = partial(_expected_counts, alpha=settings.doc_concentration, tolerance=tolerance)
-    sweep = model.topics.rescaled(term_affinities).sweep(batch.select("term_ids", "term_counts"), contribute, tasks)
+    contribute = partial(_expected_counts, alpha=settings.doc_concentration)
+    sweep = model.topics.rescaled(term_affinities).sweep(Documents(batch), contribute, tasks)
     batch_size = float(sweep.tallies.sum())
     if batch_size == 0:
-        return model
+        return None
     log.info("online update %d with %d documents", settings.iterations + 1, batch_size)
     step = (settings.learning_offset + settings.iterations + 1) ** -settings.learning_decay
     weight = step * settings.corpus_size / batch_size
@@ -67,7 +68,7 @@ def _update(model: TopicModel, batch: DataFrame, tasks: int, tolerance: float) -
 def online_update(model: TopicModel, vectors: DataFrame) -> TopicModel:
     """One update with all of ``vectors``, a stored or checkpointed table. Without a known term nothing changes."""
     require(model.settings.corpus_size > 0, "the model doesn't say how many documents it was trained on")
-    return _update(model, vectors, vectors.rdd.getNumPartitions(), SCORING_TOLERANCE)
+    return _update(model, vectors.select("term_ids", "term_counts"), vectors.rdd.getNumPartitions()) or model
 
 
 def run_online(
@@ -76,18 +77,21 @@ def run_online(
     """Update the model with the numbered mini-batches, each a random ``fraction`` of the documents.
 
     A document's place follows from its ``key`` and the seed, so the mini-batches don't depend on
-    partitioning or retries, and each turn of the ring sees every document once. The cache is
-    sorted by place, which lets Spark skip the parts that lie outside a mini-batch.
+    partitioning or retries, and each turn of the ring sees every document once. Documents are packed once,
+    in the order of their places, and an update reads just the blocks of its arc. An empty arc changes no count,
+    but the weight of later updates falls all the same.
     """
     place = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(RING_PLACES)).alias("place")
-    ring = vectors.where(has_terms()).select(place, "term_ids", "term_counts").sortWithinPartitions("place").persist()
+    edges = [round(batch_no * fraction * RING_PLACES) for batch_no in (*batch_numbers, batch_numbers.stop)]
+    documents = vectors.where(has_terms()).select(place, "term_ids", "term_counts")
+    blocks = pack_between(documents, model.settings.k, sorted({edge % RING_PLACES for edge in edges}))
+    ring = model.topics.placed(blocks).persist()
     try:
         tasks = ring.rdd.getNumPartitions()
-        for batch_no in batch_numbers:
-            start, end = (round(edge * fraction * RING_PLACES) for edge in (batch_no, batch_no + 1))
+        for start, end in pairwise(edges):
             start, end = start % RING_PLACES, start % RING_PLACES + end - start
             batch = ring.where(f"(place >= {start} AND place < {end}) OR place < {end - RING_PLACES}")
-            model = _update(model, batch, tasks, MINI_BATCH_TOLERANCE)
+            model = _update(model, batch, tasks) or model.advanced(1, model.topics)
     finally:
         ring.unpersist()
     return model

@@ -6,7 +6,7 @@ import logging
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from topicloom.errors import require
@@ -23,7 +23,7 @@ from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import has_terms
 from topicloom.matrix.base import TopicMatrix
 from topicloom.model import TopicModel
-from topicloom.operators.vectorize import Vectorizer
+from topicloom.operators.vectorize import PendingVectors, Vectorizer
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ MIXTURE_TYPES = {"known_tokens": LongType(), "weights": ArrayType(DoubleType())}
 FIT_TYPES = {"n_tokens": LongType(), "log_likelihood": DoubleType()}
 
 
-def _output_schema(vectors: DataFrame, **added: DataType) -> StructType:
+def _output_schema(vectors: DataFrame | PendingVectors, **added: DataType) -> StructType:
     kept = [field for field in vectors.schema if field.name not in ("term_ids", "term_counts", "topic_counts")]
     return StructType([*kept, *(StructField(name, kind) for name, kind in added.items())])
 
@@ -89,17 +89,20 @@ class Scorer:
 
     def score(self, texts: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
         """Replace ``content`` by ``unknown_tokens``, ``known_tokens`` and the topic ``weights``."""
-        return self.mixtures(self.vectorize(texts, tokenizer))
+        return self._mixtures(self._vectorizer.pending(texts, tokenizer or self.model.settings.tokenizer))
 
     def mixtures(self, vectors: DataFrame) -> DataFrame:
         """``known_tokens`` and the topic ``weights`` by variational inference; zeros for an empty vector."""
+        return self._mixtures(PendingVectors(vectors, None, vectors.schema))
+
+    def _mixtures(self, vectors: PendingVectors) -> DataFrame:
         alpha = self._alpha
 
         def work(block: Block, affinities: np.ndarray) -> dict:
             gamma = variational_fixed_point(block, affinities, alpha, SCORING_TOLERANCE)
             return _mixture_columns(block, row_shares(gamma))
 
-        return self._affinities.map_blocks(vectors, work, _output_schema(vectors, **MIXTURE_TYPES))
+        return self._affinities.map_blocks(vectors.rows, work, _output_schema(vectors, **MIXTURE_TYPES), vectors.finish)
 
     def mixtures_with_fit(self, vectors: DataFrame) -> DataFrame:
         """As :meth:`mixtures`, with the ``log_likelihood`` of each document's words under its mixture."""
@@ -139,9 +142,9 @@ class Scorer:
         schema = _output_schema(vectors, **MIXTURE_TYPES)
         return self._probabilities.map_blocks(vectors.where(has_terms()), work, schema)
 
-    def training_fit(self) -> DataFrame:
-        """Per training document of an em model, its ``n_tokens`` and their ``log_likelihood``."""
-        k, alpha, documents = self._k, self._alpha, self.model.training_documents()
+    def training_fit(self, **more: Column) -> DataFrame:
+        """Per training document of an em model: ``more`` columns, its ``n_tokens`` and their ``log_likelihood``."""
+        k, alpha, documents = self._k, self._alpha, self.model.training_documents().withColumns(more)
 
         def work(block: Block, probabilities: np.ndarray) -> dict:
             mixtures = row_shares(lists_to_matrix(block.columns["topic_counts"], k) + (alpha - 1))

@@ -2,26 +2,55 @@
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from topicloom.functions.blocks import Batches, count_vectors, from_bytes, other_columns, to_bytes, to_lists
+from topicloom.functions.blocks import Batches, Step, count_vectors, from_bytes, other_columns, to_bytes, to_lists
 from topicloom.functions.text import Tokenizer
-from topicloom.operators.joins import TermLookup, map_with_entries, number_blocks
-from topicloom.runtime import map_batches
+from topicloom.operators.joins import ENTRY_BYTES, TermLookup, map_with_entries, number_blocks
+from topicloom.runtime import checkpoint, fits_broadcast, map_batches, store_and_measure
 
 VECTOR_FIELDS = [
     StructField("term_ids", ArrayType(LongType())),
     StructField("term_counts", ArrayType(LongType())),
     StructField("unknown_tokens", LongType()),
 ]
-# The lines of one document are first merged in up to this many parts.
-MERGE_SALTS = 4096
+# An id with more lines than this is merged in parts, and the parts so many at a time.
+MAX_MERGED_LINES = 4096
+MERGE_FAN_IN = 64
+
+
+class HeavyIds(NamedTuple):
+    """The ids with too many lines for one task, and the parts that the heaviest needs; 0 if there is none."""
+
+    table: DataFrame
+    most_parts: int
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> HeavyIds:
+        """Find them by a count that shuffles nothing but ids."""
+        heavy = lines.groupBy("did").count().where(F.col("count") > MAX_MERGED_LINES)
+        table, found = store_and_measure(heavy, checkpoint, n_ids=F.count("*"), most_lines=F.max("count"))
+        small = fits_broadcast(lines.sparkSession, found["n_ids"] * ENTRY_BYTES)
+        return cls(F.broadcast(table) if small else table, math.ceil(found["most_lines"] / MAX_MERGED_LINES))
+
+
+class PendingVectors(NamedTuple):
+    """Count vectors of this ``schema`` that a task gets by applying ``finish``, if there is one, to the ``rows``.
+
+    Work that goes on in Python can take that step itself, and so crosses over from the JVM only once.
+    """
+
+    rows: DataFrame
+    finish: Step | None
+    schema: StructType
 
 
 def _tokens(batch: pa.RecordBatch, spaces_only: bool) -> tuple[np.ndarray, pa.Array]:
@@ -32,34 +61,42 @@ def _tokens(batch: pa.RecordBatch, spaces_only: bool) -> tuple[np.ndarray, pa.Ar
     return pieces.value_parent_indices().filter(filled).to_numpy(), pieces.flatten().filter(filled)
 
 
-def _count_tokens(batch: pa.RecordBatch, spaces_only: bool, vocabulary: pa.Table) -> pa.RecordBatch:
-    rows, tokens = _tokens(batch, spaces_only)
-    matches = pc.index_in(tokens, value_set=vocabulary["term"])
+def _count_known(
+    n_rows: int, rows: np.ndarray, matches: pa.Array, counts: np.ndarray, vocabulary: pa.Table
+) -> dict[str, pa.Array]:
+    """The ``VECTOR_FIELDS`` of entries, each with its row, its place in the vocabulary or null, and its count."""
     known = matches.is_valid().to_numpy(zero_copy_only=False)
     found = vocabulary["term_id"].take(matches.drop_null()).to_numpy()
-    vectors = count_vectors(len(batch), rows[known], found, np.ones_like(found))
-    unknown = {"unknown_tokens": np.bincount(rows[~known], minlength=len(batch))}
-    return pa.record_batch(other_columns(batch, "content") | vectors | unknown)
-
+    unknown = np.bincount(rows[~known], counts[~known], n_rows).astype(np.int64)
+    return count_vectors(n_rows, rows[known], found, counts[known]) | {"unknown_tokens": unknown}
 
-def _count_with_copy(texts: DataFrame, spaces_only: bool, vocabulary: Broadcast, schema: StructType) -> DataFrame:
-    def count(batches: Batches) -> Batches:
-        return (_count_tokens(batch, spaces_only, vocabulary.value) for batch in batches)
 
-    return map_batches(texts, count, schema)
+def _count_tokens(batch: pa.RecordBatch, spaces_only: bool, vocabulary: pa.Table) -> pa.RecordBatch:
+    rows, tokens = _tokens(batch, spaces_only)
+    vectors = _count_known(len(batch), rows, pc.index_in(tokens, vocabulary["term"]), np.ones_like(rows), vocabulary)
+    return pa.record_batch(other_columns(batch, "content") | vectors)
 
 
 def _count_by_join(texts: DataFrame, spaces_only: bool, vocabulary: DataFrame, schema: StructType) -> DataFrame:
-    def pack(batches: Batches) -> Batches:
+    """Count each batch against its own list of terms, and join just that list with the vocabulary. No text moves."""
+
+    def count(batches: Batches) -> Batches:
         for batch in batches:
-            terms = _tokens(batch, spaces_only)[1].unique()
-            yield pa.record_batch({"terms": to_lists(terms, np.array([len(terms)])), "rows": [to_bytes(batch)]})
+            rows, tokens = _tokens(batch, spaces_only)
+            coded = tokens.dictionary_encode()
+            vectors = count_vectors(len(batch), rows, coded.indices.to_numpy(), np.ones_like(rows))
+            counted = to_bytes(pa.record_batch(other_columns(batch, "content") | vectors))
+            terms = to_lists(coded.dictionary, np.array([len(coded.dictionary)]))
+            yield pa.record_batch({"terms": terms, "rows": [counted]})
 
-    def count(block: pa.StructScalar, entries: pa.Table) -> Batches:
-        yield _count_tokens(from_bytes(block["rows"]), spaces_only, entries)
+    def renumber(block: pa.StructScalar, entries: pa.Table) -> Batches:
+        batch = from_bytes(block["rows"])
+        matches = pc.index_in(block["terms"].values, entries["term"]).take(batch["term_ids"].flatten())
+        rows, counts = batch["term_ids"].value_parent_indices().to_numpy(), batch["term_counts"].flatten().to_numpy()
+        yield pa.record_batch(other_columns(batch) | _count_known(len(batch), rows, matches, counts, entries))
 
-    blocks = number_blocks(map_batches(texts, pack, "terms array<string>, rows binary"))
-    return map_with_entries(blocks, vocabulary, "term", count, schema)
+    blocks = number_blocks(map_batches(texts, count, "terms array<string>, rows binary"))
+    return map_with_entries(blocks, vocabulary, "term", renumber, schema)
 
 
 class Vectorizer:
@@ -76,18 +113,31 @@ class Vectorizer:
         context = vocabulary.sparkSession.sparkContext
         self._shared = context.broadcast(self._ids.toArrow().combine_chunks()) if small else None
 
-    def transform(self, texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-        """Replace ``content`` by ``term_ids``, ``term_counts`` and ``unknown_tokens``, row for row."""
+    def pending(self, texts: DataFrame, tokenizer: Tokenizer) -> PendingVectors:
+        """What :meth:`transform` gives, short of its last step."""
         segmented = texts.withColumn("content", tokenizer.segmented("content"))
-        spaces_only = tokenizer is Tokenizer.SPACES
+        spaces_only, shared = tokenizer is Tokenizer.SPACES, self._shared
         schema = StructType([*texts.drop("content").schema, *VECTOR_FIELDS])
-        if self._shared is None:
-            return _count_by_join(segmented, spaces_only, self._ids, schema)
-        return _count_with_copy(segmented, spaces_only, self._shared, schema)
+        if shared is None:
+            return PendingVectors(_count_by_join(segmented, spaces_only, self._ids, schema), None, schema)
+        return PendingVectors(segmented, lambda batch: _count_tokens(batch, spaces_only, shared.value), schema)
 
-    def documents(self, lines: DataFrame) -> DataFrame:
-        """One vector per ``did`` of some valid lines, split as training does. Lines that share an id add up."""
-        return merge_by_document(self.transform(lines.select("line_id", "did", "content"), Tokenizer.WHITESPACE))
+    def transform(self, texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+        """Replace ``content`` by ``term_ids``, ``term_counts`` and ``unknown_tokens``, row for row."""
+        rows, finish, schema = self.pending(texts, tokenizer)
+        return map_batches(rows, lambda batches: map(finish, batches), schema) if finish else rows
+
+    def documents(self, lines: DataFrame, heavy: HeavyIds | None = None) -> DataFrame:
+        """One vector per ``did`` of some valid lines, split as training does. Lines that share an id add up.
+
+        Vectors are shuffled once. Only those of the ``heavy`` ids, which are found if not given, go up a tree.
+        """
+        lines, heavy = lines.select("line_id", "did", "content"), heavy or HeavyIds.of(lines)
+        if not heavy.most_parts:
+            return _merged(self.transform(lines, Tokenizer.WHITESPACE))
+        sides = (lines.join(heavy.table, "did", how) for how in ("left_anti", "left_semi"))
+        ordinary, much_used = (self.transform(side, Tokenizer.WHITESPACE) for side in sides)
+        return _merged(ordinary).unionByName(_merged_in_a_tree(much_used, heavy.most_parts))
 
 
 def _add_up_neighbours(batches: Batches) -> Batches:
@@ -104,16 +154,16 @@ def _add_up_neighbours(batches: Batches) -> Batches:
     yield from unfinished
 
 
-def merge_by_document(vectors: DataFrame) -> DataFrame:
-    """Add up the vectors of lines that share a ``did``.
-
-    Whole vectors are shuffled, not their entries. The first step is salted by ``line_id``, so the
-    lines of a placeholder id spread over many tasks and reach the second step as a few partial sums.
-    """
+def _merged(vectors: DataFrame, *salt: Column) -> DataFrame:
+    """Add up the vectors of each ``did`` that meet in a task. Whole vectors are shuffled, not their entries."""
+    rows = vectors.repartition("did", *salt).select("did", "term_ids", "term_counts").sortWithinPartitions("did")
+    return map_batches(rows, _add_up_neighbours, rows.schema)
 
-    def merged(rows: DataFrame) -> DataFrame:
-        rows = rows.select("did", "term_ids", "term_counts").sortWithinPartitions("did")
-        return map_batches(rows, _add_up_neighbours, rows.schema)
 
-    salt = F.pmod(F.xxhash64("line_id"), F.lit(MERGE_SALTS))
-    return merged(merged(vectors.repartition("did", salt)).repartition("did"))
+def _merged_in_a_tree(vectors: DataFrame, n_parts: int) -> DataFrame:
+    """Spread each id's lines over the tasks, and add up the tasks' sums about ``MERGE_FAN_IN`` at a time."""
+    sums = _merged(vectors, F.pmod(F.xxhash64("line_id"), F.lit(n_parts)))
+    n_parts = min(n_parts, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    while (n_parts := math.ceil(n_parts / MERGE_FAN_IN)) > 1:
+        sums = _merged(sums, F.pmod(F.xxhash64("term_counts"), F.lit(n_parts)))
+    return _merged(sums)

@@ -1,7 +1,7 @@
 """From raw text to a corpus: quarantine bad lines, choose the vocabulary, count each document's terms.
 
 The text is read twice, once for the vocabulary and once for the vectors. That is cheaper than keeping
-its tokens, and neither pass shuffles text.
+its tokens, and neither pass shuffles text. Beside the first, a count of the ids alone finds the much-used ones.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from topicloom.functions.lines import REJECT_REASONS, valid_document_id
 from topicloom.functions.text import Tokenizer
 from topicloom.functions.vectors import has_terms, token_total
 from topicloom.operators.corpus import rejected_lines, valid_lines
-from topicloom.operators.vectorize import Vectorizer
+from topicloom.operators.vectorize import HeavyIds, Vectorizer
 from topicloom.operators.vocabulary import choose_vocabulary, count_terms
 from topicloom.runtime import Store, checkpoint, run_together, store_and_measure
 from topicloom.settings import DEFAULT_VOCAB_SIZE
-from topicloom.sources.files import replace_table, store_table
+from topicloom.sources.files import REPORT, publish_json, replace_table, store_table
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +81,13 @@ class Corpus:
 
 
 def quarantine(raw_lines: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write the invalid lines with their reasons; return the written table and its lines per reason."""
+    """Write the invalid lines with their reasons; return the written table and its lines per reason.
+
+    Those counts are also kept in the table's folder, as ``_report.json``.
+    """
     counts = {reason: F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
     rejects, per_reason = store_and_measure(rejected_lines(raw_lines), partial(store_table, path=path), **counts)
+    publish_json(raw_lines.sparkSession, f"{path}/{REPORT}", per_reason)
     log.info("quarantined lines in %s: %s", path, per_reason)
     return rejects, per_reason
 
@@ -92,6 +96,13 @@ def _fit_vectorizer(texts: DataFrame, stop_words: DataFrame, vocab_size: int) ->
     return Vectorizer(choose_vocabulary(count_terms(texts, stop_words), vocab_size))
 
 
+def _document_vectors(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int) -> tuple[DataFrame, Vectorizer]:
+    lines = valid_lines(raw_lines)
+    fit_vectorizer = partial(_fit_vectorizer, lines, stop_words, vocab_size)
+    vectorizer, heavy = run_together(lines.sparkSession, fit_vectorizer, partial(HeavyIds.of, lines))
+    return vectorizer.documents(lines, heavy), vectorizer
+
+
 def corpus_from_documents(documents: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> Corpus:
     """A corpus of a table with one row, ``did`` and ``content``, per document."""
     vectorizer = _fit_vectorizer(documents, stop_words, vocab_size)
@@ -103,17 +114,19 @@ def corpus_from_lines(
     raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, store: Store = checkpoint
 ) -> Corpus:
     """A corpus of ``line_id`` and ``raw_line`` rows. Valid lines that share an id form one document."""
-    lines = valid_lines(raw_lines)
-    vectorizer = _fit_vectorizer(lines, stop_words, vocab_size)
-    return Corpus.of(vectorizer.documents(lines), vectorizer, Tokenizer.WHITESPACE, store)
+    return Corpus.of(*_document_vectors(raw_lines, stop_words, vocab_size), Tokenizer.WHITESPACE, store)
 
 
 def prepare_corpus(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int, folder: str) -> Corpus:
-    """Write the tables ``vectors``, ``vocabulary`` and ``rejects`` under ``folder``, and log the totals."""
+    """Write the tables ``vectors``, ``vocabulary`` and ``rejects`` under ``folder``.
+
+    The :class:`CorpusTotals` go to ``vectors/_report.json``.
+    """
 
     def write_corpus() -> Corpus:
         corpus = corpus_from_lines(raw_lines, stop_words, vocab_size, partial(store_table, path=f"{folder}/vectors"))
         replace_table(corpus.vocabulary, f"{folder}/vocabulary")
+        publish_json(raw_lines.sparkSession, f"{folder}/vectors/{REPORT}", corpus.totals._asdict())
         log.info("prepared %s in %s", corpus.totals, folder)
         return corpus
 
@@ -122,12 +135,11 @@ def prepare_corpus(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int,
 
 def summarize(raw_lines: DataFrame, stop_words: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """One row with ``n_lines``, ``valid_lines`` and the :class:`CorpusTotals`, without storing the vectors."""
-    lines = valid_lines(raw_lines)
-    vectorizer = _fit_vectorizer(lines, stop_words, vocab_size)
+    vectors, vectorizer = _document_vectors(raw_lines, stop_words, vocab_size)
     n_valid = F.count(valid_document_id(F.col("raw_line")))
     parts = (
         raw_lines.agg(F.count("*").alias("n_lines"), n_valid.alias("valid_lines")),
-        vectorizer.documents(lines).agg(*(total.alias(name) for name, total in _vector_totals().items())),
+        vectors.agg(*(total.alias(name) for name, total in _vector_totals().items())),
         vectorizer.vocabulary.agg(F.count("*").alias("vocab_size")),
     )
     figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)

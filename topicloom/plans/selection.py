@@ -32,7 +32,7 @@ COMPARISON_SCHEMA = (
 
 
 def _fit_all(corpus: Corpus, candidates: Sequence[TrainingSettings]) -> list[tuple[TopicModel, float]]:
-    """Each candidate's model and training time, in shared passes where possible and side by side otherwise."""
+    """Each candidate's model and training time, in shared passes where possible. Nothing else runs meanwhile."""
 
     def timed(train):
         started = time.perf_counter()
@@ -41,8 +41,7 @@ def _fit_all(corpus: Corpus, candidates: Sequence[TrainingSettings]) -> list[tup
     if can_share_passes(candidates):
         models, seconds = timed(partial(fit_together, corpus, candidates))
         return [(model, seconds) for model in models]
-    runs = (partial(timed, partial(fit, corpus, settings)) for settings in candidates)
-    return run_together(corpus.vectors.sparkSession, *runs)
+    return [timed(partial(fit, corpus, settings)) for settings in candidates]
 
 
 def compare_candidates(
@@ -56,13 +55,9 @@ def compare_candidates(
     """
     spark = corpus.vectors.sparkSession
     require(len(candidates) > 0, "name at least one candidate")
-
-    def count_heldout() -> tuple[DataFrame, int, float | None]:
-        vectors = checkpoint(corpus.vectorizer.transform(heldout.select("content"), corpus.tokenizer))
-        return vectors, *unigram_perplexity(corpus.vocabulary, corpus.totals.known_tokens, vectors)
-
-    train_all = partial(_fit_all, corpus, list(candidates.values()))
-    trained, (vectors, heldout_tokens, baseline) = run_together(spark, train_all, count_heldout)
+    vectors = checkpoint(corpus.vectorizer.transform(heldout.select("content"), corpus.tokenizer))
+    heldout_tokens, baseline = unigram_perplexity(corpus.vocabulary, corpus.totals.known_tokens, vectors)
+    trained = _fit_all(corpus, list(candidates.values()))
 
     def save_and_rate(name: str, model: TopicModel) -> float | None:
         save_model(model.for_scoring(), f"{folder}/models/{name}")

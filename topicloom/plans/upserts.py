@@ -33,6 +33,20 @@ def newest_lines(raw_lines: DataFrame) -> DataFrame:
     return _newest(valid_lines(raw_lines).withColumn("version_at", version_time()), "content")
 
 
+def _revised(pieces: DataFrame, revisions: DataFrame) -> DataFrame:
+    columns = ["did", "line_id", "content"]
+    return pieces.join(revisions, "did", "left_anti").select(columns).union(revisions.select(columns))
+
+
+def _as_raw_lines(pieces: DataFrame) -> DataFrame:
+    return pieces.select("line_id", F.concat_ws(" ", "did", "content").alias("raw_line"))
+
+
+def revised_corpus(corpus_lines: DataFrame, arrived_lines: DataFrame) -> DataFrame:
+    """``line_id`` and ``raw_line`` for training, in which the newest arrived line of an id replaces its document."""
+    return _as_raw_lines(_revised(valid_lines(corpus_lines), newest_lines(arrived_lines)))
+
+
 class DocumentTable:
     """The current text of every document, for the next training run.
 
@@ -56,14 +70,19 @@ class DocumentTable:
         """Merge in new and revised documents. A late line never overwrites a newer one."""
         return self._revisions.apply(delivery, newest_lines(raw_lines))
 
+    def pieces(self) -> DataFrame:
+        """Documents of any size: each ``did``'s ``content`` in pieces, to be joined by spaces in ``line_id`` order."""
+        return _revised(self._corpus.read(), self._revisions.read())
+
     def training_lines(self) -> DataFrame:
-        """The documents as ``line_id`` and ``raw_line`` for training. This works for documents of any size."""
-        revisions = self._revisions.read().drop("version_at")
-        pieces = self._corpus.read().join(revisions, "did", "left_anti").unionByName(revisions)
-        return pieces.select("line_id", F.concat_ws(" ", "did", "content").alias("raw_line"))
+        """The :meth:`pieces` as ``line_id`` and ``raw_line`` for training."""
+        return _as_raw_lines(self.pieces())
 
     def read(self) -> DataFrame:
-        """``did``, its whole ``content``, ``version_at`` and an ``outcome`` of kept, updated or inserted."""
+        """``did``, its whole ``content``, ``version_at`` and an ``outcome`` of kept, updated or inserted.
+
+        A table with a document of over 2 GB is refused; :meth:`pieces` reads it.
+        """
         pieces, revisions = self._corpus.read(), self._revisions.read()
         kept = whole_texts(pieces.join(revisions, "did", "left_anti")).withColumn("outcome", F.lit("kept"))
         in_corpus = pieces.select("did").distinct().withColumn("outcome", F.lit("updated"))
