@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.brute_force import Folder, most_frequent, whitespace_tokens, word_tokens
+from tests.brute_force import Folder, most_frequent, space_tokens, whitespace_tokens, word_tokens
 from tests.compare import assert_columns, rows_of
 from topicloom.operators.stop_words import ENGLISH_STOP_WORDS
 from topicloom.queries import arrivals, training
@@ -203,7 +203,11 @@ def test_topic_stability(spark, sample_dir):
 def test_retrain_on_drift(spark, sample):
     rows = arrivals.retrain_on_drift(spark, sample.path).orderBy("batch").collect()
     assert sum(row.n_lines for row in rows) == len(sample.new_lines())
-    assert sum(row.n_terms for row in rows) == sum(len(sample.terms(line)) for line in sample.new_lines())
+    in_order = iter(sorted(sample.new_lines(), key=lambda line: line["arrived_at"]))
+    for row in rows:
+        tokens = whitespace_tokens if row.model_version else space_tokens
+        assert row.n_terms == sum(len(tokens(next(in_order)["content"])) for _ in range(row.n_lines))
+    assert rows[-1].model_version > 0
     assert [row.model_version for row in rows] == [sum(row.retrained for row in rows[:n]) for n in range(len(rows))]
     for row in (row for row in rows if row.retrained):
         assert row.unknown_rate > row.baseline_unknown_rate or row.perplexity > row.baseline_perplexity

@@ -1,9 +1,10 @@
 """Streams lose and repeat nothing when lines come twice or a run dies in the middle of a batch."""
 
 import random
+import threading
 import time
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from topicloom.operators.topics import expected_counts
 from topicloom.runtime import small_frame
 from topicloom.settings import TrainingSettings
 from topicloom.sources.tables import ONLINE_MODEL
+from topicloom.streaming import drift
 from topicloom.streaming.drift import DriftPolicy, DriftStream, Fit, Watch
 from topicloom.streaming.ingest import IngestStream, ScoringStream
 from topicloom.streaming.line_stream import LINE_SCHEMA
@@ -124,26 +126,64 @@ def test_a_line_for_a_closed_day_joins_the_next_one(spark, small, tmp_path):
         OnlineTrainingStream(small.model(), str(tmp_path))
 
 
-def test_a_new_theme_brings_one_new_model_that_knows_it(spark, small, tmp_path):
-    rng, model = random.Random(3), small.model()
+@pytest.fixture
+def drifting(spark, small, tmp_path):
+    """A function that makes the job anew, and one that lands a batch of ``usual``, ``few`` or ``changed`` lines."""
+    rng, numbers = random.Random(3), count(1000, 1000)
     usual = [themed_text(rng, n % 3, noise=0) for n in range(30)]
     changed = [f"{text} violin cello bow violin" for text in usual]
+    texts, folder = {"usual": usual, "few": ["The Boat, the boat"], "changed": changed}, f"{tmp_path}/drift"
 
     def make():
         settings, policy = TrainingSettings(k=3, max_iterations=2), DriftPolicy(min_terms=100)
-        return DriftStream(model, small.corpus_lines(), small.stop_words(), settings, str(tmp_path), policy)
-
-    for batch, texts in enumerate([usual, ["too few words"], changed, changed]):
-        job = make()
-        land(job, lines_of(spark, 1000 * (batch + 1), texts))
-        if batch == 2:
-            die_after_the_next_batch(job)
-        else:
+        return DriftStream(small.model(), small.corpus_lines(), small.stop_words(), settings, folder, policy)
+
+    return make, lambda job, kind: land(job, lines_of(spark, next(numbers), texts[kind]))
+
+
+def decisions(job):
+    return [(entry.model_version, entry.retrained) for entry in job.history().orderBy("batch").collect()]
+
+
+def test_the_old_model_scores_on_until_a_new_one_knows_the_new_theme(small, drifting, tmp_path, monkeypatch):
+    (make, deliver), may_finish, fit = drifting, threading.Event(), drift.fit
+    monkeypatch.setattr(drift, "fit", lambda *corpus, **start: may_finish.wait(300) and fit(*corpus, **start))
+    job = make()
+    try:
+        for kind in ("usual", "few", "changed", "changed"):
+            deliver(job, kind)
             run(job)
-    history = job.history().orderBy("batch").collect()
-    assert [(entry.model_version, entry.retrained) for entry in history] == [(0, 0), (0, 0), (0, 1), (1, 0)]
-    assert history[2].unknown_rate > 0.2 and history[3].unknown_rate == 0
-    assert job.mixtures().count() == 91
+    finally:
+        may_finish.set()
+    plain = ScoringStream(small.model(), f"{tmp_path}/plain")
+    plain.start(f"{job.folder}/inbox").awaitTermination()
+    found, wanted = (by_topic(each.mixtures()).select("line_id", "topic", "weight") for each in (job, plain))
+    assert_same_rows(found, rows_of(wanted))
+    job.await_retraining()
+    deliver(job, "changed")
+    run(job)
+    assert decisions(job) == [(0, 0), (0, 0), (0, 1), (0, 0), (1, 0)]
+    *_, before, after = job.history().orderBy("batch").collect()
+    assert before.unknown_rate > 0.2 and after.unknown_rate == 0
+
+
+def test_a_restart_in_mid_training_yields_one_new_model(drifting, tmp_path, monkeypatch):
+    make, deliver = drifting
+    job = make()
+    deliver(job, "usual")
+    run(job)
+    deliver(job, "changed")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(drift, "save_model", lambda *_: 1 / 0)
+        die_after_the_next_batch(job)
+        job.await_retraining()
+    restarted = make()
+    run(restarted)
+    restarted.await_retraining()
+    deliver(restarted, "changed")
+    run(restarted)
+    assert decisions(restarted) == [(0, 0), (0, 1), (1, 0)]
+    assert restarted.mixtures().count() == 90 and [path.name for path in tmp_path.glob("drift/models/*")] == ["1"]
 
 
 @pytest.mark.parametrize(

@@ -118,5 +118,5 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), new_run_folder(spark, "stream-drift")
     model = tables.model()
     job = DriftStream(model, tables.corpus_lines(), tables.stop_words(), TrainingSettings.like(model.settings), folder)
-    replay_unbroken(tables.read("incoming_lines"), job, batches=7)
+    replay_unbroken(tables.read("incoming_lines"), job, deliveries=7, between=job.await_retraining)
     return job.history()

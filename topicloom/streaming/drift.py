@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.errors import require
-from topicloom.functions.text import Tokenizer
 from topicloom.model import TopicModel
 from topicloom.operators.corpus import valid_lines
 from topicloom.operators.scoring import Scorer
-from topicloom.operators.stop_words import StopWordFilter
 from topicloom.plans.fit import fit
 from topicloom.plans.prepare import corpus_from_lines
+from topicloom.plans.upserts import revised_corpus
 from topicloom.runtime import run_together
 from topicloom.settings import TrainingSettings
 from topicloom.sources import files
@@ -30,6 +30,9 @@ HISTORY_SCHEMA = (
     "baseline_unknown_rate double, baseline_perplexity double, retrained boolean"
 )
 
+# With the fair scheduler, training in a pool of its own leaves cores for scoring.
+TRAINING_POOL = "retraining"
+
 
 class Fit(NamedTuple):
     """Sums that say how well a model fits some lines."""
@@ -45,7 +48,7 @@ class Fit(NamedTuple):
 
     @property
     def n_terms(self) -> int:
-        """All term occurrences."""
+        """All tokens by the model's own rule. Stop words count as unknown ones, in the baseline too."""
         return self.known_tokens + self.unknown_tokens
 
     @property
@@ -106,12 +109,13 @@ class DriftPolicy:
 class DriftStream(LineStream):
     """Scores each batch with the model in service and watches its fit.
 
-    When the fit falls off, a new model with a new vocabulary is trained on the corpus and all lines that
-    have arrived, and the next batch is scored with it. It starts from the topics in service, so their
-    number and their order stay. The query keeps running; files that arrive in the meantime wait their turn.
+    When the fit falls off, a new model with a new vocabulary is trained on the corpus as revised by the lines
+    so far. It starts from the topics in service, so their number and their order stay. Training runs beside
+    the query: batches are scored with the old model until the new one's folder is whole.
 
     Version 0 is the starting model, later ones lie in ``folder/models/<version>``. A batch ends with an
-    entry in ``folder/history``, from which the next batch takes its state.
+    entry in ``folder/history``, from which the next batch takes its state. So a training that was called for
+    and cut short starts again with the next batch.
     """
 
     def __init__(
@@ -127,27 +131,44 @@ class DriftStream(LineStream):
         super().__init__(model.spark, folder)
         self._corpus_lines = corpus_lines.select("line_id", "raw_line")
         self._stop_words = stop_words
-        self._stop_word_filter = StopWordFilter(stop_words)
         self._settings = settings
         self._policy = policy
         self._serving = (0, Scorer(model).ready())
+        self._trainer = ThreadPoolExecutor(max_workers=1)
+        self._training: Future | None = None
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
-        if files.exists(self.spark, self._entry_path(batch_id)):
-            return
+        if not files.exists(self.spark, self._entry_path(batch_id)):
+            self._score_and_assess(raw_lines, batch_id)
+        if self._training and self._training.done():
+            self.await_retraining()
+        wanted = self._watch_after(batch_id).version
+        if not self._training and not self._is_ready(wanted):
+            # The files are listed here, between batches, so training never sees a batch that is half written.
+            grown = revised_corpus(self._corpus_lines, self.appended("lines", LINE_SCHEMA))
+            self._training = self._trainer.submit(self._retrain, grown, self._scorer(wanted - 1).model, wanted)
+
+    def await_retraining(self) -> None:
+        """Wait for the training that is under way, if any, and raise its error. Call this before the session stops."""
+        try:
+            if training := self._training:
+                training.result()
+        finally:
+            self._training = None
+
+    def _score_and_assess(self, raw_lines: DataFrame, batch_id: int) -> None:
         before = self._watch_after(batch_id - 1) if batch_id else Watch()
+        version = before.version if self._is_ready(before.version) else before.version - 1
         batch_fit, *_ = run_together(
             self.spark,
-            lambda: self._score(raw_lines, batch_id, before.version),
+            lambda: self._score(raw_lines, batch_id, version),
             lambda: self.append("lines", raw_lines, batch_id),
             lambda: self.set_aside_invalid(raw_lines, batch_id),
         )
-        after = self._policy.after(before, batch_fit)
-        if after.version > before.version:
-            self._retrain(after.version)
+        after = self._policy.after(before, batch_fit) if version == before.version else before
         entry = {
             "batch": batch_id,
-            "model_version": before.version,
+            "model_version": version,
             "n_lines": batch_fit.n_lines,
             "n_terms": batch_fit.n_terms,
             "unknown_rate": batch_fit.unknown_rate,
@@ -175,25 +196,28 @@ class DriftStream(LineStream):
         version, baseline, recent = files.read_json(self.spark, self._entry_path(batch_id))["watch"]
         return Watch(version, Fit(*baseline), Fit(*recent))
 
+    def _model_path(self, version: int) -> str:
+        return f"{self.folder}/models/{version}"
+
+    def _is_ready(self, version: int) -> bool:
+        return version == 0 or is_model_folder(self.spark, self._model_path(version))
+
     def _scorer(self, version: int) -> Scorer:
         if self._serving[0] != version:
-            self._serving = (version, Scorer(load_model(self.spark, f"{self.folder}/models/{version}")))
+            self._serving = (version, Scorer(load_model(self.spark, self._model_path(version))))
         return self._serving[1]
 
     def _score(self, raw_lines: DataFrame, batch_id: int, version: int) -> Fit:
-        """Store a batch's mixtures. Stop words don't count as unknown."""
+        """Store a batch's mixtures, and sum up their fit."""
         scorer = self._scorer(version)
-        lines = self._stop_word_filter.transform(valid_lines(raw_lines))
-        texts = lines.select("line_id", "did", F.array_join("terms", " ").alias("content"))
-        scored = scorer.mixtures_with_fit(scorer.vectorize(texts, Tokenizer.SPACES))
+        scored = scorer.mixtures_with_fit(scorer.vectorize(valid_lines(raw_lines).select("line_id", "did", "content")))
         stored = self.append("mixtures", scored.withColumn("model_version", F.lit(version)), batch_id)
         sums = stored.agg(F.count("*"), F.sum("known_tokens"), F.sum("unknown_tokens"), F.sum("log_likelihood")).first()
         return Fit(*(value or 0 for value in sums))
 
-    def _retrain(self, version: int) -> None:
-        path = f"{self.folder}/models/{version}"
-        if is_model_folder(self.spark, path):
-            return
-        grown = self._corpus_lines.unionByName(self.appended("lines", LINE_SCHEMA).select("line_id", "raw_line"))
-        corpus = corpus_from_lines(grown, self._stop_words, self._settings.vocab_size)
-        save_model(fit(corpus, self._settings, start_from=self._scorer(version - 1).model).for_scoring(), path)
+    def _retrain(self, raw_lines: DataFrame, in_service: TopicModel, version: int) -> None:
+        self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", TRAINING_POOL)
+        corpus = corpus_from_lines(raw_lines, self._stop_words, self._settings.vocab_size)
+        model = fit(corpus, self._settings, start_from=in_service)
+        if not self._is_ready(version):
+            save_model(model.for_scoring(), self._model_path(version))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.sources.files import count_matches
+from topicloom.sources.files import publish_table
 from topicloom.streaming.line_stream import LineStream
 
 
@@ -33,10 +33,17 @@ def replay(lines: DataFrame, job: LineStream, deliveries: int) -> None:
         job.start(inbox).awaitTermination()
 
 
-def replay_unbroken(lines: DataFrame, job: LineStream, batches: int) -> None:
-    """Land all lines, oldest first, and let one run of the job work through them in about this many batches."""
+def replay_unbroken(lines: DataFrame, job: LineStream, deliveries: int, between: Callable[[], None]) -> None:
+    """Land the lines one delivery at a time while one run of the job goes on.
+
+    ``between`` is called when a delivery has been taken in, and stands for the time until the next.
+    """
     inbox = f"{job.folder}/inbox"
-    for delivery in split_by_arrival(lines, batches):
-        delivery.write.mode("append").parquet(inbox)
-    n_files = count_matches(job.spark, inbox, "part-*")
-    job.start(inbox, max_files_per_batch=math.ceil(n_files / batches)).awaitTermination()
+    query = job.start(f"{inbox}/*", every="100 milliseconds")
+    try:
+        for number, delivery in enumerate(split_by_arrival(lines, deliveries)):
+            publish_table(delivery, f"{job.folder}/landing/{number}", f"{inbox}/{number}")
+            query.processAllAvailable()
+            between()
+    finally:
+        query.stop()
