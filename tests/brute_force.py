@@ -47,6 +47,13 @@ def most_frequent(documents, size=None):
     return dict(sorted(total.items(), key=lambda entry: (-entry[1], entry[0]))[:size])
 
 
+def vocabulary_of_lines(lines, size):
+    fields = ((row["raw_line"] or "").split(" ") for row in sorted(lines, key=lambda row: row["line_no"]))
+    last = {parts[0]: parts[1] for parts in fields if len(parts) > 1 and parts[0]}
+    numbered = {term: int(index) for term, index in last.items() if re.fullmatch("[0-9]+", index)}
+    return {term: index for term, index in numbered.items() if index < size}
+
+
 def digamma(x):
     far = x + 40
     near = (1 / (x[..., None] + np.arange(40))).sum(axis=-1)
@@ -167,12 +174,9 @@ class Folder:
             [row for row in self.rows(table) if row["model_name"] == name]
             for table in ("saved_models", "model_terms", "vocab_lines")
         )
-        fields = ((row["raw_line"] or "").split(" ") for row in sorted(lines, key=lambda row: row["line_no"]))
-        last = {parts[0]: parts[1] for parts in fields if len(parts) > 1 and parts[0]}
-        numbered = {term: int(index) for term, index in last.items() if re.fullmatch("[0-9]+", index)}
         return Model(
             np.array([row["topic_counts"] for row in sorted(terms, key=lambda row: row["term_index"])]),
-            {term: index for term, index in numbered.items() if index < saved["vocab_size"]},
+            vocabulary_of_lines(lines, saved["vocab_size"]),
             *(saved[name] for name in ("doc_concentration", "topic_concentration", "iterations", "corpus_size")),
         )
 

@@ -46,6 +46,7 @@ SQL = {
     scoring.scoring_vectors: scoring_sql.SCORING_VECTORS,
     models.model_validation: models_sql.MODEL_VALIDATION,
     models.model_export_for_scoring: models_sql.EXPORTED_TERM_WEIGHTS,
+    models.export_mllib_model: models_sql.MLLIB_NUMBERS,
     models.topic_words: models_sql.TOPIC_WORDS,
     models.topic_listing: models_sql.TOPIC_LISTING,
     models.topic_coherence: models_sql.TOPIC_COHERENCE,

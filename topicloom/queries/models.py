@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import evaluation, mixtures, topics
 from topicloom.operators.scoring import Scorer
-from topicloom.plans.export import export_for_scoring
-from topicloom.runtime import new_run_folder, run_together
+from topicloom.plans.export import export_for_scoring, export_to_mllib
+from topicloom.runtime import new_run_folder, run_together, small_frame
+from topicloom.settings import EM
+from topicloom.sources import mllib_models as mllib
 from topicloom.sources import text_formats
 from topicloom.sources.files import replace_text, store_table
 from topicloom.sources.tables import CURRENT_MODEL, ONLINE_MODEL, PREVIOUS_MODEL, Tables
 
 BY_MODEL = ["model_name"]
+STORED_NUMBERS = "field string, row_id bigint, col_id bigint, stored_value double"
 
 
 def _top_words(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
@@ -27,6 +30,22 @@ def _training_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixtures.training_mixtures(Tables(spark, data_dir).model_docs())
 
 
+def _stored_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Every number of a ``spark.mllib`` model folder, by its field, row and column."""
+    metadata = mllib.read_metadata(spark, path)
+    settings = [(name, 0, 0, float(metadata[name])) for name in ("k", "vocabSize", "topicConcentration")]
+    settings += [("docConcentration", 0, topic, alpha) for topic, alpha in enumerate(metadata["docConcentration"])]
+    cells = {mllib.TOPICS: ("'topic'", "index", "posexplode(topic.values)")}
+    if metadata["class"] == mllib.CLASSES[EM]:
+        cells = {
+            mllib.TOTALS: ("'globalTopicTotals'", "0", "posexplode(globalTopicTotals.values)"),
+            mllib.NODES: ("'topicWeights'", "id", "posexplode(topicWeights.values)"),
+            mllib.EDGES: ("'tokenCounts'", "srcId", "dstId", "tokenCounts"),
+        }
+    tables = (mllib.read_part(spark, path, part).selectExpr(*columns) for part, columns in cells.items())
+    return reduce(DataFrame.union, tables, small_frame(spark, settings, STORED_NUMBERS))
+
+
 def model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved model is complete and fits its vocabulary text."""
     return Tables(spark, data_dir).catalog().validate()
@@ -46,6 +65,18 @@ def model_export_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.selectExpr("model_name", "int(term_id) AS term_index", "topic", "term", "weight")
 
 
+def export_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the current em and online models as spark.mllib does, and return every number in the written files."""
+    tables, folder = Tables(spark, data_dir), new_run_folder(spark, "export-mllib")
+
+    def export(name: str) -> DataFrame:
+        model = tables.current_model_with_documents() if name == CURRENT_MODEL else tables.model(name)
+        export_to_mllib(model, f"{folder}/{name}/model", f"{folder}/{name}/vocab")
+        return _stored_numbers(spark, f"{folder}/{name}/model").select(F.lit(name).alias("model_name"), "*")
+
+    return DataFrame.union(*run_together(spark, partial(export, CURRENT_MODEL), partial(export, ONLINE_MODEL)))
+
+
 def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 200 heaviest words of every topic of every saved model, as a table and as text."""
     folder = new_run_folder(spark, "topic-words")

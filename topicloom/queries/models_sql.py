@@ -157,3 +157,29 @@ TERM_TOPIC_ASSIGNMENTS = f"""
     SELECT did, term_index, n, first(topic ORDER BY p DESC, topic) AS topic, max(p) / sum(p) AS topic_share
     FROM ({JOINT_PROBABILITIES}) GROUP BY did, term_index, n
 """
+
+MLLIB_NUMBERS = """
+WITH exported AS (SELECT * FROM saved_models WHERE model_name IN ('em_current', 'online_current')),
+term_cells AS (
+    SELECT model_name, term_index, generate_subscripts(topic_counts, 1) - 1 AS topic, unnest(topic_counts) AS n
+    FROM model_terms
+),
+numbers(model_name, field, row_id, col_id, stored_value) AS (
+    SELECT model_name, 'topicConcentration', 0, 0, topic_concentration FROM exported
+    UNION ALL SELECT model_name, 'k', 0, 0, k FROM exported
+    UNION ALL SELECT model_name, 'vocabSize', 0, 0, vocab_size FROM exported
+    UNION ALL SELECT model_name, 'docConcentration', 0, unnest(range(k)), doc_concentration FROM exported
+    UNION ALL SELECT model_name, 'topic', topic, term_index, n FROM term_cells WHERE model_name = 'online_current'
+    UNION ALL
+    SELECT model_name, 'topicWeights', -1 - term_index, topic, n FROM term_cells WHERE model_name = 'em_current'
+    UNION ALL
+    SELECT model_name, 'globalTopicTotals', 0, topic, sum(n) FROM term_cells WHERE model_name = 'em_current'
+    GROUP BY model_name, topic
+    UNION ALL
+    SELECT 'em_current', 'topicWeights', did, generate_subscripts(topic_counts, 1) - 1, unnest(topic_counts)
+    FROM model_docs
+    UNION ALL SELECT 'em_current', 'tokenCounts', did, -1 - unnest(term_indices), unnest(term_counts) FROM model_docs
+)
+SELECT model_name, field, row_id::BIGINT AS row_id, col_id::BIGINT AS col_id, stored_value::DOUBLE AS stored_value
+FROM numbers
+"""
