@@ -39,12 +39,13 @@ def test_the_construction_equals_sorting_all_suffixes(work_dir, strings):
     suffixes = sorted((text[at:], no, at) for no, text in enumerate(strings) for at in range(len(text) + 1))
     texts = [b"", *(suffix for suffix, _, _ in suffixes)]
     assert order.starts.tolist() == [offsets[no] + at for _, no, at in suffixes]
+    assert order.strings.tolist() == [no for _, no, _ in suffixes]
     assert order.transform.tolist() == [strings[no][at - 1] if at else 0 for _, no, at in suffixes]
     assert order.common.tolist() == [len(os.path.commonprefix(texts[i : i + 2])[:5]) for i in range(len(suffixes))]
     assert not list(work_dir.iterdir())
 
 
-@pytest.mark.parametrize(("window", "collection_strings"), [(8, 2048), (16, 2048), (16, 3)])
+@pytest.mark.parametrize(("window", "collection_strings"), [(8, 2048), (16, 2048), (16, 3), (19, 2048)])
 def test_chance_repeats_in_a_small_alphabet(spark, window, collection_strings):
     draw = random.Random(window)
     alphabet = "abcé" if window == 8 else "aé"
@@ -77,4 +78,5 @@ def test_the_query_reports_the_sample(spark, sample_dir):
         (no, size := len((text or "").encode()), size - len(kept), len(spans), brute_force.sha256(kept))
         for (no, text), (spans, kept) in zip(rows, results, strict=True)
     ]
-    assert unordered(queries.repeated_passages(spark, sample_dir).drop("removed_spans").collect()) == unordered(expected)
+    report = queries.repeated_passages(spark, sample_dir).drop("removed_spans")
+    assert unordered(report.collect()) == unordered(expected)

@@ -56,12 +56,14 @@ def step_files(parent: str) -> Iterator[StepFiles]:
 class SuffixOrder(NamedTuple):
     """All suffixes of a collection in ascending order, the empty ones first. Equal ones go by their string."""
 
-    # The byte before each suffix; 0 before a whole string.
+    # The symbol before each suffix; 0 before a whole string.
     transform: np.ndarray
-    # The bytes that each suffix shares with the one before it, up to the cap.
+    # The symbols that each suffix shares with the one before it, up to the cap.
     common: np.ndarray
-    # Where each suffix starts in the collection's bytes.
+    # Where each suffix starts in the collection's symbols.
     starts: np.ndarray
+    # The number of each suffix's string.
+    strings: np.ndarray
 
 
 def _range_minima(values: np.ndarray, after: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -78,7 +80,7 @@ def _range_minima(values: np.ndarray, after: np.ndarray, last: np.ndarray) -> np
 def _extended_common(
     transform: np.ndarray, common: np.ndarray, by_symbol: np.ndarray, ranks: np.ndarray, cap: int
 ) -> np.ndarray:
-    """What the non-empty suffixes of these ranks share with the ones before: one byte more than their tails do."""
+    """What the non-empty suffixes of these ranks share with the ones before: one symbol more than their tails do."""
     tail, tail_before = by_symbol[ranks], by_symbol[ranks - 1]
     alike = np.flatnonzero((transform[tail] == transform[tail_before]) & (ranks > 0))
     shared = np.zeros(len(ranks), common.dtype)
@@ -91,7 +93,7 @@ def _insert_column(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Insert the next longer suffix of each of the ``strings``, whose longest so far stand in these ascending ``rows``.
 
-    ``before`` has the byte in front of each string's new suffix. Strings that it names for the first time begin
+    ``before`` has the symbol in front of each string's new suffix. Strings that it names for the first time begin
     with their empty suffix. Returns the new suffixes' rows, ascending, and their strings.
     """
     transform, common = files.take()
@@ -105,7 +107,7 @@ def _insert_column(
 
     old = np.ones(len(transform) + len(before), bool)
     old[rows] = False
-    longer_transform, longer_common = np.empty(len(old), np.uint8), np.zeros(len(old), common.dtype)
+    longer_transform, longer_common = np.empty(len(old), transform.dtype), np.zeros(len(old), common.dtype)
     longer_transform[old], longer_common[old] = transform, common
     longer_transform[rows] = before[strings]
     changed = np.concatenate([ranks, ranks[ranks + 1 < len(transform)] + 1])
@@ -114,18 +116,17 @@ def _insert_column(
     return rows, strings
 
 
-def _suffix_starts(transform: np.ndarray, whole_rows: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The suffix array, by walking the transform from each string's empty suffix to the whole string."""
-    symbols = transform.astype(np.uint16) + 1
-    symbols[whole_rows] = 0
-    one_longer = np.empty(len(symbols), np.int64)
-    one_longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
-    starts, rows = np.empty(len(symbols), np.int64), np.arange(len(ends))
+def _walk_back(transform: np.ndarray, whole_rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's string and length, by following the transform from the empty suffixes to the whole strings."""
+    inner = np.delete(np.arange(len(transform)), whole_rows)
+    one_longer, strings, suffix_lengths = np.zeros((3, len(transform)), np.int64)
+    one_longer[inner[np.argsort(transform[inner], kind="stable")]] = np.arange(len(lengths), len(transform))
+    rows = np.arange(len(lengths))
     for length in range(lengths[0] + 1):
         rows = rows[: np.count_nonzero(lengths >= length)]
-        starts[rows] = ends[: len(rows)] - length
+        strings[rows], suffix_lengths[rows] = np.arange(len(rows)), length
         rows = one_longer[rows]
-    return starts
+    return strings, suffix_lengths
 
 
 def sort_suffixes(data: np.ndarray, offsets: np.ndarray, cap: int, files: StepFiles) -> SuffixOrder:
@@ -133,10 +134,11 @@ def sort_suffixes(data: np.ndarray, offsets: np.ndarray, cap: int, files: StepFi
     longest_first = np.argsort(-np.diff(offsets), kind="stable")
     begins, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
     rows = strings = np.zeros(0, np.int64)
-    files.write(np.zeros(0, np.uint8), np.zeros(0, np.min_scalar_type(cap)))
+    files.write(np.zeros(0, data.dtype), np.zeros(0, np.min_scalar_type(cap)))
     for column in range(lengths[0], -1, -1):
         reaching = begins[: np.count_nonzero(lengths >= column)]
-        before = data[reaching + column - 1] if column else np.zeros(len(reaching), np.uint8)
+        before = data[reaching + column - 1] if column else np.zeros(len(reaching), data.dtype)
         rows, strings = _insert_column(files, rows, strings, before, cap)
     transform, common = files.take()
-    return SuffixOrder(transform, common, _suffix_starts(transform, rows, begins + lengths, lengths))
+    strings, suffix_lengths = _walk_back(transform, rows, lengths)
+    return SuffixOrder(transform, common, (begins + lengths)[strings] - suffix_lengths, longest_first[strings])

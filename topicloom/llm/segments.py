@@ -16,7 +16,9 @@ from topicloom.functions.blocks import Batches
 from topicloom.llm.batches import run_starts, scramble, utf8, words_at
 from topicloom.llm.documents import KEY
 
-SEGMENTS = "doc_no bigint, doc_tag bigint, start bigint, length bigint, anchor bigint, digest bigint, repeats bigint"
+# With ``padding`` bytes in front of it, a segment has its anchor at the start of a word.
+COLUMNS = [*KEY, "start", "length", "padding", "anchor", "digest", "repeats"]
+SEGMENTS = ", ".join(f"{name} bigint" for name in COLUMNS)
 WORD_BYTES = 8
 # Windows are handled so many at a time, and their places share a word with the hashes.
 PLACE_BITS = 20
@@ -60,7 +62,8 @@ def _cut_block(data: np.ndarray, offsets: np.ndarray, first: int, end: int, wind
     starts, owners, ends = np.stack([starts, owners, ends])[:, ends - starts >= window]
     contents = map(block.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
-    rows = [owners, first + starts - offsets[owners], ends - starts, hashes[anchor_places[starts]], digests]
+    padding, anchors = (starts - anchor_places[starts]) % WORD_BYTES, hashes[anchor_places[starts]]
+    rows = [owners, first + starts - offsets[owners], ends - starts, padding, anchors, digests]
     new = run_starts(owners, digests)
     return np.column_stack([*(column[new] for column in rows), np.diff(new, append=len(starts))])
 
@@ -71,5 +74,4 @@ def cut_into_segments(batches: Batches, window: int) -> Iterator[pa.RecordBatch]
         data, offsets = utf8(docs["text"])
         if blocks := [_cut_block(data, offsets, first, end, window) for first, end in _blocks(offsets, window)]:
             owners, *columns = np.ascontiguousarray(np.concatenate(blocks).T)
-            names = [*KEY, "start", "length", "anchor", "digest", "repeats"]
-            yield pa.record_batch([*(docs[name].take(owners) for name in KEY), *columns], names)
+            yield pa.record_batch([*(docs[name].take(owners) for name in KEY), *columns], COLUMNS)

@@ -2,8 +2,11 @@
 
 The column-wise construction suits many short strings, and no task could hold the suffixes of a corpus. So texts
 are cut into :mod:`segments`, and segments with equal anchors meet in one collection. A segment whose anchor occurs
-nowhere else can't repeat and stays out; equal segments enter once, with their number of copies. In a collection's
-suffix order, a window repeats if it is a common prefix with a neighbour or its segment has copies.
+nowhere else can't repeat and stays out, and of many equal segments two are enough.
+
+Equal windows lie alike around their anchors. So a symbol is a word of eight bytes, counted from the anchor, which
+takes an eighth of the steps over an eighth of the suffixes. A window that starts inside a word is the end of that
+word, which the transform holds, followed by a prefix of the word's suffix; results are exact to the byte.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from topicloom.errors import require
 from topicloom.functions.blocks import Batches
 from topicloom.llm.batches import groups, utf8
-from topicloom.llm.bwt import StepFiles, sort_suffixes, step_files
+from topicloom.llm.bwt import StepFiles, SuffixOrder, sort_suffixes, step_files
 from topicloom.llm.documents import KEY, attach, keyed, let, whole_text
 from topicloom.llm.segments import MAX_WINDOW_BYTES, SEGMENTS, WORD_BYTES, cut_into_segments
 from topicloom.llm.spans import between, merged
@@ -32,15 +35,52 @@ IDENTITY = ["anchor", "digest"]
 RUNS = "anchor bigint, digest bigint, run_start bigint, run_end bigint"
 
 
+def _as_words(data: np.ndarray, offsets: np.ndarray, paddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strings as words that sort like their bytes, filled up with zeros at both ends, and their offsets."""
+    lengths = np.diff(offsets)
+    n_words = -(-(paddings + lengths) // WORD_BYTES)
+    stretches = np.column_stack([paddings, lengths, n_words * WORD_BYTES - paddings - lengths])
+    padded = np.zeros(stretches.sum(), np.uint8)
+    padded[np.repeat(np.tile([False, True, False], len(lengths)), stretches.ravel())] = data
+    return padded.view(">u8").astype(np.uint64), np.append(0, np.cumsum(n_words))
+
+
+def _common_bytes(words: np.ndarray, suffixes: SuffixOrder, ends: np.ndarray) -> np.ndarray:
+    """Extend the common prefixes into the words at which neighbours part, unless a suffix ``ends`` there."""
+    common = suffixes.common.astype(np.int64)
+    own, other = suffixes.starts + common, np.roll(suffixes.starts, 1) + common
+    difference = words.take(own, mode="clip") ^ words.take(other, mode="clip")
+    equal_bytes = sum(difference < 256**n_bytes for n_bytes in range(WORD_BYTES))
+    return common * WORD_BYTES + equal_bytes * ((own < ends) & (other < np.roll(ends, 1)))
+
+
+def _repeated_windows(strings: pa.RecordBatch, window: int, files: StepFiles) -> np.ndarray:
+    """For each byte of the strings, whether the window that starts there also starts elsewhere in them."""
+    (data, offsets), paddings = utf8(strings["content"]), strings["padding"].to_numpy()
+    words, word_offsets = _as_words(data, offsets, paddings)
+    alphabet, symbols = np.unique(words, return_inverse=True)
+    symbols = symbols.astype(np.min_scalar_type(len(alphabet)))
+    suffixes = sort_suffixes(symbols, word_offsets, window // WORD_BYTES, files)
+    owners = suffixes.strings
+    common = _common_bytes(words, suffixes, word_offsets[owners + 1])
+    places = (suffixes.starts - word_offsets[owners]) * WORD_BYTES - paddings[owners]
+    last_places = np.diff(offsets)[owners] - window
+    repeated = np.zeros(len(data), bool)
+    for lead in range(WORD_BYTES):
+        rows = np.flatnonzero((places >= lead) & (places - lead <= last_places))
+        prefixes = np.cumsum(common < window - lead)[rows]
+        _, leads = np.unique(alphabet[suffixes.transform[rows]] & np.uint64(256**lead - 1), return_inverse=True)
+        _, contents, counts = np.unique(prefixes * len(rows) + leads, return_inverse=True, return_counts=True)
+        found = rows[counts[contents] > 1]
+        repeated[offsets[owners[found]] + places[found] - lead] = True
+    return repeated
+
+
 def _runs_in_collection(strings: pa.RecordBatch, window: int, files: StepFiles) -> pa.RecordBatch:
     """The ``RUNS`` of bytes that each string's consecutive repeated windows cover."""
-    data, offsets = utf8(strings["content"])
-    suffixes = sort_suffixes(data, offsets, window, files)
-    lengths = np.diff(offsets)
-    last_copied = np.where(strings["copies"].to_numpy() > 1, offsets[1:] - window, -1)
-    repeated = np.arange(len(data)) <= np.repeat(last_copied, lengths)
-    matching = np.flatnonzero(suffixes.common == window)
-    repeated[suffixes.starts[matching]] = repeated[suffixes.starts[matching - 1]] = True
+    _, offsets = utf8(strings["content"])
+    with_copies = pa.concat_batches([strings, strings.filter(strings["copies"].to_numpy() > 1)])
+    repeated = _repeated_windows(with_copies, window, files)[: offsets[-1]]
     starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     owners = np.searchsorted(offsets, starts, side="right") - 1
     runs = {"run_start": starts - offsets[owners], "run_end": ends - offsets[owners] + window - 1}
@@ -70,9 +110,10 @@ def _runs_of_single_windows(strings: DataFrame, window: int) -> DataFrame:
 
 def _distinct_strings(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct segment once, with its ``copies`` and its ``content`` as read from the first of them."""
-    first = F.min(F.struct(*KEY, "start", "length")).alias("first")
+    first = F.min(F.struct(*KEY, "start", "length", "padding")).alias("first")
     distinct = segments.groupBy(*IDENTITY).agg(F.sum("repeats").alias("copies"), first).select("*", "first.*")
-    wanted = distinct.groupBy(*KEY).agg(F.collect_list(F.struct(*IDENTITY, "copies", "start", "length")).alias("rows"))
+    rows = F.collect_list(F.struct(*IDENTITY, "copies", "start", "length", "padding")).alias("rows")
+    wanted = distinct.groupBy(*KEY).agg(rows)
 
     def filled(data: Column) -> Column:
         return F.transform("rows", lambda row: row.withField("content", data.substr(row.start + 1, row.length)))
@@ -124,5 +165,5 @@ def remove_repeated_passages(
     require(collection_strings > 0, "collection_strings must be positive")
     found = _repeated_spans(docs, window_bytes, collection_strings, work_dir or shared_folder(docs.sparkSession))
     spans = F.coalesce("removed_spans", F.array())
-    pieces = between(whole_text().cast("binary"), spans).cast("array<string>")
-    return attach(docs, found).withColumns({"removed_spans": spans, "kept_bytes": F.array_join(pieces, "").cast("binary")})
+    kept = F.array_join(between(whole_text().cast("binary"), spans).cast("array<string>"), "").cast("binary")
+    return attach(docs, found).withColumns({"removed_spans": spans, "kept_bytes": kept})
