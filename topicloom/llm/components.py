@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.llm.storage import stored
 from topicloom.runtime import checkpoint, store_and_measure
 
 
@@ -27,7 +28,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Paths halve in each step, links never multiply, and no task gathers the neighbours of a node.
     """
     ends = links.columns
-    links = checkpoint(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).distinct())
+    links = stored(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).distinct())
     while True:
         lowest = checkpoint(links.groupBy("node").agg(F.min("root").alias("low")))
         both = links.join(lowest, "node").join(lowest.toDF("root", "above"), "root", "left")
@@ -43,7 +44,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .groupBy("node", "root")
             .agg(F.max("moved").alias("moved"))
         )
-        step, figures = store_and_measure(step, checkpoint, n_moved=F.count_if("moved"))
+        # A written table has its real size, whereas a checkpoint would carry on an estimate that every join multiplies.
+        step, figures = store_and_measure(step, stored, n_moved=F.count_if("moved"))
         links = step.drop("moved")
         if not figures["n_moved"]:
             return links
