@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.samples import sample_rows, unordered
 from topicloom.llm import queries
-from topicloom.llm.mtree import MTree
+from topicloom.llm.mtree import MAX_SCORE, MTree
 from topicloom.llm.top_k import highest_inner_products, quantised
 from topicloom.runtime import small_frame
 
@@ -35,7 +35,7 @@ def test_the_tree_is_exact_and_skips_most_vectors(spread, scale):
 @pytest.mark.parametrize("part_rows", [40, 16_384])
 def test_shards_and_blocks_change_nothing(spark, part_rows):
     vectors = dict(enumerate([*clustered(300, 3).tolist(), *[[90] * 6] * 150, [0] * 6, [], [7, -7]]))
-    odd = [(None, [999] * 6), (600, None), (604, [1, None]), (608, [2**62] * 6), (0, vectors[0]), (4, [500] * 6)]
+    odd = [(None, [999] * 6), (600, None), (604, [1, None]), (0, vectors[0]), (4, [500] * 6)]
     table = small_frame(spark, [*vectors.items(), *odd], VECTORS).withColumns({"score": F.lit(1), "shard": F.lit("")})
     found = highest_inner_products(table, table.where("vec_id % 2 = 0 OR vec_id > 449"), 7, part_rows, part_rows)
     asked = {no: vector for no, vector in vectors.items() if no % 2 == 0 or no > 449}
@@ -49,6 +49,13 @@ def test_fewer_vectors_than_places(spark, n_rows):
     assert unordered(highest_inner_products(table, table, 20).collect()) == brute_force.top_k(vectors, vectors, 20)
 
 
+def test_huge_vectors_take_part_and_their_scores_stop_at_64_bits(spark):
+    vectors = {1: [2**40, 1], 2: [2**41, 0], 3: [-(2**42), 5], 4: [2**20 + 1, 1]}
+    table = small_frame(spark, vectors.items(), VECTORS)
+    expected = [(*row[:3], max(-MAX_SCORE, min(row[3], MAX_SCORE))) for row in brute_force.top_k(vectors, vectors, 3)]
+    assert unordered(highest_inner_products(table, table, 3).collect()) == expected
+
+
 def test_components_that_are_not_finite_become_null(spark):
     table = small_frame(spark, [([0.5, -0.001, math.nan, math.inf, -math.inf, None],)], "v array<float>")
     assert table.select(quantised(F.col("v"), 64)).first()[0] == [32, -1, None, None, None, None]

@@ -17,7 +17,9 @@ PAGE_ROWS = 128
 FAN_OUT = 16
 # Queries that lie close together walk the tree as a party of at most this many, so that a page is read once for all.
 PARTY_ROWS = 256
-NO_SCORE = -(2**63 - 1)
+# Scores beyond 64 bits are held at this or its negative.
+MAX_SCORE = 2**63 - 2
+NO_SCORE = -MAX_SCORE - 1
 # Below this, sums of products are exact in doubles.
 EXACT_IN_DOUBLES = 2.0**52
 ROUNDING_ROOM = 1e-6
@@ -45,9 +47,9 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_rows: int = PAGE_ROWS) -> None:
         self.ids, self.vectors, self.page_rows = ids, vectors, page_rows
-        squares = _squares(vectors.astype(np.float64))
-        self.square_length = squares.max()
-        self.points = np.column_stack([vectors, np.sqrt(self.square_length - squares)])
+        self.squares = _squares(vectors.astype(np.float64))
+        self.square_length = self.squares.max()
+        self.points = np.column_stack([vectors, np.sqrt(self.square_length - self.squares)])
         self.root = self._page(np.arange(len(ids)), np.zeros(len(ids)))
         # How many inner products the searches have needed.
         self.n_scored = 0
@@ -97,8 +99,7 @@ class _Search:
     def __init__(self, tree: MTree, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
         self.tree, self.ids, self.vectors, self.k = tree, ids, vectors, k
         self.points = np.column_stack([vectors, np.zeros(len(ids))])
-        self.square_sums = _squares(self.points) + tree.square_length
-        self.in_doubles = self.square_sums.max(initial=0) < EXACT_IN_DOUBLES
+        self.squares = _squares(self.points)
         self.best_ids = np.zeros((len(ids), k), np.int64)
         self.best_scores = np.full((len(ids), k), NO_SCORE)
         self.reach = np.full(len(ids), np.inf)
@@ -122,13 +123,15 @@ class _Search:
             for entry, to_router in zip(entries, distances, strict=True):
                 bounds = to_router - page.covering_radii[entry]
                 if (near := bounds <= self.reach[party]).any():
-                    heapq.heappush(queue, (bounds.min(), next(turns), page.children[entry], party[near], to_router[near]))
+                    visit = (page.children[entry], party[near], to_router[near])
+                    heapq.heappush(queue, (bounds.min(), next(turns), *visit))
 
     def _scores(self, party: np.ndarray, rows: np.ndarray) -> np.ndarray:
         self.tree.n_scored += len(party) * len(rows)
-        if self.in_doubles:
+        if self.squares[party].max() * self.tree.squares[rows].max() < EXACT_IN_DOUBLES**2:
             return (self.points[party] @ self.tree.points[rows].T).astype(np.int64)
-        return self.vectors[party] @ self.tree.vectors[rows].T
+        unbounded = self.vectors[party].astype(object) @ self.tree.vectors[rows].astype(object).T
+        return unbounded.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
 
     def _offer(self, party: np.ndarray, rows: np.ndarray) -> None:
         """Let the vectors of a leaf displace the worst of the queries' best."""
@@ -143,6 +146,6 @@ class _Search:
         order = np.lexsort((all_ids, -all_scores, owners))
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(self.k)]
         self.best_scores[changed], self.best_ids[changed] = all_scores[best], all_ids[best]
-        square_sums = self.square_sums[changed]
-        to_worst = np.sqrt(np.maximum(square_sums - 2.0 * self.best_scores[changed, -1], 0))
-        self.reach[changed] = to_worst + ROUNDING_ROOM * np.sqrt(square_sums)
+        square_sums, worst = self.squares[changed] + self.tree.square_length, self.best_scores[changed, -1]
+        to_worst = np.sqrt(np.maximum(square_sums - 2.0 * worst, 0)) + ROUNDING_ROOM * np.sqrt(square_sums)
+        self.reach[changed] = np.where(worst > -MAX_SCORE, to_worst, np.inf)

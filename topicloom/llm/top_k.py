@@ -25,10 +25,9 @@ def quantised(vector: Column, scale: int) -> Column:
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """One vector per id, of those whose inner products all fit 64 bits; a null component makes the sum null."""
-    square_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    """One whole vector per id, and their number."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    rows = rows.where(F.col("vec_id").isNotNull() & (square_length < 2.0**63))
+    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return stored_and_counted(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
@@ -58,7 +57,7 @@ def highest_inner_products(
     smaller id. Each block of about ``block_rows`` queries searches the tree of each shard of about ``shard_rows``
     vectors, so a task's memory is fixed and nothing is broadcast. Both are dealt by id: copies of a vector spread out.
 
-    Rows take no part if their id, vector or a component is null, or if the vector's squared length overflows 64 bits.
+    Rows take no part if their id, vector or a component is null. A score beyond 64 bits is held at their limit.
     Shorter vectors, the empty one too, count as filled up with zeros. Rows that share an id count once, with the
     smallest of their vectors. Other columns are ignored, and if either table is empty there are no rows.
     """
