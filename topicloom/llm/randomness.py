@@ -35,6 +35,8 @@ ERF_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.0614
 SMALLEST_P = 2.0**-128
 # For ranking, p-values are rounded up to a grid with so many steps per halving.
 GRID_STEPS = 16
+# A long token is taken apart so many symbols at a time.
+PIECE_CHARS = 4096
 
 
 def _two_sided(z: Column) -> Column:
@@ -70,16 +72,6 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
     return let(_chi_squared_z(statistic, degrees), lambda z: (1 - F.signum(z) * (1 - _two_sided(z))) / 2)
 
 
-def _runs(products: Column) -> Column:
-    """The runs test: by chance, half of all neighbours lie in different halves of the alphabet."""
-    changes = F.size(F.filter(products, lambda product: product < 0))
-    return _two_sided((2.0 * changes - F.size(products)) / F.sqrt(F.size(products)))
-
-
-def _serial_correlation(products: Column) -> Column:
-    return _two_sided(F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / F.sqrt(F.size(products)))
-
-
 def _neighbour_products(token: Column, alphabet: Column) -> Column:
     """The products of neighbouring symbols' places in the alphabet, scaled to mean 0 and variance 1."""
     k, n_pairs = F.octet_length(alphabet), F.octet_length(token) - 1
@@ -87,6 +79,23 @@ def _neighbour_products(token: Column, alphabet: Column) -> Column:
     return let(scores, lambda xs: F.zip_with(F.slice(xs, 1, n_pairs), F.slice(xs, 2, n_pairs), lambda a, b: a * b))
 
 
+def _neighbour_sums(token: Column, alphabet: Column) -> Column:
+    """The sums of the :func:`_neighbour_products` and of their signs. By chance, each addend has mean 0 and variance 1.
+
+    The first measures serial correlation. The second counts runs, which end where the alphabet's halves change.
+    """
+
+    def add_piece(sums: Column, products: Column) -> Column:
+        return F.aggregate(products, sums, lambda so_far, x: F.array(so_far[0] + x, so_far[1] + F.signum(x)))
+
+    def of_bytes(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(data) - 1, F.lit(PIECE_CHARS))
+        pieces = F.transform(starts, lambda start: data.substr(start, F.lit(PIECE_CHARS + 1)).cast("string"))
+        return F.aggregate(pieces, F.lit([0.0, 0.0]), lambda sums, x: add_piece(sums, _neighbour_products(x, alphabet)))
+
+    return let(token.cast("binary"), of_bytes)
+
+
 def _fisher(p_values: list[str]) -> Column:
     half = -reduce(add, (F.log(F.greatest(p, F.lit(SMALLEST_P))) for p in p_values))
     return let(half, lambda h: F.exp(-h) * reduce(add, (F.pow(h, i) / math.factorial(i) for i in range(len(p_values)))))
@@ -97,23 +106,24 @@ def with_test_results(tokens: DataFrame) -> DataFrame:
 
     Tokens that fit no encoding are left out.
     """
-    token, alphabet, products = F.col("token"), F.col("alphabet"), F.col("products")
+    token, alphabet, sums = F.col("token"), F.col("alphabet"), F.col("sums")
+    deviation = F.sqrt(F.octet_length(token) - 1)
     fits = (F.when(token.rlike(f"^[{re.escape(symbols)}]+$"), name) for name, symbols in ALPHABETS.items())
     alphabets = F.create_map(*(F.lit(text) for entry in ALPHABETS.items() for text in entry))
     tests = {
         "p_symbols": _symbol_uniformity(token, alphabet),
         "p_classes": _class_uniformity(token, alphabet),
-        "p_runs": _runs(products),
-        "p_serial": _serial_correlation(products),
+        "p_runs": _two_sided(sums[1] / deviation),
+        "p_serial": _two_sided(sums[0] / deviation),
     }
     return (
         tokens.withColumn("encoding", F.coalesce(*fits))
         .where(F.col("encoding").isNotNull())
         .withColumn("alphabet", alphabets[F.col("encoding")])
-        .withColumn("products", _neighbour_products(token, alphabet))
+        .withColumn("sums", _neighbour_sums(token, alphabet))
         .withColumns(tests)
         .withColumn("p_value", _fisher(list(tests)))
-        .drop("alphabet", "products")
+        .drop("alphabet", "sums")
     )
 
 
