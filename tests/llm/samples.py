@@ -19,7 +19,7 @@ ODD_ROWS = [
     (2**62, "😀 İstanbul ǅ K \x00  　 ẞ"),
 ]
 # Names that the operators use for working columns.
-CLASHING = "doc_no doc_tag DOC_NO_ record place node root start end kind token term count fingerprint source_name".split()
+CLASHING = "doc_no doc_tag DOC_NO_ record place node root start end kind token term count source_name".split()
 
 
 def prose(seed, n_words):

@@ -47,9 +47,10 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 @pytest.mark.parametrize(("slop", "n_found"), [(0, 1), (1, 2), (2, 4)])
 def test_proximity_allows_so_many_words_in_between(spark, slop, n_found):
-    texts = ["a red a fox", "so a red x a fox", "a x red a x fox", "a red a x x fox", "a x red x a x fox", "fox a red a"]
-    postings = build_postings(documents(spark, enumerate([*texts, "red a fox"])))
-    phrases = small_frame(spark, [(1, ["a", "red", "a", "fox"]), (2, ["a", "wolf"])], "phrase_id int, terms array<string>")
+    texts = ["a red a fox", "so a red x a fox", "a x red a x fox", "a red a x x fox", "a x red x a x fox"]
+    postings = build_postings(documents(spark, enumerate([*texts, "fox a red a", "red a fox"])))
+    wanted = [(1, ["a", "red", "a", "fox"]), (2, ["a", "wolf"])]
+    phrases = small_frame(spark, wanted, "phrase_id int, terms array<string>")
     found = find_phrases(postings, phrases, slop).select("doc_no", "start", "end").collect()
     assert unordered(found) == [(0, 0, 4), (1, 1, 6), (2, 0, 6), (3, 0, 6)][:n_found]
 
@@ -57,9 +58,10 @@ def test_proximity_allows_so_many_words_in_between(spark, slop, n_found):
 def test_the_query_reports_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     items = sample_rows(sample_dir, "benchmark", "item_id", "text")
+    results = brute_force.contamination([text for _, text in rows], items)
     expected = [
         (no, n_words, n_hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), n_hit > 0)
-        for (no, _), (n_words, n_hit, ids) in zip(rows, brute_force.contamination([r[1] for r in rows], items), strict=True)
+        for (no, _), (n_words, n_hit, ids) in zip(rows, results, strict=True)
     ]
     assert any(row[-1] for row in expected)
     assert unordered(queries.benchmark_overlap(spark, sample_dir).collect()) == unordered(expected)

@@ -35,7 +35,7 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
     rows = [(no, "".join(draw.choices(FRAGMENTS, k=draw.randrange(50)))) for no in range(5000)]
     rows += [*ODD_ROWS, (-5, "ä a@b.c 10.0.0.1 " * 30_000), (-6, "1 " * 200_000), (-7, "1.1.1." + "0" * 6000)]
     found = find_personal_data(documents(spark, rows)).collect()
-    spans = [(row.doc_id, [tuple(s) for s in row.personal_data if s.kind in brute_force.PERSONAL_DATA]) for row in found]
+    spans = [(no, [tuple(span) for span in own if span.kind in brute_force.PERSONAL_DATA]) for no, _, own in found]
     expected = [(no, brute_force.pattern_spans(text, brute_force.PERSONAL_DATA)) for no, text in rows]
     assert {kind for _, own in expected for kind, _, _ in own} == set(brute_force.PERSONAL_DATA)
     assert unordered(spans) == unordered(expected)

@@ -83,4 +83,5 @@ def test_the_query_predicts_the_held_out_sample(spark, sample_dir):
     scored = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]) > 0.95
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.95

@@ -44,7 +44,7 @@ class Term(NamedTuple):
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """Each row's place in the flattened table."""
-        bins = [np.searchsorted(axis, rows[:, feature]) for feature, axis in zip(self.features, self.edges, strict=True)]
+        bins = [np.searchsorted(axis, rows[:, own]) for own, axis in zip(self.features, self.edges, strict=True)]
         return np.ravel_multi_index(bins, self.table.shape)
 
 
@@ -101,7 +101,7 @@ def _next_tree(
 
 
 def _boost(
-    terms: Sequence[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, how: BoostingSettings
+    terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int, how: BoostingSettings
 ) -> None:
     """Add one tree to each term in turn, cycle after cycle. Updates the tables and ``log_odds`` in place."""
     placed = [(term, term.cells(rows)) for term in terms]

@@ -29,7 +29,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """``docs`` with ``n_words``, the ``hit_spans`` of word positions, their ``n_hit`` words and the sorted ``item_ids``.
+    """``docs`` with ``n_words``, the ``hit_spans`` of word positions, their ``n_hit`` words and sorted ``item_ids``.
 
     A window is ``window_words`` consecutive words of an item of ``benchmark`` (``item_id``, ``text``), or all of a
     shorter item. Words are compared with A-Z in lower case. Every word inside an occurrence of a window is hit.
@@ -51,6 +51,6 @@ def find_contamination(
     found = spans.join(items, KEY).select(*KEY, merged(F.col("spans")).alias("hit_spans"), "item_ids")
 
     counted = docs.withColumn("n_words", F.size(written_words(whole_text())).cast("bigint"))
-    listed = attach(counted, found).withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
+    never_null = {name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")}
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    return listed.withColumn("n_hit", n_hit)
+    return attach(counted, found).withColumns(never_null).withColumn("n_hit", n_hit)

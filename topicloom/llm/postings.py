@@ -88,7 +88,7 @@ def _outermost(direction: int) -> Column:
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Where ``phrases`` (a unique ``phrase_id`` and its ``terms``) occur: document key, ``start`` and exclusive ``end``.
+    """Where ``phrases`` (unique ``phrase_id``, ``terms``) occur: document key, ``start`` and exclusive ``end``.
 
     A match has the terms in order, with at most ``slop`` other words between them in all: 0 asks for the exact
     phrase. Around each occurrence of the rarest term, the tightest match is given. The long lists of common terms
@@ -100,7 +100,8 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     nearby = postings.join(lookup(anchors.select("doc_no").distinct()), "doc_no", "left_semi")
     candidate = [*KEY, "phrase_id", "n_terms", "anchor"]
     slots = anchors.join(lookup(plans), ["rarest", "second", "gap"]).select(*candidate, F.inline("slots"))
-    filled = slots.withColumn("position", _places(F.col("step"), slop)).join(nearby, [*KEY, "position", "term"], "left_semi")
+    probes = slots.withColumn("position", _places(F.col("step"), slop))
+    filled = probes.join(nearby, [*KEY, "position", "term"], "left_semi")
     hits = filled.groupBy(*candidate).agg(F.collect_list(F.struct("step", "position")).alias("hits"))
     first, last, n_steps = F.col("first"), F.col("last"), F.col("n_terms") - 1
     return (

@@ -54,4 +54,5 @@ def score_quality(docs: DataFrame, model: AdditiveModel, column: str = "score")
     scored as the empty text. Other columns pass through, but for one named like ``column``. An empty table gives
     no rows.
     """
-    return docs.withColumn(column, per_text(lambda texts: pa.array(model.probabilities(text_features(texts))), "double"))
+    score = per_text(lambda texts: pa.array(model.probabilities(text_features(texts))), "double")
+    return docs.withColumn(column, score)
