@@ -3,7 +3,7 @@
 Rewriting a huge table for every small delivery would cost far more than the delivery. So a delivery is
 written beside the earlier rows, and the table's merge rule is applied on reading and whenever the
 parts get many. Readers go by the newest commit file, which is written last: a merge that stops midway
-leaves the table as it was. A table has one writer at a time.
+leaves the table as it was. A table has one writer at a time. Its history is listed once and then followed by name.
 """
 
 from __future__ import annotations
@@ -51,11 +51,12 @@ class DeliveryTable:
         self._schema = schema
         self._merge = merge
         self._max_parts = max_parts
+        self._seen_version = files.count_matches(spark, f"{path}/commits", "*.json")
 
     def has(self, delivery: str) -> bool:
         """Whether a delivery of this name has been applied."""
         require(re.fullmatch(r"[\w-]+", delivery) is not None, f"{delivery!r} is no name of letters, digits and dashes")
-        return files.count_matches(self._spark, f"{self._path}/commits", f"*.{delivery}.json") > 0
+        return files.exists(self._spark, self._receipt(delivery)) or self._last_commit()["delivery"] == delivery
 
     def version(self) -> int:
         """The number of deliveries that have been applied."""
@@ -69,9 +70,11 @@ class DeliveryTable:
         parts = [*commit["parts"], self._write_part(rows)]
         if len(parts) > self._max_parts:
             parts = self._merge_newest(parts)
-        version = commit["version"] + 1
-        commit_file = f"{self._path}/commits/{version:010d}.{delivery}.json"
-        files.publish_json(self._spark, commit_file, {"version": version, "parts": parts})
+        # The newest commit names its own delivery; that one gets its receipt before a newer commit hides it.
+        if commit["delivery"] and not files.exists(self._spark, receipt := self._receipt(commit["delivery"])):
+            files.publish_json(self._spark, receipt, commit["version"])
+        commit = {"version": commit["version"] + 1, "delivery": delivery, "parts": parts}
+        files.publish_json(self._spark, self._commit_file(commit["version"]), commit)
         return True
 
     def read(self) -> DataFrame:
@@ -83,9 +86,18 @@ class DeliveryTable:
         """The folders behind :meth:`read`. A retention job may drop the others under ``parts``."""
         return self._folders(self._last_commit()["parts"])
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self._path}/commits/{version:010d}.json"
+
+    def _receipt(self, delivery: str) -> str:
+        return f"{self._path}/deliveries/{delivery}.json"
+
     def _last_commit(self) -> dict:
-        newest = files.last_match(self._spark, f"{self._path}/commits", "*.json")
-        return files.read_json(self._spark, newest) if newest else {"version": 0, "parts": []}
+        while files.exists(self._spark, self._commit_file(self._seen_version + 1)):
+            self._seen_version += 1
+        if not self._seen_version:
+            return {"version": 0, "delivery": None, "parts": []}
+        return files.read_json(self._spark, self._commit_file(self._seen_version))
 
     def _folders(self, parts: list[dict]) -> list[str]:
         return [f"{self._path}/parts/{part['name']}" for part in parts]

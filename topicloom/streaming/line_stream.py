@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -119,9 +119,12 @@ class LineStream(ABC):
         """Add rows to a table as the partition of their batch, which a repeat replaces, and return them as stored."""
         return files.store_table(rows, f"{self.folder}/{table}/batch={batch_id}")
 
-    def appended(self, table: str, schema: str) -> DataFrame:
-        """All rows that :meth:`append` has added to a table, with their ``batch``."""
-        return files.read_table(self.spark, f"{self.folder}/{table}", f"{schema}, batch bigint")
+    def appended(self, table: str, schema: str, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows that :meth:`append` has added to a table, with their ``batch``; given ``batches``, only theirs."""
+        path, schema = f"{self.folder}/{table}", f"{schema}, batch bigint"
+        if batches is None:
+            return files.read_table(self.spark, path, schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/batch={n}" for n in batches))
 
     def set_aside_invalid(self, raw_lines: DataFrame, batch_id: int) -> None:
         """Append a batch's invalid lines to the quarantine."""

@@ -37,6 +37,10 @@ class OnlineTrainingStream(LineStream):
         super().__init__(model.spark, folder)
         self._vectorizer = Vectorizer(model.vocabulary)
         self._first_model = replace(model, vocabulary=self._vectorizer.vocabulary)
+        manifest = files.last_match(self.spark, f"{folder}/models", f"*/{MANIFEST}")
+        self._closed_day = date.fromisoformat(manifest.split("/")[-2]) if manifest else None
+        # The batches that may hold an open day. Only the first look for them lists all batches.
+        self._open_batches: set[int] | None = None
 
     def process(self, raw_lines: DataFrame, batch_id: int) -> None:
         if not files.exists(self.spark, f"{self.folder}/vectors/batch={batch_id}/_SUCCESS"):
@@ -46,6 +50,8 @@ class OnlineTrainingStream(LineStream):
             lines = valid_lines(raw_lines).select(day.alias("day"), "content")
             vectors = self._vectorizer.transform(lines, Tokenizer.WHITESPACE).where(has_terms())
             files.replace_table(vectors, f"{self.folder}/vectors/batch={batch_id}", "day")
+        if self._open_batches is not None:
+            self._open_batches.add(batch_id)
         self._learn(self._open_days()[:-1])
 
     def close_last_day(self) -> TopicModel:
@@ -55,24 +61,27 @@ class OnlineTrainingStream(LineStream):
 
     def last_closed_day(self) -> date | None:
         """The last day that the saved model has learnt from."""
-        manifest = files.last_match(self.spark, f"{self.folder}/models", f"*/{MANIFEST}")
-        return date.fromisoformat(manifest.split("/")[-2]) if manifest else None
+        return self._closed_day
 
     def model(self) -> TopicModel:
         """The model after the last closed day."""
         closed = self.last_closed_day()
         return load_model(self.spark, f"{self.folder}/models/{closed}") if closed else self._first_model
 
+    def _open_vectors(self) -> DataFrame:
+        vectors = self.appended("vectors", VECTOR_SCHEMA, self._open_batches)
+        return vectors.where(F.col("day") > self._closed_day) if self._closed_day else vectors
+
     def _open_days(self) -> list[date]:
-        vectors = self.appended("vectors", VECTOR_SCHEMA)
-        if closed := self.last_closed_day():
-            vectors = vectors.where(F.col("day") > closed)
-        return sorted(row.day for row in vectors.select("day").distinct().collect())
+        still_open = self._open_vectors().select("batch", "day").distinct().collect()
+        self._open_batches = {row.batch for row in still_open}
+        return sorted({row.day for row in still_open})
 
     def _learn(self, days: list[date]) -> None:
         if not days:
             return
-        model, vectors = self.model(), self.appended("vectors", VECTOR_SCHEMA)
+        model, vectors = self.model(), self._open_vectors()
         for day in days:
             model = online_update(model, vectors.where(F.col("day") == day))
             save_model(model, f"{self.folder}/models/{day}")
+            self._closed_day = day
