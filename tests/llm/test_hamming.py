@@ -32,6 +32,15 @@ def test_tiles_find_every_close_pair_once_and_skip_far_ones():
     assert len(list(hamming.tile_pairs(np.sort(np.bitwise_count(fingerprints)), 2))) < n_tiles * (n_tiles + 1) / 2
 
 
+def test_the_join_in_memory_finds_every_close_pair_of_a_group_once():
+    draw = np.random.default_rng(2)
+    fingerprints = np.bitwise_and.reduce(draw.integers(0, 2**64, (4, 900), np.uint64))
+    group_nos = draw.integers(-1, 2, 900)
+    found = [sorted(pair) for run in hamming.pairs_in_groups(fingerprints, group_nos, 3) for pair in zip(*run)]
+    close = (np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= 3) & (group_nos[:, None] == group_nos)
+    assert found and sorted(found) == np.argwhere(np.triu(close, 1)).tolist()
+
+
 @settings(deadline=None)
 @given(st.sets(st.integers(0, 63), max_size=5), st.integers(0, 32))
 def test_close_fingerprints_agree_under_some_mask(differing, key_bits):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.errors import require
-from topicloom.llm.batches import groups
+from topicloom.llm.batches import groups, scramble
 from topicloom.llm.storage import lookup
 from topicloom.runtime import map_batches
 
@@ -25,6 +25,8 @@ BUCKET_ROWS = 4096
 LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 MAX_BYTE = 255
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of ``counts`` hashes, the bits that are set in over half of them. An empty run gives zero.
@@ -60,7 +62,7 @@ def tile_pairs(populations: np.ndarray, radius: int) -> Iterator[tuple[int, int]
         yield from ((left, right) for right in range(left, reach, TILE_ROWS))
 
 
-def close_pairs(fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(fingerprints: np.ndarray, radius: int) -> Pairs:
     """The positions of all pairs within ``radius`` bits, each pair once, one pair of tiles at a time."""
     fingerprints = fingerprints.view(np.uint64)
     populations = np.bitwise_count(fingerprints)
@@ -74,6 +76,30 @@ def close_pairs(fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndar
                 yield order[rows[once]], order[columns[once]]
 
 
+def pairs_in_groups(fingerprints: np.ndarray, group_nos: np.ndarray, radius: int) -> Pairs:
+    """The positions of all pairs of one group within ``radius`` bits, each pair once, by a pigeonhole join in memory.
+
+    Its blocks are interleaved, and so cut across the runs of bits that the groups already agree in.
+    """
+    fingerprints, row_bits = fingerprints.view(np.uint64), np.uint64(len(fingerprints).bit_length())
+    blocks = np.array([sum(1 << bit for bit in range(no, BITS, radius + 1)) for no in range(radius + 1)], np.uint64)
+    seeds, rows = scramble(group_nos.astype(np.uint64)), np.arange(len(fingerprints), dtype=np.uint64)
+    for block_no, block in enumerate(blocks):
+        entries = np.sort(scramble(seeds + (fingerprints & block)) >> row_bits << row_bits | rows)
+        keys = np.append(entries >> row_bits, ~np.uint64(0))
+        order = (entries - (keys[:-1] << row_bits)).view(np.int64)
+        ordered, firsts, ahead = fingerprints[order], np.flatnonzero(keys[1:] == keys[:-1]), 1
+        while len(firsts):
+            differences = ordered[firsts] ^ ordered[firsts + ahead]
+            close = np.flatnonzero(np.bitwise_count(differences) <= radius)
+            new = firsts[close[(differences[close, None] & blocks[:block_no]).all(axis=1)]]
+            left, right = order[new], order[new + ahead]
+            if (together := group_nos[left] == group_nos[right]).any():
+                yield left[together], right[together]
+            ahead += 1
+            firsts = firsts[keys[firsts + ahead] == keys[firsts]]
+
+
 def key_bits_for(n_fingerprints: int, bucket_rows: int) -> int:
     """The length of a key that deals evenly spread fingerprints into buckets of at most ``bucket_rows``."""
     require(bucket_rows > 0, "bucket_rows must be positive")
@@ -109,28 +135,31 @@ def join_buckets(
     carry: Sequence[str] = (),
     bucket_rows: int = BUCKET_ROWS,
     weight: Column | None = None,
+    min_rows: int = 1,
 ) -> DataFrame:
     """Join rows with those whose ``fingerprint`` agrees under their ``mask_no``, without making a row of each pair.
 
-    ``compare`` gets a bucket's ``mask_no``, ``fingerprint`` and columns to ``carry``. A crowded bucket is cut by
-    the rows' ``node`` into parts, and every two parts meet in a call of their own, in whichever task. So all
-    pairs meet, and a call gets about four times ``bucket_rows`` at most, counting each row by its ``weight``.
+    ``compare`` gets a bucket's ``mask_no``, ``fingerprint`` and columns to ``carry``, or as many buckets, each with
+    its own ``cell`` number, as give ``min_rows``. A crowded bucket is cut by the rows' ``node`` into parts, and every
+    two parts meet in a cell of their own, in whichever task. So all pairs meet, and a cell has about four times
+    ``bucket_rows`` at most, counting each row by its ``weight``.
     """
     bucket = F.col("fingerprint").bitwiseAND(F.array(*(F.lit(mask).cast("bigint") for mask in masks))[F.col("mask_no")])
     rows = rows.withColumn("bucket", bucket)
     n_parts = F.ceil(F.sum(F.lit(1) if weight is None else weight) / (2 * bucket_rows))
     crowded = lookup(rows.groupBy("mask_no", "bucket").agg(n_parts.alias("parts")).where(F.col("parts") > 1))
 
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)
-    meetings = F.transform(others, lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other))
-    meeting = F.explode_outer(F.when(F.col("parts").isNotNull(), meetings)).alias("meeting")
+    parts = F.col("parts")
+    part = F.pmod(F.xxhash64("node"), parts)
+    other = (part + F.col("step")) % parts
+    meeting = F.when(parts.isNotNull(), F.least(part, other) * parts + F.greatest(part, other)).alias("meeting")
     columns, cell = ["mask_no", "fingerprint", *carry], [F.col("mask_no"), bucket, F.col("meeting")]
     cells = (
         rows.join(crowded, ["mask_no", "bucket"], "left")
+        .withColumn("step", F.explode_outer(F.sequence(F.lit(1), parts - 1)))
         .select(*columns, meeting)
         .repartition(*cell)
         .select(*columns, F.xxhash64(*cell).alias("cell"))
         .sortWithinPartitions("cell")
     )
-    return map_batches(cells, lambda batches: filter(len, map(compare, groups(batches, "cell"))), schema)
+    return map_batches(cells, lambda batches: filter(len, map(compare, groups(batches, "cell", min_rows))), schema)

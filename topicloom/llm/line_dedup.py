@@ -25,7 +25,7 @@ from topicloom.llm.batches import chunks, scramble, utf8, words_at
 from topicloom.llm.components import smallest_reachable
 from topicloom.llm.documents import KEY, attach, keyed, let
 from topicloom.llm.edit_distance import within_edits
-from topicloom.llm.hamming import close_pairs, majority_bits
+from topicloom.llm.hamming import majority_bits, pairs_in_groups
 from topicloom.llm.storage import stored, stored_and_counted
 from topicloom.runtime import map_batches
 
@@ -34,6 +34,9 @@ MIN_SIMILARITY = 0.9
 GRAM_BYTES = 4
 # In a bucket of texts, a line counts as one more row for every so many bytes.
 BYTES_PER_ROW = 2048
+# Small buckets are joined several at a time.
+FINGERPRINTS_PER_CALL = 2**15
+LINES_PER_CALL = 512
 PLACE = [*KEY, "line_no"]
 NODE = "struct<doc_no: bigint, doc_tag: bigint, line_no: int>"
 LINES = "doc_no bigint, doc_tag bigint, line_no int, digest bigint, fingerprint bigint"
@@ -93,42 +96,36 @@ def _hash_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([_hash_chunk(docs[rows]) for rows in chunks(docs["text"])])
 
 
-def _first_met_here(differences: np.ndarray, bucket: pa.RecordBatch, masks: Sequence[int]) -> np.ndarray:
-    """Which pairs agree under no mask before the bucket's. The others are dealt with under the earlier mask."""
-    earlier = np.array(masks[: bucket["mask_no"][0].as_py()], np.int64)
-    return (differences[:, None] & earlier).all(axis=1)
-
-
-def _candidate_pairs(
-    bucket: pa.RecordBatch, masks: Sequence[int], max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    fingerprints = bucket["fingerprint"].to_numpy()
-    for left, right in close_pairs(fingerprints, max_distance):
-        here = _first_met_here(fingerprints[left] ^ fingerprints[right], bucket, masks)
+def _candidate_pairs(buckets: pa.RecordBatch, masks: Sequence[int], max_distance: int) -> hamming.Pairs:
+    """The close pairs within each bucket, but for those that already meet under an earlier mask."""
+    fingerprints, mask_nos, cells = (buckets[name].to_numpy() for name in ("fingerprint", "mask_no", "cell"))
+    for left, right in pairs_in_groups(fingerprints, cells, max_distance):
+        first_mask = ((fingerprints[left] ^ fingerprints[right])[:, None] & masks == 0).argmax(axis=1)
+        here = first_mask == mask_nos[left]
         yield left[here], right[here]
 
 
-def _with_partner(bucket: pa.RecordBatch, masks: Sequence[int], max_distance: int) -> pa.RecordBatch:
-    paired = np.zeros(len(bucket), bool)
-    for left, right in _candidate_pairs(bucket, masks, max_distance):
+def _with_partner(buckets: pa.RecordBatch, masks: Sequence[int], max_distance: int) -> pa.RecordBatch:
+    paired = np.zeros(len(buckets), bool)
+    for left, right in _candidate_pairs(buckets, masks, max_distance):
         paired[left] = paired[right] = True
-    return bucket.select(["mask_no", "fingerprint"]).filter(paired)
+    return buckets.select(["mask_no", "fingerprint"]).filter(paired)
 
 
 def _verified_links(
-    bucket: pa.RecordBatch, masks: Sequence[int], max_distance: int, min_similarity: float
+    buckets: pa.RecordBatch, masks: Sequence[int], max_distance: int, min_similarity: float
 ) -> pa.RecordBatch:
     """Fewer links than lines, which connect all that the similar pairs do. Connected lines aren't compared again."""
-    lines = normalise(bucket["line"]).tobytes().decode().split("\n")[:-1]
+    lines = normalise(buckets["line"]).tobytes().decode().split("\n")[:-1]
     lengths, roots = np.fromiter(map(len, lines), np.int64), np.arange(len(lines))
-    for left, right in _candidate_pairs(bucket, masks, max_distance):
+    for left, right in _candidate_pairs(buckets, masks, max_distance):
         limits = np.floor((1 - min_similarity) * np.maximum(lengths[left], lengths[right]) + 1e-9).astype(np.int64)
         possible = (roots[left] != roots[right]) & (np.abs(lengths[left] - lengths[right]) <= limits)
         for i, j, limit in np.column_stack([left, right, limits])[possible].tolist():
             if roots[i] != roots[j] and within_edits(lines[i], lines[j], limit):
                 roots[roots == roots[j]] = roots[i]
     linked = np.flatnonzero(roots != np.arange(len(lines)))
-    return pa.record_batch({"node": bucket["node"].take(linked), "other": bucket["node"].take(roots[linked])})
+    return pa.record_batch({"node": buckets["node"].take(linked), "other": buckets["node"].take(roots[linked])})
 
 
 def _lines_of_text() -> Column:
@@ -160,6 +157,7 @@ def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, b
         partial(_with_partner, masks=masks, max_distance=max_distance),
         "mask_no int, fingerprint bigint",
         bucket_rows=bucket_rows,
+        min_rows=FINGERPRINTS_PER_CALL,
     )
     paired = stored(paired.groupBy("fingerprint").agg(F.collect_set("mask_no").alias("mask_nos")))
     candidates = stored(_with_text(firsts.join(paired, "fingerprint"), texts))
@@ -171,6 +169,7 @@ def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, b
         carry=["node", "line"],
         bucket_rows=bucket_rows,
         weight=1 + F.octet_length("line") / BYTES_PER_ROW,
+        min_rows=LINES_PER_CALL,
     )
     exact_repeats = lines.select(*PLACE).join(firsts.select("node.*"), PLACE, "left_anti")
     return exact_repeats.unionByName(smallest_reachable(links).select("node.*"))
