@@ -49,3 +49,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links = step.drop("moved")
         if not figures["n_moved"]:
             return links
+
+
+def label_by_component(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with the smallest node that their ``node`` reaches as ``label``, and the ``links`` reduced to stars."""
+    roots = smallest_reachable(links)
+    labelled = rows.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    return labelled.drop("root"), roots.toDF(*links.columns)

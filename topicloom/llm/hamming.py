@@ -22,10 +22,18 @@ MAX_RADIUS = 12
 TILE_ROWS = 256
 # Keys are made long enough for buckets of this size. One that turns out over twice as large is cut into parts.
 BUCKET_ROWS = 4096
+# Up to so many parts, letting all of them meet is cheaper than a second pass.
+FEW_PARTS = 8
+# More rows than this with one key are a crowd, whose pairs are too many to list.
+CROWD_ROWS = 256
+BUCKET = ["mask_no", "bucket"]
 LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 MAX_BYTE = 255
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+# Takes rows and what has been found so far. Gives the rows with a ``label``, and findings to which no meeting of
+# two rows with the same label could add anything. A null label is equal to none.
+Settle = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -76,10 +84,13 @@ def close_pairs(fingerprints: np.ndarray, radius: int) -> Pairs:
                 yield order[rows[once]], order[columns[once]]
 
 
-def pairs_in_groups(fingerprints: np.ndarray, group_nos: np.ndarray, radius: int) -> Pairs:
+def pairs_in_groups(
+    fingerprints: np.ndarray, group_nos: np.ndarray, radius: int, set_aside: Callable[[np.ndarray], None] | None = None
+) -> Pairs:
     """The positions of all pairs of one group within ``radius`` bits, each pair once, by a pigeonhole join in memory.
 
     Its blocks are interleaved, and so cut across the runs of bits that the groups already agree in.
+    If there is ``set_aside``, it gets the positions of each crowd, and has to see to the pairs within it.
     """
     fingerprints, row_bits = fingerprints.view(np.uint64), np.uint64(len(fingerprints).bit_length())
     blocks = np.array([sum(1 << bit for bit in range(no, BITS, radius + 1)) for no in range(radius + 1)], np.uint64)
@@ -88,7 +99,13 @@ def pairs_in_groups(fingerprints: np.ndarray, group_nos: np.ndarray, radius: int
         entries = np.sort(scramble(seeds + (fingerprints & block)) >> row_bits << row_bits | rows)
         keys = np.append(entries >> row_bits, ~np.uint64(0))
         order = (entries - (keys[:-1] << row_bits)).view(np.int64)
-        ordered, firsts, ahead = fingerprints[order], np.flatnonzero(keys[1:] == keys[:-1]), 1
+        followed = keys[1:] == keys[:-1]
+        if set_aside:
+            for key in np.unique(keys[CROWD_ROWS:][keys[CROWD_ROWS:] == keys[:-CROWD_ROWS]]):
+                crowd = slice(np.searchsorted(keys, key), np.searchsorted(keys, key, side="right"))
+                followed[crowd] = False
+                set_aside(order[crowd])
+        ordered, firsts, ahead = fingerprints[order], np.flatnonzero(followed), 1
         while len(firsts):
             differences = ordered[firsts] ^ ordered[firsts + ahead]
             close = np.flatnonzero(np.bitwise_count(differences) <= radius)
@@ -100,6 +117,25 @@ def pairs_in_groups(fingerprints: np.ndarray, group_nos: np.ndarray, radius: int
             firsts = firsts[keys[firsts + ahead] == keys[firsts]]
 
 
+def pairs_across_labels(fingerprints: np.ndarray, crowd: np.ndarray, labels: np.ndarray, radius: int) -> Pairs:
+    """The close pairs of a ``crowd`` of positions whose ``labels`` differ, as the caller goes on merging those.
+
+    Rows take their turn from the crowd's centre outwards. One that has joined the first row's class by then needs
+    none, since every row outside that class looks at the whole crowd. A pair that stays apart may come twice.
+    """
+    fingerprints = fingerprints.view(np.uint64)
+    centre = majority_bits(fingerprints[crowd], np.array([len(crowd)]))
+    crowd = crowd[np.argsort(np.bitwise_count(fingerprints[crowd] ^ centre), kind="stable")]
+    ordered, first = fingerprints[crowd], crowd[0]
+    for row in [first, *crowd[labels[crowd] != labels[first]]]:
+        if row != first and labels[row] == labels[first]:
+            continue
+        close, n_offered = crowd[np.bitwise_count(ordered ^ fingerprints[row]) <= radius], 1
+        while len(close := close[labels[close] != labels[row]]):
+            offered, close, n_offered = close[:n_offered], close[n_offered:], 4 * n_offered
+            yield np.full(len(offered), row), offered
+
+
 def key_bits_for(n_fingerprints: int, bucket_rows: int) -> int:
     """The length of a key that deals evenly spread fingerprints into buckets of at most ``bucket_rows``."""
     require(bucket_rows > 0, "bucket_rows must be positive")
@@ -126,6 +162,42 @@ def under_every_mask(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
     return rows.withColumn("mask_no", F.explode(F.lit(list(range(len(masks))))))
 
 
+def _meetings(rows: DataFrame, partners: Column) -> DataFrame:
+    """Each row once per ``meeting`` of its ``part`` with one of these others; in an uncut bucket, once with none."""
+    ends = ["part", "partner"]
+    rows = rows.withColumn("partner", F.explode_outer(F.array_remove(partners, F.col("part"))))
+    return rows.withColumn("meeting", F.least(*ends) * F.col("parts") + F.greatest(*ends))
+
+
+def _first_meetings(rows: DataFrame, crowded: DataFrame, in_ring: Column) -> DataFrame:
+    """Every part of a ``crowded`` bucket meets all others, or just the two beside it where the parts are in a ring."""
+    part, parts = F.col("part"), F.col("parts")
+    beside = F.array(F.pmod(part - 1, parts), F.pmod(part + 1, parts))
+    dealt = rows.join(crowded, BUCKET, "left").withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    return _meetings(dealt, F.when(in_ring, beside).otherwise(F.sequence(F.lit(0), parts - 1)))
+
+
+def _remaining_meetings(rows: DataFrame, part_rows: int) -> DataFrame:
+    """All rows of a bucket meet, except that those with its commonest ``label`` don't meet one another.
+
+    They fill the bucket's last parts, which meet only the ``open_parts`` before them.
+    """
+    sizes = rows.groupBy(*BUCKET, "label").agg(F.sum("weight").alias("size"))
+    commonest = F.max(F.when(F.col("label").isNotNull(), F.struct("size", "label")))
+    settled_size = F.zeroifnull(commonest["size"])
+    n_open = F.ceil((F.sum("size") - settled_size) / part_rows)
+    cuts = sizes.groupBy(*BUCKET).agg(
+        commonest["label"].alias("settled_label"),
+        n_open.alias("open_parts"),
+        (n_open + F.ceil(settled_size / part_rows)).alias("parts"),
+    )
+    parts, open_parts, lot = F.col("parts"), F.col("open_parts"), F.xxhash64("node")
+    settled = F.col("label") == F.col("settled_label")
+    part = F.when(settled, open_parts + F.pmod(lot, parts - open_parts)).otherwise(F.pmod(lot, open_parts))
+    dealt = rows.join(lookup(cuts.where(open_parts > 0)), BUCKET).withColumn("part", part)
+    return _meetings(dealt, F.sequence(F.lit(0), F.when(settled, open_parts).otherwise(parts) - 1))
+
+
 def join_buckets(
     rows: DataFrame,
     masks: Sequence[int],
@@ -136,6 +208,7 @@ def join_buckets(
     bucket_rows: int = BUCKET_ROWS,
     weight: Column | None = None,
     min_rows: int = 1,
+    settle: Settle | None = None,
 ) -> DataFrame:
     """Join rows with those whose ``fingerprint`` agrees under their ``mask_no``, without making a row of each pair.
 
@@ -143,23 +216,26 @@ def join_buckets(
     its own ``cell`` number, as give ``min_rows``. A crowded bucket is cut by the rows' ``node`` into parts, and every
     two parts meet in a cell of their own, in whichever task. So all pairs meet, and a cell has about four times
     ``bucket_rows`` at most, counting each row by its ``weight``.
+
+    That is quadratic in a bucket's parts, which ``settle`` spares a huge group of near copies. Beyond ``FEW_PARTS``,
+    the parts first meet only their neighbours in a ring. ``settle`` labels the rows by the outcome, and the largest
+    class then meets only the rows outside it.
     """
     bucket = F.col("fingerprint").bitwiseAND(F.array(*(F.lit(mask).cast("bigint") for mask in masks))[F.col("mask_no")])
-    rows = rows.withColumn("bucket", bucket)
-    n_parts = F.ceil(F.sum(F.lit(1) if weight is None else weight) / (2 * bucket_rows))
-    crowded = lookup(rows.groupBy("mask_no", "bucket").agg(n_parts.alias("parts")).where(F.col("parts") > 1))
-
-    parts = F.col("parts")
-    part = F.pmod(F.xxhash64("node"), parts)
-    other = (part + F.col("step")) % parts
-    meeting = F.when(parts.isNotNull(), F.least(part, other) * parts + F.greatest(part, other)).alias("meeting")
     columns, cell = ["mask_no", "fingerprint", *carry], [F.col("mask_no"), bucket, F.col("meeting")]
-    cells = (
-        rows.join(crowded, ["mask_no", "bucket"], "left")
-        .withColumn("step", F.explode_outer(F.sequence(F.lit(1), parts - 1)))
-        .select(*columns, meeting)
-        .repartition(*cell)
-        .select(*columns, F.xxhash64(*cell).alias("cell"))
-        .sortWithinPartitions("cell")
-    )
-    return map_batches(cells, lambda batches: filter(len, map(compare, groups(batches, "cell", min_rows))), schema)
+
+    def compared(meetings: DataFrame) -> DataFrame:
+        cells = meetings.select(*columns, "meeting").repartition(*cell)
+        cells = cells.select(*columns, F.xxhash64(*cell).alias("cell")).sortWithinPartitions("cell")
+        return map_batches(cells, lambda batches: filter(len, map(compare, groups(batches, "cell", min_rows))), schema)
+
+    rows = rows.withColumns({"bucket": bucket, "weight": F.lit(1) if weight is None else weight})
+    part_rows = 2 * bucket_rows
+    sizes = rows.groupBy(*BUCKET).agg(F.ceil(F.sum("weight") / part_rows).alias("parts"))
+    crowded = lookup(sizes.where(F.col("parts") > 1))
+    in_ring = F.col("parts") > FEW_PARTS if settle else F.lit(False)
+    found, unfinished = compared(_first_meetings(rows, crowded, in_ring)), crowded.where(in_ring)
+    if unfinished.isEmpty():
+        return found
+    labelled, found = settle(rows.join(unfinished, BUCKET, "left_semi"), found)
+    return found.unionByName(compared(_remaining_meetings(labelled, part_rows)))

@@ -22,11 +22,11 @@ from topicloom.errors import require
 from topicloom.functions.blocks import Batches
 from topicloom.llm import hamming
 from topicloom.llm.batches import chunks, scramble, utf8, words_at
-from topicloom.llm.components import smallest_reachable
+from topicloom.llm.components import label_by_component, smallest_reachable
 from topicloom.llm.documents import KEY, attach, keyed, let
 from topicloom.llm.edit_distance import within_edits
-from topicloom.llm.hamming import majority_bits, pairs_in_groups
-from topicloom.llm.storage import stored, stored_and_counted
+from topicloom.llm.hamming import majority_bits, pairs_across_labels, pairs_in_groups
+from topicloom.llm.storage import lookup, stored, stored_and_counted
 from topicloom.runtime import map_batches
 
 MAX_DISTANCE = 5
@@ -37,6 +37,8 @@ BYTES_PER_ROW = 2048
 # Small buckets are joined several at a time.
 FINGERPRINTS_PER_CALL = 2**15
 LINES_PER_CALL = 512
+# The label that all rows with a partner share.
+PAIRED = -1
 PLACE = [*KEY, "line_no"]
 NODE = "struct<doc_no: bigint, doc_tag: bigint, line_no: int>"
 LINES = "doc_no bigint, doc_tag bigint, line_no int, digest bigint, fingerprint bigint"
@@ -96,20 +98,33 @@ def _hash_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([_hash_chunk(docs[rows]) for rows in chunks(docs["text"])])
 
 
-def _candidate_pairs(buckets: pa.RecordBatch, masks: Sequence[int], max_distance: int) -> hamming.Pairs:
-    """The close pairs within each bucket, but for those that already meet under an earlier mask."""
+def _candidate_pairs(
+    buckets: pa.RecordBatch, labels: np.ndarray, masks: Sequence[int], max_distance: int
+) -> hamming.Pairs:
+    """The close pairs within each bucket. It may skip those that meet under an earlier mask or share a label."""
     fingerprints, mask_nos, cells = (buckets[name].to_numpy() for name in ("fingerprint", "mask_no", "cell"))
-    for left, right in pairs_in_groups(fingerprints, cells, max_distance):
+    crowds: list[np.ndarray] = []
+    for left, right in pairs_in_groups(fingerprints, cells, max_distance, set_aside=crowds.append):
         first_mask = ((fingerprints[left] ^ fingerprints[right])[:, None] & masks == 0).argmax(axis=1)
         here = first_mask == mask_nos[left]
         yield left[here], right[here]
+    for crowd in crowds:
+        yield from pairs_across_labels(fingerprints, crowd, labels, max_distance)
 
 
 def _with_partner(buckets: pa.RecordBatch, masks: Sequence[int], max_distance: int) -> pa.RecordBatch:
-    paired = np.zeros(len(buckets), bool)
-    for left, right in _candidate_pairs(buckets, masks, max_distance):
-        paired[left] = paired[right] = True
-    return buckets.select(["mask_no", "fingerprint"]).filter(paired)
+    labels = np.arange(len(buckets))
+    for left, right in _candidate_pairs(buckets, labels, masks, max_distance):
+        labels[left] = labels[right] = PAIRED
+    return buckets.select(["mask_no", "fingerprint"]).filter(labels == PAIRED)
+
+
+def _label_paired(rows: DataFrame, paired: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A line that has a partner anywhere is fetched anyway, so it goes on in these rows' buckets without a search."""
+    paired = stored(paired)
+    labels = paired.select("fingerprint", F.lit(True).alias("label")).distinct()
+    labelled = rows.join(lookup(labels), "fingerprint", "left")
+    return labelled, paired.unionByName(labelled.where("label").select(*paired.columns))
 
 
 def _verified_links(
@@ -118,7 +133,7 @@ def _verified_links(
     """Fewer links than lines, which connect all that the similar pairs do. Connected lines aren't compared again."""
     lines = normalise(buckets["line"]).tobytes().decode().split("\n")[:-1]
     lengths, roots = np.fromiter(map(len, lines), np.int64), np.arange(len(lines))
-    for left, right in _candidate_pairs(buckets, masks, max_distance):
+    for left, right in _candidate_pairs(buckets, roots, masks, max_distance):
         limits = np.floor((1 - min_similarity) * np.maximum(lengths[left], lengths[right]) + 1e-9).astype(np.int64)
         possible = (roots[left] != roots[right]) & (np.abs(lengths[left] - lengths[right]) <= limits)
         for i, j, limit in np.column_stack([left, right, limits])[possible].tolist():
@@ -158,6 +173,7 @@ def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, b
         "mask_no int, fingerprint bigint",
         bucket_rows=bucket_rows,
         min_rows=FINGERPRINTS_PER_CALL,
+        settle=_label_paired,
     )
     paired = stored(paired.groupBy("fingerprint").agg(F.collect_set("mask_no").alias("mask_nos")))
     candidates = stored(_with_text(firsts.join(paired, "fingerprint"), texts))
@@ -170,6 +186,7 @@ def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, b
         bucket_rows=bucket_rows,
         weight=1 + F.octet_length("line") / BYTES_PER_ROW,
         min_rows=LINES_PER_CALL,
+        settle=label_by_component,
     )
     exact_repeats = lines.select(*PLACE).join(firsts.select("node.*"), PLACE, "left_anti")
     return exact_repeats.unionByName(smallest_reachable(links).select("node.*"))

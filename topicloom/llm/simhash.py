@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topicloom.errors import require
 from topicloom.llm import hamming
 from topicloom.llm.batches import per_text
-from topicloom.llm.components import smallest_reachable, unite
+from topicloom.llm.components import label_by_component, smallest_reachable, unite
 from topicloom.llm.documents import KEY, LAST_DOC_NO, keyed, one_row_each
 from topicloom.llm.hamming import close_pairs, majority_bits
 from topicloom.llm.storage import stored, stored_and_counted
@@ -65,6 +65,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows:
         f"node {NODE}, other {NODE}",
         carry=["node"],
         bucket_rows=bucket_rows,
+        settle=label_by_component,
     )
     grouped = distinct.join(smallest_reachable(links), "node", "left")
     return prints, grouped.select("fingerprint", F.coalesce("root", "node").alias("first"))
