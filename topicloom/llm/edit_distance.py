@@ -5,6 +5,8 @@ from __future__ import annotations
 # After a difference, the quick alignment looks for so many equal characters, at most so far ahead.
 RESYNC_CHARS = 8
 RESYNC_REACH = 64
+# The exact alignment moves its band of rows on after so many characters.
+STRIP_CHARS = 256
 
 
 def _common_length(left: str, i: int, right: str, j: int) -> int:
@@ -36,26 +38,43 @@ def _aligns_quickly(left: str, right: str, limit: int) -> bool:
 
 
 def _aligns_exactly(longer: str, shorter: str, limit: int) -> bool:
-    """The bit-parallel table of Myers (1999), given up once the diagonal through its last cell passes ``limit``."""
+    """The bit-parallel table of Myers (1999), given up once the diagonal through its last cell passes ``limit``.
+
+    Only the band of rows that an alignment within ``limit`` can reach is held (Ukkonen, 1985).
+    """
+    surplus = distance = len(longer) - len(shorter)
+    slack = (limit - surplus) // 2
     places: dict[str, int] = {}
-    for place, char in enumerate(longer):
-        places[char] = places.get(char, 0) | 1 << place
-    all_rows = (1 << len(longer)) - 1
-    rises, falls, distance = all_rows, 0, len(longer) - len(shorter)
-    for row, char in enumerate(shorter, distance):
-        equal = places.get(char, 0)
-        free = (((equal & rises) + rises) ^ rises) | equal | falls
-        distance += not free >> row & 1
-        if distance > limit:
-            return False
-        gains = (falls | ~(free | rises)) << 1 | 1
-        rises, falls = ((free & rises) << 1 | ~(free | gains)) & all_rows, free & gains & all_rows
+    rises = falls = top = bottom = 0
+    for first in range(0, len(shorter), STRIP_CHARS):
+        n_dropped, added = max(first - slack, 0) - top, longer[bottom : first + STRIP_CHARS + surplus + slack]
+        top, bottom, n_kept = top + n_dropped, bottom + len(added), bottom - top - n_dropped
+        places = {char: kept for char, bits in places.items() if (kept := bits >> n_dropped)}
+        for place, char in enumerate(added, n_kept):
+            places[char] = places.get(char, 0) | 1 << place
+        all_rows = (1 << (bottom - top)) - 1
+        rises, falls = rises >> n_dropped | all_rows >> n_kept << n_kept, falls >> n_dropped
+        for row, char in enumerate(shorter[first : first + STRIP_CHARS], first + surplus - top):
+            equal = places.get(char, 0)
+            free = (((equal & rises) + rises) ^ rises) | equal | falls
+            distance += not free >> row & 1
+            if distance > limit:
+                return False
+            gains = (falls | (free | rises) ^ all_rows) << 1 | 1
+            rises, falls = ((free & rises) << 1 | (free | gains) ^ all_rows) & all_rows, free & gains & all_rows
     return True
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``."""
+    """Whether the Levenshtein distance is at most ``limit``. Narrow bands come first, which settle long near copies."""
     shorter, longer = sorted((left, right), key=len)
     if len(longer) - len(shorter) > limit:
         return False
-    return _aligns_quickly(longer, shorter, limit) or _aligns_exactly(longer, shorter, limit)
+    if _aligns_quickly(longer, shorter, limit):
+        return True
+    narrow = len(longer) - len(shorter) + STRIP_CHARS
+    while 4 * narrow <= limit:
+        if _aligns_exactly(longer, shorter, narrow):
+            return True
+        narrow *= 4
+    return _aligns_exactly(longer, shorter, limit)
