@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.documents import let
 
 FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
+UTF32_BYTES = 4
 
 
 def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
@@ -33,16 +34,29 @@ def merged(spans: Column) -> Column:
     return let(F.struct(F.sort_array(spans.start).alias("starts"), F.sort_array(spans.end).alias("ends")), runs)
 
 
-def between(content: Column, runs: Column) -> Column:
-    """The pieces of a text or of bytes before, between and after ordered runs that don't overlap."""
+def spliced(data: Column, runs: Column, filler: bytes = b"") -> Column:
+    """The bytes with ``filler`` in place of each of some ordered runs that don't overlap."""
 
     def pieces(whole: Column) -> Column:
         starts, ends = F.array_prepend(runs.end, 0), F.concat(runs.start, F.array(F.length(whole)))
         return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start))
 
-    return let(content, pieces)
+    # Only strings can be joined, and the casts leave their bytes as they are.
+    joined = F.call_function("array_join", let(data, pieces).cast("array<string>"), F.lit(filler).cast("string"))
+    return joined.cast("binary")
 
 
 def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with one ``mark`` in place of every run that the spans cover. Null stays null."""
-    return F.when(text.isNotNull(), F.array_join(let(merged(spans), lambda runs: between(text, runs)), mark))
+    """The text with one ``mark`` in place of every run that the spans cover. Null stays null.
+
+    It is cut as UTF-32, since finding a code point in UTF-8 would take a walk from the text's start for every span.
+    A blank in front keeps a leading U+FEFF from being read as a byte order mark.
+    """
+
+    def in_bytes(run: Column) -> Column:
+        return F.struct(*(((run[edge] + 1) * UTF32_BYTES).alias(edge) for edge in ("start", "end")))
+
+    data = F.encode(F.concat(F.lit(" "), F.make_valid_utf8(text)), "UTF-32")
+    masked = let(F.transform(merged(spans), in_bytes), lambda runs: spliced(data, runs, mark.encode("utf-32-be")))
+    has_spans = text.isNotNull() & (F.size(spans) > 0)
+    return F.when(has_spans, F.substr(F.decode(masked, "UTF-32"), F.lit(2))).otherwise(text)

@@ -25,7 +25,7 @@ from topicloom.llm.batches import groups, utf8
 from topicloom.llm.bwt import StepFiles, SuffixOrder, sort_suffixes, step_files
 from topicloom.llm.documents import KEY, attach, keyed, let, whole_text
 from topicloom.llm.segments import MAX_WINDOW_BYTES, SEGMENTS, WORD_BYTES, cut_into_segments
-from topicloom.llm.spans import between, merged
+from topicloom.llm.spans import merged, spliced
 from topicloom.llm.storage import lookup, stored
 from topicloom.runtime import map_batches, shared_folder
 
@@ -165,5 +165,5 @@ def remove_repeated_passages(
     require(collection_strings > 0, "collection_strings must be positive")
     found = _repeated_spans(docs, window_bytes, collection_strings, work_dir or shared_folder(docs.sparkSession))
     spans = F.coalesce("removed_spans", F.array())
-    kept = F.array_join(between(whole_text().cast("binary"), spans).cast("array<string>"), "").cast("binary")
+    kept = spliced(whole_text().cast("binary"), spans)
     return attach(docs, found).withColumns({"removed_spans": spans, "kept_bytes": kept})
