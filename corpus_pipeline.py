@@ -7,19 +7,25 @@ texts of any length, and gives no rows for no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.cli.common import run_command, session
 from topicloom.llm.decontamination import find_contamination
 from topicloom.llm.line_dedup import remove_repeated_lines
 from topicloom.llm.mixing import mix_sources, repeating_weights
 from topicloom.llm.quality import score_quality
 from topicloom.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_model, read_table
 from topicloom.llm.simhash import drop_near_duplicates
-from topicloom.llm.storage import stored
-from topicloom.sources.parallelism import spread
+from topicloom.llm.stages import run_stages
+from topicloom.runtime import new_run_folder
 
 COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+# What the stages read besides the documents.
+TABLES = ("labels", "benchmark")
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -76,7 +82,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, spread(docs), sf_dir))
-    return docs
+    reports = run_stages(spark, STAGES, sf_dir, new_run_folder(spark, "pipeline"), TABLES)
+    return spark.read.parquet(reports[-1].table)
+
+
+def _run_and_report(options: argparse.Namespace) -> None:
+    with session("topicloom corpus pipeline") as spark:
+        for report in run_stages(spark, STAGES, options.data_dir, options.run_dir, TABLES):
+            print(f"{report.stage}: {report.n_rows} rows with {report.n_bytes} bytes of text in {report.table}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline.py", description=__doc__.splitlines()[0], allow_abbrev=False)
+    parser.add_argument("--data-dir", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--run-dir", required=True, help="gets each stage's table; name it again to go on after a stop")
+    parser.set_defaults(command=_run_and_report)
+    run_command(parser, argv)
+
+
+if __name__ == "__main__":
+    main()

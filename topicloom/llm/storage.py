@@ -11,15 +11,15 @@ from topicloom.runtime import checkpoint, fits_broadcast, new_run_folder, store_
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder.
+def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, at an unused ``path`` or else in the shared folder.
 
     Nothing reads the shuffles behind a written table again, so Spark is told to release them at once: a job
     needs the disk of its largest step, not of all steps. Spark can also split the hot keys of a join with a
     stored table, which it can't if that side comes straight from an aggregation.
     """
     spark = frame.sparkSession
-    path = new_run_folder(spark, "step")
+    path = path or new_run_folder(spark, "step")
     setting = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
