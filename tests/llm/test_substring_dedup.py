@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose, sample_rows, unordered
 from topicloom.llm import queries
-from topicloom.llm.bwt import sort_suffixes, step_files
+from topicloom.llm.bwt import arrow_uri, sort_suffixes, step_files
 from topicloom.llm.substring_dedup import remove_repeated_passages
 
 
@@ -65,6 +65,27 @@ def test_planted_passages_copies_and_periodic_text(spark, collection_strings):
     assert_like_brute_force(spark, rows + ODD_ROWS, 200, collection_strings=collection_strings)
 
 
+# The buckets and hosts are made up for the test.
+@pytest.mark.parametrize(
+    ("path", "uri"),
+    [
+        ("s3a://bucket/a b", "s3://bucket/a%20b"),
+        ("hdfs://host:8020/shared", "hdfs://host:8020/shared"),
+        ("file:/shared/50%#1", "file:///shared/50%25%231"),
+        ("/shared/a:b", "file:///shared/a%3Ab"),
+    ],
+)
+def test_paths_are_handed_to_pyarrow_as_it_spells_them(path, uri):
+    assert arrow_uri(path) == uri
+
+
+def test_the_files_pass_through_the_named_folder(spark, tmp_path):
+    folder = tmp_path / "50% of #1"
+    rows = [(1, f"<{prose(1, 60)}>"), (2, f"[{prose(1, 60)}]")]
+    assert_like_brute_force(spark, rows, 200, work_dir=f"file:{folder}")
+    assert list(tmp_path.rglob("*")) == [folder]
+
+
 def test_very_long_texts_are_searched_whole(spark):
     text = prose(1, 30_000)
     rows = [(1, text), (2, text[55_000:70_000] + "|" + text[-250:]), (3, "<" + "z" * 150_000 + ">")]

@@ -7,16 +7,20 @@ every string: it reads the partial transform from a file, front to back, and wri
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
 
+# PyArrow's names for the file systems that Hadoop calls otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class StepFiles:
     """The file that one step leaves for the next, in a folder of its own."""
@@ -41,10 +45,19 @@ class StepFiles:
         return arrays
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark takes it, in which no character is escaped, as a URI for PyArrow."""
+    parts = re.fullmatch(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", path, re.DOTALL)
+    if parts is None:
+        return Path(path).absolute().as_uri()
+    scheme, authority, rest = parts.groups("")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(rest)}"
+
+
 @contextmanager
 def step_files(parent: str) -> Iterator[StepFiles]:
     """Files in a new folder under ``parent``, which is removed afterwards. A repeated task gets another folder."""
-    filesystem, path = fs.FileSystem.from_uri(parent if urlparse(parent).scheme else Path(parent).absolute())
+    filesystem, path = fs.FileSystem.from_uri(arrow_uri(parent))
     folder = f"{path}/transform-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
     try:

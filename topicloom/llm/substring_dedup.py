@@ -28,6 +28,7 @@ from topicloom.llm.segments import MAX_WINDOW_BYTES, SEGMENTS, WORD_BYTES, cut_i
 from topicloom.llm.spans import merged, spliced
 from topicloom.llm.storage import lookup, stored
 from topicloom.runtime import map_batches, shared_folder
+from topicloom.sources.files import qualified
 
 WINDOW_BYTES = 200
 COLLECTION_STRINGS = 2048
@@ -155,6 +156,7 @@ def remove_repeated_passages(
     A byte goes if it lies in a string of ``window_bytes`` that also starts anywhere else, in the same document or
     another, overlapping or not. All occurrences go, and a cut may fall inside a character. The partial transforms
     pass through files under ``work_dir``, any path that PyArrow can write; by default the session's shared folder.
+    A path without a scheme lies on Spark's default file system, not on the disk of each executor.
     ``collection_strings`` changes the work, never the result: larger collections mean fewer and larger files.
 
     Null counts as the empty text, texts shorter than a window stay whole, and long ones are searched whole.
@@ -163,7 +165,8 @@ def remove_repeated_passages(
     """
     require(WORD_BYTES <= window_bytes <= MAX_WINDOW_BYTES, f"window_bytes must be {WORD_BYTES} to {MAX_WINDOW_BYTES}")
     require(collection_strings > 0, "collection_strings must be positive")
-    found = _repeated_spans(docs, window_bytes, collection_strings, work_dir or shared_folder(docs.sparkSession))
+    work_dir = qualified(docs.sparkSession, work_dir or shared_folder(docs.sparkSession))
+    found = _repeated_spans(docs, window_bytes, collection_strings, work_dir)
     spans = F.coalesce("removed_spans", F.array())
     kept = spliced(whole_text().cast("binary"), spans)
     return attach(docs, found).withColumns({"removed_spans": spans, "kept_bytes": kept})
