@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,10 @@ from topicloom.cli.common import run_command, session
 from topicloom.queries import arrivals, corpus, models, scoring, training, vocabulary
 from topicloom.sources.files import check_paths, replace_table
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def available_queries() -> dict[str, Query]:
     """The public functions of ``(spark, data_dir)`` in :mod:`topicloom.queries`, by name."""
     return {
         name: function
@@ -26,18 +28,24 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _write_result(options: argparse.Namespace) -> None:
     with session(f"topicloom {options.query}") as spark:
         check_paths(spark, [options.data_dir], [options.output_dir])
-        replace_table(available_queries()[options.query](spark, options.data_dir), options.output_dir)
+        replace_table(options.function(spark, options.data_dir), options.output_dir)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = argparse.ArgumentParser(prog="topicloom-query", description=__doc__, allow_abbrev=False)
+def query_parser(prog: str, description: str, functions: Mapping[str, Query]) -> argparse.ArgumentParser:
+    """A command line with one subcommand per query, which its docstring explains."""
+    parser = argparse.ArgumentParser(prog=prog, description=description, allow_abbrev=False)
     parser.set_defaults(command=_write_result)
     queries = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
-    for name, function in available_queries().items():
+    for name, function in functions.items():
         purpose = inspect.getdoc(function)
         summary = purpose.splitlines()[0].replace("%", "%%")
         query = queries.add_parser(name, help=summary, description=purpose, allow_abbrev=False)
         query.add_argument("--data-dir", required=True, help="the folder with the tables")
         query.add_argument("--output-dir", required=True, help="the result, which replaces an earlier one")
-    run_command(parser, argv)
+        query.set_defaults(function=function)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    run_command(query_parser("topicloom-query", __doc__, available_queries()), argv)
