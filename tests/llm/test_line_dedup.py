@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -22,6 +23,17 @@ def mistyped(line, n_typos, draw):
     return line
 
 
+@cache
+def trigrams(line):
+    return {line[i : i + 3] for i in range(len(line) - 2)}
+
+
+def similar(a, b):
+    """Edit similarity of 0.9. An edit takes away three trigrams at most, which rules out most pairs quickly."""
+    limit = max(len(a), len(b)) // 10
+    return abs(len(a) - len(b)) <= limit and len(trigrams(a) - trigrams(b)) <= 3 * limit and within_edits(a, b, limit)
+
+
 def without(rows, repeats):
     """Each row's id, remaining text and removed line numbers."""
     for doc_id, text in rows:
@@ -60,6 +72,17 @@ def test_one_line_of_each_connected_group_stays(spark, max_distance, bucket_rows
     assert unordered(found.select("doc_id", "text", "removed_lines").collect()) == unordered(without(rows, repeats))
 
 
+@pytest.mark.parametrize("bucket_rows", [4096, 1])
+def test_edit_similarity_alone_decides(spark, bucket_rows):
+    # The lines and their typos are made up for the test.
+    draw, originals = random.Random(2), [prose(no, 2 + no % 12) for no in range(500)]
+    rows = list(enumerate([*originals, *(mistyped(line, len(line) // 12 + 1, draw) for line in originals)]))
+    repeats = brute_force.repeated_lines(rows, 64, similar)
+    assert len(repeats) > 2 * len(brute_force.repeated_lines(rows, 5, similar))
+    found = remove_repeated_lines(documents(spark, rows), bucket_rows=bucket_rows)
+    assert unordered(found.select("doc_id", "text", "removed_lines").collect()) == unordered(without(rows, repeats))
+
+
 def test_very_long_lines_and_texts_count_whole(spark):
     head, tail = prose(1, 20_000), prose(2, 300)
     rows = [(1, f"{head} {tail}"), (2, f"{head} typo {tail}\nits own"), (3, "again\n" * 50_000 + "the end")]
@@ -76,6 +99,6 @@ def test_equal_fingerprints_alone_link_nothing(spark):
 
 def test_the_query_cleans_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    repeats = brute_force.repeated_lines(rows, similar=lambda a, b: within_edits(a, b, max(len(a), len(b)) // 10))
+    repeats = brute_force.repeated_lines(rows, 64, similar)
     found = queries.fuzzy_line_dedup(spark, sample_dir).select("doc_id", "text", "removed_lines")
     assert unordered(found.collect()) == unordered(without(rows, repeats))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 # After a difference, the quick alignment looks for so many equal characters, at most so far ahead.
 RESYNC_CHARS = 8
 RESYNC_REACH = 64
 # The exact alignment moves its band of rows on after so many characters.
 STRIP_CHARS = 256
+WORD_BITS = 64
 
 
 def _common_length(left: str, i: int, right: str, j: int) -> int:
@@ -78,3 +81,41 @@ def within_edits(left: str, right: str, limit: int) -> bool:
             return True
         narrow *= 4
     return _aligns_exactly(longer, shorter, limit)
+
+
+def rows_within_edits(
+    longer: np.ndarray, shorter: np.ndarray, surplus: np.ndarray, limits: np.ndarray, few: int = 0
+) -> np.ndarray:
+    """The rows in which two tables of bytes lie within ``limits`` edits, without the last ``surplus`` of ``shorter``.
+
+    The tables' width is a multiple of ``WORD_BITS``. This is Myers's table again, a word at a time for all pairs.
+    Once no more than a ``few`` rows are left, they are returned undecided.
+    """
+    rows, width, one, last = np.arange(len(longer)), longer.shape[1], np.uint64(1), np.uint64(WORD_BITS - 1)
+    columns = np.ascontiguousarray(shorter.T)
+    gained, lost = np.ones_like(columns), np.zeros_like(columns)
+    for top in range(0, width, WORD_BITS):
+        bottom, bases = top + WORD_BITS, np.arange(len(rows)) * 256
+        places = np.zeros(256 * len(rows), np.uint64)
+        for bit, symbols in enumerate(longer[rows, top:bottom].T):
+            places[bases + symbols] |= np.uint64(1 << bit)
+        rises, falls = np.full(len(rows), ~np.uint64(0)), np.zeros(len(rows), np.uint64)
+        behind, ahead = (limits + surplus).max() // 2, (limits - surplus).max() // 2
+        for column in range(max(top - behind, 0), min(bottom + ahead, width)):
+            equal = places[bases + columns[column]]
+            crossed = equal | falls
+            equal |= lost[column]
+            free = (((equal & rises) + rises) ^ rises) | equal
+            gains, losses = falls | ~(free | rises), free & rises
+            gains_above, losses_above = gains << one | gained[column], losses << one | lost[column]
+            gained[column], lost[column] = gains >> last, losses >> last
+            rises, falls = losses_above | ~(crossed | gains_above), gains_above & crossed
+        to_diagonal = np.arange(bottom)[:, None] < bottom - surplus
+        steps = (gained[:bottom] - lost[:bottom]).view(np.int8) * to_diagonal
+        close = np.flatnonzero(bottom + steps.sum(axis=0) <= limits)
+        rows, surplus, limits = rows[close], surplus[close], limits[close]
+        if len(rows) <= few:
+            break
+        if len(rows) < columns.shape[1]:
+            columns, gained, lost = (table.take(close, axis=1) for table in (columns, gained, lost))
+    return rows

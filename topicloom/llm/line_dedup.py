@@ -1,12 +1,15 @@
 """Remove lines that repeat across a corpus, exactly or nearly.
 
-Every normalised line gets a SimHash. Distinct lines are joined on pigeonhole blocks of it, first without their
-text, which is then fetched only for the few that have a close fingerprint. Those pairs are verified by edit
-similarity, and each connected group keeps its first occurrence.
+Equal normal forms are folded by their digest. The distinct ones meet in bands of length, where :mod:`edit_join`
+connects all that are similar, and each connected group keeps its first occurrence.
+
+On request, only lines with a close SimHash are compared. They are joined on pigeonhole blocks of it, first without
+their text, which is then fetched only for the few that have a close fingerprint.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -25,15 +28,21 @@ from topicloom.llm.batches import chunks, scramble, utf8, words_at
 from topicloom.llm.components import label_by_component, smallest_reachable
 from topicloom.llm.documents import KEY, attach, keyed, let
 from topicloom.llm.edit_distance import within_edits
+from topicloom.llm.edit_join import edit_limits, similar_groups
 from topicloom.llm.hamming import majority_bits, pairs_across_labels, pairs_in_groups
-from topicloom.llm.storage import lookup, stored, stored_and_counted
+from topicloom.llm.storage import lookup, stored
 from topicloom.runtime import map_batches
 
-MAX_DISTANCE = 5
 MIN_SIMILARITY = 0.9
 GRAM_BYTES = 4
 # In a bucket of texts, a line counts as one more row for every so many bytes.
 BYTES_PER_ROW = 2048
+# In a band of lengths, so many bytes count as a row, which gives a task up to 100 MB at a time.
+BAND_BYTES_PER_ROW = 6144
+# What the search holds for a line besides its text.
+LINE_OVERHEAD_BYTES = 128
+# The logarithm of the least ratio between the ends of a band.
+MIN_BAND_WIDTH = 0.01
 # Small buckets are joined several at a time.
 FINGERPRINTS_PER_CALL = 2**15
 LINES_PER_CALL = 512
@@ -79,7 +88,7 @@ def line_fingerprints(data: np.ndarray) -> np.ndarray:
     return majority_bits(scramble(grams), counts).view(np.int64)
 
 
-def _hash_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _hash_chunk(docs: pa.RecordBatch, fingerprinted: bool) -> pa.RecordBatch:
     data = normalise(docs["text"])
     lines = data.tobytes().split(b"\n")[:-1]
     raw, offsets = utf8(docs["text"])
@@ -88,14 +97,14 @@ def _hash_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     columns = {name: docs[name].take(owners) for name in KEY} | {
         "line_no": (np.arange(len(lines)) - first_line[owners]).astype(np.int32),
         "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-        "fingerprint": line_fingerprints(data),
+        "fingerprint": line_fingerprints(data) if fingerprinted else np.zeros(len(lines), np.int64),
     }
     return pa.record_batch(columns).filter(np.fromiter(map(bool, lines), bool))
 
 
-def _hash_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Batches, fingerprinted: bool) -> Iterator[pa.RecordBatch]:
     for docs in filter(len, batches):
-        yield pa.concat_batches([_hash_chunk(docs[rows]) for rows in chunks(docs["text"])])
+        yield pa.concat_batches([_hash_chunk(docs[rows], fingerprinted) for rows in chunks(docs["text"])])
 
 
 def _candidate_pairs(
@@ -134,7 +143,7 @@ def _verified_links(
     lines = normalise(buckets["line"]).tobytes().decode().split("\n")[:-1]
     lengths, roots = np.fromiter(map(len, lines), np.int64), np.arange(len(lines))
     for left, right in _candidate_pairs(buckets, roots, masks, max_distance):
-        limits = np.floor((1 - min_similarity) * np.maximum(lengths[left], lengths[right]) + 1e-9).astype(np.int64)
+        limits = edit_limits(np.maximum(lengths[left], lengths[right]), min_similarity)
         possible = (roots[left] != roots[right]) & (np.abs(lengths[left] - lengths[right]) <= limits)
         for i, j, limit in np.column_stack([left, right, limits])[possible].tolist():
             if roots[i] != roots[j] and within_edits(lines[i], lines[j], limit):
@@ -157,14 +166,44 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(per_document, KEY).select(F.inline(filled))
 
 
-def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, bucket_rows: int) -> DataFrame:
-    """The ``PLACE`` of every line but the first of its group."""
-    texts = keyed(docs).select(*KEY, "text")
-    lines = stored(map_batches(texts.withColumn("text", F.make_valid_utf8("text")), _hash_lines, LINES))
-    firsts = lines.groupBy("digest", "fingerprint").agg(F.min(F.struct(*PLACE)).alias("node")).drop("digest")
-    firsts, n_distinct = stored_and_counted(firsts)
+def _normal_forms(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        lines = batch["line"]
+        forms = [form for rows in chunks(lines) for form in normalise(lines[rows]).tobytes().split(b"\n")[:-1]]
+        yield pa.record_batch({"node": batch["node"], "line": pa.array(forms, pa.string())})
+
+
+def _links_in_band(band: pa.RecordBatch, min_similarity: float) -> pa.RecordBatch:
+    roots = similar_groups(band["line"], band["at_home"].to_numpy(zero_copy_only=False), min_similarity)
+    linked = np.flatnonzero(roots != np.arange(len(band)))
+    return pa.record_batch({"node": band["node"].take(linked), "other": band["node"].take(roots[linked])})
 
-    key_bits = max(hamming.key_bits_for(n_distinct, bucket_rows), hamming.BITS // (max_distance + 1))
+
+def _all_links(firsts: DataFrame, texts: DataFrame, min_similarity: float, bucket_rows: int) -> DataFrame:
+    """Links that connect all similar lines. A line goes to its own band and to those of its longer partners."""
+    lines = _with_text(firsts.select("node"), texts).withColumn("line", F.make_valid_utf8("line"))
+    lines = stored(map_batches(lines, _normal_forms, f"node {NODE}, line string"))
+    length, width = F.length("line"), max(-math.log(min_similarity), MIN_BAND_WIDTH)
+    home, farthest = (F.floor(F.log(chars) / width) for chars in (length, (length + 1e-6) / min_similarity))
+    # The band's number stands in for a fingerprint, under one mask of all bits.
+    in_bands = lines.withColumn("fingerprint", F.explode(F.sequence(home, farthest)))
+    return hamming.join_buckets(
+        in_bands.withColumns({"mask_no": F.lit(0), "at_home": F.col("fingerprint") == home}),
+        [-1],
+        partial(_links_in_band, min_similarity=min_similarity),
+        f"node {NODE}, other {NODE}",
+        carry=["node", "line", "at_home"],
+        bucket_rows=bucket_rows,
+        weight=(F.octet_length("line") + LINE_OVERHEAD_BYTES) / BAND_BYTES_PER_ROW,
+        settle=label_by_component,
+    )
+
+
+def _links_by_fingerprint(
+    firsts: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float, bucket_rows: int
+) -> DataFrame:
+    """Links that connect the similar lines whose fingerprints lie within ``max_distance`` bits."""
+    key_bits = max(hamming.key_bits_for(firsts.count(), bucket_rows), hamming.BITS // (max_distance + 1))
     masks = hamming.pigeonhole_masks(max_distance, key_bits)
     paired = hamming.join_buckets(
         hamming.under_every_mask(firsts, masks),
@@ -177,7 +216,7 @@ def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, b
     )
     paired = stored(paired.groupBy("fingerprint").agg(F.collect_set("mask_no").alias("mask_nos")))
     candidates = stored(_with_text(firsts.join(paired, "fingerprint"), texts))
-    links = hamming.join_buckets(
+    return hamming.join_buckets(
         candidates.withColumn("line", F.make_valid_utf8("line")).withColumn("mask_no", F.explode("mask_nos")),
         masks,
         partial(_verified_links, masks=masks, max_distance=max_distance, min_similarity=min_similarity),
@@ -188,22 +227,35 @@ def _repeated_lines(docs: DataFrame, max_distance: int, min_similarity: float, b
         min_rows=LINES_PER_CALL,
         settle=label_by_component,
     )
+
+
+def _repeated_lines(docs: DataFrame, max_distance: int | None, min_similarity: float, bucket_rows: int) -> DataFrame:
+    """The ``PLACE`` of every line but the first of its group."""
+    texts = keyed(docs).select(*KEY, "text")
+    hash_lines = partial(_hash_lines, fingerprinted=max_distance is not None)
+    lines = stored(map_batches(texts.withColumn("text", F.make_valid_utf8("text")), hash_lines, LINES))
+    firsts = stored(lines.groupBy("digest", "fingerprint").agg(F.min(F.struct(*PLACE)).alias("node")).drop("digest"))
+    if max_distance is None:
+        links = _all_links(firsts, texts, min_similarity, bucket_rows)
+    else:
+        links = _links_by_fingerprint(firsts, texts, max_distance, min_similarity, bucket_rows)
     exact_repeats = lines.select(*PLACE).join(firsts.select("node.*"), PLACE, "left_anti")
     return exact_repeats.unionByName(smallest_reachable(links).select("node.*"))
 
 
 def remove_repeated_lines(
     docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
+    max_distance: int | None = None,
     min_similarity: float = MIN_SIMILARITY,
     bucket_rows: int = hamming.BUCKET_ROWS,
 ) -> DataFrame:
     """``docs`` with the repeats taken out of ``text``, plus ``n_lines`` before and the ``removed_lines`` from 0.
 
-    Lines end at line feeds. Two lines link if the fingerprints of their :func:`normalise` forms differ in at most
-    ``max_distance`` bits and 1 - edit distance / longer length is at least ``min_similarity``. Of a connected
-    group, the line with the smallest ``doc_id`` and then line number stays, as it was written. A fingerprint
-    feels an edit the more, the shorter the line is, so short lines mostly link by equal normal forms.
+    Lines end at line feeds. Two lines link if 1 - edit distance / longer length of their :func:`normalise` forms
+    is at least ``min_similarity``. Of a connected group, the line with the smallest ``doc_id`` and then line number
+    stays, as it was written. No link is missed; the price is work that grows with the square of the lines of like
+    length, once those outgrow a task. A ``max_distance`` also asks for fingerprints within so many bits, which is
+    cheaper but misses many similar lines, short ones above all.
     ``bucket_rows`` changes the work, never the result.
 
     Lines without a letter or digit always stay, so null and empty texts come back as they are, with no lines.
@@ -212,7 +264,7 @@ def remove_repeated_lines(
     them. An empty table gives no rows.
     """
     require(0 < min_similarity <= 1, "min_similarity must be above 0 and at most 1")
-    require(max_distance >= 0, "max_distance must not be negative")
+    require(max_distance is None or max_distance >= 0, "max_distance must not be negative")
     repeats = _repeated_lines(docs, max_distance, min_similarity, bucket_rows)
     per_document = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
 
