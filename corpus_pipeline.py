@@ -45,6 +45,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and count ``n_chars`` anew where lines went.
 
+    Edit similarity alone decides, so a copy with a light edit in every line loses them all and leaves no fragment.
     A document goes if this leaves it blank; one that came null or blank stays. Repeated rows keep the same lines.
     """
     changed = F.size("removed_lines") > 0

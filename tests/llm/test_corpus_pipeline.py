@@ -54,6 +54,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_folder):
     assert [8 * words[source] / sum(words.values()) for source in "abc"] == pytest.approx([5, 2, 1], abs=0.4)
 
 
+def test_a_copy_with_an_edit_in_every_line_leaves_no_fragment(spark):
+    lines = [f"{prose(no, 4 + no)} red {prose(900 + no, 6)}" for no in range(30)]
+    # The typos and changed words are made up for the test.
+    mistyped = [f"{line[:7]}x{line[8:]}" for line in lines]
+    reworded = [line.replace(" red ", " big ") for line in lines]
+    rows = [*enumerate(map("\n".join, (lines, mistyped, reworded))), (3, CLEAN[199])]
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), "")
+    assert unordered(kept.select("doc_id", "text").collect()) == [rows[0], rows[3]]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, data_folder, stage):
     rows = [*ODD_ROWS, (1, CLEAN[1]), (2, prose(2, 60_000))]
