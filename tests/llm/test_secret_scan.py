@@ -1,6 +1,7 @@
 """Secret scans. Every key and password in this file is made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -54,6 +55,23 @@ def test_random_tokens_are_found_and_structured_ones_left_alone(spark):
     assert [token for no, token in enumerate(STRUCTURED, len(keys)) if found[no]] == []
 
 
+def test_keys_are_found_in_runs_that_fit_no_encoding(spark):
+    # The keys and addresses are made up for the test.
+    draw, rows, spans = random.Random(3), [], []
+    settings = [("é https://example.org/v1//", "-", "/edit"), ("/web-hooks/", "", ""), ("a/b-c_", "+", "-old")]
+    for no, (before, sign, after) in enumerate(settings * 40):
+        key = sign.join("".join(draw.choices(ALPHABETS["base62"], k=n)) for n in (14, 14, 13))
+        text = f"{before}{key}{after} "
+        rows.append((no, text * 2))
+        spans.append({(RANDOM, start, start + len(key)) for start in (len(before), len(text + before))})
+    found = {row.doc_id: set(map(tuple, row.secrets)) for row in find_secrets(documents(spark, rows)).collect()}
+    assert np.mean([own <= found[no] for no, own in enumerate(spans)]) >= 0.97
+    # The other cut may add a piece that overlaps the key, and nothing else.
+    for no, text in rows:
+        pieces = [*re.finditer("[0-9A-Za-z_-]{20,}", text), *re.finditer("[0-9A-Za-z+/]{20,}", text)]
+        assert found[no] <= {(RANDOM, *piece.span()) for piece in pieces}
+
+
 def test_each_test_holds_its_level_on_random_keys(spark):
     tokens = small_frame(spark, zip(random_keys(250, 200)), "token string")
     results = with_test_results(tokens).toPandas()

@@ -101,6 +101,12 @@ def _fisher(p_values: list[str]) -> Column:
     return let(half, lambda h: F.exp(-h) * reduce(add, (F.pow(h, i) / math.factorial(i) for i in range(len(p_values)))))
 
 
+def encoding_of(token: Column) -> Column:
+    """The name of the first of the ``ALPHABETS`` that has all the token's symbols, or null."""
+    fits = (F.when(token.rlike(f"^[{re.escape(symbols)}]+$"), name) for name, symbols in ALPHABETS.items())
+    return F.coalesce(*fits)
+
+
 def with_test_results(tokens: DataFrame) -> DataFrame:
     """Add to each ``token`` of two or more symbols its ``encoding``, the tests' p-values and their joint ``p_value``.
 
@@ -108,7 +114,6 @@ def with_test_results(tokens: DataFrame) -> DataFrame:
     """
     token, alphabet, sums = F.col("token"), F.col("alphabet"), F.col("sums")
     deviation = F.sqrt(F.octet_length(token) - 1)
-    fits = (F.when(token.rlike(f"^[{re.escape(symbols)}]+$"), name) for name, symbols in ALPHABETS.items())
     alphabets = F.create_map(*(F.lit(text) for entry in ALPHABETS.items() for text in entry))
     tests = {
         "p_symbols": _symbol_uniformity(token, alphabet),
@@ -117,7 +122,7 @@ def with_test_results(tokens: DataFrame) -> DataFrame:
         "p_serial": _two_sided(sums[0] / deviation),
     }
     return (
-        tokens.withColumn("encoding", F.coalesce(*fits))
+        tokens.withColumn("encoding", encoding_of(token))
         .where(F.col("encoding").isNotNull())
         .withColumn("alphabet", alphabets[F.col("encoding")])
         .withColumn("sums", _neighbour_sums(token, alphabet))

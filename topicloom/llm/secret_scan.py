@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.errors import require
 from topicloom.llm.documents import KEY, attach, keyed, let
-from topicloom.llm.randomness import not_rejected, with_test_results
+from topicloom.llm.randomness import encoding_of, not_rejected, with_test_results
 from topicloom.llm.spans import FINDINGS
 from topicloom.llm.storage import stored
 
@@ -20,6 +20,8 @@ MIN_ASSIGNED_CHARS = 6
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 MIN_TOKEN_CHARS = 20
+# No encoding has signs of both these sets. Without either one, a run fits an encoding again.
+SEPARATORS = ["[/+]", "[-_]"]
 FALSE_DISCOVERY_RATE = 0.01
 
 
@@ -46,6 +48,18 @@ def _located_matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return matches.select(*KEY, "kind", (F.col("end") - F.length("token")).alias("start"), "end", "token")
 
 
+def _encoded_tokens(runs: DataFrame, min_token_chars: int) -> DataFrame:
+    """The runs that fit an encoding, and the long pieces into which each set of ``SEPARATORS`` cuts the others."""
+    token = F.col("token")
+    fits, length = encoding_of(token).isNotNull(), F.length(token)
+    mixed = runs.where(~fits).withColumn("cuts", F.array(*(F.split(token, signs) for signs in SEPARATORS)))
+    cuts = mixed.select(*KEY, "kind", "start", F.posexplode("cuts").alias("cut_no", "pieces"))
+    pieces = cuts.select(*KEY, "kind", "start", "cut_no", F.posexplode("pieces").alias("piece_no", "token"))
+    advance = F.sum(length + 1).over(Window.partitionBy(*KEY, "start", "cut_no").orderBy("piece_no"))
+    located = pieces.withColumn("end", F.col("start") + advance - 1).withColumn("start", F.col("end") - length)
+    return runs.where(fits).unionByName(located.where(length >= min_token_chars).select(*runs.columns))
+
+
 def _mixes_classes(token: Column) -> Column:
     """Words, names and plain numbers aren't keys: a key has letters and digits, or capitals all through it."""
     capitals = F.regexp_count(token, F.lit("[a-z][A-Z]"))
@@ -61,7 +75,9 @@ def find_secrets(
     keyword to the end of its value, which needs six characters. Beyond these, each distinct token of
     ``min_token_chars`` or more symbols takes the tests of :mod:`randomness`, and is a span of kind ``random``
     wherever it stands unless they reject it. Of the rejected tokens, at most the ``false_discovery_rate`` are
-    expected to be real keys. Spans of different kinds may overlap; :func:`spans.redacted` masks them.
+    expected to be real keys. A run that fits no encoding, such as a key in a path, is cut at ``/`` and ``+``, and
+    separately at ``-`` and ``_``; each long piece is a token. Such pieces may overlap, as may spans of different
+    kinds; :func:`spans.redacted` masks them.
 
     Null and empty texts have no spans, and long ones are searched whole. Ids may be null, and repeated rows give
     repeated results. Other columns pass through, but for one named ``secrets``. An empty table gives no rows.
@@ -73,7 +89,7 @@ def find_secrets(
 
     assigned = F.length(F.regexp_extract(token, PATTERNS["assign"], 2))
     by_pattern = matches.where((kind != RANDOM) & ((kind != "assign") | (assigned >= MIN_ASSIGNED_CHARS)))
-    candidates = matches.where((kind == RANDOM) & _mixes_classes(token))
+    candidates = _encoded_tokens(matches.where(kind == RANDOM), min_token_chars).where(_mixes_classes(token))
     tested = stored(with_test_results(candidates.select("token").distinct()))
     by_chance = candidates.join(not_rejected(tested, false_discovery_rate), "token", "left_semi")
 
