@@ -74,6 +74,10 @@ class TopicMatrix(ABC):
     def columns(self, topics: slice) -> TopicMatrix:
         """One model out of several that lie side by side."""
 
+    @abstractmethod
+    def totals(self) -> np.ndarray:
+        """The column totals, one row for each group."""
+
     @abstractmethod
     def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
         """Apply ``rescale(rows, totals, sizes)``, given per row the column totals and the size of its group."""

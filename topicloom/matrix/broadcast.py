@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicloom.functions.blocks import Batches, Step, matrix_to_lists, to_lists
-from topicloom.matrix.base import BlocksWithRows, Contribute, Documents, Keep, Rescale, Sweep, Task, TopicMatrix
+from topicloom.matrix.base import (
+    TERMS_SCHEMA,
+    BlocksWithRows,
+    Contribute,
+    Documents,
+    Keep,
+    Rescale,
+    Sweep,
+    Task,
+    TopicMatrix,
+    term_rows,
+)
 from topicloom.matrix.rows import SWEEP_SCHEMA, block_row, blocks_of, read_sums, sums_row
 from topicloom.runtime import map_batches
 
@@ -24,13 +35,19 @@ MAX_COLLECTED_BYTES = 256 * 2**20
 PIECE_CELLS = 16_384
 # To become a table, the matrix is handed to Spark in shards of this size.
 SHARD_CELLS = 90_000
+# A larger matrix than this is added up, and turned into a table, by one task for each range of terms.
+RANGE_CELLS = 2**20
+
+
+def _range_terms(width: int) -> int:
+    return math.ceil(RANGE_CELLS / width)
 
 
 class _Totals:
-    """Sums by term, and tallies, that are being added up."""
+    """Sums by term, and tallies, that are being added up. Only the terms that occur take up memory for sums."""
 
     def __init__(self, shape: tuple[int, int]) -> None:
-        self.sums = np.zeros(shape)
+        self._sums, self._places, self._n_seen = np.zeros(shape), np.full(shape[0], -1), 0
         self.tallies = np.zeros(0)
 
     @classmethod
@@ -43,21 +60,35 @@ class _Totals:
 
     def add(self, terms: np.ndarray, sums: np.ndarray, tallies: np.ndarray) -> None:
         """Add the sums of some distinct terms."""
-        self.sums[terms] += sums
+        new = terms[self._places[terms] < 0]
+        self._places[new] = self._n_seen + np.arange(len(new))
+        self._n_seen += len(new)
+        self._sums[self._places[terms]] += sums
         self.tallies = self.tallies + tallies if len(self.tallies) else tallies
 
     def rows(self) -> Batches:
-        """One row with just the terms that occurred, or none if nothing was added."""
+        """One row for each range with terms that occurred, the first with the tallies; none if nothing was added."""
         if len(self.tallies):
-            terms = np.flatnonzero(self.sums.any(axis=1))
-            yield sums_row(terms, self.sums[terms], self.tallies)
+            terms = np.flatnonzero(self._places >= 0)
+            cuts = np.flatnonzero(np.diff(terms // _range_terms(self._sums.shape[1]))) + 1
+            for no, own in enumerate(np.split(terms, cuts)):
+                yield sums_row(own, self._sums[self._places[own]], np.zeros_like(self.tallies) if no else self.tallies)
+
+    def matrix(self) -> np.ndarray:
+        """The sums of all terms in order. If any term hasn't occurred, the last row is still one of zeros."""
+        return self._sums.take(self._places, axis=0)
 
 
 def _add_up(task_sums: DataFrame, tasks: int, shape: tuple[int, int], bytes_each: int) -> _Totals:
+    """Each range of terms has a tree of its own, so no task adds up the whole of a large matrix."""
+    range_terms = _range_terms(shape[1])
+    n_ranges, branch = math.ceil(shape[0] / range_terms), "spark_partition_id()"
     while tasks > 1 and tasks * bytes_each > MAX_COLLECTED_BYTES:
         tasks = math.ceil(tasks / TREE_FAN_IN)
-        branches = task_sums.selectExpr("*", "spark_partition_id() AS task").repartition(tasks, "task")
+        target = f"int(({branch}) % {tasks} * {n_ranges} + coalesce(get(terms, 0), 0) div {range_terms}) AS target"
+        branches = task_sums.selectExpr("*", target).repartitionById(tasks * n_ranges, "target")
         task_sums = branches.mapInArrow(lambda batches: _Totals.of(batches, shape).rows(), SWEEP_SCHEMA)
+        branch = f"spark_partition_id() div {n_ranges}"
     return _Totals.of(task_sums.toArrow().to_batches(), shape)
 
 
@@ -81,8 +112,22 @@ class BroadcastMatrix(TopicMatrix):
     def _shared(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.counts)
 
+    def _frame_by_ranges(self) -> DataFrame:
+        shared, range_terms = self._shared, _range_terms(self.width)
+
+        def read(batches: Batches) -> Batches:
+            for first in (first for batch in batches for first in batch["id"].to_pylist()):
+                counts = shared.value[first : first + range_terms]
+                yield term_rows(first + np.arange(len(counts)), counts)
+
+        firsts = self.spark.range(0, self.n_terms, range_terms, math.ceil(self.n_terms / range_terms))
+        # Spark would take a table made from so few rows for small enough to broadcast.
+        return firsts.mapInArrow(read, TERMS_SCHEMA).hint("merge")
+
     def frame(self) -> DataFrame:
-        if self._frame is None:
+        if self._frame is None and self.counts.size > RANGE_CELLS:
+            self._frame = self._frame_by_ranges()
+        elif self._frame is None:
             # Literal rows become part of the query plan, so they go in as a few shards and the tasks take them apart.
             firsts = np.arange(0, self.n_terms, math.ceil(SHARD_CELLS / self.width))
             shards = to_lists(matrix_to_lists(self.counts), np.diff(firsts, append=self.n_terms))
@@ -96,6 +141,9 @@ class BroadcastMatrix(TopicMatrix):
     def columns(self, topics: slice) -> TopicMatrix:
         return self._with(np.ascontiguousarray(self.counts[:, topics]))
 
+    def totals(self) -> np.ndarray:
+        return np.stack([group.sum(axis=0) for group in np.split(self.counts, self.group_starts[1:])])
+
     def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
         pieces = []
         for group in np.split(self.counts, self.group_starts[1:]):
@@ -136,4 +184,4 @@ class BroadcastMatrix(TopicMatrix):
         # Only the executors' copies go. A task that has to be run again fetches a new one.
         self._shared.unpersist()
         blocks = output.where("documents IS NOT NULL").selectExpr("terms", "documents")
-        return Sweep(self._with(totals.sums), totals.tallies, Documents(blocks))
+        return Sweep(self._with(totals.matrix()), totals.tallies, Documents(blocks))

@@ -51,7 +51,7 @@ class JoinedMatrix(TopicMatrix):
         sums = ", ".join(f"sum(topic_counts[{topic}])" for topic in range(self.width))
         return rows.groupBy("term_id").agg(F.expr(f"array({sums})").alias("topic_counts"))
 
-    def _group_totals(self) -> np.ndarray:
+    def totals(self) -> np.ndarray:
         starts, width = self.group_starts, self.width
 
         def add_up_groups(batches: Batches) -> Batches:
@@ -74,7 +74,7 @@ class JoinedMatrix(TopicMatrix):
         return self._with(self._terms.withColumn("topic_counts", counts), width)
 
     def rescaled(self, rescale: Rescale, width: int | None = None) -> TopicMatrix:
-        totals, starts, sizes = self._group_totals(), self.group_starts, self.group_sizes
+        totals, starts, sizes = self.totals(), self.group_starts, self.group_sizes
 
         def run(batches: Batches) -> Batches:
             for batch in batches:

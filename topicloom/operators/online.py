@@ -44,7 +44,9 @@ def random_start(spark: SparkSession, group_sizes: Sequence[int], models: Sequen
     return random_matrix(spark, group_sizes, models, START_SHAPE, START_MEAN)
 
 
-def _expected_counts(block: Block, affinities: np.ndarray, alpha: float) -> BlockSums:
+def _expected_counts(block: Block, counts: np.ndarray, totals: np.ndarray, vocab_size: int, alpha: float) -> BlockSums:
+    """A mini-batch uses only some of a large vocabulary, so each block works out the affinities of its own terms."""
+    affinities = term_affinities(counts, totals, vocab_size)
     gamma = variational_fixed_point(block, affinities, alpha, SCORING_TOLERANCE)
     shares, _ = share_out(block, affinities, relative_exp(digamma(gamma)))
     return BlockSums(block.sum_by_term(shares), np.array([np.count_nonzero(block.lengths)]))
@@ -52,9 +54,10 @@ def _expected_counts(block: Block, affinities: np.ndarray, alpha: float) -> Bloc
 
 def _update(model: TopicModel, batch: DataFrame, tasks: int) -> TopicModel | None:
     """The model after one update, or None for a batch without a known term."""
-    settings = model.settings
-    contribute = partial(_expected_counts, alpha=settings.doc_concentration)
-    sweep = model.topics.rescaled(term_affinities).sweep(Documents(batch), contribute, tasks)
+    settings, totals = model.settings, model.topics.totals()
+    alpha = settings.doc_concentration
+    contribute = partial(_expected_counts, totals=totals, vocab_size=settings.vocab_size, alpha=alpha)
+    sweep = model.topics.sweep(Documents(batch), contribute, tasks)
     batch_size = float(sweep.tallies.sum())
     if batch_size == 0:
         return None
