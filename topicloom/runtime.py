@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ BROADCAST_BYTES = "spark.topicloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 UNIX_SOCKETS = "spark.python.unix.domain.socket.enabled"
 MAX_HELD_BYTES = 128 * 2**20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 
 # Computes a frame once, as a checkpoint or a table, and returns it as read from there.
 Store = Callable[[DataFrame], DataFrame]
@@ -73,25 +76,37 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 
 def _in_bursts(batches: Batches, burst_bytes: int) -> Batches:
-    held, n_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= burst_bytes:
-            yield from held
-            held, n_bytes = [], 0
-    yield from held
+    """The same batches, so many bytes at a time. All but a small burst waits in a temporary file."""
+    batches = iter(batches)
+    for first in batches:
+        with tempfile.SpooledTemporaryFile(BATCH_BYTES) as held:
+            with pa.ipc.new_stream(held, first.schema) as writer:
+                n_bytes = 0
+                for batch in chain([first], batches):
+                    writer.write_batch(batch)
+                    n_bytes += batch.nbytes
+                    if n_bytes >= burst_bytes:
+                        break
+            held.seek(0)
+            yield from pa.ipc.open_stream(held)
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for work whose output grows with its input.
+    """``mapInArrow`` for work whose output grows with its input, in memory that doesn't.
+
+    Rows may be whole documents or blocks of them, so the session gets a lower limit on the bytes of a batch, unless
+    the user has set one.
 
     Spark talks to Python over loopback TCP by default, which some Linux kernels stall for good when both
     directions are full at once. There a task holds its output back, up to a limit, until it has read its input.
     Over Unix sockets, which are the full remedy, output is passed on as it comes.
     """
-    burst_bytes = 0 if frame.sparkSession.conf.get(UNIX_SOCKETS, "false") == "true" else MAX_HELD_BYTES
-    return frame.mapInArrow(lambda batches: _in_bursts(work(batches), burst_bytes), schema)
+    conf = frame.sparkSession.conf
+    if conf.get(ARROW_BATCH_BYTES, None) is None:
+        conf.set(ARROW_BATCH_BYTES, str(BATCH_BYTES))
+    if conf.get(UNIX_SOCKETS, "false") == "true":
+        return frame.mapInArrow(lambda batches: iter(work(batches)), schema)
+    return frame.mapInArrow(lambda batches: _in_bursts(work(batches), MAX_HELD_BYTES), schema)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
