@@ -62,3 +62,8 @@ def test_em_passes_read_a_few_blocks_at_a_time(wide_vectors, small_corpus):
     trained = trained_by_em(wide_vectors, small_corpus.tokenizer, [2])
     assert trained.topics.counts.sum() == pytest.approx(2 * N_ROWS)
     assert trained.documents.agg(F.count_distinct("did")).first()[0] == N_ROWS
+
+
+def test_models_that_share_passes_read_a_few_blocks_at_a_time(wide_vectors, small_corpus):
+    trained = trained_by_em(wide_vectors, small_corpus.tokenizer, [5, 10, 20])
+    assert trained.topics.counts.sum() == pytest.approx(3 * 2 * N_ROWS)
