@@ -67,3 +67,15 @@ def test_em_passes_read_a_few_blocks_at_a_time(wide_vectors, small_corpus):
 def test_models_that_share_passes_read_a_few_blocks_at_a_time(wide_vectors, small_corpus):
     trained = trained_by_em(wide_vectors, small_corpus.tokenizer, [5, 10, 20])
     assert trained.topics.counts.sum() == pytest.approx(3 * 2 * N_ROWS)
+
+
+def test_a_stream_gets_small_batches_in_its_own_session(spark, wide_vectors, tmp_path):
+    wide_vectors.write.parquet(str(tmp_path / "in"))
+    arrivals, counts = spark.newSession().readStream.schema(wide_vectors.schema).parquet(str(tmp_path / "in")), []
+
+    def count(rows, batch_id):
+        counts.append(runtime.map_batches(rows, iter, rows.schema).count())
+
+    writer = arrivals.writeStream.foreachBatch(count).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sum(counts) == N_ROWS
