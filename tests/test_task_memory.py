@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from topicloom import runtime
 from topicloom.operators import em
+from topicloom.operators.scoring import Scorer
 from topicloom.settings import TrainingSettings
 
 MEGABYTE = 2**20
@@ -79,3 +80,7 @@ def test_a_stream_gets_small_batches_in_its_own_session(spark, wide_vectors, tmp
     writer = arrivals.writeStream.foreachBatch(count).trigger(availableNow=True)
     writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert sum(counts) == N_ROWS
+
+
+def test_documents_get_their_mixtures_a_few_at_a_time(wide_vectors, small):
+    assert Scorer(small.model()).mixtures(wide_vectors).agg(F.sum("known_tokens")).first()[0] == 2 * N_ROWS
