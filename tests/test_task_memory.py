@@ -37,6 +37,12 @@ def wide_vectors(spark, small_batches_only):
     return spark.range(N_ROWS, numPartitions=1).selectExpr(*columns)
 
 
+@pytest.fixture
+def long_texts(spark, small_batches_only):
+    """One task with 20 MB of texts, each of 1,000 tokens."""
+    return spark.range(N_ROWS, numPartitions=1).selectExpr("id AS did", "repeat(lpad(' ', 100, 'x'), 1000) AS content")
+
+
 def trained_by_em(vectors, tokenizer, topic_counts):
     models = [TrainingSettings(k=k).for_corpus(2, N_ROWS, tokenizer) for k in topic_counts]
     return em.run_em(vectors, em.random_start(vectors.sparkSession, [2], [(k, 0) for k in topic_counts]), models, 2)
@@ -84,3 +90,8 @@ def test_a_stream_gets_small_batches_in_its_own_session(spark, wide_vectors, tmp
 
 def test_documents_get_their_mixtures_a_few_at_a_time(wide_vectors, small):
     assert Scorer(small.model()).mixtures(wide_vectors).agg(F.sum("known_tokens")).first()[0] == 2 * N_ROWS
+
+
+def test_long_texts_are_counted_a_few_at_a_time(long_texts, small_corpus):
+    vectors = small_corpus.vectorizer.transform(long_texts, small_corpus.tokenizer)
+    assert vectors.agg(F.sum("unknown_tokens")).first()[0] == 1000 * N_ROWS
