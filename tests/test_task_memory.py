@@ -95,3 +95,7 @@ def test_documents_get_their_mixtures_a_few_at_a_time(wide_vectors, small):
 def test_long_texts_are_counted_a_few_at_a_time(long_texts, small_corpus):
     vectors = small_corpus.vectorizer.transform(long_texts, small_corpus.tokenizer)
     assert vectors.agg(F.sum("unknown_tokens")).first()[0] == 1000 * N_ROWS
+
+
+def test_texts_are_scored_a_few_at_a_time(long_texts, small):
+    assert Scorer(small.model()).score(long_texts).agg(F.sum("unknown_tokens")).first()[0] == 1000 * N_ROWS
