@@ -99,3 +99,7 @@ def test_long_texts_are_counted_a_few_at_a_time(long_texts, small_corpus):
 
 def test_texts_are_scored_a_few_at_a_time(long_texts, small):
     assert Scorer(small.model()).score(long_texts).agg(F.sum("unknown_tokens")).first()[0] == 1000 * N_ROWS
+
+
+def test_documents_are_rated_a_few_at_a_time(wide_vectors, small):
+    assert Scorer(small.model()).mixtures_with_fit(wide_vectors).where("log_likelihood < 0").count() == N_ROWS
