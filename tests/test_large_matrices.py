@@ -37,3 +37,8 @@ def test_sums_are_added_up_range_by_range(spark, monkeypatch, fan_in):
     monkeypatch.setattr(broadcast, "TREE_FAN_IN", fan_in)
     sizes = rows_collected_by_a_sweep(spark, monkeypatch, 120_000, 20, tasks=3)
     assert sum(sizes) == 60_000 and max(sizes) < 30_000
+
+
+@pytest.mark.parametrize("tasks", [12, 24])
+def test_more_tasks_send_no_more_sums_to_be_collected(spark, monkeypatch, tasks):
+    assert rows_collected_by_a_sweep(spark, monkeypatch, 10_000, 10, tasks) == [5000]

@@ -30,7 +30,7 @@ from topicloom.runtime import map_batches
 
 # The tasks' sums are added up on the cluster, this many at a time, until the rest fit the collection limit.
 TREE_FAN_IN = 32
-MAX_COLLECTED_BYTES = 256 * 2**20
+MAX_COLLECTED_BYTES = 4 * 2**20
 # Arithmetic on pieces of this size stays within the processor's cache.
 PIECE_CELLS = 16_384
 # To become a table, the matrix is handed to Spark in shards of this size.
