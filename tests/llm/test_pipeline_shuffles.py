@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.samples import documents
-from topicloom.llm import hamming
+from topicloom.llm import hamming, line_dedup, screening
 
 
 def test_the_line_stage_copies_only_lines_with_a_partner_into_bands(spark, tmp_path, monkeypatch):
@@ -21,3 +21,30 @@ def test_the_line_stage_copies_only_lines_with_a_partner_into_bands(spark, tmp_p
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
     assert sorted(row.text for row in kept.collect()) == sorted(lines)
     assert in_bands == {lines[0], near_copy}
+
+
+def test_the_line_stage_moves_no_more_text_when_every_line_has_a_partner(spark, tmp_path, monkeypatch):
+    draw, reported, map_batches = random.Random(0), set(), screening.map_batches
+    lines = ["".join(draw.choices("abcdefghijklmnop", k=200)) for _ in range(50)]
+
+    def noted(*given):
+        found = map_batches(*given)
+        reported.update(found.columns)
+        return found
+
+    monkeypatch.setattr(screening, "map_batches", noted)
+    docs = documents(spark, list(enumerate([*lines, *("xyz" + line for line in lines)])))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(row.text for row in kept.collect()) == sorted(lines)
+    assert reported == {"node"}
+
+
+def test_a_common_line_leaves_a_task_once_and_keeps_its_first_place(spark):
+    # Each document stands in two rows, which lie in different tasks, and the first one comes last.
+    columns = ("99 - id % 100 AS doc_no", "0L AS doc_tag", r"'Same line\nsame line!' AS text")
+    texts = spark.range(200, numPartitions=4).selectExpr(*columns)
+    assert texts.mapInArrow(line_dedup._normal_forms, line_dedup.FORMS).where("line IS NOT NULL").count() == 4
+    folded = line_dedup._folded_lines(texts).collect()
+    assert [row for row in folded if row.line] == [((0, 0, 0), "same line", 9)]
+    places = {(doc_no, 0, line_no) for doc_no in range(100) for line_no in range(2)}
+    assert {row.node for row in folded if not row.line} == places - {(0, 0, 0)}

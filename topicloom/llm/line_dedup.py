@@ -12,20 +12,20 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.errors import require
 from topicloom.functions.blocks import Batches
 from topicloom.llm import hamming
-from topicloom.llm.batches import chunks, scramble, utf8, words_at
+from topicloom.llm.batches import chunks, run_starts, scramble, utf8, words_at
 from topicloom.llm.components import label_by_component, smallest_reachable
 from topicloom.llm.documents import KEY, attach, keyed, let
 from topicloom.llm.edit_distance import within_edits
@@ -48,11 +48,14 @@ MIN_BAND_WIDTH = 0.01
 # Small buckets are joined several at a time.
 FINGERPRINTS_PER_CALL = 2**15
 LINES_PER_CALL = 512
+# The normal forms are as large as the text, and a task holds back those of a whole split of a compressed table.
+HELD_FORM_BYTES = 2**30
 # The label that all rows with a partner share.
 PAIRED = -1
 PLACE = [*KEY, "line_no"]
 NODE = "struct<doc_no: bigint, doc_tag: bigint, line_no: int>"
 LINES = "doc_no bigint, doc_tag bigint, line_no int, digest bigint, fingerprint bigint"
+FORMS = "doc_no bigint, doc_tag bigint, line_no int, digest bigint, line string, length int"
 
 SPACE, NEWLINE = b" \n"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum() and code != NEWLINE)
@@ -99,14 +102,31 @@ def _hash_chunk(docs: pa.RecordBatch, fingerprinted: bool) -> pa.RecordBatch:
     columns = {name: docs[name].take(owners) for name in KEY} | {
         "line_no": (np.arange(len(lines)) - first_line[owners]).astype(np.int32),
         "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-        "fingerprint": line_fingerprints(data) if fingerprinted else np.zeros(len(lines), np.int64),
     }
+    columns |= {"fingerprint": line_fingerprints(data)} if fingerprinted else {"line": pa.array(lines, pa.string())}
     return pa.record_batch(columns).filter(np.fromiter(map(bool, lines), bool))
 
 
-def _hash_lines(batches: Batches, fingerprinted: bool) -> Iterator[pa.RecordBatch]:
+def _hash_batch(docs: pa.RecordBatch, fingerprinted: bool) -> pa.RecordBatch:
+    return pa.concat_batches([_hash_chunk(docs[rows], fingerprinted) for rows in chunks(docs["text"])])
+
+
+def _fingerprint_lines(batches: Batches) -> Batches:
+    return (_hash_batch(docs, fingerprinted=True) for docs in filter(len, batches))
+
+
+def _normal_forms(batches: Batches) -> Batches:
+    """Rows of ``FORMS``. A line that equals an earlier one of its batch has just its place, and nulls."""
     for docs in filter(len, batches):
-        yield pa.concat_batches([_hash_chunk(docs[rows], fingerprinted) for rows in chunks(docs["text"])])
+        key = [docs[name].to_numpy() for name in KEY]
+        order = np.lexsort(key[::-1])
+        lines = _hash_batch(docs.take(order[run_starts(*(part[order] for part in key))]), fingerprinted=False)
+        first = np.zeros(len(lines), bool)
+        first[np.unique(lines["digest"].to_numpy(), return_index=True)[1]] = True
+        lines = lines.append_column("length", pc.utf8_length(lines["line"]))
+        repeats = lines.select(PLACE).filter(~first)
+        nulls = [pa.nulls(len(repeats), kind) for kind in lines.schema.types[len(PLACE) :]]
+        yield from filter(len, [lines.filter(first), pa.record_batch([*repeats.columns, *nulls], lines.schema.names)])
 
 
 def _candidate_pairs(
@@ -168,12 +188,20 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(per_document, KEY).select(F.inline(filled))
 
 
-def _normal_forms(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        lines = batch["line"]
-        forms = [form for rows in chunks(lines) for form in normalise(lines[rows]).tobytes().split(b"\n")[:-1]]
-        forms = pa.array(forms, pa.string())
-        yield pa.record_batch({"node": batch["node"], "line": forms, "length": pc.utf8_length(forms)})
+def _folded_lines(texts: DataFrame) -> DataFrame:
+    """Every line's ``node``. The first of each normal form has that as ``line``, with its ``length``.
+
+    Each batch has folded its own copies, so a very common line doesn't crowd one task. Lines leave a task in order
+    of length, which lets a later scan for some lengths skip the others.
+    """
+    lot = F.coalesce("digest", F.xxhash64(*PLACE))
+    forms = map_batches(texts, _normal_forms, FORMS, HELD_FORM_BYTES).withColumn("digest", lot)
+    copies = Window.partitionBy("length", "digest").orderBy(*PLACE)
+    forms = forms.withColumns({"first": F.rank().over(copies) == 1, "row_no": F.row_number().over(copies)})
+    # A document that stands in several rows has each of its places several times.
+    return forms.where(~F.col("first") | (F.col("row_no") == 1)).select(
+        F.struct(*PLACE).alias("node"), *(F.when(F.col("first"), F.col(name)).alias(name) for name in ("line", "length"))
+    )
 
 
 def _links_in_band(band: pa.RecordBatch, min_similarity: float) -> pa.RecordBatch:
@@ -182,18 +210,19 @@ def _links_in_band(band: pa.RecordBatch, min_similarity: float) -> pa.RecordBatc
     return pa.record_batch({"node": band["node"].take(linked), "other": band["node"].take(roots[linked])})
 
 
-def _all_links(firsts: DataFrame, texts: DataFrame, min_similarity: float, bucket_rows: int) -> DataFrame:
-    """Links that connect all similar lines. A line goes to its own band and to those of its longer partners."""
-    lines = _with_text(firsts.select("node"), texts).withColumn("line", F.make_valid_utf8("line"))
-    lines = map_batches(lines, _normal_forms, f"node {NODE}, line string, length int")
+def _all_links(texts: DataFrame, min_similarity: float, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The ``PLACE`` of the exact repeats, and links that connect all similar lines among the others.
+
+    A line goes to its own band and to those of its longer partners.
+    """
     n_bytes = F.octet_length("line") + LINE_OVERHEAD_BYTES
-    part_bytes = 2 * bucket_rows * BAND_BYTES_PER_ROW
-    screening = Screening(stored(lines.withColumn("n_bytes", n_bytes)), min_similarity, part_bytes)
+    lines = stored(_folded_lines(texts).withColumn("n_bytes", n_bytes))
+    screening = Screening(lines.where(F.isnotnull("length")), min_similarity, 2 * bucket_rows * BAND_BYTES_PER_ROW)
     length, width = F.length("line"), max(-math.log(min_similarity), MIN_BAND_WIDTH)
     home, farthest = (F.floor(F.log(chars) / width) for chars in (length, (length + 1e-6) / min_similarity))
     # The band's number stands in for a fingerprint, under one mask of all bits.
     in_bands = screening.paired_lines().withColumn("fingerprint", F.explode(F.sequence(home, farthest)))
-    return hamming.join_buckets(
+    links = hamming.join_buckets(
         in_bands.withColumns({"mask_no": F.lit(0), "at_home": F.col("fingerprint") == home}),
         [-1],
         partial(_links_in_band, min_similarity=min_similarity),
@@ -204,12 +233,15 @@ def _all_links(firsts: DataFrame, texts: DataFrame, min_similarity: float, bucke
         settle=label_by_component,
         wave_rows=screening.wave_bytes / BAND_BYTES_PER_ROW,
     )
+    return lines.where(F.isnull("length")).select("node.*"), links
 
 
 def _links_by_fingerprint(
-    firsts: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float, bucket_rows: int
-) -> DataFrame:
-    """Links that connect the similar lines whose fingerprints lie within ``max_distance`` bits."""
+    texts: DataFrame, max_distance: int, min_similarity: float, bucket_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """As :func:`_all_links`, for the similar lines whose fingerprints lie within ``max_distance`` bits."""
+    lines = stored(map_batches(texts, _fingerprint_lines, LINES))
+    firsts = stored(lines.groupBy("digest", "fingerprint").agg(F.min(F.struct(*PLACE)).alias("node")).drop("digest"))
     key_bits = max(hamming.key_bits_for(firsts.count(), bucket_rows), hamming.BITS // (max_distance + 1))
     masks = hamming.pigeonhole_masks(max_distance, key_bits)
     paired = hamming.join_buckets(
@@ -223,8 +255,8 @@ def _links_by_fingerprint(
     )
     paired = stored(paired.groupBy("fingerprint").agg(F.collect_set("mask_no").alias("mask_nos")))
     candidates = stored(_with_text(firsts.join(paired, "fingerprint"), texts))
-    return hamming.join_buckets(
-        candidates.withColumn("line", F.make_valid_utf8("line")).withColumn("mask_no", F.explode("mask_nos")),
+    links = hamming.join_buckets(
+        candidates.withColumn("mask_no", F.explode("mask_nos")),
         masks,
         partial(_verified_links, masks=masks, max_distance=max_distance, min_similarity=min_similarity),
         f"node {NODE}, other {NODE}",
@@ -234,19 +266,16 @@ def _links_by_fingerprint(
         min_rows=LINES_PER_CALL,
         settle=label_by_component,
     )
+    return lines.select(*PLACE).join(firsts.select("node.*"), PLACE, "left_anti"), links
 
 
 def _repeated_lines(docs: DataFrame, max_distance: int | None, min_similarity: float, bucket_rows: int) -> DataFrame:
     """The ``PLACE`` of every line but the first of its group."""
-    texts = keyed(docs).select(*KEY, "text")
-    hash_lines = partial(_hash_lines, fingerprinted=max_distance is not None)
-    lines = stored(map_batches(texts.withColumn("text", F.make_valid_utf8("text")), hash_lines, LINES))
-    firsts = stored(lines.groupBy("digest", "fingerprint").agg(F.min(F.struct(*PLACE)).alias("node")).drop("digest"))
+    texts = keyed(docs).select(*KEY, F.make_valid_utf8("text").alias("text"))
     if max_distance is None:
-        links = _all_links(firsts, texts, min_similarity, bucket_rows)
+        exact_repeats, links = _all_links(texts, min_similarity, bucket_rows)
     else:
-        links = _links_by_fingerprint(firsts, texts, max_distance, min_similarity, bucket_rows)
-    exact_repeats = lines.select(*PLACE).join(firsts.select("node.*"), PLACE, "left_anti")
+        exact_repeats, links = _links_by_fingerprint(texts, max_distance, min_similarity, bucket_rows)
     return exact_repeats.unionByName(smallest_reachable(links).select("node.*"))
 
 
@@ -280,7 +309,7 @@ def remove_repeated_lines(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    return attach(docs, per_document).withColumns(
+    return attach(docs, lookup(per_document)).withColumns(
         {
             "text": F.when(F.isnull("removed_lines"), F.col("text")).otherwise(let(_lines_of_text(), remaining)),
             "removed_lines": F.coalesce("removed_lines", F.array()),

@@ -3,7 +3,8 @@
 The lines are laid out by length and cut into parts. A task indexes one part and lets a share of the lines that could
 be its shorter partners pass by, so its memory is that of a part. Each line has to pass all parts within its reach,
 and those grow in number with the table. The tasks therefore run in waves, each of which shuffles about as much as
-the table holds and releases that before the next begins.
+the table holds and releases that before the next begins. A wave reports its finds without their text, so it takes no
+more disk when most lines have a partner.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from topicloom.functions.blocks import Batches
 from topicloom.llm.batches import run_starts
 from topicloom.llm.edit_join import edit_limits
 from topicloom.llm.piece_index import PieceIndex
-from topicloom.llm.storage import stored
+from topicloom.llm.storage import lookup, stored
 from topicloom.runtime import map_batches, small_frame
 
 # Lengths are told apart in this many steps for each unit of their logarithm, so there are a few thousand at most.
@@ -80,7 +81,7 @@ def _screen_cells(batches: Batches, min_similarity: float) -> Batches:
             yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
     for _, own in groupby(runs(), lambda run: run["cell"][0].as_py()):
-        yield from (found.select(["node", "line"]) for found in _screen_cell(own, min_similarity) if len(found))
+        yield from (found.select(["node"]) for found in _screen_cell(own, min_similarity) if len(found))
 
 
 class Screening:
@@ -121,17 +122,20 @@ class Screening:
         spark, starts = self.lines.sparkSession, np.cumsum([0, *(cell.n_bytes for cell in cells)])
         even_bytes = starts[-1] // (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         _, tasks = np.unique(starts[:-1] // max(min(even_bytes, self.part_bytes), MIN_TASK_BYTES), return_inverse=True)
+        stops = [{*self._steps_in(*cell[:2]), *self._steps_in(*cell[2:])} for cell in cells]
         routes = [
             (self.steps[at], self.starts[at], self.sizes[at], tasks[no], no, *cell)
             for no, cell in enumerate(cells)
-            for at in {*self._steps_in(*cell[:2]), *self._steps_in(*cell[2:])}
+            for at in stops[no]
         ]
+        shortest, longest = self.shortest[min(map(min, stops))], self.longest[max(map(max, stops))]
         place = F.col("step_start") + F.pmod(F.xxhash64("node"), "step_bytes")
         indexed = (place >= F.col("part_start")) & (place < F.col("part_end"))
         passing = (place >= F.col("share_start")) & (place < F.col("share_end"))
         role = F.when(~passing, INDEXED).when(indexed, BOTH).otherwise(PASSING)
         return (
-            self.lines.join(F.broadcast(small_frame(spark, routes, ROUTES)), "step")
+            self.lines.where(F.col("length").between(int(shortest), int(longest)))
+            .join(F.broadcast(small_frame(spark, routes, ROUTES)), "step")
             .where(indexed | passing)
             .select("task", "cell", role.alias("role"), "node", "line")
             .repartitionById(int(tasks[-1]) + 1, "task")
@@ -140,9 +144,9 @@ class Screening:
 
     def paired_lines(self) -> DataFrame:
         """``node`` and ``line`` of every line that is similar to another, and of a few more, each once."""
-        paired = self.lines.select("node", "line").limit(0)
+        paired = self.lines.select("node").limit(0)
         screen = partial(_screen_cells, min_similarity=self.min_similarity)
         for cells in self._waves():
             found = map_batches(self._dealt(cells), screen, paired.schema).distinct()
-            paired = paired.unionByName(stored(found.join(paired.select("node"), "node", "left_anti")))
-        return paired
+            paired = paired.unionByName(stored(found.join(paired, "node", "left_anti")))
+        return stored(self.lines.select("node", "line").join(lookup(paired), "node", "left_semi"))

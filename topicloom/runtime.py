@@ -91,14 +91,16 @@ def _in_bursts(batches: Batches, burst_bytes: int) -> Batches:
             yield from pa.ipc.open_stream(held)
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str, held_bytes: int | None = None
+) -> DataFrame:
     """``mapInArrow`` for work whose output grows with its input, in memory that doesn't.
 
     Rows may be whole documents or blocks of them, so the session gets a lower limit on the bytes of a batch, unless
     the user has set one.
 
     Spark talks to Python over loopback TCP by default, which some Linux kernels stall for good when both
-    directions are full at once. There a task holds its output back, up to a limit, until it has read its input.
+    directions are full at once. There a task holds its output back, up to ``held_bytes``, until it has read its input.
     Over Unix sockets, which are the full remedy, output is passed on as it comes.
     """
     conf = frame.sparkSession.conf
@@ -106,7 +108,7 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: St
         conf.set(ARROW_BATCH_BYTES, str(BATCH_BYTES))
     if conf.get(UNIX_SOCKETS, "false") == "true":
         return frame.mapInArrow(lambda batches: iter(work(batches)), schema)
-    return frame.mapInArrow(lambda batches: _in_bursts(work(batches), MAX_HELD_BYTES), schema)
+    return frame.mapInArrow(lambda batches: _in_bursts(work(batches), held_bytes or MAX_HELD_BYTES), schema)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
