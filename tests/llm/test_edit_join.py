@@ -55,3 +55,21 @@ def test_a_crowd_of_near_copies_lists_few_of_its_pairs(monkeypatch):
     texts = [edited(line, 4, draw) for _ in range(4000)]
     assert len(set(edit_join.similar_groups(pa.array(texts), np.ones(len(texts), bool), 0.9))) == 1
     assert sum(sizes) < 10 * len(texts)
+
+
+def test_pairs_from_many_batches_are_aligned_together_and_only_once(monkeypatch):
+    draw, together, singly = random.Random(0), [], []
+    monkeypatch.setattr(edit_join, "rows_within_edits", lambda *given: together.append(1) or rows_within_edits(*given))
+    monkeypatch.setattr(edit_join, "within_edits", lambda *given: singly.append(1) or within_edits(*given))
+    lines = ["".join(draw.choices("abcdefghijklmnoé", k=300)) for _ in range(2000)]
+    texts = [*lines, *(edited(line, 10, draw) for line in lines)]
+    originals, copies = edit_join.similar_groups(pa.array(texts), np.ones(len(texts), bool), 0.9).reshape(2, -1)
+    assert originals.tolist() == copies.tolist() and len(set(originals)) == len(lines)
+    assert (len(together), len(singly)) == (1, 0)
+
+
+def test_characters_that_end_in_the_same_byte_link_nothing():
+    draw = random.Random(0)
+    lines = ["".join(draw.choices("abcdefgh", k=80)) + "é" * 20 for _ in range(200)]
+    texts = [*lines, *(line.replace("é", draw.choice("ũ©")) for line in lines)]
+    assert len(set(edit_join.similar_groups(pa.array(texts), np.ones(len(texts), bool), 0.9))) == len(texts)
