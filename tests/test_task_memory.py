@@ -8,6 +8,7 @@ from topicloom import runtime
 from topicloom.operators import em
 from topicloom.operators.scoring import Scorer
 from topicloom.settings import TrainingSettings
+from topicloom.streaming.drift import DriftStream
 
 MEGABYTE = 2**20
 N_ROWS = 200
@@ -103,3 +104,19 @@ def test_texts_are_scored_a_few_at_a_time(long_texts, small):
 
 def test_documents_are_rated_a_few_at_a_time(wide_vectors, small):
     assert Scorer(small.model()).mixtures_with_fit(wide_vectors).where("log_likelihood < 0").count() == N_ROWS
+
+
+def python_steps(frame):
+    """Each of them keeps a Python process of its own for a running task."""
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+
+
+def test_arriving_lines_are_counted_and_scored_in_one_process(small, tmp_path, monkeypatch):
+    model, appended = small.model(), {}
+    settings = TrainingSettings.like(model.settings)
+    job = DriftStream(model, small.corpus_lines(), small.stop_words(), settings, str(tmp_path))
+    append = job.append
+    monkeypatch.setattr(job, "append", lambda table, rows, no: append(table, appended.setdefault(table, rows), no))
+    job.process(small.first_deliveries(), 0)
+    assert job.mixtures().where("log_likelihood < 0").count() > 0
+    assert python_steps(appended["mixtures"]) == 1

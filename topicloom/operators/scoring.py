@@ -87,13 +87,17 @@ class Scorer:
         """Count ``content`` against the model's vocabulary, by the model's token rule unless one is given."""
         return self._vectorizer.transform(texts, tokenizer or self.model.settings.tokenizer)
 
+    def vectorize_pending(self, texts: DataFrame, tokenizer: Tokenizer | None = None) -> PendingVectors:
+        """As :meth:`vectorize`, with the counting left to the Python process that goes on with the vectors."""
+        return self._vectorizer.pending(texts, tokenizer or self.model.settings.tokenizer)
+
     def score(self, texts: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
         """Replace ``content`` by ``unknown_tokens``, ``known_tokens`` and the topic ``weights``."""
-        return self._mixtures(self._vectorizer.pending(texts, tokenizer or self.model.settings.tokenizer))
+        return self._mixtures(self.vectorize_pending(texts, tokenizer))
 
     def mixtures(self, vectors: DataFrame) -> DataFrame:
         """``known_tokens`` and the topic ``weights`` by variational inference; zeros for an empty vector."""
-        return self._mixtures(PendingVectors(vectors, None, vectors.schema))
+        return self._mixtures(PendingVectors.of(vectors))
 
     def _mixtures(self, vectors: PendingVectors) -> DataFrame:
         alpha = self._alpha
@@ -104,16 +108,16 @@ class Scorer:
 
         return self._affinities.map_blocks(vectors.rows, work, _output_schema(vectors, **MIXTURE_TYPES), vectors.finish)
 
-    def mixtures_with_fit(self, vectors: DataFrame) -> DataFrame:
+    def mixtures_with_fit(self, vectors: DataFrame | PendingVectors) -> DataFrame:
         """As :meth:`mixtures`, with the ``log_likelihood`` of each document's words under its mixture."""
-        k, alpha = self._k, self._alpha
+        k, alpha, vectors = self._k, self._alpha, PendingVectors.of(vectors)
 
         def work(block: Block, both: np.ndarray) -> dict:
             mixtures = row_shares(variational_fixed_point(block, both[:, :k], alpha, SCORING_TOLERANCE))
             return _mixture_columns(block, mixtures) | {"log_likelihood": log_likelihoods(block, both[:, k:], mixtures)}
 
         schema = _output_schema(vectors, **MIXTURE_TYPES, log_likelihood=DoubleType())
-        return self._affinities_and_probabilities.map_blocks(vectors, work, schema)
+        return self._affinities_and_probabilities.map_blocks(vectors.rows, work, schema, vectors.finish)
 
     def fit_under_mixtures(self, vectors: DataFrame) -> DataFrame:
         """``n_tokens`` and their ``log_likelihood`` under the ``weights`` that come with each vector."""

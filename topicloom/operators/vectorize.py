@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from topicloom.functions.blocks import Batches, Step, count_vectors, from_bytes, other_columns, to_bytes, to_lists
 from topicloom.functions.text import Tokenizer
+from topicloom.functions.vectors import has_terms
 from topicloom.operators.joins import ENTRY_BYTES, TermLookup, map_with_entries, number_blocks
 from topicloom.runtime import checkpoint, fits_broadcast, map_batches, store_and_measure
 
@@ -45,13 +46,29 @@ class HeavyIds(NamedTuple):
 class PendingVectors(NamedTuple):
     """Count vectors of this ``schema`` that a task gets by applying ``finish``, if there is one, to the ``rows``.
 
-    Work that goes on in Python can take that step itself, and so crosses over from the JVM only once.
+    Work that goes on in Python can take that step itself, and so crosses over from the JVM only once. Each crossing
+    would keep a Python process of its own for every running task.
     """
 
     rows: DataFrame
     finish: Step | None
     schema: StructType
 
+    @classmethod
+    def of(cls, vectors: DataFrame | PendingVectors) -> PendingVectors:
+        """Finished vectors as ones with no step left, and pending ones as they are."""
+        return vectors if isinstance(vectors, cls) else cls(vectors, None, vectors.schema)
+
+    def non_empty(self) -> PendingVectors:
+        """The vectors that have a term."""
+        if (finish := self.finish) is None:
+            return self._replace(rows=self.rows.where(has_terms()))
+        return self._replace(finish=lambda batch: _non_empty(finish(batch)))
+
+
+def _non_empty(vectors: pa.RecordBatch) -> pa.RecordBatch:
+    return vectors.filter(pc.greater(vectors["term_ids"].value_lengths(), 0))
+
 
 def _tokens(batch: pa.RecordBatch, spaces_only: bool) -> tuple[np.ndarray, pa.Array]:
     """The tokens of a batch's segmented ``content``, and the row that each comes from."""

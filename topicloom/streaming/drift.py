@@ -209,8 +209,8 @@ class DriftStream(LineStream):
 
     def _score(self, raw_lines: DataFrame, batch_id: int, version: int) -> Fit:
         """Store a batch's mixtures, and sum up their fit."""
-        scorer = self._scorer(version)
-        scored = scorer.mixtures_with_fit(scorer.vectorize(valid_lines(raw_lines).select("line_id", "did", "content")))
+        scorer, lines = self._scorer(version), valid_lines(raw_lines).select("line_id", "did", "content")
+        scored = scorer.mixtures_with_fit(scorer.vectorize_pending(lines))
         stored = self.append("mixtures", scored.withColumn("model_version", F.lit(version)), batch_id)
         sums = stored.agg(F.count("*"), F.sum("known_tokens"), F.sum("unknown_tokens"), F.sum("log_likelihood")).first()
         return Fit(*(value or 0 for value in sums))
