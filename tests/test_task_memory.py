@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from topicloom import runtime
 from topicloom.operators import em
 from topicloom.operators.scoring import Scorer
+from topicloom.queries import training
 from topicloom.settings import TrainingSettings
 from topicloom.streaming.drift import DriftStream
 
@@ -120,3 +121,12 @@ def test_arriving_lines_are_counted_and_scored_in_one_process(small, tmp_path, m
     job.process(small.first_deliveries(), 0)
     assert job.mixtures().where("log_likelihood < 0").count() > 0
     assert python_steps(appended["mixtures"]) == 1
+
+
+def test_the_texts_of_all_languages_are_counted_and_packed_in_one_process(spark, small_dir, monkeypatch):
+    packed, pack = [], em.pack_documents
+    monkeypatch.setattr(em, "pack_documents", lambda *given: packed.append(pack(*given)) or packed[-1])
+    terms = training.train_per_language(spark, small_dir).groupBy("lang", "term", "freq").sum("expected_count")
+    _, _, freqs, totals = zip(*terms.collect())
+    assert totals == pytest.approx(freqs)
+    assert list(map(python_steps, packed)) == [1]

@@ -19,15 +19,16 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicloom.errors import require
 from topicloom.functions.blocks import Block, lists_to_matrix, matrix_to_lists
 from topicloom.functions.inference import row_shares, share_out, term_probabilities
-from topicloom.functions.vectors import has_terms
 from topicloom.matrix import random_matrix
 from topicloom.matrix.base import BlockSums, Documents, TopicMatrix
 from topicloom.matrix.rows import pack_documents, unpack_documents
 from topicloom.model import TopicModel
+from topicloom.operators.vectorize import PendingVectors
 from topicloom.runtime import checkpoint
 from topicloom.settings import DEFAULT_CHECKPOINT_INTERVAL, EM, ModelSettings
 
@@ -89,7 +90,7 @@ def _pass_over_block(block: Block, probabilities: np.ndarray, models: Sequence[t
 
 
 def run_em(
-    documents: DataFrame,
+    documents: DataFrame | PendingVectors,
     topics: TopicMatrix,
     models: Sequence[ModelSettings],
     max_passes: int,
@@ -104,11 +105,13 @@ def run_em(
     """
     require(all(model.algorithm == EM for model in models), "only em models can be trained by em passes")
     require(checkpoint_interval >= 1, "checkpoint_interval must be at least 1")
-    if "topic_counts" not in documents.columns:
-        documents = documents.withColumn("topic_counts", F.array_repeat(F.lit(0.0), topics.width))
+    rows, finish, schema = PendingVectors.of(documents).non_empty()
+    if "topic_counts" not in rows.columns:
+        rows = rows.withColumn("topic_counts", F.array_repeat(F.lit(0.0), topics.width))
+        schema = StructType([*schema, rows.schema["topic_counts"]])
     smoothing = np.repeat([model.term_smoothing for model in models], [model.k for model in models])
     priors = list(zip(topic_slices(models), (model.doc_concentration for model in models)))
-    packed = topics.placed(pack_documents(documents.where(has_terms()), max(model.k for model in models)))
+    packed = topics.placed(pack_documents(rows, max(model.k for model in models), finish))
     traces: list[list[float]] = [[] for _ in models]
     cached: list[DataFrame] = []
 
@@ -135,7 +138,7 @@ def run_em(
     finally:
         for frame in cached:
             frame.unpersist()
-    return EmResult(topics, unpack_documents(blocks.current(), documents.schema), traces)
+    return EmResult(topics, unpack_documents(blocks.current(), schema), traces)
 
 
 def train_further(

@@ -19,7 +19,7 @@ from topicloom.errors import require
 from topicloom.functions.text import ASCII_WHITESPACE, Tokenizer
 from topicloom.operators import em
 from topicloom.operators.corpus import NO_NAME
-from topicloom.operators.vectorize import Vectorizer
+from topicloom.operators.vectorize import PendingVectors, Vectorizer
 from topicloom.operators.vocabulary import count_terms, group_vocabularies
 from topicloom.runtime import checkpoint, small_frame
 from topicloom.settings import EM, TrainingSettings
@@ -51,13 +51,13 @@ def _stack(vocabularies: DataFrame, groups: list[Row]) -> DataFrame:
     return vocabularies.join(placed, "group").withColumn("stacked_id", F.col("start") + F.col("term_id"))
 
 
-def _stacked_vectors(texts: DataFrame, stacked: DataFrame) -> DataFrame:
+def _stacked_vectors(texts: DataFrame, stacked: DataFrame) -> PendingVectors:
     """Count vectors by ``stacked_id``. Every token is tagged with its group, so it only matches that group's terms."""
     tag = F.concat(F.lit("@"), F.hex("group"))
     vocabulary = stacked.select(F.concat("term", tag).alias("term"), F.col("stacked_id").alias("term_id"))
     text = F.concat(Tokenizer.WHITESPACE.segmented("content"), F.lit(" "))
     tagged = F.regexp_replace(text, F.lit(ASCII_WHITESPACE), F.concat(tag, F.lit(" "))).alias("content")
-    return Vectorizer(vocabulary).transform(texts.select(tagged), Tokenizer.SPACES).drop("unknown_tokens")
+    return Vectorizer(vocabulary).pending(texts.select(tagged), Tokenizer.SPACES)
 
 
 def train_per_group(
