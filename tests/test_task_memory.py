@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from topicloom import runtime
 from topicloom.operators import em
 from topicloom.operators.scoring import Scorer
-from topicloom.queries import training
+from topicloom.queries import scoring, training
 from topicloom.settings import TrainingSettings
 from topicloom.streaming.drift import DriftStream
 
@@ -130,3 +130,7 @@ def test_the_texts_of_all_languages_are_counted_and_packed_in_one_process(spark,
     _, _, freqs, totals = zip(*terms.collect())
     assert totals == pytest.approx(freqs)
     assert list(map(python_steps, packed)) == [1]
+
+
+def test_a_days_lines_are_counted_and_rated_in_one_process(spark, small_dir):
+    assert python_steps(scoring.perplexity_by_day(spark, small_dir)) == 1

@@ -12,6 +12,7 @@ from topicloom.functions.vectors import has_terms, heaviest_topics, normalized
 from topicloom.model import TopicModel
 from topicloom.operators.products import product_sums
 from topicloom.operators.scoring import Scorer
+from topicloom.operators.vectorize import PendingVectors
 
 
 def training_log_likelihood(model: TopicModel) -> DataFrame:
@@ -46,10 +47,10 @@ def _perplexity_of(tokens: str) -> Column:
     return F.exp(-F.sum("log_likelihood") / F.sum(tokens)).alias("perplexity")
 
 
-def perplexity(scorer: Scorer, vectors: DataFrame, *by: str) -> DataFrame:
+def perplexity(scorer: Scorer, vectors: DataFrame | PendingVectors, *by: str) -> DataFrame:
     """Per group of non-empty count vectors: ``n_lines``, ``known_tokens`` and their ``perplexity``."""
     return (
-        scorer.mixtures_with_fit(vectors.where(has_terms()))
+        scorer.mixtures_with_fit(PendingVectors.of(vectors).non_empty())
         .groupBy(*by)
         .agg(F.count("*").alias("n_lines"), F.sum("known_tokens").alias("known_tokens"), _perplexity_of("known_tokens"))
     )

@@ -59,7 +59,7 @@ def perplexity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     scorer = Scorer(tables.model())
     lines = tables.new_lines("arrived_at").select(utc_day("arrived_at").alias("utc_day"), "content")
-    return evaluation.perplexity(scorer, scorer.vectorize(lines), "utc_day")
+    return evaluation.perplexity(scorer, scorer.vectorize_pending(lines), "utc_day")
 
 
 def completion_perplexity_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
