@@ -65,7 +65,8 @@ def test_pairs_from_many_batches_are_aligned_together_and_only_once(monkeypatch)
     texts = [*lines, *(edited(line, 10, draw) for line in lines)]
     originals, copies = edit_join.similar_groups(pa.array(texts), np.ones(len(texts), bool), 0.9).reshape(2, -1)
     assert originals.tolist() == copies.tolist() and len(set(originals)) == len(lines)
-    assert (len(together), len(singly)) == (1, 0)
+    # One go for each text's likeliest pair, and one for all others.
+    assert (len(together), len(singly)) == (2, 0)
 
 
 def test_characters_that_end_in_the_same_byte_link_nothing():
